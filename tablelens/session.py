@@ -70,3 +70,18 @@ def written_once(spark: SparkSession, name: str, source: str, build) -> DataFram
         with _LOCK:
             path = _MEMO.setdefault(key, path)
     return spark.read.parquet(path)
+
+
+_OBJECTS: dict[tuple[str, str, str], object] = {}
+
+
+def remembered(spark: SparkSession, name: str, source: str, build):
+    """Compute a small Python result (a fitted model's figures, a level list) once per
+    session and source, and reuse it."""
+    key = (spark.sparkContext.applicationId, name, source)
+    with _LOCK:
+        if key in _OBJECTS:
+            return _OBJECTS[key]
+    value = build()
+    with _LOCK:
+        return _OBJECTS.setdefault(key, value)
