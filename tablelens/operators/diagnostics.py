@@ -35,13 +35,20 @@ def gram_matrix(df: DataFrame, cols: Sequence[str], centered: bool = False) -> n
 
 
 def vif_values(g: np.ndarray) -> list[float | None]:
-    """``VIF_i = G_ii * inv(G)_ii``; all null when G is singular."""
+    """``VIF_i = G_ii * inv(G)_ii``; all null when G is singular.
+
+    Computed on the unit-diagonal form ``D^-1/2 G D^-1/2`` (same VIFs), so columns on very
+    different scales (dollars against 0/1 indicators) do not look singular."""
     if g.size == 0:
         return []
-    if np.linalg.matrix_rank(g) < g.shape[0]:
+    d = np.diag(g)
+    if np.any(d <= 0):
+        return [None] * g.shape[0]
+    s = g / np.sqrt(np.outer(d, d))
+    if np.linalg.matrix_rank(s) < s.shape[0]:
         return [None] * g.shape[0]
-    inv = np.linalg.inv(g)
-    return [float(g[i, i] * inv[i, i]) for i in range(g.shape[0])]
+    inv = np.linalg.inv(s)
+    return [float(inv[i, i]) for i in range(s.shape[0])]
 
 
 def vif(df: DataFrame, cols: Sequence[str], centered: bool = False) -> DataFrame:

@@ -84,13 +84,15 @@ def crossed(*variables: str) -> list[tuple[str, ...]]:
     return out
 
 
-def design_matrix(terms: Sequence[tuple[str, ...]], factors: dict[str, Sequence[str]], intercept: bool = True) -> Design:
+def design_matrix(terms: Sequence[tuple[str, ...]], factors: dict[str, Sequence[str]], intercept: bool = True,
+                  prefixed: bool = False) -> Design:
     """Columns of a treatment-coded model.
 
     ``terms`` are tuples of variable names; a variable listed in ``factors`` is categorical
     with the given levels (the first is the baseline and gets no column), any other variable
     is numeric.  An interaction term's columns are the products of its variables' columns,
-    labelled ``a:b``.
+    labelled ``a:b``.  Indicator columns are labelled by their level, or ``var_level`` when
+    ``prefixed``.
     """
     design = Design()
     if intercept:
@@ -101,7 +103,8 @@ def design_matrix(terms: Sequence[tuple[str, ...]], factors: dict[str, Sequence[
         parts = []
         for var in term:
             if var in factors:
-                parts.append([(lv, (F.col(var) == F.lit(lv)).cast("double")) for lv in list(factors[var])[1:]])
+                parts.append([(f"{var}_{lv}" if prefixed else lv, F.coalesce((F.col(var) == F.lit(lv)).cast("double"), F.lit(0.0)))
+                              for lv in list(factors[var])[1:]])
             else:
                 parts.append([(var, F.col(var).cast("double"))])
         for combo in itertools.product(*parts):

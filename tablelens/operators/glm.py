@@ -131,6 +131,8 @@ def fit_logistic(df: DataFrame, label: Column, design: Design, C: float = 1.0, m
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = data.count()
+        if n == 0:
+            return LogisticFit(terms=design.names, estimates=[0.0] * len(design.names), n=0)
         lr = LogisticRegression(labelCol="__y", featuresCol="__features", regParam=1.0 / (C * max(n, 1)),
                                 elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
                                 family="binomial")
