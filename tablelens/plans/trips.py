@@ -213,3 +213,17 @@ TRIP_RANDOM_FOLDS_SQL = _with_prepared(f"""
 SELECT ride_id, CAST(FLOOR(CAST(('0x' || substr(md5('folds:{SEED}:' || ride_id), 1, 8)) AS BIGINT) / 4294967296.0 * 5) AS INTEGER) AS fold
 FROM prepared
 """)
+
+
+def trip_feature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read rides as an arriving stream, derive features, and keep an append-only feature
+    table (one folder per micro-batch) whose reader resolves re-sent rides to the latest end."""
+    from tablelens.streaming.trip_features import run_feature_stream
+
+    return run_feature_stream(spark, data_dir, file_glob="rides.parquet")
+
+
+TRIP_FEATURE_STREAM_SQL = "WITH r AS (" + RESOLVED_RIDES_SQL + """)
+SELECT ride_id, rideable_type, member_casual, started AS started_at, distance_miles, ride_duration_mins, start_time_period, day_type
+FROM r WHERE end_lat IS NOT NULL AND end_lng IS NOT NULL
+"""
