@@ -42,9 +42,13 @@ SELECT *,
 FROM (SELECT *, TRY_CAST(started_at AS TIMESTAMP) AS started, TRY_CAST(ended_at AS TIMESTAMP) AS ended FROM {src})
 """
 
+# A re-sent ride keeps its latest end; remaining ties go to the greatest row, column by column.
+_TIE_COLUMNS = ["rideable_type", "started_at", "ended_at", "start_station_name", "start_station_id", "end_station_name",
+                "end_station_id", "start_lat", "start_lng", "end_lat", "end_lng", "member_casual"]
 RESOLVED_RIDES_SQL = RIDE_FEATURES_SQL.format(
     src="(SELECT * FROM rides QUALIFY ROW_NUMBER() OVER (PARTITION BY ride_id "
-    "ORDER BY TRY_CAST(ended_at AS TIMESTAMP) DESC NULLS LAST, ended_at DESC) = 1)"
+    "ORDER BY TRY_CAST(ended_at AS TIMESTAMP) DESC NULLS LAST, ended_at DESC NULLS LAST, "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in _TIE_COLUMNS) + ") = 1)"
 )
 
 PREPARED_TRIPS_CTES = f"""
@@ -146,7 +150,7 @@ def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DURATION_HISTOGRAM_SQL = _with_prepared("""
-SELECT member_casual, 1.0 * CAST(CEIL(ride_duration_mins / 1.0 - 0.5) AS BIGINT) AS bin_center, COUNT(*) AS rides
+SELECT member_casual, CAST(CAST(CEIL(ride_duration_mins / 1.0 - 0.5) AS BIGINT) AS DOUBLE) AS bin_center, COUNT(*) AS rides
 FROM prepared WHERE ride_duration_mins IS NOT NULL GROUP BY ALL
 """)
 
@@ -159,7 +163,7 @@ def distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DISTANCE_HISTOGRAM_SQL = _with_prepared("""
 , b AS (SELECT member_casual, CAST(CEIL(distance_miles / 0.1 - 0.5) AS BIGINT) AS bin_index FROM prepared WHERE distance_miles IS NOT NULL)
-SELECT member_casual, bin_index, 0.1 * bin_index AS bin_center, COUNT(*) AS rides FROM b GROUP BY member_casual, bin_index
+SELECT member_casual, bin_index, CAST(0.1 AS DOUBLE) * bin_index AS bin_center, COUNT(*) AS rides FROM b GROUP BY member_casual, bin_index
 """)
 
 

@@ -28,16 +28,15 @@ FEATURE_COLUMNS = ["ride_id", "rideable_type", "member_casual", "started_at", "d
 
 
 def ride_features(rides: DataFrame) -> DataFrame:
-    """Features of complete rides; ``ended_at`` text and parsed time are kept to resolve re-sends."""
-    feats = wf.with_ride_features(rides).where(wf.end_present(rides))
-    return feats.select(
-        "ride_id", "rideable_type", "member_casual", F.col("started").alias("started_at"), "distance_miles",
-        "ride_duration_mins", "start_time_period", "day_type", F.col("ended").alias("__ended"), F.col("ended_at").alias("__ended_at"),
-    )
+    """Every ride row with its features.  The raw columns stay, so re-sends are resolved by
+    the same rule as the batch preparation before rides without an end point are dropped."""
+    return wf.with_ride_features(rides)
 
 
 def _resolve(df: DataFrame) -> DataFrame:
-    return latest_per_key(df, "ride_id", [F.col("__ended"), F.col("__ended_at")])
+    raw = [c for c in df.columns if c in RIDES_SCHEMA.fieldNames()]
+    derived = [c for c in df.columns if c not in raw]
+    return latest_per_key(df.select(*raw, *derived), "ride_id", [F.col("ended"), F.col("ended_at")])
 
 
 def _write_batch(table_path: str):
@@ -64,7 +63,10 @@ def start_feature_stream(spark: SparkSession, source: str, table_path: str, chec
 def read_feature_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The feature table with re-sent rides resolved: one row per ride, latest end wins."""
     stored = spark.read.parquet(table_path).drop("batch_id")
-    return _resolve(stored).select(*FEATURE_COLUMNS)
+    resolved = _resolve(stored)
+    return resolved.where(wf.end_present(resolved)).select(
+        "ride_id", "rideable_type", "member_casual", F.col("started").alias("started_at"), "distance_miles",
+        "ride_duration_mins", "start_time_period", "day_type")
 
 
 def run_feature_stream(spark: SparkSession, source: str, table_path: str | None = None,
