@@ -20,6 +20,7 @@ from tablelens.functions.columns import replace_values
 from tablelens.functions.stats import t_two_sided_p
 from tablelens.operators import diagnostics, evaluate, sampling, trees
 from tablelens.operators.encoding import design_matrix, level_list, one_hot, sanitize
+from tablelens.operators.relate import null_safe_join
 from tablelens.operators.glm import fit_logistic, fit_logit_glm, normal_p, probability
 from tablelens.operators.selection import forward_select
 from tablelens.plans.tables import prepared_campaigns
@@ -174,8 +175,9 @@ def campaign_holdout_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         cuts = spark.createDataFrame(trees.truncated_predictions(tree, depths), "leaf int, max_depth int, cut_pred int")
         routed = trees.route(tree, frame.where(F.col("split") == "test"), "state", names)
         joined = routed.join(cuts, "leaf")
-        parts.append(joined.groupBy("max_depth").agg(
-            F.lit(impurity).alias("impurity"), F.avg((F.col("cut_pred") == F.col("y")).cast("double")).alias("test_accuracy")))
+        acc = joined.groupBy("max_depth").agg(F.avg((F.col("cut_pred") == F.col("y")).cast("double")).alias("test_accuracy"))
+        grid = spark.createDataFrame([(d, impurity) for d in depths], "max_depth int, impurity string")
+        parts.append(null_safe_join(grid, acc, ["max_depth"], "left"))
     return parts[0].unionByName(parts[1])
 
 
