@@ -404,17 +404,21 @@ def success_stacked_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked.select("country", "state", "campaigns", "seg_start", "seg_end", "seg_mid", "pct")
 
 
-SUCCESS_STACKED_BARS_SQL = _with_prepared("""
-, c AS (SELECT country, state, COUNT(*) AS campaigns FROM prepared GROUP BY country, state),
-s AS (SELECT *, COALESCE(SUM(campaigns) OVER (PARTITION BY country ORDER BY state
+def _stacks_sql(key: str) -> str:
+    return _with_prepared(f"""
+, c AS (SELECT {key}, state, COUNT(*) AS campaigns FROM prepared GROUP BY {key}, state),
+s AS (SELECT *, COALESCE(SUM(campaigns) OVER (PARTITION BY {key} ORDER BY state
                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS seg_start FROM c)
-SELECT country, state, campaigns, CAST(seg_start AS BIGINT) AS seg_start, CAST(seg_start + campaigns AS BIGINT) AS seg_end,
+SELECT {key}, state, campaigns, CAST(seg_start AS BIGINT) AS seg_start, CAST(seg_start + campaigns AS BIGINT) AS seg_end,
        (seg_start + seg_start + campaigns) / 2.0 AS seg_mid,
-       100.0 * campaigns / SUM(campaigns) OVER (PARTITION BY country) AS pct
+       100.0 * campaigns / SUM(campaigns) OVER (PARTITION BY {key}) AS pct
 FROM s
 """)
 
 
+SUCCESS_STACKED_BARS_SQL = _stacks_sql("country")
+
+
 def campaign_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five prepared campaigns in id order."""
     return relate.head(prepared_campaigns(spark, data_dir), "id", 5)
@@ -502,3 +506,15 @@ def campaign_stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 CAMPAIGN_STRATIFIED_FOLDS_SQL = _with_prepared("""
 SELECT id, state, CAST(NTILE(5) OVER (PARTITION BY state ORDER BY id) - 1 AS INTEGER) AS fold FROM prepared
 """)
+
+
+def currency_outcome_stacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stacked bars of prepared campaigns by currency split by outcome, with segment
+    positions and percentages."""
+    counts = profile.group_count(prepared_campaigns(spark, data_dir), ["currency", "state"], "campaigns")
+    stacked = relate.stack_segments(counts, ["currency"], "state", "campaigns")
+    stacked = relate.share_of_total(stacked, "campaigns", by=["currency"], name="pct")
+    return stacked.select("currency", "state", "campaigns", "seg_start", "seg_end", "seg_mid", "pct")
+
+
+CURRENCY_OUTCOME_STACKS_SQL = _stacks_sql("currency")

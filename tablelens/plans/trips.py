@@ -177,17 +177,17 @@ def distance_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.box_stats(prepared_trips(spark, data_dir), "distance_miles", ["member_casual"])
 
 
-def _box_sql(col: str) -> str:
+def _box_sql(col: str, key: str = "member_casual") -> str:
     return _with_prepared(f"""
-, q AS (SELECT member_casual, quantile_cont({col}, 0.25) AS q1, quantile_cont({col}, 0.5) AS median,
-               quantile_cont({col}, 0.75) AS q3 FROM prepared WHERE {col} IS NOT NULL GROUP BY member_casual),
+, q AS (SELECT {key}, quantile_cont({col}, 0.25) AS q1, quantile_cont({col}, 0.5) AS median,
+               quantile_cont({col}, 0.75) AS q3 FROM prepared WHERE {col} IS NOT NULL GROUP BY {key}),
 b AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
-SELECT b.member_casual, b.q1, b.median, b.q3,
+SELECT b.{key}, b.q1, b.median, b.q3,
        MIN(CASE WHEN s.{col} BETWEEN b.lo AND b.hi THEN s.{col} END) AS lower_whisker,
        MAX(CASE WHEN s.{col} BETWEEN b.lo AND b.hi THEN s.{col} END) AS upper_whisker,
        COUNT(*) FILTER (WHERE NOT (s.{col} BETWEEN b.lo AND b.hi)) AS outliers
-FROM b JOIN prepared s ON s.member_casual IS NOT DISTINCT FROM b.member_casual AND s.{col} IS NOT NULL
-GROUP BY b.member_casual, b.q1, b.median, b.q3
+FROM b JOIN prepared s ON s.{key} IS NOT DISTINCT FROM b.{key} AND s.{col} IS NOT NULL
+GROUP BY b.{key}, b.q1, b.median, b.q3
 """)
 
 
@@ -231,3 +231,65 @@ TRIP_FEATURE_STREAM_SQL = "WITH r AS (" + RESOLVED_RIDES_SQL + """)
 SELECT ride_id, rideable_type, member_casual, started AS started_at, distance_miles, ride_duration_mins, start_time_period, day_type
 FROM r WHERE end_lat IS NOT NULL AND end_lng IS NOT NULL
 """
+
+
+# ------------------------------------------------------------------ by bike type
+
+
+def bike_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared trips by bike type (electric against classic)."""
+    return profile.group_count(prepared_trips(spark, data_dir), ["rideable_type"], "rides")
+
+
+BIKE_TYPE_COUNTS_SQL = _with_prepared("SELECT rideable_type, COUNT(*) AS rides FROM prepared GROUP BY rideable_type")
+
+
+def duration_histogram_by_bike(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared trip durations in two-minute bins (centred, right-closed) by bike type."""
+    h = profile.histogram_width(prepared_trips(spark, data_dir), "ride_duration_mins", 2.0, ["rideable_type"])
+    return h.select("rideable_type", "bin_center", F.col("n").alias("rides"))
+
+
+DURATION_HISTOGRAM_BY_BIKE_SQL = _with_prepared("""
+SELECT rideable_type, 2.0e0 * CAST(CEIL(ride_duration_mins / 2.0e0 - 0.5) AS BIGINT) AS bin_center, COUNT(*) AS rides
+FROM prepared WHERE ride_duration_mins IS NOT NULL GROUP BY ALL
+""")
+
+
+def distance_histogram_by_bike(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared trip distances in bins of 0.3 mile (centred, right-closed) by bike type."""
+    h = profile.histogram_width(prepared_trips(spark, data_dir), "distance_miles", 0.3, ["rideable_type"])
+    return h.select("rideable_type", "bin_index", "bin_center", F.col("n").alias("rides"))
+
+
+DISTANCE_HISTOGRAM_BY_BIKE_SQL = _with_prepared("""
+, b AS (SELECT rideable_type, CAST(CEIL(distance_miles / 0.3e0 - 0.5) AS BIGINT) AS bin_index FROM prepared WHERE distance_miles IS NOT NULL)
+SELECT rideable_type, bin_index, 0.3e0 * bin_index AS bin_center, COUNT(*) AS rides FROM b GROUP BY rideable_type, bin_index
+""")
+
+
+def duration_box_by_bike(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures of prepared trip duration for each bike type."""
+    return profile.box_stats(prepared_trips(spark, data_dir), "ride_duration_mins", ["rideable_type"])
+
+
+def distance_box_by_bike(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures of prepared trip distance for each bike type."""
+    return profile.box_stats(prepared_trips(spark, data_dir), "distance_miles", ["rideable_type"])
+
+
+DURATION_BOX_BY_BIKE_SQL = _box_sql("ride_duration_mins", "rideable_type")
+DISTANCE_BOX_BY_BIKE_SQL = _box_sql("distance_miles", "rideable_type")
+
+
+def daytype_rider_bike_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared trips by day type and the combined 'rider.bike' label (member.electric_bike, ...)."""
+    trips = prepared_trips(spark, data_dir)
+    counts = profile.group_count(trips, ["day_type", "member_casual", "rideable_type"], "rides")
+    return counts.select("day_type", interaction_label("member_casual", "rideable_type").alias("rider_bike"), "rides")
+
+
+DAYTYPE_RIDER_BIKE_COUNTS_SQL = _with_prepared("""
+SELECT day_type, member_casual || '.' || rideable_type AS rider_bike, COUNT(*) AS rides
+FROM prepared GROUP BY day_type, member_casual, rideable_type
+""")
