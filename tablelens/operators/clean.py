@@ -2,9 +2,9 @@
 
 Filters are plain Catalyst predicates so they merge and reach the Parquet scan.  Negated
 tests keep rows whose outcome is unknown (null), as a spreadsheet user expects when removing
-labelled rows.  Outlier trims take their statistics from scalar subqueries: Spark computes
-each statistic once, as an aggregate with map-side partial results, and compares every row
-with it, so no raw rows move between nodes.
+labelled rows.  Outlier trims take their statistics from one global aggregate per step (map-side
+partial results, merged once) and compare every row with the resulting literals, so no raw
+rows move between nodes.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.operators.scalars import aggregate_row
+
 
 def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Keep the named columns, in the given order."""
@@ -64,14 +66,15 @@ def split_by_level(df: DataFrame, col: str, levels: Sequence[str]) -> dict[str,
     return {level: df.where(F.col(col) == F.lit(level)) for level in levels}
 
 
-def drop_repeats(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+def drop_repeats(df: DataFrame) -> DataFrame:
     """Keep one row of each group of exact repeats.
 
-    When the data promises that rows equal in ``key`` are copies, pass ``key``: the shuffle
-    then carries only the key.  Either way Spark collapses copies map-side before the
-    shuffle, so a key repeated in a third of all rows costs no more than one row per task.
+    Runs as a hash aggregate keyed by the whole row, which collapses copies inside each task
+    before the shuffle, so a row repeated in a third of the table costs one row per task.
+    Project to the needed columns first: when the data promises that rows equal in a key are
+    copies, distinct projected rows are then exactly one row per key.
     """
-    return df.dropDuplicates(list(key)) if key else df.dropDuplicates()
+    return df.distinct()
 
 
 def latest_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
@@ -91,8 +94,8 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFram
 
 
 def zscore_bounds(df: DataFrame, col: str) -> tuple[Column, Column]:
-    """Mean and sample deviation of ``col`` as scalar-subquery columns."""
-    stats = df.select(F.struct(F.avg(col).alias("m"), F.stddev_samp(col).alias("s"))).scalar()
+    """Mean and sample deviation of ``col``, from one aggregate, as literals."""
+    stats = aggregate_row(df, m=F.avg(col), s=F.stddev_samp(col))
     return stats["m"], stats["s"]
 
 
@@ -113,10 +116,10 @@ def trim_zscore(df: DataFrame, steps: Sequence[tuple[str, float]]) -> DataFrame:
 
 
 def iqr_fence(df: DataFrame, col: str, k: float = 1.5) -> dict[str, Column]:
-    """Quartiles (linear interpolation) and upper fence ``Q3 + k * IQR`` as scalar subqueries."""
-    q = df.select(F.percentile(F.col(col).cast("double"), [0.25, 0.75])).scalar()
-    q1, q3 = q[0], q[1]
-    return {"q1": q1, "q3": q3, "fence": q3 + F.lit(float(k)) * (q3 - q1)}
+    """Quartiles (linear interpolation) and upper fence ``Q3 + k * IQR``, from one aggregate."""
+    x = F.col(col).cast("double")
+    q = aggregate_row(df, q1=F.percentile(x, 0.25), q3=F.percentile(x, 0.75))
+    return {"q1": q["q1"], "q3": q["q3"], "fence": q["q3"] + F.lit(float(k)) * (q["q3"] - q["q1"])}
 
 
 def trim_iqr(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tablelens.functions.columns import percent_of
 from tablelens.operators.relate import null_safe_join, share_of_total
+from tablelens.operators.scalars import aggregate_row
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -253,7 +254,7 @@ def removal_audit(df: DataFrame, rule: Column, scope: Column | None = None) -> D
 def histogram_bins(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
     """Equal-width bins over [min, max]: left-closed, the last bin also closed; empty bins kept."""
     x = F.col(col).cast("double")
-    mm = df.select(F.struct(F.min(x).alias("lo"), F.max(x).alias("hi"))).scalar()
+    mm = aggregate_row(df, lo=F.min(x), hi=F.max(x))
     width = (mm["hi"] - mm["lo"]) / F.lit(float(bins))
     b = F.when(mm["hi"] == mm["lo"], F.lit(1)).otherwise(
         F.least(F.floor((x - mm["lo"]) / width).cast("int") + 1, F.lit(bins))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import percent_of
+from tablelens.operators.scalars import aggregate_row
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -58,7 +59,7 @@ def share_of_total(df: DataFrame, col: str, by: Sequence[str] | None = None, nam
 
 def minmax_scale(df: DataFrame, col: str, name: str = "scaled") -> DataFrame:
     """``(x - min) / (max - min)`` over the table; 0 everywhere when max equals min."""
-    mm = df.select(F.struct(F.min(col).alias("lo"), F.max(col).alias("hi"))).scalar()
+    mm = aggregate_row(df, lo=F.min(col), hi=F.max(col))
     scaled = F.when(mm["hi"] == mm["lo"], F.lit(0.0)).otherwise(
         (F.col(col) - mm["lo"]) / (mm["hi"] - mm["lo"])
     )

@@ -43,8 +43,8 @@ CAMPAIGN_COLUMNS = ["id", "main_category", "currency", "state", "backers", "coun
 
 
 def distinct_campaigns(raw: DataFrame) -> DataFrame:
-    """Raw campaigns with exact repeats removed (copies share their id, so the id decides)."""
-    return drop_repeats(raw, ["id"])
+    """Raw campaigns with exact repeats removed (rows equal in id are copies)."""
+    return drop_repeats(raw)
 
 
 def prepare_campaigns(raw: DataFrame) -> DataFrame:
@@ -55,11 +55,11 @@ def prepare_campaigns(raw: DataFrame) -> DataFrame:
     identical, so filtering first changes nothing but the cost.
     """
     finished = keep_values(raw, "state", FINISHED_STATES)
-    once = drop_repeats(finished, ["id"])
-    return once.select(
+    rows = finished.select(
         "id", "main_category", "currency", "state", "backers", "country", "usd_pledged_real", "usd_goal_real",
         days_between("launched", "deadline").cast("int").alias("duration"),
     )
+    return drop_repeats(rows)
 
 
 def category_leaderboard(prepared: DataFrame, country: str | None = None) -> DataFrame:
@@ -187,7 +187,7 @@ PARTICIPATION_KEYS = ["geography", "service_region", "state", "time_period", "de
 
 def distinct_participation(raw: DataFrame) -> DataFrame:
     """The cube with exact repeats removed (rows equal in the seven key columns are copies)."""
-    return drop_repeats(raw, PARTICIPATION_KEYS)
+    return drop_repeats(raw)
 
 
 def subtotal_free(raw: DataFrame, category: str = "Race", period: str = "2022", level: str | None = None) -> DataFrame:
