@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.operators.quantiles import quantile_values
 from tablelens.operators.scalars import aggregate_row
 
 
@@ -117,9 +118,9 @@ def trim_zscore(df: DataFrame, steps: Sequence[tuple[str, float]]) -> DataFrame:
 
 def iqr_fence(df: DataFrame, col: str, k: float = 1.5) -> dict[str, Column]:
     """Quartiles (linear interpolation) and upper fence ``Q3 + k * IQR``, from one aggregate."""
-    x = F.col(col).cast("double")
-    q = aggregate_row(df, q1=F.percentile(x, 0.25), q3=F.percentile(x, 0.75))
-    return {"q1": q["q1"], "q3": q["q3"], "fence": q["q3"] + F.lit(float(k)) * (q["q3"] - q["q1"])}
+    got = {r["prob"]: r["value"] for r in quantile_values(df, col, [0.25, 0.75]).collect()}
+    q1, q3 = (F.lit(got.get(p)).cast("double") for p in (0.25, 0.75))
+    return {"q1": q1, "q3": q3, "fence": q3 + F.lit(float(k)) * (q3 - q1)}
 
 
 def trim_iqr(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:

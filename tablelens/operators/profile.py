@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelens.functions.columns import percent_of
+from tablelens.operators.quantiles import IN_MEMORY_DISTINCT, distributed_quantiles, quantile_values
 from tablelens.operators.relate import null_safe_join, share_of_total
 from tablelens.operators.scalars import aggregate_row
 
@@ -80,38 +81,56 @@ def distinct_values(df: DataFrame, col: str) -> DataFrame:
     return df.select(col).distinct()
 
 
+def column_quartiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float] = (0.25, 0.5, 0.75),
+                     exact: bool = True) -> DataFrame:
+    """(column_name, q0, q1, ...) with the quantiles of each column at ``probs``.
+
+    One pass counts distinct values of every column (approximately); the columns that fit in
+    memory share one ``percentile`` aggregate, the others use the distributed form."""
+    ps = [float(p) for p in probs]
+    if exact:
+        widths = df.agg(*[F.approx_count_distinct(F.col(c).cast("double")).alias(f"d{i}") for i, c in enumerate(cols)]).first()
+        small = [c for i, c in enumerate(cols) if (widths[f"d{i}"] or 0) <= IN_MEMORY_DISTINCT]
+    else:
+        small = list(cols)
+    parts = []
+    if small:
+        fn = (lambda x: F.percentile(x, ps)) if exact else (lambda x: F.percentile_approx(x, ps, 10000))
+        agg = df.agg(*[fn(F.col(c).cast("double")).alias(f"a{i}") for i, c in enumerate(small)])
+        parts.append(_rows(agg, [
+            F.struct(F.lit(c).alias("column_name"), *[F.col(f"a{i}")[j].cast("double").alias(f"q{j}") for j in range(len(ps))])
+            for i, c in enumerate(small)
+        ]))
+    for c in cols:
+        if c in small:
+            continue
+        q = distributed_quantiles(df, c, ps)
+        parts.append(q.groupBy().agg(*[F.max(F.when(F.col("prob") == p, F.col("value"))).alias(f"q{j}")
+                                       for j, p in enumerate(ps)]).select(F.lit(c).alias("column_name"), *[f"q{j}" for j in range(len(ps))]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def describe_numeric(df: DataFrame, cols: Sequence[str], exact: bool = True) -> DataFrame:
-    """Count, mean, sample deviation, min, quartiles and max of each column, in one pass."""
+    """Count, mean, sample deviation, min, quartiles and max of each column.
+
+    Moments and extremes come from one pass; quartiles from :func:`column_quartiles`."""
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
-        q = F.percentile(x, [0.25, 0.5, 0.75]) if exact else F.percentile_approx(x, [0.25, 0.5, 0.75], 10000)
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.avg(x).alias(f"m{i}"),
-            F.stddev_samp(x).alias(f"s{i}"),
-            F.min(x).alias(f"lo{i}"),
-            q.alias(f"q{i}"),
-            F.max(x).alias(f"hi{i}"),
-        ]
-    agg = df.agg(*aggs)
-    return _rows(
-        agg,
-        [
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"n{i}").alias("count"),
-                F.col(f"m{i}").alias("mean"),
-                F.col(f"s{i}").alias("std"),
-                F.col(f"lo{i}").alias("min"),
-                F.col(f"q{i}")[0].cast("double").alias("p25"),
-                F.col(f"q{i}")[1].cast("double").alias("p50"),
-                F.col(f"q{i}")[2].cast("double").alias("p75"),
-                F.col(f"hi{i}").alias("max"),
-            )
-            for i, c in enumerate(cols)
-        ],
-    )
+        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
+                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+    moments = _rows(df.agg(*aggs), [
+        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"), F.col(f"m{i}").alias("mean"),
+                 F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
+        for i, c in enumerate(cols)
+    ])
+    q = column_quartiles(df, cols, exact=exact)
+    out = moments.join(q, "column_name", "left")
+    return out.select("column_name", "count", "mean", "std", "min", F.col("q0").alias("p25"), F.col("q1").alias("p50"),
+                      F.col("q2").alias("p75"), "max")
 
 
 def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -150,16 +169,18 @@ def summarize_table(df: DataFrame, max_levels: int = 6) -> DataFrame:
         aggs = []
         for i, c in enumerate(num):
             x = F.col(c).cast("double")
-            aggs += [F.min(x).alias(f"lo{i}"), F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"), F.avg(x).alias(f"m{i}"),
-                     F.max(x).alias(f"hi{i}"), F.count_if(x.isNull()).alias(f"na{i}")]
+            aggs += [F.min(x).alias(f"lo{i}"), F.avg(x).alias(f"m{i}"), F.max(x).alias(f"hi{i}"), F.count_if(x.isNull()).alias(f"na{i}")]
         agg = df.agg(*aggs)
         structs = []
         for i, c in enumerate(num):
-            stats = [("Min.", F.col(f"lo{i}")), ("1st Qu.", F.col(f"q{i}")[0]), ("Median", F.col(f"q{i}")[1]),
-                     ("Mean", F.col(f"m{i}")), ("3rd Qu.", F.col(f"q{i}")[2]), ("Max.", F.col(f"hi{i}")),
+            stats = [("Min.", F.col(f"lo{i}")), ("Mean", F.col(f"m{i}")), ("Max.", F.col(f"hi{i}")),
                      ("NA's", F.when(F.col(f"na{i}") > 0, F.col(f"na{i}")))]
             structs += [F.struct(F.lit(c).alias("column_name"), F.lit(s).alias("stat"), v.cast("double").alias("value")) for s, v in stats]
         parts.append(_rows(agg, structs).where(F.col("value").isNotNull() | (F.col("stat") != "NA's")))
+        q = column_quartiles(df, num)
+        parts.append(q.select("column_name", F.inline(F.array(*[
+            F.struct(F.lit(label).alias("stat"), F.col(f"q{i}").cast("double").alias("value"))
+            for i, label in enumerate(["1st Qu.", "Median", "3rd Qu."])]))))
     if txt:
         bools = {f.name for f in df.schema.fields if isinstance(f.dataType, T.BooleanType)}
         shown = df.select(*[F.upper(F.col(c).cast("string")).alias(c) if c in bools else F.col(c).cast("string").alias(c) for c in txt])
@@ -215,18 +236,20 @@ def group_mean(df: DataFrame, keys: Sequence[str], col: str, name: str = "mean")
 
 def group_median(df: DataFrame, keys: Sequence[str], col: str, name: str = "median", exact: bool = True) -> DataFrame:
     """Median by group; exact (middle pair averaged) unless ``exact=False``."""
-    x = F.col(col).cast("double")
-    med = F.percentile(x, 0.5) if exact else F.percentile_approx(x, 0.5, 10000)
-    return df.groupBy(*keys).agg(med.cast("double").alias(name))
+    if not exact:
+        return df.groupBy(*keys).agg(F.percentile_approx(F.col(col).cast("double"), 0.5, 10000).cast("double").alias(name))
+    q = quantile_values(df, col, [0.5], keys)
+    return q.select(*keys, F.col("value").alias(name))
 
 
 def quantiles(df: DataFrame, col: str, probs: Sequence[float], exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """One row per probability: linearly interpolated quantile, or with ``exact=False`` a
     value whose rank is within ``n / accuracy`` of the target."""
+    if exact:
+        return quantile_values(df, col, probs)
     x = F.col(col).cast("double")
     ps = [float(p) for p in probs]
-    q = F.percentile(x, ps) if exact else F.percentile_approx(x, ps, accuracy)
-    agg = df.agg(q.alias("__q"))
+    agg = df.agg(F.percentile_approx(x, ps, accuracy).alias("__q"))
     return agg.select(F.posexplode(F.col("__q")).alias("__i", "value")).select(
         F.element_at(F.array(*[F.lit(p) for p in ps]), F.col("__i") + 1).alias("prob"), F.col("value").cast("double").alias("value")
     )
@@ -288,9 +311,9 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
     measured size allows).
     """
     x = F.col(col).cast("double")
-    stats = df.groupBy(*by).agg(F.percentile(x, [0.25, 0.5, 0.75]).alias("__q")).select(
-        *by, F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3")
-    )
+    q = quantile_values(df, col, [0.25, 0.5, 0.75], by)
+    stats = q.groupBy(*by).agg(*[F.max(F.when(F.col("prob") == p, F.col("value"))).alias(n)
+                                 for p, n in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))])
     stats = stats.withColumns(
         {"__lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")), "__hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))}
     )

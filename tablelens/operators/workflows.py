@@ -33,8 +33,9 @@ from tablelens.operators.clean import (
     trim_zscore,
     zscore_within,
 )
-from tablelens.operators.profile import group_sum, rate_by_group
-from tablelens.operators.relate import minmax_scale, rank_rows
+from tablelens.operators.profile import group_median, group_sum, rate_by_group
+from tablelens.operators.quantiles import fits_in_memory
+from tablelens.operators.relate import minmax_scale, null_safe_join, rank_rows
 
 # ---------------------------------------------------------------- campaigns
 
@@ -66,15 +67,17 @@ def category_leaderboard(prepared: DataFrame, country: str | None = None) -> Dat
     """Main categories ranked by success percentage, with each one's exact median goal and
     that median scaled to 0-1 across the listed categories.
 
-    One grouped aggregate computes count, successes and median together; ranking and
+    Counts, successes and medians are one grouped aggregate while every category's goals fit
+    in memory; otherwise medians come from the distributed exact quantiles.  Ranking and
     scaling then run over the small per-category result.
     """
     src = prepared if country is None else prepared.where(F.col("country") == F.lit(country))
-    per = src.groupBy("main_category").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("state") == "successful").alias("successful"),
-        F.percentile(F.col("usd_goal_real"), 0.5).cast("double").alias("median_goal"),
-    )
+    counts = [F.count(F.lit(1)).alias("total"), F.count_if(F.col("state") == "successful").alias("successful")]
+    if fits_in_memory(src, "usd_goal_real", ["main_category"]):
+        per = src.groupBy("main_category").agg(*counts, F.percentile(F.col("usd_goal_real"), 0.5).cast("double").alias("median_goal"))
+    else:
+        per = src.groupBy("main_category").agg(*counts)
+        per = null_safe_join(per, group_median(src, ["main_category"], "usd_goal_real", "median_goal"), ["main_category"], "left")
     per = per.withColumn("success_pct", F.coalesce(percent_of(F.col("successful"), F.col("total")), F.lit(0.0)))
     per = minmax_scale(per, "median_goal", "goal_scaled")
     per = per.withColumn("rank", rank_rows(per, "success_pct", ["main_category"]).cast("int"))

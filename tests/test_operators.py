@@ -166,3 +166,25 @@ def test_stratified_folds_are_ntile(spark, rows_per_bucket):
                 expected[i] = f
             pos += size
         assert {i: got[i] for i in ids} == expected
+
+
+@pytest.mark.parametrize("by", [[], ["g"]])
+def test_distributed_quantiles_equal_in_memory(spark, by):
+    from tablelens.operators.quantiles import distributed_quantiles, in_memory_quantiles
+
+    rows = [(i % 3, float((i * 7919) % 101) / 7.0) for i in range(500)] + [(1, None), (2, 5.0), (2, 5.0)]
+    df = spark.createDataFrame(rows, "g int, x double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
+    a = {tuple(r[:-1]): r[-1] for r in in_memory_quantiles(df, "x", probs, by).collect()}
+    b = {tuple(r[:-1]): r[-1] for r in distributed_quantiles(df, "x", probs, by, rows_per_bucket=13).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert b[k] == pytest.approx(a[k], rel=1e-12, abs=1e-12)
+
+
+def test_quantiles_forced_distributed_match(spark):
+    from tablelens.operators.quantiles import quantile_values
+
+    df = spark.createDataFrame([(float(v),) for v in (1, 2, 3, 10)], "x double")
+    got = {r["prob"]: r["value"] for r in quantile_values(df, "x", [0.25, 0.75], in_memory_limit=0).collect()}
+    assert got == {0.25: 1.75, 0.75: 4.75}
