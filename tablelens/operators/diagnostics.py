@@ -106,3 +106,26 @@ def pseudo_r2(df: DataFrame, y: Column, p: Column) -> DataFrame:
 def chi_square_test(statistic: Column, df_: Column) -> Column:
     """Upper-tail probability of a chi-square statistic."""
     return chi2_upper_tail(statistic, df_)
+
+
+def null_deviance_test(spark, null_deviance: float, residual_deviance: float, df_: int) -> DataFrame:
+    """Likelihood-ratio test of a fitted model against the intercept-only model."""
+    row = spark.createDataFrame([(float(null_deviance), float(residual_deviance), int(df_))],
+                                "null_deviance double, residual_deviance double, df int")
+    chi = F.col("null_deviance") - F.col("residual_deviance")
+    return row.select("null_deviance", "residual_deviance", chi.alias("chi_square"), "df", chi2_upper_tail(chi, F.col("df")).alias("p"))
+
+
+def compare_deviance(spark, fits: dict, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Analysis of deviance between pairs of fitted models (first minus second).  ``p`` is the
+    chi-square tail of the change signed by the parameter difference; it is null when the
+    models have as many parameters or the signed change is negative."""
+    rows = []
+    for a, b in pairs:
+        fa, fb = fits[a], fits[b]
+        rows.append((a, b, fa.deviance, fb.deviance, fa.df_residual, fb.df_residual, fa.deviance - fb.deviance, fb.rank - fa.rank))
+    table = spark.createDataFrame(rows, "model_a string, model_b string, deviance_a double, deviance_b double, "
+                                        "df_residual_a bigint, df_residual_b bigint, deviance_change double, df_change int")
+    signed = F.col("deviance_change") * F.signum(F.col("df_change"))
+    p = F.when((F.col("df_change") != 0) & (signed >= 0), chi2_upper_tail(signed, F.abs(F.col("df_change"))))
+    return table.withColumn("p", p)

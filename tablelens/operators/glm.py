@@ -141,3 +141,26 @@ def fit_logistic(df: DataFrame, label: Column, design: Design, C: float = 1.0, m
         return LogisticFit(terms=design.names, estimates=estimates, n=n)
     finally:
         data.unpersist()
+
+
+Z_975 = 1.959963984540054
+
+
+def coefficient_table(spark, fit: GlmFit, interval: bool = False) -> DataFrame:
+    """One row per term: estimate, standard error, z, two-sided p (and the 95% interval when
+    ``interval``), with the deviances, degrees of freedom and AIC repeated on every row."""
+    rows = []
+    for term, b, se in zip(fit.terms, fit.estimates, fit.std_errors):
+        z = b / se if se else float("nan")
+        rows.append((term, b, se, z, normal_p(z), b - Z_975 * se, b + Z_975 * se,
+                     fit.null_deviance, fit.deviance, fit.df_null, fit.df_residual, fit.aic))
+    schema = ("term string, estimate double, std_error double, z double, p double, ci_low double, ci_high double, "
+              "null_deviance double, residual_deviance double, df_null bigint, df_residual bigint, aic double")
+    table = spark.createDataFrame(rows, schema)
+    return table if interval else table.drop("ci_low", "ci_high")
+
+
+def odds_ratios(spark, terms: Sequence[str], estimates: Sequence[float]) -> DataFrame:
+    """Term, coefficient and odds ratio ``exp(coefficient)``."""
+    return spark.createDataFrame(list(zip(terms, [float(b) for b in estimates])), "term string, coefficient double").withColumn(
+        "odds_ratio", F.exp("coefficient"))

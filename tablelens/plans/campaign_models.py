@@ -21,7 +21,7 @@ from tablelens.functions.stats import t_two_sided_p
 from tablelens.operators import diagnostics, evaluate, sampling, trees
 from tablelens.operators.encoding import design_matrix, level_list, one_hot, sanitize
 from tablelens.operators.relate import null_safe_join
-from tablelens.operators.glm import fit_logistic, fit_logit_glm, normal_p, probability
+from tablelens.operators.glm import fit_logistic, fit_logit_glm, normal_p, odds_ratios, probability
 from tablelens.operators.selection import forward_select
 from tablelens.plans.tables import prepared_campaigns
 from tablelens.session import remembered, written_once
@@ -202,8 +202,7 @@ def campaign_logistic_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients and odds ratios of the L2-penalised logistic model of success on
     backers, pledged dollars and main category (70 percent training rows)."""
     _, model, _ = _logistic(spark, data_dir)
-    rows = [(t, b) for t, b in zip(model.terms, model.estimates)]
-    return spark.createDataFrame(rows, "term string, coefficient double").withColumn("odds_ratio", F.exp("coefficient"))
+    return odds_ratios(spark, model.terms, model.estimates)
 
 
 def campaign_logistic_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.functions.stats import chi2_upper_tail
 from tablelens.operators import diagnostics, evaluate, trees
 from tablelens.operators.encoding import Design, crossed, design_matrix, level_list
-from tablelens.operators.glm import GlmFit, fit_logit_glm, information_matrix, normal_p, probability
+from tablelens.operators.glm import GlmFit, coefficient_table, fit_logit_glm, information_matrix, probability
 from tablelens.operators.sampling import random_folds
 from tablelens.plans.tables import prepared_trips
 from tablelens.session import remembered
@@ -87,22 +86,13 @@ def trip_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_glm_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximum-likelihood coefficients of the chosen model with deviances and AIC."""
-    fit = chosen_fit(spark, data_dir)
-    rows = []
-    for term, b, se in zip(fit.terms, fit.estimates, fit.std_errors):
-        z = b / se if se else float("nan")
-        rows.append((term, b, se, z, normal_p(z), fit.null_deviance, fit.deviance, fit.df_null, fit.df_residual, fit.aic))
-    schema = ("term string, estimate double, std_error double, z double, p double, null_deviance double, "
-              "residual_deviance double, df_null bigint, df_residual bigint, aic double")
-    return spark.createDataFrame(rows, schema)
+    return coefficient_table(spark, chosen_fit(spark, data_dir))
 
 
 def trip_lr_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likelihood-ratio test of the chosen model against the intercept-only model."""
     fit = chosen_fit(spark, data_dir)
-    row = spark.createDataFrame([(fit.null_deviance, fit.deviance, fit.rank - 1)], "null_deviance double, residual_deviance double, df int")
-    chi = F.col("null_deviance") - F.col("residual_deviance")
-    return row.select("null_deviance", "residual_deviance", chi.alias("chi_square"), "df", chi2_upper_tail(chi, F.col("df")).alias("p"))
+    return diagnostics.null_deviance_test(spark, fit.null_deviance, fit.deviance, fit.rank - 1)
 
 
 def trip_pseudo_r2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,15 +152,7 @@ def trip_deviance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         fits = dict(pool.map(fit, list(CANDIDATES)))
-    rows = []
-    for a, b in COMPARISONS:
-        fa, fb = fits[a], fits[b]
-        rows.append((a, b, fa.deviance, fb.deviance, fa.df_residual, fb.df_residual, fa.deviance - fb.deviance, fb.rank - fa.rank))
-    table = spark.createDataFrame(rows, "model_a string, model_b string, deviance_a double, deviance_b double, "
-                                        "df_residual_a bigint, df_residual_b bigint, deviance_change double, df_change int")
-    signed = F.col("deviance_change") * F.signum(F.col("df_change"))
-    p = F.when((F.col("df_change") != 0) & (signed >= 0), chi2_upper_tail(signed, F.abs(F.col("df_change"))))
-    return table.withColumn("p", p)
+    return diagnostics.compare_deviance(spark, fits, COMPARISONS)
 
 
 # ------------------------------------------------------------------ pruned tree, five folds
