@@ -177,15 +177,17 @@ def _condition(tree: FittedTree, node: Node, left: bool) -> str:
     return f"{name} in {{{', '.join(labels)}}}"
 
 
+def node_rule(tree: FittedTree, node_id: int) -> str:
+    """The conjunction of split conditions that leads from the root to ``node_id``."""
+    path = tree.path(node_id)
+    conds = [_condition(tree, parent, child.id == parent.left) for parent, child in zip(path, path[1:])]
+    return " AND ".join(conds) if conds else "(all rows)"
+
+
 def leaf_table(tree: FittedTree) -> list[tuple[int, int, str, str, int, list[float]]]:
     """(leaf number, node id, rule, predicted class, depth, training class counts) per leaf."""
-    out = []
-    for pos, leaf in enumerate(tree.leaves()):
-        path = tree.path(leaf.id)
-        conds = [_condition(tree, parent, child.id == parent.left) for parent, child in zip(path, path[1:])]
-        rule = " AND ".join(conds) if conds else "(all rows)"
-        out.append((pos, leaf.id, rule, tree.classes[leaf.prediction], leaf.depth, leaf.counts))
-    return out
+    return [(pos, leaf.id, node_rule(tree, leaf.id), tree.classes[leaf.prediction], leaf.depth, leaf.counts)
+            for pos, leaf in enumerate(tree.leaves())]
 
 
 def _majority(counts: Sequence[float]) -> int:
@@ -273,3 +275,27 @@ def collapsed_predictions(tree: FittedTree, collapsed: frozenset[int]) -> list[t
                 break
         out.append((pos, node.prediction if node.is_leaf else _majority(node.counts)))
     return out
+
+
+def pruned_leaf_of(tree: FittedTree, collapsed: frozenset[int]) -> list[tuple[int, int]]:
+    """(leaf number, node id of the leaf that holds it in the tree with the ``collapsed``
+    nodes made leaves): the first collapsed node on the path, or the leaf itself."""
+    out = []
+    for pos, leaf in enumerate(tree.leaves()):
+        node = next((anc for anc in tree.path(leaf.id) if anc.id in collapsed), leaf)
+        out.append((pos, node.id))
+    return out
+
+
+def pruned_leaf_table(tree: FittedTree, collapsed: frozenset[int]) -> list[tuple[int, str, str, int]]:
+    """(node id, rule, predicted class, depth) of each leaf of the tree with the
+    ``collapsed`` nodes made leaves, left to right."""
+    seen: dict[int, None] = {}
+    for _, nid in pruned_leaf_of(tree, collapsed):
+        seen.setdefault(nid)
+    out = []
+    for nid in seen:
+        node = tree.nodes[nid]
+        cls = node.prediction if node.is_leaf else _majority(node.counts)
+        out.append((nid, node_rule(tree, nid), tree.classes[cls], node.depth))
+    return out

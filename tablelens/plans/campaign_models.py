@@ -22,7 +22,7 @@ from tablelens.operators import diagnostics, evaluate, sampling, trees
 from tablelens.operators.encoding import design_matrix, level_list, one_hot, sanitize
 from tablelens.operators.relate import null_safe_join
 from tablelens.operators.glm import fit_logistic, fit_logit_glm, normal_p, odds_ratios, probability
-from tablelens.operators.selection import forward_select
+from tablelens.operators.selection import forward_select, numeric_design
 from tablelens.plans.tables import prepared_campaigns
 from tablelens.session import remembered, written_once
 
@@ -135,8 +135,11 @@ def _fold_accuracies(spark: SparkSession, data_dir: str, depths: list[int], fit_
             ).collect()
             return {"fold": fold, "acc": {r["max_depth"]: (r["train_acc"], r["valid_acc"]) for r in acc}}
 
-        with ThreadPoolExecutor(max_workers=5) as pool:
-            return list(pool.map(one, range(5)))
+        try:
+            with ThreadPoolExecutor(max_workers=5) as pool:
+                return list(pool.map(one, range(5)))
+        finally:
+            train.unpersist()
 
     return remembered(spark, f"campaign_cv_{fit_depth}_{'_'.join(map(str, depths))}", data_dir, build)
 
@@ -294,19 +297,56 @@ def us_logit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("split", "label", "precision", "recall", "f1", "support", "accuracy")
 
 
+US_SELECTION_NUMERIC = ["backers", "usd_pledged_real", "usd_goal_real", "duration"]
+
+
+def _us_indicator_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """US rows (both splits) with main-category indicators, and the selection candidates."""
+    levels = remembered(spark, "us_category_levels", data_dir, lambda: level_list(_us_rows(spark, data_dir), "main_category"))
+    rows = one_hot(_us_rows(spark, data_dir), "main_category", levels)
+    return rows, US_SELECTION_NUMERIC + [sanitize(f"main_category_{x}") for x in levels[1:]]
+
+
+def _us_selection(spark: SparkSession, data_dir: str) -> tuple[list, int | None]:
+    """The forward-selection path on the 5 percent sample and the step of the best subset."""
+
+    def build():
+        rows, candidates = _us_indicator_rows(spark, data_dir)
+        sample = sampling.sample_fraction(rows.where(F.col("split") == "train"), "id", 0.05, SEED)
+        sample = written_once(spark, "us_selection_sample", data_dir,
+                              lambda: sampling.stratified_folds(sample, "id", "y", 3).select("id", "y", "fold", *candidates))
+        path = forward_select(sample, "y", candidates, "fold")
+        best = max(path, key=lambda s: (s.accuracy, -s.step)).step if path else None
+        return path, best
+
+    return remembered(spark, "us_selection_path", data_dir, build)
+
+
 def us_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward selection of features for an L2 logistic model of US campaign success by
     three-fold stratified accuracy on a 5 percent sample of the US training rows.  One row
     per step: the feature added, the features so far, mean accuracy, and whether this is the
     best subset (highest accuracy, fewest features on ties)."""
-    rows = _us_rows(spark, data_dir).where(F.col("split") == "train")
-    levels = remembered(spark, "us_category_levels", data_dir, lambda: level_list(_us_rows(spark, data_dir), "main_category"))
-    rows = one_hot(rows, "main_category", levels)
-    candidates = ["backers", "usd_pledged_real", "usd_goal_real", "duration"] + [sanitize(f"main_category_{x}") for x in levels[1:]]
-    sample = sampling.sample_fraction(rows, "id", 0.05, SEED)
-    sample = written_once(spark, "us_selection_sample", data_dir,
-                          lambda: sampling.stratified_folds(sample, "id", "y", 3).select("id", "y", "fold", *candidates))
-    path = forward_select(sample, "y", candidates, "fold")
-    best = max(path, key=lambda s: (s.accuracy, -s.step)).step if path else None
+    path, best = _us_selection(spark, data_dir)
     out = [(s.step, s.added, ", ".join(s.features), s.accuracy, s.step == best) for s in path]
     return spark.createDataFrame(out, "step int, added string, features string, cv_accuracy double, best boolean")
+
+
+def us_selected_logistic_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy on the US training and test rows of an L2 logistic model (C = 1) refitted on
+    all US training rows with the best feature subset that forward selection chose on the
+    sample.  One row per split: rows, correct predictions at cutoff 0.5, accuracy, and the
+    features used."""
+    path, best = _us_selection(spark, data_dir)
+    features = next((s.features for s in path if s.step == best), [])
+    rows, _ = _us_indicator_rows(spark, data_dir)
+    design = numeric_design(features)
+
+    def fit():
+        return fit_logistic(rows.where(F.col("split") == "train"), F.col("y"), design, C=1.0)
+
+    model = remembered(spark, f"us_selected_logistic_{'_'.join(features)}", data_dir, fit)
+    hit = (evaluate.apply_threshold(probability(design, model.estimates), 0.5) == F.col("y")).cast("int")
+    out = rows.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), F.sum(hit).alias("correct"))
+    return out.select("split", "rows", "correct", (F.col("correct") / F.col("rows")).alias("accuracy"),
+                      F.lit(", ".join(features)).alias("features"))

@@ -518,3 +518,17 @@ def currency_outcome_stacks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CURRENCY_OUTCOME_STACKS_SQL = _stacks_sql("currency")
+
+
+def campaign_currency_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide table: one row per currency, zero-filled counts of failed and successful
+    campaigns and their total (the wide form of ``currency_outcome_stacks``)."""
+    return profile.crosstab(prepared_campaigns(spark, data_dir), "currency", "state", ["failed", "successful"])
+
+
+CAMPAIGN_CURRENCY_CROSSTAB_SQL = _with_prepared("""
+SELECT currency, COUNT(*) FILTER (WHERE state = 'failed') AS failed,
+       COUNT(*) FILTER (WHERE state = 'successful') AS successful,
+       COUNT(*) FILTER (WHERE state = 'failed') + COUNT(*) FILTER (WHERE state = 'successful') AS total
+FROM prepared GROUP BY currency
+""")

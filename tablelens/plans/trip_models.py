@@ -225,3 +225,37 @@ def trip_complexity_table(spark: SparkSession, data_dir: str) -> DataFrame:
             xstd = (np.sqrt(share * (1 - share) / n) / root_share) if share is not None and root_share else None
             rows.append((fold["fold"], float(cp), step.nsplit, float(step.rel_error), xerror, None if xstd is None else float(xstd)))
     return spark.createDataFrame(rows, "fold int, cp double, nsplit int, rel_error double, xerror double, xstd double")
+
+
+def _full_tree(spark: SparkSession, data_dir: str) -> dict:
+    """The rider-type tree fitted on all prepared trips and its pruning sequence."""
+
+    def build():
+        factors = _factors(spark, data_dir)
+        cats = {TYPE: factors[TYPE], PERIOD: factors[PERIOD], DAY: factors[DAY]}
+        tree = trees.fit_tree(prepared_trips(spark, data_dir), "member_casual", TREE_NUMERIC, TREE_CLASSES, TREE_DEPTH,
+                              "gini", cats, min_instances=MIN_BUCKET, max_bins=64)
+        return {"tree": tree, "cats": cats, "steps": trees.prune_sequence(tree, MIN_SPLIT)}
+
+    return remembered(spark, "trip_tree_full", data_dir, build)
+
+
+def trip_tree_leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per leaf of the cost-complexity pruned (cp 0.01) rider-type tree refitted on
+    all prepared trips: node id, rule, predicted rider type, depth, and the prepared trips
+    that reach the leaf by rider type.
+
+    Every trip is routed through the fitted tree in Spark; only the leaf map (bounded by the
+    tree's leaf count, at most 2^depth rows) is broadcast.
+    """
+    fitted = _full_tree(spark, data_dir)
+    tree = fitted["tree"]
+    collapsed = trees.pruned_at(fitted["steps"], CP).collapsed
+    leaf_map = spark.createDataFrame(trees.pruned_leaf_of(tree, collapsed), "leaf int, node int")
+    leaves = spark.createDataFrame(trees.pruned_leaf_table(tree, collapsed), "node int, rule string, prediction string, depth int")
+    routed = trees.route(tree, prepared_trips(spark, data_dir), "member_casual", TREE_NUMERIC, fitted["cats"])
+    counts = routed.join(F.broadcast(leaf_map), "leaf").groupBy("node").agg(
+        F.count_if(F.col("y") == 0).alias("casual"), F.count_if(F.col("y") == 1).alias("member"))
+    out = leaves.join(counts, "node", "left")
+    return out.select("node", "rule", "prediction", "depth", F.coalesce("casual", F.lit(0)).alias("casual"),
+                      F.coalesce("member", F.lit(0)).alias("member"))

@@ -186,3 +186,43 @@ def test_tree_truncation_equals_direct_fit_and_pruning(spark):
     assert leaves == sorted(leaves, reverse=True) and leaves[-1] == 0
     assert [s.rel_error for s in steps] == sorted(s.rel_error for s in steps)
     assert trees.pruned_at(steps, 0.5).nsplit <= trees.pruned_at(steps, 0.01).nsplit
+
+
+def _walk(tree, values: dict, collapsed) -> int:
+    """Node id of the pruned-tree leaf that a row reaches, by walking the node table."""
+    node = tree.nodes[0]
+    while not node.is_leaf and node.id not in collapsed:
+        name = tree.features[node.feature]
+        if node.threshold is not None:
+            go_left = values[name] <= node.threshold
+        else:
+            levels = tree.categorical[node.feature]
+            value = values[name]
+            index = levels.index(value) if value in levels else len(levels)
+            go_left = float(index) in {float(c) for c in node.categories}
+        node = tree.nodes[node.left if go_left else node.right]
+    return node.id
+
+
+def test_pruned_leaves_match_a_walk_of_the_nodes(spark):
+    rng = np.random.default_rng(7)
+    colours = ["blue", "green", "red"]
+    rows = []
+    for i in range(800):
+        a = float(rng.normal())
+        colour = colours[int(rng.integers(0, 3))]
+        label = "yes" if (a > 0.2) == (colour != "red") or rng.random() < 0.15 else "no"
+        rows.append((i, a, colour, label))
+    # Odd rows: a level the tree never saw and a missing level.
+    rows += [(900, 0.5, "violet", "yes"), (901, -0.5, None, "no")]
+    df = spark.createDataFrame(rows, "id bigint, a double, colour string, label string")
+    cats = {"colour": colours}
+    tree = trees.fit_tree(df, "label", ["a"], ["no", "yes"], 6, "gini", cats, min_instances=5)
+    collapsed = trees.pruned_at(trees.prune_sequence(tree, 20), 0.02).collapsed
+    leaf_of = dict(trees.pruned_leaf_of(tree, collapsed))
+    routed = {r["id"]: leaf_of[r["leaf"]] for r in trees.route(tree, df, "label", ["a"], cats).collect()}
+    walked = {i: _walk(tree, {"a": a, "colour": c}, collapsed) for i, a, c, _ in rows}
+    assert routed == walked
+    table = trees.pruned_leaf_table(tree, collapsed)
+    assert sorted(n for n, _, _, _ in table) == sorted(set(leaf_of.values()))
+    assert all(p in ("no", "yes") and rule for _, rule, p, _ in table)

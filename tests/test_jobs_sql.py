@@ -101,3 +101,28 @@ def test_campaign_tree_laws(spark, small_dir):
         assert not imp or sum(imp) == pytest.approx(1.0)
     grid = campaign_models.campaign_holdout_grid(spark, small_dir).collect()
     assert len(grid) == 16
+
+
+def test_trip_tree_leaf_rules_cover_every_trip(spark, small_dir):
+    from tablelens.operators import trees
+    from tablelens.plans.tables import prepared_trips
+
+    rules = trip_models.trip_tree_leaf_rules(spark, small_dir).collect()
+    labelled = prepared_trips(spark, small_dir).where(F.col("member_casual").isin("casual", "member")).count()
+    assert sum(r["casual"] + r["member"] for r in rules) == labelled
+    fitted = trip_models._full_tree(spark, small_dir)
+    assert len(rules) == trees.pruned_at(fitted["steps"], trip_models.CP).nsplit + 1
+    assert len({r["rule"] for r in rules}) == len(rules)
+    assert all(r["prediction"] in ("casual", "member") and r["depth"] <= trip_models.TREE_DEPTH for r in rules)
+
+
+def test_us_selected_logistic_eval_uses_the_best_subset(spark, mid_dir):
+    # At this scale the selection path ends early (a subset scores perfectly), so the test stays short.
+    path = campaign_models.us_feature_selection(spark, mid_dir).collect()
+    best = [r["features"] for r in path if r["best"]]
+    evals = {r["split"]: r for r in campaign_models.us_selected_logistic_eval(spark, mid_dir).collect()}
+    assert [r["features"] for r in evals.values()] == best * len(evals)
+    us = campaigns.prepare_campaigns(spark, mid_dir).where(F.col("country") == "US").count()
+    assert sum(r["rows"] for r in evals.values()) == us
+    for r in evals.values():
+        assert 0 <= r["correct"] <= r["rows"] and r["accuracy"] == pytest.approx(r["correct"] / r["rows"])
