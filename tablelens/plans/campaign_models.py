@@ -89,6 +89,26 @@ def campaign_tree_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def campaign_tree_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion matrices of the depth-8 and depth-4 Gini trees on the test campaigns: one
+    row per (depth, actual state, predicted state) with its count, zero cells kept.  Both
+    trees score the test rows in the same pass and one aggregate counts every cell."""
+    frame, names = _tree_frame(spark, data_dir)
+    test = frame.where(F.col("split") == "test")
+    depths = (8, 4)
+    for depth in depths:
+        routed = trees.route(_fit(spark, data_dir, depth), test, "state", names)
+        test = routed.withColumnRenamed("pred", f"__pred{depth}").drop("leaf")
+    cells = [(d, a, p) for d in depths for a in range(len(CLASSES)) for p in range(len(CLASSES))]
+    counts = test.agg(*[F.count_if((F.col("y") == a) & (F.col(f"__pred{d}") == p)).alias(f"c{i}")
+                        for i, (d, a, p) in enumerate(cells)])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(d).alias("max_depth"), F.lit(CLASSES[a]).alias("actual"), F.lit(CLASSES[p]).alias("predicted"),
+                 F.col(f"c{i}").alias("campaigns"))
+        for i, (d, a, p) in enumerate(cells)
+    ])))
+
+
 def campaign_tree_leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per leaf of the depth-4 tree: rule, predicted class, test rows by true state."""
     frame, names = _tree_frame(spark, data_dir)

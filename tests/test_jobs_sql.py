@@ -126,3 +126,17 @@ def test_us_selected_logistic_eval_uses_the_best_subset(spark, mid_dir):
     assert sum(r["rows"] for r in evals.values()) == us
     for r in evals.values():
         assert 0 <= r["correct"] <= r["rows"] and r["accuracy"] == pytest.approx(r["correct"] / r["rows"])
+
+
+def test_campaign_tree_confusion_agrees_with_errors(spark, small_dir, mid_dir):
+    # The smallest tables hold fewer than 800 finished campaigns: every cell is zero there.
+    assert all(r["campaigns"] == 0 for r in campaign_models.campaign_tree_confusion(spark, small_dir).collect())
+    cells = campaign_models.campaign_tree_confusion(spark, mid_dir).collect()
+    errors = {r["max_depth"]: r for r in campaign_models.campaign_tree_errors(spark, mid_dir).collect()}
+    tests = campaigns.campaign_train_800(spark, mid_dir).where(F.col("split") == "test").count()
+    assert len(cells) == 8 and tests > 0
+    for depth in (8, 4):
+        mine = [r for r in cells if r["max_depth"] == depth]
+        assert sum(r["campaigns"] for r in mine) == tests
+        wrong = sum(r["campaigns"] for r in mine if r["actual"] != r["predicted"])
+        assert wrong / tests == pytest.approx(errors[depth]["test_error"])
