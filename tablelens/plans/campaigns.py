@@ -532,3 +532,24 @@ SELECT currency, COUNT(*) FILTER (WHERE state = 'failed') AS failed,
        COUNT(*) FILTER (WHERE state = 'failed') + COUNT(*) FILTER (WHERE state = 'successful') AS total
 FROM prepared GROUP BY currency
 """)
+
+
+def outcome_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bar and pie data of outcomes: number and percentage of prepared campaigns that failed
+    and that succeeded."""
+    return profile.value_counts(prepared_campaigns(spark, data_dir), "state", "campaigns", "pct")
+
+
+OUTCOME_SHARE_SQL = _with_prepared("""
+SELECT state, COUNT(*) AS campaigns, 100.0 * COUNT(*) / SUM(COUNT(*)) OVER () AS pct
+FROM prepared WHERE state IS NOT NULL GROUP BY state
+""")
+
+
+def goal_box_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures of the US-dollar goal for each main category of prepared campaigns
+    (quartiles, whiskers within 1.5 IQR, outlier count)."""
+    return profile.box_stats(prepared_campaigns(spark, data_dir), "usd_goal_real", ["main_category"])
+
+
+GOAL_BOX_BY_CATEGORY_SQL = _with_prepared(_box_sql("prepared", "usd_goal_real", "main_category"))

@@ -31,7 +31,8 @@ def test_job_matches_sql(spark, small_dir, module, name):
 
 
 @pytest.mark.parametrize("name", ["prepare_campaigns", "category_leaderboard", "goal_attainment", "backers_histogram",
-                                  "campaign_stratified_folds"])
+                                  "campaign_stratified_folds", "outcome_share", "goal_box_by_category",
+                                  "campaign_currency_crosstab"])
 def test_campaign_jobs_on_odd_rows(spark, data_root, name):
     odd = os.path.join(data_root, "..", "odd") if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
