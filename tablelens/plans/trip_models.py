@@ -142,17 +142,49 @@ def trip_gvif(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "term string, gvif double, df int, adjusted double")
 
 
+def _candidate_fits(spark: SparkSession, data_dir: str) -> dict[str, GlmFit]:
+    """The eleven candidate models, fitted concurrently once per session."""
+
+    def build():
+        prepared = prepared_trips(spark, data_dir)
+        factors = _factors(spark, data_dir)
+
+        def fit(name: str):
+            return name, fit_logit_glm(prepared, member(), design_matrix(CANDIDATES[name], factors))
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            return dict(pool.map(fit, list(CANDIDATES)))
+
+    return remembered(spark, "trip_candidate_fits", data_dir, build)
+
+
 def trip_deviance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chi-square analysis of deviance between the candidate models (fitted concurrently)."""
-    prepared = prepared_trips(spark, data_dir)
-    factors = _factors(spark, data_dir)
+    """Chi-square analysis of deviance between the candidate models."""
+    return diagnostics.compare_deviance(spark, _candidate_fits(spark, data_dir), COMPARISONS)
+
+
+def _formula(terms) -> str:
+    return " + ".join(":".join(t) for t in terms)
+
+
+def trip_candidate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit statistics of each candidate rider-type model: its terms, number of
+    coefficients, null and residual deviance with their degrees of freedom, and AIC."""
+    rows = [(name, _formula(CANDIDATES[name]), fit.rank, fit.null_deviance, fit.deviance, fit.df_null, fit.df_residual,
+             fit.aic) for name, fit in _candidate_fits(spark, data_dir).items()]
+    return spark.createDataFrame(rows, "model string, terms string, coefficients int, null_deviance double, "
+                                       "residual_deviance double, df_null bigint, df_residual bigint, aic double")
 
-    def fit(name: str):
-        return name, fit_logit_glm(prepared, member(), design_matrix(CANDIDATES[name], factors))
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        fits = dict(pool.map(fit, list(CANDIDATES)))
-    return diagnostics.compare_deviance(spark, fits, COMPARISONS)
+def trip_candidate_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficient table of every candidate rider-type model: estimate, standard error,
+    z and two-sided p of each term, one row per (model, term)."""
+    tables = [coefficient_table(spark, fit).select(F.lit(name).alias("model"), "term", "estimate", "std_error", "z", "p")
+              for name, fit in _candidate_fits(spark, data_dir).items()]
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t)
+    return out
 
 
 # ------------------------------------------------------------------ pruned tree, five folds

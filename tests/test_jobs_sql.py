@@ -141,3 +141,19 @@ def test_campaign_tree_confusion_agrees_with_errors(spark, small_dir, mid_dir):
         assert sum(r["campaigns"] for r in mine) == tests
         wrong = sum(r["campaigns"] for r in mine if r["actual"] != r["predicted"])
         assert wrong / tests == pytest.approx(errors[depth]["test_error"])
+
+
+def test_trip_candidate_models_agree_with_the_chosen_fit(spark, mid_dir):
+    models = {r["model"]: r for r in trip_models.trip_candidate_models(spark, mid_dir).collect()}
+    assert sorted(models) == sorted(trip_models.CANDIDATES)
+    chosen = trip_models.trip_glm_coefficients(spark, mid_dir).collect()
+    assert models["m10"]["coefficients"] == len(chosen)
+    assert models["m10"]["residual_deviance"] == pytest.approx(chosen[0]["residual_deviance"], rel=1e-6)
+    for m in models.values():
+        # Bernoulli responses: the saturated log-likelihood is 0, so AIC = deviance + 2k.
+        assert m["aic"] == pytest.approx(m["residual_deviance"] + 2 * m["coefficients"], rel=1e-6)
+        assert m["residual_deviance"] <= m["null_deviance"] + 1e-6
+    for r in trip_models.trip_deviance_comparison(spark, mid_dir).collect():
+        assert r["deviance_a"] == pytest.approx(models[r["model_a"]]["residual_deviance"])
+    coefs = trip_models.trip_candidate_coefficients(spark, mid_dir).groupBy("model").count().collect()
+    assert {r["model"]: r["count"] for r in coefs} == {k: v["coefficients"] for k, v in models.items()}
