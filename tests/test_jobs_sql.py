@@ -30,14 +30,12 @@ def test_job_matches_sql(spark, small_dir, module, name):
     compare_with_sql(df, small_dir, getattr(module, f"{name.upper()}_SQL"))
 
 
-@pytest.mark.parametrize("name", ["prepare_campaigns", "category_leaderboard", "goal_attainment", "backers_histogram",
-                                  "campaign_stratified_folds", "outcome_share", "goal_box_by_category",
-                                  "campaign_currency_crosstab"])
-def test_campaign_jobs_on_odd_rows(spark, data_root, name):
-    odd = os.path.join(data_root, "..", "odd") if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+@pytest.mark.parametrize("module,name", PAIRS, ids=[n for _, n in PAIRS])
+def test_job_matches_sql_on_odd_rows(spark, data_root, module, name):
+    odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd tables next to the scale folders")
-    compare_with_sql(getattr(campaigns, name)(spark, odd), odd, getattr(campaigns, f"{name.upper()}_SQL"))
+    compare_with_sql(getattr(module, name)(spark, odd), odd, getattr(module, f"{name.upper()}_SQL"))
 
 
 def test_leaderboard_order_and_scaling(spark, small_dir):
