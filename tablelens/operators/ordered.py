@@ -16,7 +16,7 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.operators.relate import null_safe_join
+from tablelens.operators.relate import join_per_group
 
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 20_000
@@ -63,7 +63,7 @@ def running_totals(
     offsets = totals.select(
         *by, "__bucket", *[F.coalesce(F.sum(f"__t_{k}").over(w_off), F.lit(0)).alias(f"__o_{k}") for k in values]
     )
-    joined = null_safe_join(staged, offsets, [*by, "__bucket"], "inner")
+    joined = join_per_group(staged, offsets, [*by, "__bucket"])
     order = [F.col(key).desc() if descending else F.col(key).asc(), *[F.col(t).asc() for t in tie_break]]
     frame = (Window.unboundedPreceding, 0) if inclusive else (Window.unboundedPreceding, -1)
     w_in = Window.partitionBy(*by, "__bucket").orderBy(*order).rowsBetween(*frame)

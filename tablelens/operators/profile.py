@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tablelens.functions.columns import percent_of
 from tablelens.operators.quantiles import IN_MEMORY_DISTINCT, distributed_quantiles, quantile_values
-from tablelens.operators.relate import null_safe_join, share_of_total
+from tablelens.operators.relate import join_per_group, share_of_total
 from tablelens.operators.scalars import aggregate_row
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -307,8 +307,8 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
     number of rows outside that range, for each group.
 
     Two passes: grouped percentiles, then conditional min / max / count over the rows joined
-    to their group's figures (a small table that adaptive execution broadcasts when its
-    measured size allows).
+    to their group's figures (broadcast when the number of groups is small, see
+    :func:`~tablelens.operators.relate.join_per_group`).
     """
     x = F.col(col).cast("double")
     q = quantile_values(df, col, [0.25, 0.5, 0.75], by)
@@ -318,7 +318,7 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
         {"__lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")), "__hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))}
     )
     rows = df.select(*by, x.alias("__x")).where(F.col("__x").isNotNull())
-    joined = null_safe_join(rows, stats, list(by))
+    joined = join_per_group(rows, stats, list(by))
     inside = (F.col("__x") >= F.col("__lo")) & (F.col("__x") <= F.col("__hi"))
     return joined.groupBy(*by).agg(
         F.first("q1").alias("q1"),

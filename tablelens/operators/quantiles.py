@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.operators.ordered import ROWS_PER_BUCKET, running_totals
-from tablelens.operators.relate import null_safe_join
+from tablelens.operators.relate import join_per_group
 
 # Above this many distinct values in one group, quantiles are computed without gathering them.
 IN_MEMORY_DISTINCT = 5_000_000
@@ -60,7 +60,7 @@ def distributed_quantiles(df: DataFrame, col: str, probs: Sequence[float], by: S
                             F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("__k0").alias("rank")),
                                               F.struct(F.lit(1).alias("side"), F.col("__k1").alias("rank")))).alias("__t"))
     wanted = wanted.select(*by, "prob", "__pos", "__k0", "__k1", "__t.side", "__t.rank")
-    joined = null_safe_join(cum, wanted, by, "inner")
+    joined = join_per_group(cum, wanted, by)
     hit = joined.where((F.col("__cum") - F.col("__c") <= F.col("rank")) & (F.col("rank") < F.col("__cum")))
     picked = hit.groupBy(*by, "prob", "__pos", "__k0", "__k1").agg(
         F.max(F.when(F.col("side") == 0, F.col("__x"))).alias("__lo"), F.max(F.when(F.col("side") == 1, F.col("__x"))).alias("__hi")

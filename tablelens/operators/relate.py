@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.columns import percent_of
 from tablelens.operators.scalars import aggregate_row
+from tablelens.session import write_table
+
+# Largest per-group table (rows) that is broadcast to every task: a few columns per group,
+# so well under the usual broadcast size even with long text keys.
+BROADCAST_MAX_ROWS = 200_000
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,6 +29,22 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
+def join_per_group(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner",
+                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Null-safe join of raw rows to a table with one row per group (figures, offsets,
+    targets).
+
+    The per-group table is written once under the work folder and counted from its files.
+    When it has at most ``max_rows`` rows it is broadcast, so a group that holds a large share
+    of the rows never lands in one task.  A larger table is joined by shuffle, where adaptive
+    execution splits skewed partitions.
+    """
+    stored = write_table(per_group, "per_group")
+    if stored.count() <= max_rows:
+        stored = F.broadcast(stored)
+    return null_safe_join(rows, stored, keys, how)
+
+
 def aligned_ratio(num: DataFrame, den: DataFrame, on: Sequence[str], num_col: str, den_col: str, name: str = "ratio") -> DataFrame:
     """``100 * num / den`` for two keyed series; a key present on one side only gives null."""
     return num.join(den, list(on), "full").withColumn(name, percent_of(num_col, den_col))

@@ -188,3 +188,19 @@ def test_quantiles_forced_distributed_match(spark):
     df = spark.createDataFrame([(float(v),) for v in (1, 2, 3, 10)], "x double")
     got = {r["prob"]: r["value"] for r in quantile_values(df, "x", [0.25, 0.75], in_memory_limit=0).collect()}
     assert got == {0.25: 1.75, 0.75: 4.75}
+
+
+def test_join_per_group_same_rows_broadcast_or_shuffled(spark):
+    from tablelens.operators.relate import join_per_group
+
+    # One hot key holds most rows; a null key must match the null group.
+    rows = spark.createDataFrame([("hot", i) for i in range(300)] + [("cold", 1), (None, 2), ("lonely", 3)], "k string, v int")
+    groups = spark.createDataFrame([("hot", 10.0), ("cold", 20.0), (None, 30.0)], "k string, figure double")
+    def key(r):
+        return (r[0] is None, r[0] or "", r[1])
+
+    small = sorted((tuple(r) for r in join_per_group(rows, groups, ["k"]).collect()), key=key)
+    shuffled = sorted((tuple(r) for r in join_per_group(rows, groups, ["k"], max_rows=0).collect()), key=key)
+    assert shuffled == small
+    assert len(small) == 302 and ("lonely", 3) not in [(k, v) for k, v, _ in small]
+    assert (None, 2, 30.0) in small
