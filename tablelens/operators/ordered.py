@@ -22,18 +22,20 @@ ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 20_000
 
 
-def add_range_bucket(df: DataFrame, key: str, rows_per_bucket: int = ROWS_PER_BUCKET, name: str = "__bucket") -> DataFrame:
-    """Add a bucket number that never decreases with ``key`` (equal keys share a bucket)."""
+def add_range_bucket(df: DataFrame, key: str, rows_per_bucket: int = ROWS_PER_BUCKET,
+                     name: str = "__bucket") -> tuple[DataFrame, int]:
+    """Add a bucket number that never decreases with ``key`` (equal keys share a bucket), and
+    return the number of buckets asked for (1 when the rows fit in one bucket)."""
     n = df.count()
     buckets = int(min(MAX_BUCKETS, max(1, -(-n // max(1, rows_per_bucket)))))
     if buckets <= 1:
-        return df.withColumn(name, F.lit(0.0))
+        return df.withColumn(name, F.lit(0.0)), 1
     keyd = "__bucket_key"
     staged = df.withColumn(keyd, F.col(key).cast("double"))
     model = QuantileDiscretizer(
         numBuckets=buckets, inputCol=keyd, outputCol=name, relativeError=1.0 / (4.0 * buckets), handleInvalid="keep"
     ).fit(staged.select(keyd))
-    return model.transform(staged).drop(keyd)
+    return model.transform(staged).drop(keyd), buckets
 
 
 def running_totals(
@@ -52,18 +54,22 @@ def running_totals(
     by = list(by or [])
     tie_break = list(tie_break or [])
     staged = df.withColumns({f"__v_{k}": v for k, v in values.items()})
-    staged = add_range_bucket(staged, key, rows_per_bucket)
+    staged, buckets = add_range_bucket(staged, key, rows_per_bucket)
     bucket = F.col("__bucket")
     if descending:
         bucket = -bucket
     staged = staged.withColumn("__bucket", bucket)
 
-    totals = staged.groupBy(*by, "__bucket").agg(*[F.sum(f"__v_{k}").alias(f"__t_{k}") for k in values])
-    w_off = Window.partitionBy(*by).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *by, "__bucket", *[F.coalesce(F.sum(f"__t_{k}").over(w_off), F.lit(0)).alias(f"__o_{k}") for k in values]
-    )
-    joined = join_per_group(staged, offsets, [*by, "__bucket"])
+    if buckets <= 1:
+        # All rows fit in one bucket: nothing precedes it, so every offset is zero.
+        joined = staged.withColumns({f"__o_{k}": F.lit(0) for k in values})
+    else:
+        totals = staged.groupBy(*by, "__bucket").agg(*[F.sum(f"__v_{k}").alias(f"__t_{k}") for k in values])
+        w_off = Window.partitionBy(*by).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = totals.select(
+            *by, "__bucket", *[F.coalesce(F.sum(f"__t_{k}").over(w_off), F.lit(0)).alias(f"__o_{k}") for k in values]
+        )
+        joined = join_per_group(staged, offsets, [*by, "__bucket"])
     order = [F.col(key).desc() if descending else F.col(key).asc(), *[F.col(t).asc() for t in tie_break]]
     frame = (Window.unboundedPreceding, 0) if inclusive else (Window.unboundedPreceding, -1)
     w_in = Window.partitionBy(*by, "__bucket").orderBy(*order).rowsBetween(*frame)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelens.functions.columns import percent_of
-from tablelens.operators.quantiles import IN_MEMORY_DISTINCT, distributed_quantiles, quantile_values
+from tablelens.operators.quantiles import IN_MEMORY_DISTINCT, distributed_quantiles, group_widths, quantile_values
 from tablelens.operators.relate import join_per_group, share_of_total
 from tablelens.operators.scalars import aggregate_row
 
@@ -311,14 +311,15 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
     :func:`~tablelens.operators.relate.join_per_group`).
     """
     x = F.col(col).cast("double")
-    q = quantile_values(df, col, [0.25, 0.5, 0.75], by)
+    groups, widest = group_widths(df, col, by)
+    q = quantile_values(df, col, [0.25, 0.5, 0.75], by, widest=widest)
     stats = q.groupBy(*by).agg(*[F.max(F.when(F.col("prob") == p, F.col("value"))).alias(n)
                                  for p, n in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))])
     stats = stats.withColumns(
         {"__lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")), "__hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))}
     )
     rows = df.select(*by, x.alias("__x")).where(F.col("__x").isNotNull())
-    joined = join_per_group(rows, stats, list(by))
+    joined = join_per_group(rows, stats, list(by), groups=groups)
     inside = (F.col("__x") >= F.col("__lo")) & (F.col("__x") <= F.col("__hi"))
     return joined.groupBy(*by).agg(
         F.first("q1").alias("q1"),

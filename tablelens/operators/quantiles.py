@@ -86,18 +86,27 @@ def _whole_table(cum: DataFrame, probs: Sequence[float]) -> DataFrame:
     return cum.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
+def group_widths(df: DataFrame, col: str, by: Sequence[str] = ()) -> tuple[int, int]:
+    """(number of groups, largest approximate count of distinct ``col`` values in one group),
+    from one pass."""
+    x = F.col(col).cast("double")
+    grouped = df.groupBy(*by) if by else df.groupBy()
+    row = grouped.agg(F.approx_count_distinct(x).alias("__d")).agg(F.count(F.lit(1)), F.max("__d")).first()
+    return int(row[0] or 0), int(row[1] or 0)
+
+
 def fits_in_memory(df: DataFrame, col: str, by: Sequence[str] = (), in_memory_limit: int = IN_MEMORY_DISTINCT) -> bool:
     """Whether every group has few enough distinct values of ``col`` for ``percentile``
     (one pass of approximate distinct counts)."""
-    x = F.col(col).cast("double")
-    grouped = df.groupBy(*by) if by else df.groupBy()
-    widest = grouped.agg(F.approx_count_distinct(x).alias("__d")).agg(F.max("__d")).first()[0] or 0
-    return widest <= in_memory_limit
+    return group_widths(df, col, by)[1] <= in_memory_limit
 
 
 def quantile_values(df: DataFrame, col: str, probs: Sequence[float], by: Sequence[str] = (),
-                    in_memory_limit: int = IN_MEMORY_DISTINCT) -> DataFrame:
-    """Exact quantiles (by..., prob, value), in memory for small groups, distributed otherwise."""
-    if fits_in_memory(df, col, by, in_memory_limit):
+                    in_memory_limit: int = IN_MEMORY_DISTINCT, widest: int | None = None) -> DataFrame:
+    """Exact quantiles (by..., prob, value), in memory for small groups, distributed otherwise.
+    ``widest`` (from :func:`group_widths`) saves the measuring pass when already known."""
+    if widest is None:
+        widest = group_widths(df, col, by)[1]
+    if widest <= in_memory_limit:
         return in_memory_quantiles(df, col, probs, by)
     return distributed_quantiles(df, col, probs, by)

@@ -30,15 +30,18 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def join_per_group(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner",
-                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                   max_rows: int = BROADCAST_MAX_ROWS, groups: int | None = None) -> DataFrame:
     """Null-safe join of raw rows to a table with one row per group (figures, offsets,
     targets).
 
-    The per-group table is written once under the work folder and counted from its files.
-    When it has at most ``max_rows`` rows it is broadcast, so a group that holds a large share
-    of the rows never lands in one task.  A larger table is joined by shuffle, where adaptive
-    execution splits skewed partitions.
+    A per-group table of at most ``max_rows`` rows is broadcast, so a group that holds a large
+    share of the rows never lands in one task.  ``groups`` is the table's row count when the
+    caller has already measured it; otherwise the table is written once under the work folder
+    and counted from its files.  A larger table is joined by shuffle, where adaptive execution
+    splits skewed partitions.
     """
+    if groups is not None and groups <= max_rows:
+        return null_safe_join(rows, F.broadcast(per_group), keys, how)
     stored = write_table(per_group, "per_group")
     if stored.count() <= max_rows:
         stored = F.broadcast(stored)
