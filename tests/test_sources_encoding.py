@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from tablelens.operators import encoding, evaluate, relate
 from tablelens.operators.encoding import crossed, design_matrix
 from tablelens.sources import read_csv
@@ -59,3 +61,12 @@ def test_factor_levels_codes(spark):
     df = spark.createDataFrame([("b", "x"), ("a", None), ("b", "y")], "c string, d string")
     got = {(r["column_name"], r["level"]): r["code"] for r in encoding.factor_levels(df, ["c", "d"]).collect()}
     assert got == {("c", "a"): 0, ("c", "b"): 1, ("d", "x"): 0, ("d", "y"): 1}
+
+
+def test_level_list_sorted_and_bounded(spark):
+    from tablelens.operators.encoding import level_list
+
+    df = spark.createDataFrame([("b",), ("a",), (None,), ("b",), ("c",)], "f string")
+    assert level_list(df, "f") == ["a", "b", "c"]
+    with pytest.raises(ValueError):
+        level_list(df, "f", max_levels=2)
