@@ -317,6 +317,20 @@ def us_logit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("split", "label", "precision", "recall", "f1", "support", "accuracy")
 
 
+def us_logit_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion matrices of the unpenalised US model at cutoff 0.5 on the training and the
+    test rows: one row per (split, actual, predicted) with its count, zero cells kept."""
+    _, reduced, fit, _ = _us_fit(spark, data_dir)
+    scored = _us_rows(spark, data_dir).withColumn("pred", evaluate.apply_threshold(probability(reduced, fit.estimates), 0.5))
+    cells = [(a, p) for a in (0, 1) for p in (0, 1)]
+    counts = scored.groupBy("split").agg(*[F.count_if((F.col("y") == a) & (F.col("pred") == p)).alias(f"c{a}{p}")
+                                           for a, p in cells])
+    return counts.select("split", F.inline(F.array(*[
+        F.struct(F.lit(a).alias("actual"), F.lit(p).alias("predicted"), F.col(f"c{a}{p}").alias("campaigns"))
+        for a, p in cells
+    ])))
+
+
 US_SELECTION_NUMERIC = ["backers", "usd_pledged_real", "usd_goal_real", "duration"]
 
 

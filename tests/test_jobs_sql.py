@@ -155,3 +155,16 @@ def test_trip_candidate_models_agree_with_the_chosen_fit(spark, mid_dir):
         assert r["deviance_a"] == pytest.approx(models[r["model_a"]]["residual_deviance"])
     coefs = trip_models.trip_candidate_coefficients(spark, mid_dir).groupBy("model").count().collect()
     assert {r["model"]: r["count"] for r in coefs} == {k: v["coefficients"] for k, v in models.items()}
+
+
+def test_us_logit_confusion_agrees_with_report(spark, mid_dir):
+    cells = campaign_models.us_logit_confusion(spark, mid_dir).collect()
+    report = campaign_models.us_logit_report(spark, mid_dir).collect()
+    for split in {r["split"] for r in cells}:
+        mine = {(r["actual"], r["predicted"]): r["campaigns"] for r in cells if r["split"] == split}
+        assert len(mine) == 4
+        n = sum(mine.values())
+        theirs = [r for r in report if r["split"] == split]
+        assert theirs[0]["accuracy"] == pytest.approx((mine[(0, 0)] + mine[(1, 1)]) / n)
+        support = {r["label"]: r["support"] for r in theirs}
+        assert support["1"] == mine[(1, 0)] + mine[(1, 1)] and support["0"] == mine[(0, 0)] + mine[(0, 1)]
