@@ -153,8 +153,14 @@ def test_trip_candidate_models_agree_with_the_chosen_fit(spark, mid_dir):
         assert m["residual_deviance"] <= m["null_deviance"] + 1e-6
     for r in trip_models.trip_deviance_comparison(spark, mid_dir).collect():
         assert r["deviance_a"] == pytest.approx(models[r["model_a"]]["residual_deviance"])
-    coefs = trip_models.trip_candidate_coefficients(spark, mid_dir).groupBy("model").count().collect()
+    table = trip_models.trip_candidate_coefficients(spark, mid_dir)
+    coefs = table.groupBy("model").count().collect()
     assert {r["model"]: r["count"] for r in coefs} == {k: v["coefficients"] for k, v in models.items()}
+    # m10 has the chosen model's terms, so its coefficient table is the chosen one.
+    m10 = {r["term"]: r for r in table.where(F.col("model") == "m10").collect()}
+    for r in chosen:
+        assert m10[r["term"]]["estimate"] == pytest.approx(r["estimate"], rel=1e-6, abs=1e-9)
+        assert m10[r["term"]]["std_error"] == pytest.approx(r["std_error"], rel=1e-6)
 
 
 def test_us_logit_confusion_agrees_with_report(spark, mid_dir):
