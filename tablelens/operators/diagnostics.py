@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.stats import chi2_upper_tail, t_two_sided_p
+from tablelens.operators.encoding import Design
+from tablelens.operators.glm import information_matrix
 
 
 def gram_matrix(df: DataFrame, cols: Sequence[str], centered: bool = False) -> np.ndarray:
@@ -129,3 +131,14 @@ def compare_deviance(spark, fits: dict, pairs: Sequence[tuple[str, str]]) -> Dat
     signed = F.col("deviance_change") * F.signum(F.col("df_change"))
     p = F.when((F.col("df_change") != 0) & (signed >= 0), chi2_upper_tail(signed, F.abs(F.col("df_change"))))
     return table.withColumn("p", p)
+
+
+def gvif(df: DataFrame, design: Design, estimates: Sequence[float], terms: Sequence[str]) -> DataFrame:
+    """Generalised variance inflation of each term of a fitted logistic model: GVIF, its
+    degrees of freedom (the term's design columns) and GVIF^(1/(2 df)).  The inverse
+    information matrix comes from one aggregate over the rows."""
+    cov = np.linalg.inv(information_matrix(df, design, estimates))[1:, 1:]
+    names = design.names[1:]
+    groups = [[i for i, n in enumerate(names) if design.term_of[n] == term] for term in terms]
+    rows = [(term, g, d, adj) for term, (g, d, adj) in zip(terms, gvif_values(cov, groups))]
+    return df.sparkSession.createDataFrame(rows, "term string, gvif double, df int, adjusted double")

@@ -64,6 +64,15 @@ def probability(design: Design, estimates: Sequence[float]) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-linear_predictor(design, estimates)))
 
 
+def score_rows(df: DataFrame, design: Design, estimates: Sequence[float], cutoff: float = 0.5,
+               classes: Sequence = (0, 1), prob: str = "probability", pred: str = "predicted") -> DataFrame:
+    """Add the fitted positive-class probability and the predicted class: ``classes[1]`` when
+    the probability exceeds ``cutoff``, else ``classes[0]`` (null when a design value is)."""
+    p = probability(design, estimates)
+    label = F.when(p > F.lit(float(cutoff)), F.lit(classes[1])).when(p.isNotNull(), F.lit(classes[0]))
+    return df.withColumns({prob: p, pred: label})
+
+
 def fit_logit_glm(df: DataFrame, label: Column, design: Design, max_iter: int = 50, tol: float = 1e-10) -> GlmFit:
     """Unpenalised binomial GLM with logit link (maximum likelihood, IRLS).
 

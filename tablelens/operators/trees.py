@@ -20,8 +20,11 @@ Two derived trees need no refit:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+import numpy as np
+
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -299,3 +302,114 @@ def pruned_leaf_table(tree: FittedTree, collapsed: frozenset[int]) -> list[tuple
         cls = node.prediction if node.is_leaf else _majority(node.counts)
         out.append((nid, node_rule(tree, nid), tree.classes[cls], node.depth))
     return out
+
+
+@dataclass
+class PrunedTree:
+    """A fitted tree and its cost-complexity sequence; ``collapsed`` nodes of the chosen step
+    act as leaves."""
+
+    tree: FittedTree
+    steps: list[PruneStep]
+    collapsed: frozenset[int]
+
+
+def fit_pruned_tree(df: DataFrame, label: str, numeric: Sequence[str], classes: Sequence[str],
+                    categorical: dict[str, Sequence[str]] | None = None, cp: float = 0.01, max_depth: int = 10,
+                    min_bucket: int = 7, min_split: int = 20, max_bins: int = 64) -> PrunedTree:
+    """Classification tree grown with at least ``min_bucket`` rows per leaf and pruned at
+    complexity ``cp``, where nodes with fewer than ``min_split`` rows are never split."""
+    tree = fit_tree(df, label, numeric, classes, max_depth, "gini", categorical, min_instances=min_bucket, max_bins=max_bins)
+    steps = prune_sequence(tree, min_split)
+    return PrunedTree(tree, steps, pruned_at(steps, cp).collapsed)
+
+
+def leaf_rules(df: DataFrame, tree: FittedTree, label: str, numeric: Sequence[str],
+               categorical: dict[str, Sequence[str]] | None = None, collapsed: frozenset[int] = frozenset()) -> DataFrame:
+    """One row per leaf of ``tree`` (with the ``collapsed`` nodes as leaves): node id, rule,
+    predicted class, depth, and the rows of ``df`` that reach the leaf, one count column per
+    class.  Rows are routed in Spark; only the leaf map, at most one row per leaf of the
+    tree, is broadcast."""
+    spark = df.sparkSession
+    leaf_map = spark.createDataFrame(pruned_leaf_of(tree, collapsed), "leaf int, node int")
+    leaves = spark.createDataFrame(pruned_leaf_table(tree, collapsed), "node int, rule string, prediction string, depth int")
+    routed = route(tree, df, label, numeric, categorical)
+    counts = routed.join(F.broadcast(leaf_map), "leaf").groupBy("node").agg(
+        *[F.count_if(F.col("y") == i).alias(c) for i, c in enumerate(tree.classes)])
+    out = leaves.join(counts, "node", "left")
+    return out.select("node", "rule", "prediction", "depth", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in tree.classes])
+
+
+def tree_summary(spark: SparkSession, tree: FittedTree) -> DataFrame:
+    """Leaf count, depth, and the importance of every feature the tree uses (MLlib's
+    normalised impurity decrease), one row per used feature."""
+    imp = tree.model.featureImportances
+    rows = [(len(tree.leaves()), int(tree.model.depth), tree.features[int(i)], float(v))
+            for i, v in zip(imp.indices, imp.values) if v > 0]
+    return spark.createDataFrame(rows, "leaves int, depth int, feature string, importance double")
+
+
+@dataclass
+class FoldTree:
+    """The pruned tree fitted without one fold, and that fold's rows counted by
+    (leaf number, true class index)."""
+
+    fold: int
+    pruned: PrunedTree
+    held_out: dict[tuple[int, int | None], int]
+
+
+def fold_trees(df: DataFrame, label: str, numeric: Sequence[str], classes: Sequence[str], fold_col: str,
+               folds: Sequence[int], categorical: dict[str, Sequence[str]] | None = None, **tree_args) -> list[FoldTree]:
+    """For each fold, a pruned tree (:func:`fit_pruned_tree`) fitted on the other folds, and
+    the held-out rows counted by leaf and class (a table bounded by the leaf count).  The
+    folds are fitted concurrently."""
+
+    def one(fold: int) -> FoldTree:
+        pruned = fit_pruned_tree(df.where(F.col(fold_col) != fold), label, numeric, classes, categorical, **tree_args)
+        held = route(pruned.tree, df.where(F.col(fold_col) == fold), label, numeric, categorical)
+        counts = {(r["leaf"], r["y"]): r["n"] for r in held.groupBy("leaf", "y").agg(F.count(F.lit(1)).alias("n")).collect()}
+        return FoldTree(fold, pruned, counts)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(folds))) as pool:
+        return list(pool.map(one, folds))
+
+
+def held_out_errors(fold: FoldTree, collapsed: frozenset[int]) -> tuple[int, int]:
+    """(labelled held-out rows, misclassified ones) of the fold's tree with ``collapsed``
+    nodes as leaves."""
+    preds = dict(collapsed_predictions(fold.pruned.tree, collapsed))
+    rows = sum(n for (_, y), n in fold.held_out.items() if y is not None)
+    wrong = sum(n for (leaf, y), n in fold.held_out.items() if y is not None and preds.get(leaf) != int(y))
+    return rows, wrong
+
+
+def pruned_cv_accuracy(spark: SparkSession, folds: Sequence[FoldTree]) -> DataFrame:
+    """Held-out accuracy of each fold's pruned tree and the unweighted mean over folds."""
+    rows = []
+    for f in folds:
+        n, wrong = held_out_errors(f, f.pruned.collapsed)
+        rows.append((f.fold, n, (n - wrong) / n if n else None))
+    table = spark.createDataFrame(rows, "fold int, rows bigint, accuracy double")
+    return table.withColumn("mean_accuracy", table.select(F.avg("accuracy")).scalar())
+
+
+def complexity_table(spark: SparkSession, folds: Sequence[FoldTree]) -> DataFrame:
+    """Cost-complexity table of each fold's tree, root first: complexity parameter, splits,
+    relative training error, and held-out error relative to the held-out root error
+    (``xerror``) with its standard error (``xstd``)."""
+    rows = []
+    for f in folds:
+        steps = f.pruned.steps
+        last = len(steps) - 1
+        root_rows, root_wrong = held_out_errors(f, frozenset({0}))
+        root_share = root_wrong / root_rows if root_rows else None
+        for i, step in enumerate(reversed(steps)):
+            # A tree is optimal from the complexity at which the next larger tree collapses into it.
+            cp = steps[last - i - 1].cp if i < last else 0.0
+            n, wrong = held_out_errors(f, step.collapsed)
+            share = wrong / n if n else None
+            xerror = share / root_share if share is not None and root_share else None
+            xstd = float(np.sqrt(share * (1 - share) / n) / root_share) if share is not None and root_share else None
+            rows.append((f.fold, float(cp), step.nsplit, float(step.rel_error), xerror, xstd))
+    return spark.createDataFrame(rows, "fold int, cp double, nsplit int, rel_error double, xerror double, xstd double")

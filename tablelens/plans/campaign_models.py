@@ -124,14 +124,9 @@ def campaign_tree_leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaf count, depth and non-zero feature importances of the depth-8 and depth-4 trees."""
-    rows = []
-    for depth in (8, 4):
-        tree = _fit(spark, data_dir, depth)
-        imp = tree.model.featureImportances
-        for i, v in zip(imp.indices, imp.values):
-            if v > 0:
-                rows.append((depth, len(tree.leaves()), int(tree.model.depth), tree.features[int(i)], float(v)))
-    return spark.createDataFrame(rows, "max_depth int, leaves int, depth int, feature string, importance double")
+    parts = [trees.tree_summary(spark, _fit(spark, data_dir, depth)).select(F.lit(depth).alias("max_depth"), "*")
+             for depth in (8, 4)]
+    return parts[0].unionByName(parts[1])
 
 
 def _fold_accuracies(spark: SparkSession, data_dir: str, depths: list[int], fit_depth: int) -> list[dict]:

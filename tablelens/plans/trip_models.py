@@ -11,13 +11,12 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.operators import diagnostics, evaluate, trees
 from tablelens.operators.encoding import Design, crossed, design_matrix, level_list
-from tablelens.operators.glm import GlmFit, coefficient_table, fit_logit_glm, information_matrix, probability
+from tablelens.operators.glm import GlmFit, coefficient_table, fit_logit_glm, probability, score_rows
 from tablelens.operators.sampling import random_folds
 from tablelens.plans.tables import prepared_trips
 from tablelens.session import remembered
@@ -103,9 +102,9 @@ def trip_pseudo_r2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Member probability of each prepared trip and the predicted rider type at cutoff 0.5."""
-    scored = scored_trips(spark, data_dir)
-    predicted = F.when(F.col("p") > 0.5, F.lit("member")).otherwise(F.lit("casual"))
-    return scored.select("ride_id", "member_casual", F.col("p").alias("probability"), predicted.alias("predicted"))
+    design, fit = chosen_design(spark, data_dir), chosen_fit(spark, data_dir)
+    scored = score_rows(prepared_trips(spark, data_dir), design, fit.estimates, 0.5, ("casual", "member"))
+    return scored.select("ride_id", "member_casual", "probability", "predicted")
 
 
 def trip_confusion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,13 +132,7 @@ def trip_gvif(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generalised variance inflation of each term of the chosen model, from the inverse
     information matrix (one aggregate over the trips)."""
     design, fit = chosen_design(spark, data_dir), chosen_fit(spark, data_dir)
-    info = information_matrix(prepared_trips(spark, data_dir), design, fit.estimates)
-    cov = np.linalg.inv(info)[1:, 1:]
-    names = design.names[1:]
-    groups = [[i for i, n in enumerate(names) if design.term_of[n] == term] for term in GVIF_TERMS]
-    values = diagnostics.gvif_values(cov, groups)
-    rows = [(term, g, d, adj) for term, (g, d, adj) in zip(GVIF_TERMS, values)]
-    return spark.createDataFrame(rows, "term string, gvif double, df int, adjusted double")
+    return diagnostics.gvif(prepared_trips(spark, data_dir), design, fit.estimates, GVIF_TERMS)
 
 
 def _candidate_fits(spark: SparkSession, data_dir: str) -> dict[str, GlmFit]:
@@ -195,79 +188,44 @@ TREE_DEPTH = 10
 MIN_BUCKET = 7
 MIN_SPLIT = 20
 CP = 0.01
+TREE_ARGS = {"cp": CP, "max_depth": TREE_DEPTH, "min_bucket": MIN_BUCKET, "min_split": MIN_SPLIT, "max_bins": 64}
 
 
-def _tree_folds(spark: SparkSession, data_dir: str) -> list[dict]:
-    """Per fold: the pruning sequence of a tree fitted on the other folds and the held-out
-    class counts of each leaf (a table bounded by the leaf count)."""
+def _tree_folds(spark: SparkSession, data_dir: str) -> list[trees.FoldTree]:
+    """Per fold: the pruned tree fitted on the other folds and the held-out class counts of
+    each leaf (a table bounded by the leaf count)."""
 
     def build():
         factors = _factors(spark, data_dir)
         cats = {TYPE: factors[TYPE], PERIOD: factors[PERIOD], DAY: factors[DAY]}
         folded = random_folds(prepared_trips(spark, data_dir), "ride_id", 5, SEED)
-
-        def one(fold: int) -> dict:
-            train = folded.where(F.col("fold") != fold)
-            tree = trees.fit_tree(train, "member_casual", TREE_NUMERIC, TREE_CLASSES, TREE_DEPTH, "gini", cats,
-                                  min_instances=MIN_BUCKET, max_bins=64)
-            held = trees.route(tree, folded.where(F.col("fold") == fold), "member_casual", TREE_NUMERIC, cats)
-            counts = {(r["leaf"], r["y"]): r["n"] for r in held.groupBy("leaf", "y").agg(F.count(F.lit(1)).alias("n")).collect()}
-            return {"fold": fold, "tree": tree, "steps": trees.prune_sequence(tree, MIN_SPLIT), "counts": counts}
-
-        with ThreadPoolExecutor(max_workers=5) as pool:
-            return list(pool.map(one, range(5)))
+        return trees.fold_trees(folded, "member_casual", TREE_NUMERIC, TREE_CLASSES, "fold", list(range(5)), cats,
+                                **TREE_ARGS)
 
     return remembered(spark, "trip_tree_folds", data_dir, build)
 
 
-def _held_out_errors(fold: dict, collapsed) -> tuple[int, int]:
-    preds = dict(trees.collapsed_predictions(fold["tree"], collapsed))
-    rows = sum(n for (_, y), n in fold["counts"].items() if y is not None)
-    wrong = sum(n for (leaf, y), n in fold["counts"].items() if y is not None and preds.get(leaf) != int(y))
-    return rows, wrong
-
-
 def trip_tree_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold accuracy of the cost-complexity pruned (cp 0.01) rider-type tree."""
-    rows = []
-    for fold in _tree_folds(spark, data_dir):
-        chosen = trees.pruned_at(fold["steps"], CP)
-        n, wrong = _held_out_errors(fold, chosen.collapsed)
-        rows.append((fold["fold"], n, (n - wrong) / n if n else None))
-    table = spark.createDataFrame(rows, "fold int, rows bigint, accuracy double")
-    return table.withColumn("mean_accuracy", table.select(F.avg("accuracy")).scalar())
+    return trees.pruned_cv_accuracy(spark, _tree_folds(spark, data_dir))
 
 
 def trip_complexity_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost-complexity table of each fold's tree, root first: complexity parameter, splits,
     relative training error, and held-out error relative to the held-out root error
     (``xerror``) with its standard error (``xstd``)."""
-    rows = []
-    for fold in _tree_folds(spark, data_dir):
-        full_first = fold["steps"]
-        last = len(full_first) - 1
-        root_rows, root_wrong = _held_out_errors(fold, frozenset({0}))
-        for i, step in enumerate(reversed(full_first)):
-            # A tree is optimal from the complexity at which the next larger tree collapses into it.
-            cp = full_first[last - i - 1].cp if i < last else 0.0
-            n, wrong = _held_out_errors(fold, step.collapsed)
-            share = wrong / n if n else None
-            root_share = root_wrong / root_rows if root_rows else None
-            xerror = share / root_share if share is not None and root_share else None
-            xstd = (np.sqrt(share * (1 - share) / n) / root_share) if share is not None and root_share else None
-            rows.append((fold["fold"], float(cp), step.nsplit, float(step.rel_error), xerror, None if xstd is None else float(xstd)))
-    return spark.createDataFrame(rows, "fold int, cp double, nsplit int, rel_error double, xerror double, xstd double")
+    return trees.complexity_table(spark, _tree_folds(spark, data_dir))
 
 
 def _full_tree(spark: SparkSession, data_dir: str) -> dict:
-    """The rider-type tree fitted on all prepared trips and its pruning sequence."""
+    """The pruned rider-type tree fitted on all prepared trips, with its factor levels."""
 
     def build():
         factors = _factors(spark, data_dir)
         cats = {TYPE: factors[TYPE], PERIOD: factors[PERIOD], DAY: factors[DAY]}
-        tree = trees.fit_tree(prepared_trips(spark, data_dir), "member_casual", TREE_NUMERIC, TREE_CLASSES, TREE_DEPTH,
-                              "gini", cats, min_instances=MIN_BUCKET, max_bins=64)
-        return {"tree": tree, "cats": cats, "steps": trees.prune_sequence(tree, MIN_SPLIT)}
+        pruned = trees.fit_pruned_tree(prepared_trips(spark, data_dir), "member_casual", TREE_NUMERIC, TREE_CLASSES, cats,
+                                       **TREE_ARGS)
+        return {"pruned": pruned, "cats": cats}
 
     return remembered(spark, "trip_tree_full", data_dir, build)
 
@@ -275,19 +233,8 @@ def _full_tree(spark: SparkSession, data_dir: str) -> dict:
 def trip_tree_leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per leaf of the cost-complexity pruned (cp 0.01) rider-type tree refitted on
     all prepared trips: node id, rule, predicted rider type, depth, and the prepared trips
-    that reach the leaf by rider type.
-
-    Every trip is routed through the fitted tree in Spark; only the leaf map (bounded by the
-    tree's leaf count, at most 2^depth rows) is broadcast.
-    """
+    that reach the leaf by rider type."""
     fitted = _full_tree(spark, data_dir)
-    tree = fitted["tree"]
-    collapsed = trees.pruned_at(fitted["steps"], CP).collapsed
-    leaf_map = spark.createDataFrame(trees.pruned_leaf_of(tree, collapsed), "leaf int, node int")
-    leaves = spark.createDataFrame(trees.pruned_leaf_table(tree, collapsed), "node int, rule string, prediction string, depth int")
-    routed = trees.route(tree, prepared_trips(spark, data_dir), "member_casual", TREE_NUMERIC, fitted["cats"])
-    counts = routed.join(F.broadcast(leaf_map), "leaf").groupBy("node").agg(
-        F.count_if(F.col("y") == 0).alias("casual"), F.count_if(F.col("y") == 1).alias("member"))
-    out = leaves.join(counts, "node", "left")
-    return out.select("node", "rule", "prediction", "depth", F.coalesce("casual", F.lit(0)).alias("casual"),
-                      F.coalesce("member", F.lit(0)).alias("member"))
+    pruned = fitted["pruned"]
+    return trees.leaf_rules(prepared_trips(spark, data_dir), pruned.tree, "member_casual", TREE_NUMERIC, fitted["cats"],
+                            pruned.collapsed)

@@ -1,5 +1,7 @@
 """Evaluation against brute force, and model fits against NumPy solutions of the same objective."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -226,3 +228,47 @@ def test_pruned_leaves_match_a_walk_of_the_nodes(spark):
     table = trees.pruned_leaf_table(tree, collapsed)
     assert sorted(n for n, _, _, _ in table) == sorted(set(leaf_of.values()))
     assert all(p in ("no", "yes") and rule for _, rule, p, _ in table)
+
+
+def test_accuracy_tests_by_hand(spark):
+    # 6 of 8 correct; one row of each error kind; the majority class holds 5 of 8 rows.
+    rows = [(1, 1), (1, 1), (1, 1), (1, 0), (0, 0), (0, 0), (0, 1), (1, 1)]
+    df = spark.createDataFrame(rows, "y int, pred int")
+    r = evaluate.accuracy_tests(df, "y", "pred").first()
+    assert r["accuracy"] == pytest.approx(6 / 8) and r["nir"] == pytest.approx(5 / 8)
+    assert r["mcnemar_p"] == pytest.approx(1.0)
+    # P(X >= 6) for X ~ Binomial(8, 5/8).
+    tail = sum(math.comb(8, k) * (5 / 8) ** k * (3 / 8) ** (8 - k) for k in range(6, 9))
+    assert r["p_acc_gt_nir"] == pytest.approx(tail, rel=1e-9)
+    assert r["ci_low"] < 6 / 8 < r["ci_high"]
+
+
+def test_score_rows_classes_and_nulls(spark):
+    from tablelens.operators.glm import score_rows
+    from tablelens.operators.selection import numeric_design
+
+    df = spark.createDataFrame([(1, 2.0), (2, -2.0), (3, None)], "id int, x double")
+    out = {r["id"]: r for r in score_rows(df, numeric_design(["x"]), [0.0, 1.0], 0.5, ("no", "yes")).collect()}
+    assert out[1]["probability"] == pytest.approx(1 / (1 + math.exp(-2.0))) and out[1]["predicted"] == "yes"
+    assert out[2]["predicted"] == "no" and out[3]["predicted"] is None and out[3]["probability"] is None
+
+
+def test_fold_trees_match_direct_fits(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(400):
+        a = float(rng.normal())
+        rows.append((i, a, "yes" if a + 0.5 * rng.normal() > 0 else "no", i % 2))
+    df = spark.createDataFrame(rows, "id bigint, a double, label string, fold int")
+    folds = trees.fold_trees(df, "label", ["a"], ["no", "yes"], "fold", [0, 1], max_depth=4, min_bucket=5)
+    cv = {r["fold"]: r for r in trees.pruned_cv_accuracy(spark, folds).collect()}
+    for f in (0, 1):
+        direct = trees.fit_pruned_tree(df.where(F.col("fold") != f), "label", ["a"], ["no", "yes"], max_depth=4, min_bucket=5)
+        preds = dict(trees.collapsed_predictions(direct.tree, direct.collapsed))
+        routed = trees.route(direct.tree, df.where(F.col("fold") == f), "label", ["a"]).collect()
+        acc = sum(preds[r["leaf"]] == r["y"] for r in routed) / len(routed)
+        assert cv[f]["rows"] == len(routed) and cv[f]["accuracy"] == pytest.approx(acc)
+    table = trees.complexity_table(spark, folds).collect()
+    assert {r["fold"] for r in table} == {0, 1} and all(r["rel_error"] <= 1.0 + 1e-12 for r in table)
+    summary = trees.tree_summary(spark, folds[0].pruned.tree).collect()
+    assert summary and sum(r["importance"] for r in summary) == pytest.approx(1.0)

@@ -109,8 +109,8 @@ def test_trip_tree_leaf_rules_cover_every_trip(spark, small_dir):
     rules = trip_models.trip_tree_leaf_rules(spark, small_dir).collect()
     labelled = prepared_trips(spark, small_dir).where(F.col("member_casual").isin("casual", "member")).count()
     assert sum(r["casual"] + r["member"] for r in rules) == labelled
-    fitted = trip_models._full_tree(spark, small_dir)
-    assert len(rules) == trees.pruned_at(fitted["steps"], trip_models.CP).nsplit + 1
+    pruned = trip_models._full_tree(spark, small_dir)["pruned"]
+    assert len(rules) == trees.pruned_at(pruned.steps, trip_models.CP).nsplit + 1
     assert len({r["rule"] for r in rules}) == len(rules)
     assert all(r["prediction"] in ("casual", "member") and r["depth"] <= trip_models.TREE_DEPTH for r in rules)
 
