@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,3 +99,75 @@ def forward_select(df: DataFrame, label: str, candidates: Sequence[str], fold_co
         return path
     finally:
         data.unpersist()
+
+
+# ---------------------------------------------------------------- any MLlib estimator
+
+
+def _fold_ids(df: DataFrame, fold_col: str) -> list:
+    """The distinct fold ids (a handful of values)."""
+    return sorted(r[0] for r in df.select(fold_col).distinct().where(F.col(fold_col).isNotNull()).collect())
+
+
+def _hit(label_col: str, prediction_col: str):
+    return (F.col(label_col).cast("double") == F.col(prediction_col).cast("double")).cast("double")
+
+
+def cross_validate(df: DataFrame, estimator, fold_col: str, label_col: str = "label",
+                   prediction_col: str = "prediction", workers: int = 8) -> DataFrame:
+    """Accuracy of a ``pyspark.ml`` classifier under k-fold cross-validation: one row per fold
+    (model fitted on the other folds, scored on this one) with its rows and accuracy, and the
+    unweighted mean over folds.  Folds are fitted concurrently; each fold's score is one
+    aggregate, so only k rows reach the driver."""
+    folds = _fold_ids(df, fold_col)
+
+    def one(f):
+        model = estimator.fit(df.where(F.col(fold_col) != f))
+        held = model.transform(df.where(F.col(fold_col) == f))
+        r = held.agg(F.count(F.lit(1)).alias("n"), F.avg(_hit(label_col, prediction_col)).alias("a")).first()
+        return (f, int(r["n"]), r["a"])
+
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(folds)))) as pool:
+        rows = list(pool.map(one, folds))
+    scored = [a for _, _, a in rows if a is not None]
+    mean = sum(scored) / len(scored) if scored else None
+    return df.sparkSession.createDataFrame([(int(f), n, a, mean) for f, n, a in rows],
+                                           "fold int, rows bigint, accuracy double, mean_accuracy double")
+
+
+def validation_curve(df: DataFrame, estimator, param, values: Sequence[float], fold_col: str, label_col: str = "label",
+                     prediction_col: str = "prediction") -> DataFrame:
+    """Training and validation accuracy of a ``pyspark.ml`` classifier at each value of
+    ``param`` under k-fold cross-validation: mean and population deviation over the folds.
+    Per fold, the values are fitted together (``fitMultiple``) and every model scores all
+    rows in one aggregate that splits them into fitting and held-out rows."""
+    folds = _fold_ids(df, fold_col)
+    maps = [{param: v} for v in values]
+    per_value: dict[int, list[tuple[float, float]]] = {i: [] for i in range(len(values))}
+    for f in folds:
+        for i, model in estimator.fitMultiple(df.where(F.col(fold_col) != f), maps):
+            hit = _hit(label_col, prediction_col)
+            r = model.transform(df).agg(F.avg(F.when(F.col(fold_col) != f, hit)).alias("t"),
+                                        F.avg(F.when(F.col(fold_col) == f, hit)).alias("v")).first()
+            per_value[i].append((r["t"], r["v"]))
+    rows = []
+    for i, v in enumerate(values):
+        tr = np.array([t for t, _ in per_value[i] if t is not None], dtype=float)
+        va = np.array([x for _, x in per_value[i] if x is not None], dtype=float)
+        rows.append((float(v), float(tr.mean()) if tr.size else None, float(tr.std()) if tr.size else None,
+                     float(va.mean()) if va.size else None, float(va.std()) if va.size else None))
+    return df.sparkSession.createDataFrame(
+        rows, "value double, train_mean double, train_std double, valid_mean double, valid_std double")
+
+
+def holdout_grid(train: DataFrame, test: DataFrame, estimator, grid: Sequence[dict], label_col: str = "label",
+                 prediction_col: str = "prediction") -> DataFrame:
+    """Test accuracy of a ``pyspark.ml`` classifier fitted on ``train`` at every parameter
+    map of ``grid`` (as from ``ParamGridBuilder``): one row per map, with its parameters as
+    text.  The maps are fitted together (``fitMultiple``)."""
+    rows = []
+    for i, model in estimator.fitMultiple(train, list(grid)):
+        acc = model.transform(test).agg(F.avg(_hit(label_col, prediction_col))).first()[0]
+        params = ", ".join(f"{p.name}={v}" for p, v in sorted(grid[i].items(), key=lambda kv: kv[0].name))
+        rows.append((i, params, acc))
+    return train.sparkSession.createDataFrame(sorted(rows), "grid_index int, params string, test_accuracy double")

@@ -272,3 +272,58 @@ def test_fold_trees_match_direct_fits(spark):
     assert {r["fold"] for r in table} == {0, 1} and all(r["rel_error"] <= 1.0 + 1e-12 for r in table)
     summary = trees.tree_summary(spark, folds[0].pruned.tree).collect()
     assert summary and sum(r["importance"] for r in summary) == pytest.approx(1.0)
+
+
+def _tree_data(spark):
+    from pyspark.ml.feature import VectorAssembler
+
+    rng = np.random.default_rng(11)
+    rows = []
+    for i in range(300):
+        a, b = float(rng.normal()), float(rng.normal())
+        rows.append((i, a, b, 1.0 if a + 0.7 * b + 0.4 * rng.normal() > 0 else 0.0, i % 3))
+    df = spark.createDataFrame(rows, "id bigint, a double, b double, label double, fold int")
+    return VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(df)
+
+
+def test_cross_validate_matches_manual_folds(spark):
+    from pyspark.ml.classification import DecisionTreeClassifier
+
+    from tablelens.operators.selection import cross_validate
+
+    df = _tree_data(spark)
+    est = DecisionTreeClassifier(maxDepth=3, seed=1)
+    got = {r["fold"]: r for r in cross_validate(df, est, "fold").collect()}
+    accs = []
+    for f in range(3):
+        pred = est.fit(df.where(F.col("fold") != f)).transform(df.where(F.col("fold") == f)).collect()
+        accs.append(sum(r["label"] == r["prediction"] for r in pred) / len(pred))
+        assert got[f]["accuracy"] == pytest.approx(accs[-1]) and got[f]["rows"] == len(pred)
+    assert got[0]["mean_accuracy"] == pytest.approx(sum(accs) / 3)
+
+
+def test_validation_curve_and_holdout_grid_match_direct_fits(spark):
+    from pyspark.ml.classification import DecisionTreeClassifier
+    from pyspark.ml.tuning import ParamGridBuilder
+
+    from tablelens.operators.selection import holdout_grid, validation_curve
+
+    df = _tree_data(spark)
+    est = DecisionTreeClassifier(seed=1)
+    curve = {r["value"]: r for r in validation_curve(df, est, est.maxDepth, [1, 3], "fold").collect()}
+    for depth in (1, 3):
+        train, valid = [], []
+        for f in range(3):
+            pred = est.copy({est.maxDepth: depth}).fit(df.where(F.col("fold") != f)).transform(df).collect()
+            train.append(np.mean([r["label"] == r["prediction"] for r in pred if r["fold"] != f]))
+            valid.append(np.mean([r["label"] == r["prediction"] for r in pred if r["fold"] == f]))
+        assert curve[depth]["train_mean"] == pytest.approx(np.mean(train))
+        assert curve[depth]["valid_std"] == pytest.approx(np.std(valid))
+    grid = ParamGridBuilder().addGrid(est.maxDepth, [2, 4]).addGrid(est.impurity, ["gini", "entropy"]).build()
+    train, test = df.where(F.col("fold") != 0), df.where(F.col("fold") == 0)
+    out = holdout_grid(train, test, est, grid).orderBy("grid_index").collect()
+    assert len(out) == 4
+    for r, params in zip(out, grid):
+        pred = est.copy(params).fit(train).transform(test).collect()
+        assert r["test_accuracy"] == pytest.approx(np.mean([p["label"] == p["prediction"] for p in pred]))
+        assert "maxDepth=" in r["params"] and "impurity=" in r["params"]
