@@ -31,15 +31,27 @@ def split_fraction(df: DataFrame, key: str, test_size: float, seed: int = 42, na
     return df.withColumn(name, F.when(u < F.lit(float(test_size)), F.lit("test")).otherwise(F.lit("train")))
 
 
-def split_count(df: DataFrame, key: str, train_size: int, seed: int = 42, name: str = "split") -> DataFrame:
+def split_count(df: DataFrame, key: str, train_size: int, seed: int = 42, name: str = "split",
+                oversample: float = 2.0) -> DataFrame:
     """Exactly ``min(train_size, n)`` rows are 'train' (the smallest hash draws), the rest 'test'.
 
-    The cut-off is the ``train_size``-th smallest (draw, key) pair, found by a top-n (each task
-    keeps ``train_size`` candidates) and applied as a scalar subquery, so no row is joined.
+    The cut-off is the ``train_size``-th smallest (draw, key) pair, found by a top-n and
+    applied as a literal, so no row is joined.  A top-n sends ``train_size`` candidates from
+    every input partition to one task; since the draws are uniform, rows are first limited to
+    draws below a bound expected to hold ``oversample`` times ``train_size`` rows (doubled
+    until it holds enough), so that task reads a few thousand rows however large the table is.  The
+    ``train_size`` smallest draws all lie below any bound that at least ``train_size`` rows
+    pass, so the result is exact.
     """
     u = unit_hash(key, f"count:{seed}")
     ranked = F.struct(u.alias("u"), F.col(key).alias("k"))
-    first = df.select(ranked.alias("r")).orderBy(F.col("r").asc()).limit(int(train_size))
+    size = int(train_size)
+    n = df.count()
+    bound = min(1.0, oversample * size / n) if n else 1.0
+    while bound < 1.0 and df.where(u < F.lit(bound)).count() < size:
+        bound = min(1.0, bound * 2.0)
+    candidates = df if bound >= 1.0 else df.where(u < F.lit(bound))
+    first = candidates.select(ranked.alias("r")).orderBy(F.col("r").asc()).limit(size)
     cutoff = first.select(F.max("r")).scalar()
     return df.withColumn(name, F.when(ranked <= cutoff, F.lit("train")).otherwise(F.lit("test")))
 

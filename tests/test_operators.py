@@ -139,6 +139,13 @@ def test_split_count_exact(spark):
     assert out.where("split = 'train'").count() == 800 and out.count() == 3000
     small = sampling.split_count(spark.range(10).withColumnRenamed("id", "key"), "key", 800, 42)
     assert small.where("split = 'train'").count() == 10
+    # Brute force: the training rows are the 800 smallest (draw, key) pairs of all rows, also
+    # when the first bound holds too few rows and has to grow.
+    draws = sorted((r["u"], r["key"]) for r in df.select("key", sampling.unit_hash("key", "count:42").alias("u")).collect())
+    expected = {k for _, k in draws[:800]}
+    assert {r["key"] for r in out.where("split = 'train'").collect()} == expected
+    tight = sampling.split_count(df, "key", 1499, 42, oversample=0.2)
+    assert {r["key"] for r in tight.where("split = 'train'").collect()} == {k for _, k in draws[:1499]}
 
 
 def test_sample_and_random_folds(spark):
