@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelens.functions.columns import percent_of
+from tablelens.operators.ordered import row_numbers
 from tablelens.operators.quantiles import IN_MEMORY_DISTINCT, distributed_quantiles, group_widths, quantile_values
 from tablelens.operators.relate import join_per_group, share_of_total
 from tablelens.operators.scalars import aggregate_row
@@ -184,13 +185,13 @@ def summarize_table(df: DataFrame, max_levels: int = 6) -> DataFrame:
     if txt:
         bools = {f.name for f in df.schema.fields if isinstance(f.dataType, T.BooleanType)}
         shown = df.select(*[F.upper(F.col(c).cast("string")).alias(c) if c in bools else F.col(c).cast("string").alias(c) for c in txt])
-        counts = level_counts(shown, txt)
-        ranked = counts.withColumns(
-            {
-                "__pos": F.row_number().over(Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value"))),
-                "__levels": F.count(F.lit(1)).over(Window.partitionBy("column_name")),
-            }
-        )
+        counts = level_counts(shown, txt).withColumn("__neg", -F.col("n"))
+        # Positions by falling count (ties by value) come from bucketed row numbers, so a column
+        # with very many levels is ranked across tasks; the level count of each column joins
+        # back as a broadcast of one row per column.
+        ranked = row_numbers(counts, "__neg", by=["column_name"], name="__pos", tie_break=["value"])
+        sizes = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("__levels"))
+        ranked = join_per_group(ranked, sizes, ["column_name"], groups=len(txt))
         label = F.when(F.col("__levels") <= max_levels, F.col("value")).when(F.col("__pos") <= max_levels, F.col("value")).otherwise(F.lit("(Other)"))
         levels = ranked.groupBy("column_name", label.alias("stat")).agg(F.sum("n").cast("double").alias("value"))
         nulls = null_profile(df.select(*txt)).where(F.col("nulls") > 0).select(
