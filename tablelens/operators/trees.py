@@ -128,6 +128,24 @@ def assemble(df: DataFrame, numeric: Sequence[str], categorical: dict[str, Seque
     return staged.drop(*[f"__idx_{c}" for c in categorical]), names
 
 
+# Rows per partition of the layout that tree fits see.
+FIT_ROWS_PER_PARTITION = 1_000_000
+
+
+def _stable_layout(df: DataFrame) -> DataFrame:
+    """The same rows in a layout that depends only on their values.
+
+    MLlib chooses split candidates of continuous features from a seeded sample of the rows
+    once there are more than 10,000; that sample follows the partitioning and the order of
+    rows within partitions.  Hashing rows on all their values into a partition count derived
+    from the row count, and sorting within partitions, makes the sample -- and so the tree --
+    the same under any input layout or session setting.
+    """
+    n = df.count()
+    parts = max(1, -(-n // FIT_ROWS_PER_PARTITION))
+    return df.repartition(parts, *df.columns).sortWithinPartitions(*df.columns)
+
+
 def fit_tree(df: DataFrame, label: str, numeric: Sequence[str], classes: Sequence[str], max_depth: int | None,
              impurity: str = "gini", categorical: dict[str, Sequence[str]] | None = None, min_instances: int = 1,
              max_bins: int = 1024, seed: int = 42) -> FittedTree:
@@ -138,12 +156,13 @@ def fit_tree(df: DataFrame, label: str, numeric: Sequence[str], classes: Sequenc
     values every midpoint is a candidate, as in exact CART.
     """
     categorical = categorical or {}
-    data, names = assemble(df.withColumn("__label", label_index(label, classes)), numeric, categorical)
+    inputs = df.select(*numeric, *categorical, label_index(label, classes).alias("__label")).where(F.col("__label").isNotNull())
+    data, names = assemble(_stable_layout(inputs), numeric, categorical)
     bins = max([max_bins] + [len(v) + 1 for v in categorical.values()])
     model = DecisionTreeClassifier(
         labelCol="__label", featuresCol="features", maxDepth=MAX_DEPTH if max_depth is None else int(max_depth),
         impurity=impurity, minInstancesPerNode=min_instances, maxBins=bins, seed=seed, leafCol="__leaf",
-    ).fit(data.where(F.col("__label").isNotNull()))
+    ).fit(data)
     spark = df.sparkSession
     cats = {len(numeric) + i: list(v) for i, v in enumerate(categorical.values())}
     return FittedTree(model, names, list(classes), _read_nodes(spark, model), cats)
@@ -413,3 +432,35 @@ def complexity_table(spark: SparkSession, folds: Sequence[FoldTree]) -> DataFram
             xstd = float(np.sqrt(share * (1 - share) / n) / root_share) if share is not None and root_share else None
             rows.append((f.fold, float(cp), step.nsplit, float(step.rel_error), xerror, xstd))
     return spark.createDataFrame(rows, "fold int, cp double, nsplit int, rel_error double, xerror double, xstd double")
+
+
+def _gini(counts: Sequence[float]) -> float:
+    n = float(sum(counts))
+    return 1.0 - sum((c / n) ** 2 for c in counts) if n > 0 else 0.0
+
+
+def pruned_importances(tree: FittedTree, collapsed: frozenset[int] = frozenset()) -> list[tuple[str, float]]:
+    """(feature, importance) of the tree with the ``collapsed`` nodes as leaves: each kept
+    split adds its count-weighted Gini decrease to its feature, and the totals are
+    normalised to sum to 1 (MLlib's importance, restricted to the kept splits)."""
+    totals: dict[int, float] = {}
+    stack = [0]
+    while stack:
+        node = tree.nodes[stack.pop()]
+        if node.is_leaf or node.id in collapsed:
+            continue
+        left, right = tree.nodes[node.left], tree.nodes[node.right]
+        gain = node.n * _gini(node.counts) - left.n * _gini(left.counts) - right.n * _gini(right.counts)
+        totals[node.feature] = totals.get(node.feature, 0.0) + gain
+        stack += [node.left, node.right]
+    whole = sum(totals.values())
+    return [(tree.features[f], v / whole) for f, v in sorted(totals.items()) if whole > 0 and v > 0]
+
+
+def pruned_summary(spark: SparkSession, pruned: PrunedTree) -> DataFrame:
+    """Leaf count, depth and feature importances of a pruned tree, one row per used feature."""
+    tree, collapsed = pruned.tree, pruned.collapsed
+    leaves = pruned_leaf_table(tree, collapsed)
+    depth = max((d for _, _, _, d in leaves), default=0)
+    rows = [(len(leaves), depth, f, v) for f, v in pruned_importances(tree, collapsed)]
+    return spark.createDataFrame(rows, "leaves int, depth int, feature string, importance double")

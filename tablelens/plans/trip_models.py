@@ -238,3 +238,10 @@ def trip_tree_leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     pruned = fitted["pruned"]
     return trees.leaf_rules(prepared_trips(spark, data_dir), pruned.tree, "member_casual", TREE_NUMERIC, fitted["cats"],
                             pruned.collapsed)
+
+
+def trip_tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaf count, depth and feature importances of the cost-complexity pruned (cp 0.01)
+    rider-type tree refitted on all prepared trips: which trip characteristics separate
+    members from casual riders."""
+    return trees.pruned_summary(spark, _full_tree(spark, data_dir)["pruned"])

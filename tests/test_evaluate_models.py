@@ -327,3 +327,26 @@ def test_validation_curve_and_holdout_grid_match_direct_fits(spark):
         pred = est.copy(params).fit(train).transform(test).collect()
         assert r["test_accuracy"] == pytest.approx(np.mean([p["label"] == p["prediction"] for p in pred]))
         assert "maxDepth=" in r["params"] and "impurity=" in r["params"]
+
+
+def test_pruned_importances_equal_mllib_when_nothing_is_pruned(spark):
+    df = _tree_data(spark).drop("features").withColumn("label", F.when(F.col("label") == 1.0, "yes").otherwise("no"))
+    tree = trees.fit_tree(df, "label", ["a", "b"], ["no", "yes"], 5)
+    mine = dict(trees.pruned_importances(tree))
+    imp = tree.model.featureImportances
+    theirs = {tree.features[int(i)]: float(v) for i, v in zip(imp.indices, imp.values) if v > 0}
+    assert mine.keys() == theirs.keys()
+    for k in mine:
+        assert mine[k] == pytest.approx(theirs[k], rel=1e-9)
+    root_only = trees.pruned_importances(tree, frozenset({0}))
+    assert root_only == []
+
+
+def test_tree_does_not_depend_on_the_input_layout(spark):
+    rng = np.random.default_rng(5)
+    # More rows than MLlib's 10,000-row split-candidate sample, so candidates are sampled.
+    rows = [(float(rng.normal()), float(rng.normal()), "yes" if rng.random() < 0.5 else "no") for _ in range(12000)]
+    df = spark.createDataFrame(rows, "a double, b double, label string")
+    one = trees.fit_tree(df.repartition(3), "label", ["a", "b"], ["no", "yes"], 4, max_bins=16)
+    other = trees.fit_tree(df.repartition(7).orderBy(F.rand(9)), "label", ["a", "b"], ["no", "yes"], 4, max_bins=16)
+    assert trees.leaf_table(one) == trees.leaf_table(other)

@@ -174,3 +174,11 @@ def test_us_logit_confusion_agrees_with_report(spark, mid_dir):
         assert theirs[0]["accuracy"] == pytest.approx((mine[(0, 0)] + mine[(1, 1)]) / n)
         support = {r["label"]: r["support"] for r in theirs}
         assert support["1"] == mine[(1, 0)] + mine[(1, 1)] and support["0"] == mine[(0, 0)] + mine[(0, 1)]
+
+
+def test_trip_tree_summary_matches_leaf_rules(spark, mid_dir):
+    summary = trip_models.trip_tree_summary(spark, mid_dir).collect()
+    rules = trip_models.trip_tree_leaf_rules(spark, mid_dir).collect()
+    assert summary and {r["leaves"] for r in summary} == {len(rules)}
+    assert {r["depth"] for r in summary} == {max(r["depth"] for r in rules)}
+    assert sum(r["importance"] for r in summary) == pytest.approx(1.0)
