@@ -182,3 +182,43 @@ def test_trip_tree_summary_matches_leaf_rules(spark, mid_dir):
     assert summary and {r["leaves"] for r in summary} == {len(rules)}
     assert {r["depth"] for r in summary} == {max(r["depth"] for r in rules)}
     assert sum(r["importance"] for r in summary) == pytest.approx(1.0)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_trip_tree_cv_beats_the_majority_share(spark, data_root, scale):
+    from tablelens.plans.tables import prepared_trips
+
+    data = os.path.join(data_root, scale)
+    folds = trips.trip_random_folds(spark, data)
+    labelled = prepared_trips(spark, data).join(folds, "ride_id")
+    shares = {r["fold"]: r["share"] for r in labelled.groupBy("fold").agg(
+        (F.greatest(F.count_if(F.col("member_casual") == "member"), F.count_if(F.col("member_casual") == "casual"))
+         / F.count(F.lit(1))).alias("share")).collect()}
+    for r in trip_models.trip_tree_cv(spark, data).collect():
+        assert r["accuracy"] >= shares[r["fold"]] - 0.02
+
+
+def test_campaign_model_laws(spark, mid_dir):
+    roc = sorted(((r["fpr"], r["tpr"], r["auc"]) for r in campaign_models.campaign_logistic_roc(spark, mid_dir).collect()))
+    assert roc[0][:2] == (0.0, 0.0) and roc[-1][:2] == (1.0, 1.0)
+    assert all(b[1] >= a[1] for a, b in zip(roc, roc[1:]))
+    area = sum((b[0] - a[0]) * (a[1] + b[1]) / 2 for a, b in zip(roc, roc[1:]))
+    assert roc[0][2] == pytest.approx(area, abs=1e-9)
+
+    tests = campaign_models._logistic(spark, mid_dir)[2].count()
+    cuts = {r["cutoff"]: r for r in campaign_models.campaign_logistic_thresholds(spark, mid_dir).collect()}
+    for r in cuts.values():
+        assert r["tn"] + r["fp"] + r["fn"] + r["tp"] == tests
+    assert cuts[0.3]["tp"] >= cuts[0.5]["tp"]
+
+    curve = campaign_models.campaign_validation_curve(spark, mid_dir).orderBy("max_depth").collect()
+    assert all(0 <= r[c] <= 1 for r in curve for c in ("train_mean", "valid_mean"))
+    means = [r["train_mean"] for r in curve]
+    assert all(b >= a - 1e-12 for a, b in zip(means, means[1:]))
+
+    report = campaign_models.us_logit_report(spark, mid_dir).collect()
+    us = campaigns.prepare_campaigns(spark, mid_dir).where(F.col("country") == "US")
+    sizes = {r["split"]: r["count"] for r in campaign_models._us_rows(spark, mid_dir).groupBy("split").count().collect()}
+    for s, n in sizes.items():
+        assert sum(r["support"] for r in report if r["split"] == s and r["label"] in ("0", "1")) == n
+    assert sum(sizes.values()) == us.count()
