@@ -25,6 +25,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -132,33 +133,38 @@ def assemble(df: DataFrame, numeric: Sequence[str], categorical: dict[str, Seque
 FIT_ROWS_PER_PARTITION = 1_000_000
 
 
-def _stable_layout(df: DataFrame) -> DataFrame:
+def _stable_layout(df: DataFrame, max_bins: int) -> DataFrame:
     """The same rows in a layout that depends only on their values.
 
-    MLlib chooses split candidates of continuous features from a seeded sample of the rows
-    once there are more than 10,000; that sample follows the partitioning and the order of
-    rows within partitions.  Hashing rows on all their values into a partition count derived
-    from the row count, and sorting within partitions, makes the sample -- and so the tree --
-    the same under any input layout or session setting.
+    MLlib chooses split candidates of continuous features from a seeded sample once there
+    are more than ``max(max_bins^2, 10000)`` rows; that sample follows the partitioning and
+    the order of rows within partitions.  Hashing rows on all their values into a partition
+    count derived from the row count, and sorting within partitions, makes the sample -- and
+    so the tree -- the same under any input layout or session setting.  Fewer rows are not
+    sampled and keep their layout.
     """
     n = df.count()
+    if n <= max(max_bins * max_bins, 10_000):
+        return df
     parts = max(1, -(-n // FIT_ROWS_PER_PARTITION))
     return df.repartition(parts, *df.columns).sortWithinPartitions(*df.columns)
 
 
 def fit_tree(df: DataFrame, label: str, numeric: Sequence[str], classes: Sequence[str], max_depth: int | None,
              impurity: str = "gini", categorical: dict[str, Sequence[str]] | None = None, min_instances: int = 1,
-             max_bins: int = 1024, seed: int = 42) -> FittedTree:
+             max_bins: int = 1024, seed: int = 42, laid_out: bool = False) -> FittedTree:
     """Fit a classification tree of ``label`` (text classes in ``classes`` order, first = 0).
 
     ``max_depth=None`` means unlimited (MLlib's limit of 30).  ``max_bins`` bounds the
     candidate thresholds per continuous feature; when it exceeds the number of distinct
-    values every midpoint is a candidate, as in exact CART.
+    values every midpoint is a candidate, as in exact CART.  ``laid_out`` says that ``df``
+    already has a value-determined layout (filtered from :func:`_stable_layout`), so the
+    rows are not laid out again.
     """
     categorical = categorical or {}
     inputs = df.select(*numeric, *categorical, label_index(label, classes).alias("__label")).where(F.col("__label").isNotNull())
-    data, names = assemble(_stable_layout(inputs), numeric, categorical)
     bins = max([max_bins] + [len(v) + 1 for v in categorical.values()])
+    data, names = assemble(inputs if laid_out else _stable_layout(inputs, bins), numeric, categorical)
     model = DecisionTreeClassifier(
         labelCol="__label", featuresCol="features", maxDepth=MAX_DEPTH if max_depth is None else int(max_depth),
         impurity=impurity, minInstancesPerNode=min_instances, maxBins=bins, seed=seed, leafCol="__leaf",
@@ -335,10 +341,11 @@ class PrunedTree:
 
 def fit_pruned_tree(df: DataFrame, label: str, numeric: Sequence[str], classes: Sequence[str],
                     categorical: dict[str, Sequence[str]] | None = None, cp: float = 0.01, max_depth: int = 10,
-                    min_bucket: int = 7, min_split: int = 20, max_bins: int = 64) -> PrunedTree:
+                    min_bucket: int = 7, min_split: int = 20, max_bins: int = 64, laid_out: bool = False) -> PrunedTree:
     """Classification tree grown with at least ``min_bucket`` rows per leaf and pruned at
     complexity ``cp``, where nodes with fewer than ``min_split`` rows are never split."""
-    tree = fit_tree(df, label, numeric, classes, max_depth, "gini", categorical, min_instances=min_bucket, max_bins=max_bins)
+    tree = fit_tree(df, label, numeric, classes, max_depth, "gini", categorical, min_instances=min_bucket, max_bins=max_bins,
+                    laid_out=laid_out)
     steps = prune_sequence(tree, min_split)
     return PrunedTree(tree, steps, pruned_at(steps, cp).collapsed)
 
@@ -384,14 +391,23 @@ def fold_trees(df: DataFrame, label: str, numeric: Sequence[str], classes: Seque
     the held-out rows counted by leaf and class (a table bounded by the leaf count).  The
     folds are fitted concurrently."""
 
+    categorical = categorical or {}
+    bins = max([tree_args.get("max_bins", 64)] + [len(v) + 1 for v in categorical.values()])
+    # One value-determined layout of all rows, kept while the folds fit; each fold filters it.
+    laid = _stable_layout(df.select(*numeric, *categorical, label, fold_col), bins).persist(StorageLevel.MEMORY_AND_DISK)
+
     def one(fold: int) -> FoldTree:
-        pruned = fit_pruned_tree(df.where(F.col(fold_col) != fold), label, numeric, classes, categorical, **tree_args)
+        pruned = fit_pruned_tree(laid.where(F.col(fold_col) != fold), label, numeric, classes, categorical, laid_out=True,
+                                 **tree_args)
         held = route(pruned.tree, df.where(F.col(fold_col) == fold), label, numeric, categorical)
         counts = {(r["leaf"], r["y"]): r["n"] for r in held.groupBy("leaf", "y").agg(F.count(F.lit(1)).alias("n")).collect()}
         return FoldTree(fold, pruned, counts)
 
-    with ThreadPoolExecutor(max_workers=max(1, len(folds))) as pool:
-        return list(pool.map(one, folds))
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, len(folds))) as pool:
+            return list(pool.map(one, folds))
+    finally:
+        laid.unpersist()
 
 
 def held_out_errors(fold: FoldTree, collapsed: frozenset[int]) -> tuple[int, int]:
