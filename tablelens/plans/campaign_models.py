@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import replace_values
-from tablelens.functions.stats import t_two_sided_p
 from tablelens.operators import diagnostics, evaluate, sampling, trees
 from tablelens.operators.encoding import design_matrix, level_list, one_hot, sanitize
 from tablelens.operators.relate import null_safe_join
