@@ -350,3 +350,25 @@ def test_tree_does_not_depend_on_the_input_layout(spark):
     one = trees.fit_tree(df.repartition(3), "label", ["a", "b"], ["no", "yes"], 4, max_bins=16)
     other = trees.fit_tree(df.repartition(7).orderBy(F.rand(9)), "label", ["a", "b"], ["no", "yes"], 4, max_bins=16)
     assert trees.leaf_table(one) == trees.leaf_table(other)
+
+
+def test_depth_one_tree_takes_the_best_gini_split(spark):
+    rng = np.random.default_rng(21)
+    xs = [float(rng.integers(0, 25)) for _ in range(300)]
+    ys = ["yes" if (x > 11 and rng.random() < 0.8) or (x <= 11 and rng.random() < 0.25) else "no" for x in xs]
+    df = spark.createDataFrame(list(zip(xs, ys)), "x double, label string")
+    tree = trees.fit_tree(df, "label", ["x"], ["no", "yes"], 1, max_bins=64)
+
+    def gini(labels):
+        n = len(labels)
+        return 1 - sum((labels.count(c) / n) ** 2 for c in ("no", "yes")) if n else 0.0
+
+    def gain(t):
+        left = [y for x, y in zip(xs, ys) if x <= t]
+        right = [y for x, y in zip(xs, ys) if x > t]
+        return len(ys) * gini(ys) - len(left) * gini(left) - len(right) * gini(right)
+
+    values = sorted(set(xs))
+    best = max(gain((a + b) / 2) for a, b in zip(values, values[1:]))
+    root = tree.nodes[0]
+    assert not root.is_leaf and gain(root.threshold) == pytest.approx(best, rel=1e-9)
