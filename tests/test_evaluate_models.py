@@ -372,3 +372,10 @@ def test_depth_one_tree_takes_the_best_gini_split(spark):
     best = max(gain((a + b) / 2) for a, b in zip(values, values[1:]))
     root = tree.nodes[0]
     assert not root.is_leaf and gain(root.threshold) == pytest.approx(best, rel=1e-9)
+
+
+def test_likelihood_ratio_figures_of_published_deviances(spark):
+    r = diagnostics.null_deviance_test(spark, 888015, 847441, 12).first()
+    assert r["chi_square"] == pytest.approx(40574) and 0 <= r["p"] < 1e-100
+    # McFadden's R-squared is 1 - llh / llh_null = 1 - deviance / null deviance for 0/1 responses.
+    assert 1 - r["residual_deviance"] / r["null_deviance"] == pytest.approx(0.045691, abs=1e-6)
