@@ -142,11 +142,16 @@ def _candidate_fits(spark: SparkSession, data_dir: str) -> dict[str, GlmFit]:
         prepared = prepared_trips(spark, data_dir)
         factors = _factors(spark, data_dir)
 
+        designs = {name: design_matrix(terms, factors) for name, terms in CANDIDATES.items()}
+
         def fit(name: str):
-            return name, fit_logit_glm(prepared, member(), design_matrix(CANDIDATES[name], factors))
+            return name, fit_logit_glm(prepared, member(), designs[name])
 
+        # Widest designs first, so the longest fits do not start last.
+        order = sorted(CANDIDATES, key=lambda name: -len(designs[name].columns))
         with ThreadPoolExecutor(max_workers=4) as pool:
-            return dict(pool.map(fit, list(CANDIDATES)))
+            fitted = dict(pool.map(fit, order))
+        return {name: fitted[name] for name in CANDIDATES}
 
     return remembered(spark, "trip_candidate_fits", data_dir, build)
 
