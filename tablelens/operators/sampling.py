@@ -39,9 +39,9 @@ def split_count(df: DataFrame, key: str, train_size: int, seed: int = 42, name:
     applied as a literal, so no row is joined.  A top-n sends ``train_size`` candidates from
     every input partition to one task; since the draws are uniform, rows are first limited to
     draws below a bound expected to hold ``oversample`` times ``train_size`` rows (doubled
-    until it holds enough), so that task reads a few thousand rows however large the table is.  The
-    ``train_size`` smallest draws all lie below any bound that at least ``train_size`` rows
-    pass, so the result is exact.
+    until it holds enough), so that task reads a few thousand rows however large the table
+    is.  The ``train_size`` smallest draws all lie below any bound that at least
+    ``train_size`` rows pass, so the result is exact.
     """
     u = unit_hash(key, f"count:{seed}")
     ranked = F.struct(u.alias("u"), F.col(key).alias("k"))
