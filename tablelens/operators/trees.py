@@ -390,7 +390,6 @@ def fold_trees(df: DataFrame, label: str, numeric: Sequence[str], classes: Seque
     """For each fold, a pruned tree (:func:`fit_pruned_tree`) fitted on the other folds, and
     the held-out rows counted by leaf and class (a table bounded by the leaf count).  The
     folds are fitted concurrently."""
-
     categorical = categorical or {}
     bins = max([tree_args.get("max_bins", 64)] + [len(v) + 1 for v in categorical.values()])
     # One value-determined layout of all rows, kept while the folds fit; each fold filters it.
