@@ -201,7 +201,9 @@ def campaign_holdout_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ L2 logistic model, 70:30
 
 
-def _logistic(spark: SparkSession, data_dir: str):
+def _logistic_scored(spark: SparkSession, data_dir: str):
+    """The L2 logistic model fitted on the 70 percent training split, and every prepared
+    campaign with its split, y (1 = successful) and fitted probability p."""
     prepared = prepared_campaigns(spark, data_dir)
     levels = remembered(spark, "campaign_category_levels", data_dir, lambda: level_list(prepared, "main_category"))
     design = design_matrix([("backers",), ("usd_pledged_real",), ("main_category",)], {"main_category": levels}, prefixed=True)
@@ -211,8 +213,12 @@ def _logistic(spark: SparkSession, data_dir: str):
         return fit_logistic(split.where(F.col("split") == "train"), success(), design, C=1.0)
 
     model = remembered(spark, "campaign_logistic_fit", data_dir, fit)
-    test = split.where(F.col("split") == "test").withColumns({"y": success(), "p": probability(design, model.estimates)})
-    return design, model, test
+    return design, model, split.withColumns({"y": success(), "p": probability(design, model.estimates)})
+
+
+def _logistic(spark: SparkSession, data_dir: str):
+    design, model, scored = _logistic_scored(spark, data_dir)
+    return design, model, scored.where(F.col("split") == "test")
 
 
 def campaign_logistic_odds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,6 +249,24 @@ def campaign_logistic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("label", "precision", "recall", "f1", "support")
 
 
+def campaign_logistic_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the campaign logistic model at cutoff 0.5 on its training and its test
+    rows, to compare fit and generalisation: one row per split with its rows."""
+    _, _, scored = _logistic_scored(spark, data_dir)
+    hit = (evaluate.apply_threshold("p", 0.5) == F.col("y")).cast("double")
+    return scored.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), F.avg(hit).alias("accuracy"))
+
+
+def campaign_logistic_report_low_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support on the test rows when a probability of
+    0.3 or more already counts as success (the lowered cutoff that trades precision for
+    recall)."""
+    _, _, test = _logistic(spark, data_dir)
+    pred = evaluate.apply_threshold("p", 0.3, inclusive=True)
+    report = evaluate.classification_report(test.withColumn("pred", pred), "y", "pred")
+    return report.select("label", "precision", "recall", "f1", "support")
+
+
 # ------------------------------------------------------------------ US campaigns
 
 US_NUMERIC = ["backers", "usd_pledged_real"]

@@ -222,3 +222,15 @@ def test_campaign_model_laws(spark, mid_dir):
     for s, n in sizes.items():
         assert sum(r["support"] for r in report if r["split"] == s and r["label"] in ("0", "1")) == n
     assert sum(sizes.values()) == us.count()
+
+
+def test_campaign_logistic_accuracy_and_low_cutoff_report(spark, mid_dir):
+    cuts = {r["cutoff"]: r for r in campaign_models.campaign_logistic_thresholds(spark, mid_dir).collect()}
+    acc = {r["split"]: r for r in campaign_models.campaign_logistic_accuracy(spark, mid_dir).collect()}
+    assert acc["test"]["accuracy"] == pytest.approx(cuts[0.5]["accuracy"])
+    assert sum(r["rows"] for r in acc.values()) == campaigns.prepare_campaigns(spark, mid_dir).count()
+    low = {r["label"]: r for r in campaign_models.campaign_logistic_report_low_cutoff(spark, mid_dir).collect()}
+    c = cuts[0.3]
+    assert low["1"]["recall"] == pytest.approx(c["tp"] / (c["tp"] + c["fn"]))
+    assert low["1"]["precision"] == pytest.approx(c["tp"] / (c["tp"] + c["fp"]))
+    assert low["0"]["support"] == c["tn"] + c["fp"]
