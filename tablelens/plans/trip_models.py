@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablelens.operators import diagnostics, evaluate, trees
 from tablelens.operators.encoding import Design, crossed, design_matrix, level_list
-from tablelens.operators.glm import GlmFit, coefficient_table, fit_logit_glm, probability, score_rows
+from tablelens.operators.glm import GlmFit, coefficient_table, fit_logit_glm, odds_ratios, probability, score_rows
 from tablelens.operators.sampling import random_folds
 from tablelens.plans.tables import prepared_trips
 from tablelens.session import remembered
@@ -250,3 +250,10 @@ def trip_tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     rider-type tree refitted on all prepared trips: which trip characteristics separate
     members from casual riders."""
     return trees.pruned_summary(spark, _full_tree(spark, data_dir)["pruned"])
+
+
+def trip_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficient and odds ratio (its exponential) of each term of the chosen rider-type
+    model: how much each trip characteristic multiplies the odds that a ride is a member's."""
+    fit = chosen_fit(spark, data_dir)
+    return odds_ratios(spark, fit.terms, fit.estimates)

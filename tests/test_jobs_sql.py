@@ -1,6 +1,7 @@
 """Every job that carries SQL returns the same rows as that SQL run in DuckDB over the
 same raw tables (smallest and odd tables), and the jobs without SQL keep their laws."""
 
+import math
 import os
 
 import pytest
@@ -234,3 +235,11 @@ def test_campaign_logistic_accuracy_and_low_cutoff_report(spark, mid_dir):
     assert low["1"]["recall"] == pytest.approx(c["tp"] / (c["tp"] + c["fn"]))
     assert low["1"]["precision"] == pytest.approx(c["tp"] / (c["tp"] + c["fp"]))
     assert low["0"]["support"] == c["tn"] + c["fp"]
+
+
+def test_trip_odds_ratios_are_exponentiated_coefficients(spark, small_dir):
+    coef = {r["term"]: r["estimate"] for r in trip_models.trip_glm_coefficients(spark, small_dir).collect()}
+    odds = trip_models.trip_odds_ratios(spark, small_dir).collect()
+    assert {r["term"] for r in odds} == set(coef)
+    for r in odds:
+        assert r["coefficient"] == pytest.approx(coef[r["term"]]) and r["odds_ratio"] == pytest.approx(math.exp(coef[r["term"]]))
