@@ -553,3 +553,19 @@ def goal_box_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GOAL_BOX_BY_CATEGORY_SQL = _with_prepared(_box_sql("prepared", "usd_goal_real", "main_category"))
+
+
+def backers_goal_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bubble-chart data of outcome against backers: prepared campaigns by state and
+    power-of-ten band of backers (zero backers get a null band), with their count and the
+    mean and largest US-dollar goal, which size and colour the bubbles."""
+    grid = profile.scatter_grid(prepared_campaigns(spark, data_dir), "state", "backers", "usd_goal_real")
+    return grid.select("state", "band", F.col("n").alias("campaigns"), F.col("mean").alias("mean_goal"),
+                       F.col("max").alias("max_goal"))
+
+
+BACKERS_GOAL_GRID_SQL = _with_prepared("""
+SELECT state, CASE WHEN backers > 0 THEN CAST(FLOOR(LOG10(backers)) AS BIGINT) END AS band,
+       COUNT(*) AS campaigns, AVG(usd_goal_real) AS mean_goal, MAX(usd_goal_real) AS max_goal
+FROM prepared GROUP BY ALL
+""")
