@@ -15,7 +15,8 @@ SQL_JOBS = [
 MODEL_JOBS = [(trip_models, "trip_score_rows"), (trip_models, "trip_design_matrix"), (trip_models, "trip_roc_auc"),
               (trip_models, "trip_threshold_sweep"), (trip_models, "trip_tree_leaf_rules"),
               (campaign_models, "campaign_tree_confusion"), (campaign_models, "campaign_logistic_roc"),
-              (campaign_models, "us_logit_confusion")]
+              (campaign_models, "us_logit_confusion"), (campaign_models, "campaign_logistic_accuracy"),
+              (campaign_models, "campaign_logistic_report_low_cutoff"), (trip_models, "trip_tree_summary")]
 JOBS = SQL_JOBS + MODEL_JOBS
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
