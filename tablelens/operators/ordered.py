@@ -19,7 +19,11 @@ from pyspark.sql import functions as F
 from tablelens.operators.relate import join_per_group
 
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 20_000
+MAX_BUCKETS = 200_000
+# Finest rank precision asked of the bucket edges; the approximate-quantile summary grows with
+# its inverse.  Edges only need to be non-decreasing for exact totals, so coarser edges just
+# make buckets less even.
+FINEST_EDGE_ERROR = 1e-5
 
 
 def add_range_bucket(df: DataFrame, key: str, rows_per_bucket: int = ROWS_PER_BUCKET,
@@ -33,7 +37,8 @@ def add_range_bucket(df: DataFrame, key: str, rows_per_bucket: int = ROWS_PER_BU
     keyd = "__bucket_key"
     staged = df.withColumn(keyd, F.col(key).cast("double"))
     model = QuantileDiscretizer(
-        numBuckets=buckets, inputCol=keyd, outputCol=name, relativeError=1.0 / (4.0 * buckets), handleInvalid="keep"
+        numBuckets=buckets, inputCol=keyd, outputCol=name, relativeError=max(1.0 / (4.0 * buckets), FINEST_EDGE_ERROR),
+        handleInvalid="keep",
     ).fit(staged.select(keyd))
     return model.transform(staged).drop(keyd), buckets
 
