@@ -211,3 +211,25 @@ def test_join_per_group_same_rows_broadcast_or_shuffled(spark):
     assert shuffled == small
     assert len(small) == 302 and ("lonely", 3) not in [(k, v) for k, v, _ in small]
     assert (None, 2, 30.0) in small
+
+
+def test_assignments_do_not_depend_on_partitioning(spark):
+    df = spark.range(3000).withColumnRenamed("id", "key").withColumn("label", (F.col("key") % 3 == 0).cast("int"))
+    other = df.repartition(11).orderBy(F.rand(4))
+
+    def assigned(frame):
+        return {
+            "fraction": {r["key"]: r["split"] for r in sampling.split_fraction(frame, "key", 0.2, 5).collect()},
+            "count": {r["key"]: r["split"] for r in sampling.split_count(frame, "key", 700, 5).collect()},
+            "sample": {r["key"] for r in sampling.sample_fraction(frame, "key", 0.05, 5).collect()},
+            "folds": {r["key"]: r["fold"] for r in sampling.random_folds(frame, "key", 5, 5).collect()},
+            "strata": {r["key"]: r["fold"] for r in sampling.stratified_folds(frame, "key", "label", 5, rows_per_bucket=97).collect()},
+        }
+
+    a, b = assigned(df), assigned(other)
+    assert a == b
+    keys = set(range(3000))
+    for name in ("fraction", "count", "folds", "strata"):
+        assert set(a[name]) == keys
+    assert set(a["folds"].values()) == {0, 1, 2, 3, 4} and set(a["strata"].values()) == {0, 1, 2, 3, 4}
+    assert a["sample"] <= keys
