@@ -75,13 +75,17 @@ def gvif_values(cov: np.ndarray, groups: Sequence[Sequence[int]]) -> list[tuple[
     return out
 
 
-def paired_t_test(df: DataFrame, a: str, b: str) -> DataFrame:
-    """Two-sided paired t-test of ``a - b``: one row with n, mean difference, t and p
-    (t and p null when the differences do not vary)."""
+def paired_t_test(df: DataFrame, a: str, b: str, by: Sequence[str] | None = None, alpha: float = 0.05) -> DataFrame:
+    """Two-sided paired t-test of ``a - b``, over the whole table or within each ``by`` group:
+    n, mean difference, t, p and whether the difference is significant at ``alpha`` (t, p and
+    the verdict are null when the differences do not vary)."""
+    by = list(by or [])
     d = F.col(a) - F.col(b)
-    stats = df.agg(F.count(d).alias("n"), F.avg(d).alias("mean_diff"), F.stddev_samp(d).alias("sd"))
+    grouped = df.groupBy(*by) if by else df.groupBy()
+    stats = grouped.agg(F.count(d).alias("n"), F.avg(d).alias("mean_diff"), F.stddev_samp(d).alias("sd"))
     t = F.when(F.col("sd") > 0, F.col("mean_diff") / (F.col("sd") / F.sqrt(F.col("n"))))
-    return stats.withColumn("t", t).withColumn("p", t_two_sided_p(F.col("t"), F.col("n") - 1))
+    out = stats.withColumn("t", t).withColumn("p", t_two_sided_p(F.col("t"), F.col("n") - 1))
+    return out.withColumn("significant", F.col("p") < F.lit(float(alpha)))
 
 
 def log_likelihoods(df: DataFrame, y: Column, p: Column, eps: float = 1e-15) -> DataFrame:

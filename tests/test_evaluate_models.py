@@ -154,8 +154,15 @@ def test_paired_t_test(spark):
     df = spark.createDataFrame([(float(d), 0.0) for d in (1, 2, 3, 4, 5)], "a double, b double")
     r = diagnostics.paired_t_test(df, "a", "b").first()
     assert r["t"] == pytest.approx(4.242641, abs=1e-6) and r["p"] == pytest.approx(0.013236, abs=1e-6)
+    assert r["significant"] is True
+    assert diagnostics.paired_t_test(df, "a", "b", alpha=0.01).first()["significant"] is False
     flat = spark.createDataFrame([(1.0, 0.0)] * 3, "a double, b double")
-    assert diagnostics.paired_t_test(flat, "a", "b").first()["t"] is None
+    out = diagnostics.paired_t_test(flat, "a", "b").first()
+    assert out["t"] is None and out["significant"] is None
+    grouped = spark.createDataFrame([("x", float(d), 0.0) for d in (1, 2, 3, 4, 5)] + [("y", 1.0, 0.0)] * 3,
+                                    "g string, a double, b double")
+    by_group = {r["g"]: r for r in diagnostics.paired_t_test(grouped, "a", "b", by=["g"]).collect()}
+    assert by_group["x"]["t"] == pytest.approx(4.242641, abs=1e-6) and by_group["y"]["t"] is None
 
 
 def test_pseudo_r2_from_deviances(spark):
