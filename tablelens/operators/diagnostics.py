@@ -122,6 +122,18 @@ def null_deviance_test(spark, null_deviance: float, residual_deviance: float, df
     return row.select("null_deviance", "residual_deviance", chi.alias("chi_square"), "df", chi2_upper_tail(chi, F.col("df")).alias("p"))
 
 
+def likelihood_ratio_test(df: DataFrame, y: Column, p: Column, n_params: int) -> DataFrame:
+    """Likelihood-ratio test of scored rows against the intercept-only model: null and
+    residual deviance (-2 log-likelihood), their difference and its chi-square p on
+    ``n_params`` degrees of freedom (the model's coefficients besides the intercept), from one
+    aggregate over the rows."""
+    ll = log_likelihoods(df, y, p)
+    chi = F.lit(2.0) * (F.col("llh") - F.col("llh_null"))
+    return ll.select((F.lit(-2.0) * F.col("llh_null")).alias("null_deviance"),
+                     (F.lit(-2.0) * F.col("llh")).alias("residual_deviance"), chi.alias("chi_square"),
+                     F.lit(int(n_params)).alias("df"), chi2_upper_tail(chi, F.lit(int(n_params))).alias("p"))
+
+
 def compare_deviance(spark, fits: dict, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Analysis of deviance between pairs of fitted models (first minus second).  ``p`` is the
     chi-square tail of the change signed by the parameter difference; it is null when the

@@ -243,3 +243,14 @@ def test_trip_odds_ratios_are_exponentiated_coefficients(spark, small_dir):
     assert {r["term"] for r in odds} == set(coef)
     for r in odds:
         assert r["coefficient"] == pytest.approx(coef[r["term"]]) and r["odds_ratio"] == pytest.approx(math.exp(coef[r["term"]]))
+
+
+def test_likelihood_ratio_from_scored_rows_matches_the_fit(spark, mid_dir):
+    from tablelens.operators import diagnostics
+
+    fit = trip_models.trip_lr_test(spark, mid_dir).first()
+    scored = trip_models.scored_trips(spark, mid_dir)
+    rows = diagnostics.likelihood_ratio_test(scored, F.col("y").cast("double"), F.col("p"), fit["df"]).first()
+    assert rows["null_deviance"] == pytest.approx(fit["null_deviance"], rel=1e-6)
+    assert rows["residual_deviance"] == pytest.approx(fit["residual_deviance"], rel=1e-6)
+    assert rows["chi_square"] == pytest.approx(fit["chi_square"], rel=1e-5) and rows["df"] == fit["df"]
