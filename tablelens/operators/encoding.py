@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import itertools
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,12 +20,24 @@ from pyspark.sql import functions as F
 from tablelens.operators.profile import level_counts
 
 
-def factor_levels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def factor_levels(df: DataFrame, cols: Sequence[str], levels: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """(column_name, level, code): distinct non-null values of each column, coded from 0 in
-    ascending binary order."""
-    levels = level_counts(df, cols).select("column_name", F.col("value").alias("level"))
-    code = F.row_number().over(Window.partitionBy("column_name").orderBy("level")) - 1
-    return levels.withColumn("code", code.cast("int"))
+    ascending binary order.  A column listed in ``levels`` takes the given levels in the
+    given order instead (including levels absent from the data)."""
+    given = dict(levels or {})
+    found = [c for c in cols if c not in given]
+    parts = []
+    if found:
+        seen = level_counts(df, found).select("column_name", F.col("value").alias("level"))
+        code = F.row_number().over(Window.partitionBy("column_name").orderBy("level")) - 1
+        parts.append(seen.withColumn("code", code.cast("int")))
+    if given:
+        rows = [(c, str(lv), i) for c in cols if c in given for i, lv in enumerate(given[c])]
+        parts.append(df.sparkSession.createDataFrame(rows, "column_name string, level string, code int"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 # Most levels a factor may have: each level becomes a model column, so more means the column

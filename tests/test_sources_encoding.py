@@ -70,3 +70,12 @@ def test_level_list_sorted_and_bounded(spark):
     assert level_list(df, "f") == ["a", "b", "c"]
     with pytest.raises(ValueError):
         level_list(df, "f", max_levels=2)
+
+
+def test_factor_levels_sorted_or_given(spark):
+    df = spark.createDataFrame([("b", "x"), ("a", "y"), (None, "x")], "f string, g string")
+    got = {(r["column_name"], r["level"]): r["code"] for r in encoding.factor_levels(df, ["f", "g"]).collect()}
+    assert got == {("f", "a"): 0, ("f", "b"): 1, ("g", "x"): 0, ("g", "y"): 1}
+    given = encoding.factor_levels(df, ["f", "g"], levels={"g": ["y", "x", "z"]}).collect()
+    codes = {(r["column_name"], r["level"]): r["code"] for r in given}
+    assert codes[("g", "y")] == 0 and codes[("g", "z")] == 2 and codes[("f", "a")] == 0
