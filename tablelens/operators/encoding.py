@@ -40,21 +40,6 @@ def factor_levels(df: DataFrame, cols: Sequence[str], levels: Mapping[str, Seque
     return out
 
 
-# Most levels a factor may have: each level becomes a model column, so more means the column
-# is not a factor.  Only this many (plus one, to detect the excess) reach the driver.
-MAX_LEVELS = 10_000
-
-
-def level_list(df: DataFrame, col: str, max_levels: int = MAX_LEVELS) -> list[str]:
-    """Sorted distinct non-null values of ``col`` (the levels of a factor).  Raises when the
-    column has more than ``max_levels`` levels."""
-    values = df.where(F.col(col).isNotNull()).select(F.col(col).cast("string").alias("v")).distinct()
-    rows = values.orderBy("v").limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"{col} has more than {max_levels} levels; it cannot be used as a factor")
-    return [r["v"] for r in rows]
-
-
 def sanitize(name: str) -> str:
     """Column-safe name: '&' becomes 'and', other non-word characters '_'."""
     return re.sub(r"\W", "_", name.replace("&", "and"))

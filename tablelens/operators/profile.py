@@ -146,6 +146,21 @@ def level_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return _long_values(df, cols).where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
+# Most levels a factor may have: each level becomes a model column, so more means the column
+# is not a factor.  Only this many (plus one, to detect the excess) reach the driver.
+MAX_LEVELS = 10_000
+
+
+def level_list(df: DataFrame, col: str, max_levels: int = MAX_LEVELS) -> list[str]:
+    """Sorted distinct non-null values of ``col`` (the levels of a factor).  Raises when the
+    column has more than ``max_levels`` levels."""
+    values = df.where(F.col(col).isNotNull()).select(F.col(col).cast("string").alias("v")).distinct()
+    rows = values.orderBy("v").limit(max_levels + 1).collect()
+    if len(rows) > max_levels:
+        raise ValueError(f"{col} has more than {max_levels} levels; it cannot be used as a factor")
+    return [r["v"] for r in rows]
+
+
 def describe_categorical(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, distinct values, most frequent value (ties: smallest value) and its frequency."""
     counts = level_counts(df, cols)
@@ -216,8 +231,12 @@ def group_count(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFram
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def crosstab(df: DataFrame, row: str, col: str, values: Sequence[str], total: str | None = "total") -> DataFrame:
-    """Wide count table: one row per ``row`` value, one zero-filled column per listed ``col`` value."""
+def crosstab(df: DataFrame, row: str, col: str, values: Sequence[str] | None = None, total: str | None = "total") -> DataFrame:
+    """Wide count table: one row per ``row`` value, one zero-filled column per listed ``col``
+    value (by default every observed value, in sorted order; a listed value with no rows
+    still gets its column of zeros)."""
+    if values is None:
+        values = level_list(df, col)
     aggs = [F.count_if(F.col(col) == F.lit(v)).alias(v) for v in values]
     out = df.groupBy(row).agg(*aggs)
     if total:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.columns import replace_values
 from tablelens.operators import diagnostics, evaluate, sampling, trees
-from tablelens.operators.encoding import design_matrix, level_list, one_hot, sanitize
+from tablelens.operators.encoding import design_matrix, one_hot, sanitize
+from tablelens.operators.profile import level_list
 from tablelens.operators.relate import null_safe_join
 from tablelens.operators.glm import fit_logistic, fit_logit_glm, normal_p, odds_ratios, probability
 from tablelens.operators.selection import forward_select, numeric_design

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.operators import diagnostics, evaluate, trees
-from tablelens.operators.encoding import Design, crossed, design_matrix, level_list
+from tablelens.operators.encoding import Design, crossed, design_matrix
+from tablelens.operators.profile import level_list
 from tablelens.operators.glm import GlmFit, coefficient_table, fit_logit_glm, odds_ratios, probability, score_rows
 from tablelens.operators.sampling import random_folds
 from tablelens.plans.tables import prepared_trips

@@ -233,3 +233,10 @@ def test_assignments_do_not_depend_on_partitioning(spark):
         assert set(a[name]) == keys
     assert set(a["folds"].values()) == {0, 1, 2, 3, 4} and set(a["strata"].values()) == {0, 1, 2, 3, 4}
     assert a["sample"] <= keys
+
+
+def test_crosstab_defaults_to_observed_levels(spark):
+    df = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "y"), ("b", None)], "r string, c string")
+    out = profile.crosstab(df, "r", "c")
+    assert out.columns == ["r", "x", "y", "total"]
+    assert {row["r"]: (row["x"], row["y"], row["total"]) for row in out.collect()} == {"a": (1, 1, 2), "b": (0, 1, 1)}

@@ -64,7 +64,7 @@ def test_factor_levels_codes(spark):
 
 
 def test_level_list_sorted_and_bounded(spark):
-    from tablelens.operators.encoding import level_list
+    from tablelens.operators.profile import level_list
 
     df = spark.createDataFrame([("b",), ("a",), (None,), ("b",), ("c",)], "f string")
     assert level_list(df, "f") == ["a", "b", "c"]
