@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -193,18 +193,24 @@ def distinct_participation(raw: DataFrame) -> DataFrame:
     return drop_repeats(raw)
 
 
-def subtotal_free(raw: DataFrame, category: str = "Race", period: str = "2022", level: str | None = None) -> DataFrame:
+def subtotal_free(raw: DataFrame, category: str = "Race", period: str = "2022", level: str | None = None,
+                  subtotals: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Subtotal-free rows of one demographic category and period (and geography level).
+    ``subtotals`` maps a column to its subtotal labels (by default the program-office and
+    race-group subtotals of the participation table).
 
     Filters come first so they reach the scan; repeats are then removed on the smaller set.
     """
-    rows = exclude_values(raw, {"program_office": SUBTOTAL_PROGRAMS, "dem_group": SUBTOTAL_GROUPS})
+    if subtotals is None:
+        subtotals = {"program_office": SUBTOTAL_PROGRAMS, "dem_group": SUBTOTAL_GROUPS}
+    rows = exclude_values(raw, subtotals)
     rows = rows.where((F.col("dem_cat") == F.lit(category)) & (F.col("time_period") == F.lit(period)))
     if level is not None:
         rows = rows.where(F.col("geography") == F.lit(level))
     return distinct_participation(rows)
 
 
-def participation_breakdown(raw: DataFrame, level: str, keys: Sequence[str], category: str = "Race", period: str = "2022") -> DataFrame:
+def participation_breakdown(raw: DataFrame, level: str, keys: Sequence[str], category: str = "Race", period: str = "2022",
+                            subtotals: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Sum of ``count_dem_group`` by ``keys`` at one geography level, subtotals removed."""
-    return group_sum(subtotal_free(raw, category, period, level), keys, "count_dem_group", "total")
+    return group_sum(subtotal_free(raw, category, period, level, subtotals), keys, "count_dem_group", "total")

@@ -240,3 +240,14 @@ def test_crosstab_defaults_to_observed_levels(spark):
     out = profile.crosstab(df, "r", "c")
     assert out.columns == ["r", "x", "y", "total"]
     assert {row["r"]: (row["x"], row["y"], row["total"]) for row in out.collect()} == {"a": (1, 1, 2), "b": (0, 1, 1)}
+
+
+def test_participation_breakdown_with_given_subtotals(spark):
+    from tablelens.operators import workflows as wf
+
+    rows = [("National", None, None, "2022", "Race", "A", "P1", 10.0), ("National", None, None, "2022", "Race", "B", "P1", 5.0),
+            ("National", None, None, "2022", "Race", "A", "Total", 15.0), ("National", None, None, "2021", "Race", "A", "P1", 7.0)]
+    df = spark.createDataFrame(rows, "geography string, service_region string, state string, time_period string, "
+                                     "dem_cat string, dem_group string, program_office string, count_dem_group double")
+    out = wf.participation_breakdown(df, "National", ["dem_group"], subtotals={"program_office": ["Total"]})
+    assert {r["dem_group"]: r["total"] for r in out.collect()} == {"A": 10.0, "B": 5.0}
