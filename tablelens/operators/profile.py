@@ -351,10 +351,10 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
     )
 
 
-def scatter_grid(df: DataFrame, by: str, y: str, size: str) -> DataFrame:
-    """Count, mean and max of ``size`` per group and power-of-ten band of ``y``
-    (``y <= 0`` or null gets a null band)."""
-    band = F.when(F.col(y) > 0, F.floor(F.log10(F.col(y)))).cast("bigint")
+def scatter_grid(df: DataFrame, by: str, y: str, size: str, log_y: bool = True) -> DataFrame:
+    """Count, mean and max of ``size`` per group and power-of-ten band of ``y`` (``y <= 0``
+    or null gets a null band); with ``log_y=False`` each distinct ``y`` is its own band."""
+    band = F.when(F.col(y) > 0, F.floor(F.log10(F.col(y)))).cast("bigint") if log_y else F.col(y)
     return df.groupBy(by, band.alias("band")).agg(
         F.count(F.lit(1)).alias("n"), F.avg(size).alias("mean"), F.max(size).alias("max")
     )

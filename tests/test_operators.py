@@ -251,3 +251,11 @@ def test_participation_breakdown_with_given_subtotals(spark):
                                      "dem_cat string, dem_group string, program_office string, count_dem_group double")
     out = wf.participation_breakdown(df, "National", ["dem_group"], subtotals={"program_office": ["Total"]})
     assert {r["dem_group"]: r["total"] for r in out.collect()} == {"A": 10.0, "B": 5.0}
+
+
+def test_scatter_grid_log_and_linear_bands(spark):
+    df = spark.createDataFrame([("a", 5.0, 1.0), ("a", 50.0, 3.0), ("a", 0.0, 2.0), ("a", 5.0, 5.0)], "g string, y double, s double")
+    log = {r["band"]: (r["n"], r["mean"], r["max"]) for r in profile.scatter_grid(df, "g", "y", "s").collect()}
+    assert log == {0: (2, 3.0, 5.0), 1: (1, 3.0, 3.0), None: (1, 2.0, 2.0)}
+    flat = {r["band"]: r["n"] for r in profile.scatter_grid(df, "g", "y", "s", log_y=False).collect()}
+    assert flat == {5.0: 2, 50.0: 1, 0.0: 1}
