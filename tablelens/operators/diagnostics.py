@@ -8,7 +8,7 @@ probabilities are JVM expressions (:mod:`tablelens.functions.stats`).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.stats import chi2_upper_tail, t_two_sided_p
 from tablelens.operators.encoding import Design
-from tablelens.operators.glm import information_matrix
+from tablelens.operators.glm import fit_models, information_matrix
 
 
 def gram_matrix(df: DataFrame, cols: Sequence[str], centered: bool = False) -> np.ndarray:
@@ -158,3 +158,13 @@ def gvif(df: DataFrame, design: Design, estimates: Sequence[float], terms: Seque
     groups = [[i for i, n in enumerate(names) if design.term_of[n] == term] for term in terms]
     rows = [(term, g, d, adj) for term, (g, d, adj) in zip(terms, gvif_values(cov, groups))]
     return df.sparkSession.createDataFrame(rows, "term string, gvif double, df int, adjusted double")
+
+
+def analysis_of_deviance(df: DataFrame, label: Column, term_lists: Mapping[str, Sequence[tuple[str, ...]]],
+                         factors: Mapping[str, Sequence[str]], pairs: Sequence[tuple[str, str]] | None = None) -> DataFrame:
+    """Fit each named model (unpenalised logistic, concurrently) and compare pairs of them by
+    the change in deviance and parameters with its chi-square p; by default each model
+    against the next, as an analysis-of-deviance table lists them."""
+    fits = fit_models(df, label, term_lists, factors)
+    names = list(term_lists)
+    return compare_deviance(df.sparkSession, fits, pairs if pairs is not None else list(zip(names, names[1:])))

@@ -12,7 +12,8 @@ itself one aggregate of ``sum(w * x_i * x_j)``.  Fitted probabilities are column
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.operators.encoding import Design
+from tablelens.operators.encoding import Design, design_matrix
 
 
 @dataclass
@@ -99,6 +100,17 @@ def fit_logit_glm(df: DataFrame, label: Column, design: Design, max_iter: int =
         data.unpersist()
 
 
+def fit_models(df: DataFrame, label: Column, term_lists: Mapping[str, Sequence[tuple[str, ...]]],
+               factors: Mapping[str, Sequence[str]], workers: int = 4) -> dict[str, GlmFit]:
+    """Unpenalised logistic fits of several models, by name, fitted concurrently with the
+    widest designs first so the longest fits do not start last."""
+    designs = {name: design_matrix(terms, dict(factors)) for name, terms in term_lists.items()}
+    order = sorted(designs, key=lambda name: -len(designs[name].columns))
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        fitted = dict(pool.map(lambda name: (name, fit_logit_glm(df, label, designs[name])), order))
+    return {name: fitted[name] for name in term_lists}
+
+
 def information_matrix(df: DataFrame, design: Design, estimates: Sequence[float], weighted: bool = True) -> np.ndarray:
     """``X'WX`` with ``W = p(1 - p)`` at the given estimates (``X'X`` when not weighted), from
     one aggregate of the p(p+1)/2 distinct products."""

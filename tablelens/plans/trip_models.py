@@ -9,7 +9,6 @@ the probability that a ride is a member's.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from tablelens.operators import diagnostics, evaluate, trees
 from tablelens.operators.encoding import Design, crossed, design_matrix
 from tablelens.operators.profile import level_list
-from tablelens.operators.glm import GlmFit, coefficient_table, fit_logit_glm, odds_ratios, probability, score_rows
+from tablelens.operators.glm import GlmFit, coefficient_table, fit_logit_glm, fit_models, odds_ratios, probability, score_rows
 from tablelens.operators.sampling import random_folds
 from tablelens.plans.tables import prepared_trips
 from tablelens.session import remembered
@@ -138,23 +137,8 @@ def trip_gvif(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _candidate_fits(spark: SparkSession, data_dir: str) -> dict[str, GlmFit]:
     """The eleven candidate models, fitted concurrently once per session."""
-
-    def build():
-        prepared = prepared_trips(spark, data_dir)
-        factors = _factors(spark, data_dir)
-
-        designs = {name: design_matrix(terms, factors) for name, terms in CANDIDATES.items()}
-
-        def fit(name: str):
-            return name, fit_logit_glm(prepared, member(), designs[name])
-
-        # Widest designs first, so the longest fits do not start last.
-        order = sorted(CANDIDATES, key=lambda name: -len(designs[name].columns))
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            fitted = dict(pool.map(fit, order))
-        return {name: fitted[name] for name in CANDIDATES}
-
-    return remembered(spark, "trip_candidate_fits", data_dir, build)
+    return remembered(spark, "trip_candidate_fits", data_dir,
+                      lambda: fit_models(prepared_trips(spark, data_dir), member(), CANDIDATES, _factors(spark, data_dir)))
 
 
 def trip_deviance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -254,3 +254,18 @@ def test_likelihood_ratio_from_scored_rows_matches_the_fit(spark, mid_dir):
     assert rows["null_deviance"] == pytest.approx(fit["null_deviance"], rel=1e-6)
     assert rows["residual_deviance"] == pytest.approx(fit["residual_deviance"], rel=1e-6)
     assert rows["chi_square"] == pytest.approx(fit["chi_square"], rel=1e-5) and rows["df"] == fit["df"]
+
+
+def test_analysis_of_deviance_matches_the_candidate_comparison(spark, mid_dir):
+    from tablelens.operators import diagnostics
+    from tablelens.plans.tables import prepared_trips
+
+    models = {k: trip_models.CANDIDATES[k] for k in ("m1", "m2", "m3")}
+    table = diagnostics.analysis_of_deviance(prepared_trips(spark, mid_dir), trip_models.member(), models,
+                                             trip_models._factors(spark, mid_dir))
+    mine = {(r["model_a"], r["model_b"]): r for r in table.collect()}
+    assert set(mine) == {("m1", "m2"), ("m2", "m3")}
+    theirs = {(r["model_a"], r["model_b"]): r for r in trip_models.trip_deviance_comparison(spark, mid_dir).collect()}
+    for pair, r in mine.items():
+        assert r["deviance_change"] == pytest.approx(theirs[pair]["deviance_change"], rel=1e-6)
+        assert r["df_change"] == theirs[pair]["df_change"]
