@@ -180,27 +180,34 @@ def similar_classes(texts: DataFrame, text: str, size: int, percent: int) -> Dat
 def near_duplicates(df: DataFrame, doc: str = "doc_id", text: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
     """Group documents whose sets of ``size``-word shingles are at least ``percent`` similar.
 
-    Returns one row per input row: ``doc``, ``n_shingles`` and ``component_id``, the smallest id
-    that links lead to.  Words are separated by ASCII white space, and A-Z equal a-z.  A text of
-    fewer than ``size`` words has them all as its only shingle.
+    Returns one row per input row: ``doc``, ``n_shingles``, ``component_id`` (the smallest id that
+    links lead to), ``text_hash`` and ``is_first``, which marks the one text of each component
+    that a deduplicated corpus keeps.  Words are separated by ASCII white space, and A-Z equal
+    a-z.  A text of fewer than ``size`` words has them all as its only shingle.
 
     Null texts and texts without words have no shingles and no links; their component is their
-    own id.  A null id never names a component unless all its members have none.  Repeated rows
-    belong together.  Other columns are not read; an empty table gives an empty result.
+    own id and they are first.  A null id never names a component unless all its members have
+    none.  Repeated rows belong together and share ``is_first``; of different texts with the same
+    id, the one with the smaller hash is first.  Other columns are not read; an empty table gives
+    an empty result.
     """
 
     def describe(batches):
-        for batch in text_slices(batches, 1):
-            sets = shingle_sets(batch.column(1), size)
+        for batch in text_slices(batches, 2):
+            sets = shingle_sets(batch.column(2), size)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([_class_of(s) if len(s) else None for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64())],
-                names=["doc", "class", "n_shingles"])
-
-    docs = write_table(df.select(F.col(doc).cast("long").alias("doc"), F.col(text).alias("text"))
-                       .mapInArrow(describe, "doc long, class long, n_shingles long"), "shingled_documents")
-    classes = docs.where("class is not null").groupBy("class").agg(F.min("doc").alias("first"))
+                [batch.column(0), batch.column(1), pa.array([_class_of(s) if len(s) else None for s in sets], pa.int64()),
+                 pa.array([len(s) for s in sets], pa.int64())],
+                names=["doc", "text_hash", "class", "n_shingles"])
+
+    docs = write_table(df.select(F.col(doc).cast("long").alias("doc"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+                       .mapInArrow(describe, "doc long, text_hash long, class long, n_shingles long"), "shingled_documents")
+    # Rows with an id come before those without.
+    place = F.struct(F.col("doc").isNull().alias("nameless"), "doc", "text_hash")
+    classes = docs.where("class is not null").groupBy("class").agg(F.min(place).alias("first"))
     linked = similar_classes(df.select(F.col(text)), text, size, percent)
     named = classes.join(linked, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    components = named.join(named.groupBy("component").agg(F.min("first").alias("component_id")), "component").select("class", "component_id")
+    components = named.join(named.groupBy("component").agg(F.min("first").alias("top")), "component").select("class", "top")
     return docs.join(components, "class", "left").select(
-        F.col("doc").alias(doc), "n_shingles", F.coalesce("component_id", "doc").alias("component_id"))
+        F.col("doc").alias(doc), "n_shingles", F.coalesce("top.doc", "doc").alias("component_id"), "text_hash",
+        (F.col("top").isNull() | (F.col("top") == place)).alias("is_first"))

@@ -96,4 +96,4 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicate documents that each document belongs to."""
-    return near_duplicates(read(spark, data_dir, "documents"))
+    return near_duplicates(read(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
