@@ -123,10 +123,13 @@ def compare_versions(pairs: DataFrame, key: list[str], a: str, b: str) -> DataFr
     )
     done = [first.where("not failed").select(*key, "size", "differing")]
     sizes = first.where("failed").select(*key, "size")
-    signed = F.concat(*[F.transform(c, lambda d, sign=sign: F.struct(d.alias("digest"), F.lit(sign).alias("sign"))) for c, sign in ((a, 1), (b, -1))])
+
+    def signed(name, sign):
+        return F.transform(name, lambda d: F.struct(d.alias("digest"), F.lit(sign).alias("sign")))
+
     # Dealt by key before they multiply: all that follows groups by the key and needs no shuffle.
     digests = first.where("failed").repartition(*key).select(
-        *key, F.lit(0).cast("long").alias("table"), F.ceil(F.col("size") / DIGESTS_PER_TABLE).alias("split"), F.inline(signed))
+        *key, F.lit(0).cast("long").alias("table"), F.ceil(F.col("size") / DIGESTS_PER_TABLE).alias("split"), F.inline(F.concat(signed(a, 1), signed(b, -1))))
     counts = []
     attempt = 0
     while True:
