@@ -28,6 +28,8 @@ from tablelens.session import write_table
 WIDTH = 6
 # Shingles in this many classes or more are indexed in pairs.
 FREQUENT = 64
+# Bits that summarize a set, to tell most dissimilar sets apart without their shingles.
+MARK_BITS = 512
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -51,9 +53,11 @@ def _class_of(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles * PLACES[7]).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def _repeated_shingles(texts: DataFrame, size: int, buckets: int) -> DataFrame:
+def _repeated_shingles(texts: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
     """For each class the shingles that other classes have as well (``shingles``) and in how
-    many, as a power of two (``spread``), in one row per bucket; ``n`` is the size of its set."""
+    many, as a power of two (``spread``).  ``n`` is the size of its set and ``own`` the number of its
+    other shingles.  Bit i of ``marks`` tells whether the shingles with hash i are odd in number.
+    Classes with too few shared shingles to be similar to another one are left out."""
 
     def send(batches):
         for batch in text_slices(batches, 0):
@@ -80,20 +84,44 @@ def _repeated_shingles(texts: DataFrame, size: int, buckets: int) -> DataFrame:
         start = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
         holders = np.repeat(np.diff(np.append(start, len(shingles))), np.diff(np.append(start, len(shingles))))
         shingles, owner, holders = shingles[holders > 1], owner[holders > 1], holders[holders > 1]
-        order = np.argsort(owner, kind="stable")
+        # Dealt anew by class, again packed: a row for each range of classes, not for each class.
+        dealt = mix(names.view(np.uint64))[owner] % np.uint64(buckets)
+        order = np.lexsort((owner, dealt))
         bucket = block["bucket"][0].as_py() if len(block) else 0
-        shingles = shingles[order] | np.uint64(bucket & 0xFFFF) << np.uint64(8 * WIDTH)
+        shingles, owner, dealt = shingles[order] | np.uint64(bucket & 0xFFFF) << np.uint64(8 * WIDTH), owner[order], dealt[order]
         spread = np.log2(holders[order]).astype(np.uint8)
-        present, start = np.unique(owner[order], return_index=True)
-        end = np.append(start[1:], len(shingles))
+        rows = []
+        for part in np.unique(dealt):
+            own = slice(*np.searchsorted(dealt, [part, part + np.uint64(1)]))
+            present, counts = np.unique(owner[own], return_counts=True)
+            rows.append((int(part), names[present].tobytes(), sizes[at[present]].tobytes(), counts.astype(np.int32).tobytes(),
+                         shingles[own].tobytes(), spread[own].tobytes()))
+        columns = list(zip(*rows)) or [[]] * 6
+        return pa.table({name: pa.array(c, pa.int32() if name == "part" else pa.binary()) for name, c in zip(
+            ("part", "classes", "sizes", "counts", "shingles", "spread"), columns)})
+
+    def gather(block: pa.Table) -> pa.Table:
+        classes, sizes, counts, shingles, spread = (np.frombuffer(b"".join(block[c].to_pylist()), t) for c, t in (
+            ("classes", np.int64), ("sizes", np.int32), ("counts", np.int32), ("shingles", np.uint64), ("spread", np.uint8)))
+        names, at, owner = np.unique(classes, return_index=True, return_inverse=True)
+        owner = np.repeat(owner, counts)
+        order = np.argsort(owner, kind="stable")
+        ends = np.cumsum(np.bincount(owner, minlength=len(names)))
+        starts, n = np.append(0, ends[:-1]), sizes[at].astype(np.int64)
+        enough = np.flatnonzero((ends - starts) * 100 >= n * percent)
+        marks = [np.packbits(np.bincount((mix(shingles[order[starts[i]:ends[i]]]) % np.uint64(MARK_BITS)).astype(np.int64), minlength=MARK_BITS) % 2 == 1)
+                 .view(np.int64) for i in enough]
         return pa.table({
-            "class": names[present], "n": pa.array(sizes[at[present]], pa.int32()), "shared": pa.array(end - start, pa.int64()),
-            "shingles": pa.array([shingles[a:b].tobytes() for a, b in zip(start, end)], pa.binary()),
-            "spread": pa.array([spread[a:b].tobytes() for a, b in zip(start, end)], pa.binary()),
+            "class": names[enough], "n": pa.array(n[enough], pa.int64()),
+            "own": pa.array((n - ends + starts)[enough], pa.int64()), "marks": pa.array(marks, pa.list_(pa.int64())),
+            "shingles": pa.array([shingles[order[starts[i]:ends[i]]].tobytes() for i in enough], pa.binary()),
+            "spread": pa.array([spread[order[starts[i]:ends[i]]].tobytes() for i in enough], pa.binary()),
         })
 
     sent = texts.mapInArrow(send, "bucket int, classes binary, sizes binary, counts binary, shingles binary")
-    return sent.groupBy("bucket").applyInArrow(compare, "class long, n int, shared long, shingles binary, spread binary")
+    compared = sent.groupBy("bucket").applyInArrow(
+        compare, "part int, classes binary, sizes binary, counts binary, shingles binary, spread binary")
+    return compared.groupBy("part").applyInArrow(gather, "class long, n long, own long, marks array<long>, shingles binary, spread binary")
 
 
 def index_keys(n: int, shingles: np.ndarray, spread: np.ndarray, percent: int) -> np.ndarray:
@@ -141,40 +169,45 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(similar, "a long, b long")
 
 
+def _apart(keys: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of ``keys`` (``key``, ``class``) whose key still holds several components, with
+    the ``component`` of the class and ``top``, the key's largest one."""
+    known = connected_components(links, "a", "b").select(F.col("node").alias("class"), "component")
+    placed = write_table(keys.join(known, "class", "left").withColumn("component", F.coalesce("component", "class")), "placed_keys")
+    parts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    return placed.join(largest.select("key", F.col("top.component").alias("top")), "key")
+
+
 def similar_classes(texts: DataFrame, text: str, size: int, percent: int) -> DataFrame:
     """``class`` and ``component`` of the shingle sets that are linked with another one."""
-    shared = _repeated_shingles(texts.select(text), size, bucket_count(texts, text))
-    sets = write_table(
-        shared.groupBy("class", "n").agg(F.sum("shared").alias("shared"), F.collect_list(F.struct("shingles", "spread")).alias("parts"))
-        .where(F.col("shared") * 100 >= F.col("n") * percent)  # others can't have a similar set
-        .select("class", "n", F.expr("aggregate(parts, cast('' as binary), (all, p) -> concat(all, p.shingles))").alias("shingles"),
-                F.expr("aggregate(parts, cast('' as binary), (all, p) -> concat(all, p.spread))").alias("spread")),
-        "shingle_sets",
-    )
+    sets = write_table(_repeated_shingles(texts.select(text), size, percent, bucket_count(texts, text)), "shingle_sets")
 
     def index(batches):
         for batch in batches:
-            for name, n, shingles, spread in zip(*(c.to_pylist() for c in batch.columns)):
+            for name, n, shingles, spread in zip(*(batch[c].to_pylist() for c in ("class", "n", "shingles", "spread"))):
                 keys = index_keys(n, np.frombuffer(shingles, np.uint64), np.frombuffer(spread, np.uint8), percent)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), name))], names=["key", "class"])
-
-    keys = write_table(sets.mapInArrow(index, "key long, class long"), "set_keys")
-    first = keys.groupBy("key").agg(F.min("class").alias("a"), F.max("class").alias("other")).where("a < other").select("key", "a")
-    pairs = keys.withColumnRenamed("class", "b").join(first, "key").where("a < b").select("a", "b").distinct()
+                usual = np.frombuffer(spread, np.uint8).sum() / n
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), name)), pa.array(np.full(len(keys), usual))],
+                                                 names=["key", "class", "usual"])
+
+    keys = write_table(sets.mapInArrow(index, "key long, class long, usual double"), "set_keys")
+    # The text that near copies derive from has the most usual shingles: all first meet that one.
+    first = keys.groupBy("key").agg(F.max(F.struct("usual", "class")).alias("most"), F.count(F.lit(1)).alias("n")).where("n > 1").select(
+        "key", F.col("most.class").alias("a"))
+    pairs = keys.withColumnRenamed("class", "b").join(first, "key").where("a != b").select("a", "b").distinct()
     links = write_table(_verified(pairs, sets, percent), "set_links")
 
-    # Classes that share a key but are still apart: those outside the key's largest component
-    # meet all others there.
-    known = connected_components(links, "a", "b").select(F.col("node").alias("class"), "component")
-    placed = write_table(keys.join(known, "class", "left").withColumn("component", F.coalesce("component", "class")), "placed_keys")
-    parts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-    largest = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    apart = placed.join(largest.select("key", F.col("top.component").alias("top")), "key")
-    few = apart.where("component != top").select("key", F.col("class").alias("x"), F.col("component").alias("of_x"))
-    crossing = few.join(apart, "key").where("component != of_x").select(
-        F.least("x", "class").alias("a"), F.greatest("x", "class").alias("b")).distinct()
-    more = write_table(_verified(crossing.join(pairs, ["a", "b"], "left_anti"), sets, percent), "set_links")
-    return connected_components(links.unionByName(more), "a", "b").select(F.col("node").alias("class"), "component")
+    # Those still apart meet all others under their keys, so no link is lost.  A shingle that only
+    # one of two sets has turns over one of its marks, so different marks bound the similarity.
+    apart = _apart(keys, links).join(sets.select("class", "n", "own", "marks"), "class")
+    few = apart.where("component != top").select("key", *[F.col(c).alias(f"{c}_x") for c in ("class", "component", "n", "own", "marks")])
+    turned = sum((F.bit_count(F.get("marks", F.lit(i)).bitwiseXOR(F.get("marks_x", F.lit(i)))) for i in range(MARK_BITS // 64)), F.col("own") + F.col("own_x"))
+    may_link = (100 - percent) * (F.col("n") + F.col("n_x")) >= (100 + percent) * turned
+    crossing = few.join(apart, "key").where((F.col("component") != F.col("component_x")) & may_link).select(
+        F.least("class_x", "class").alias("a"), F.greatest("class_x", "class").alias("b")).distinct()
+    links = links.unionByName(write_table(_verified(crossing, sets, percent), "set_links"))
+    return connected_components(links, "a", "b").select(F.col("node").alias("class"), "component")
 
 
 def near_duplicates(df: DataFrame, doc: str = "doc_id", text: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
