@@ -19,8 +19,9 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +31,8 @@ from tablelens.operators.encoding import Design, design_matrix
 @dataclass
 class GlmFit:
     terms: list[str]
-    estimates: list[float]
-    std_errors: list[float]
+    estimates: list[float | None]
+    std_errors: list[float | None]
     deviance: float
     null_deviance: float
     n: int
@@ -41,7 +42,7 @@ class GlmFit:
 
     @property
     def rank(self) -> int:
-        return len(self.terms)
+        return sum(b is not None for b in self.estimates)
 
 
 def _design_frame(df: DataFrame, label: Column, design: Design) -> tuple[DataFrame, list[str]]:
@@ -56,7 +57,8 @@ def linear_predictor(design: Design, estimates: Sequence[float]) -> Column:
     """``x'b`` as a column expression."""
     expr = F.lit(0.0)
     for (_, col), b in zip(design.columns, estimates):
-        expr = expr + col * F.lit(float(b))
+        if b is not None:
+            expr = expr + col * F.lit(float(b))
     return expr
 
 
@@ -74,23 +76,48 @@ def score_rows(df: DataFrame, design: Design, estimates: Sequence[float], cutoff
     return df.withColumns({prob: p, pred: label})
 
 
+def dependent_columns(data: DataFrame, features: str) -> set[int]:
+    """Positions of the vector entries that are constant or a linear combination of earlier
+    ones and a constant, from one correlation matrix."""
+    r = Correlation.corr(data, features).first()[0].toArray()
+    dependent, kept, factor = set(), [], np.zeros_like(r)
+    for j in range(len(r)):
+        # The next row of a Cholesky factor; what is left of the diagonal is the new variance.
+        row = np.zeros(len(kept))
+        for i, k in enumerate(kept):
+            row[i] = (r[j, k] - row[:i] @ factor[i, :i]) / factor[i, i]
+        rest = 1.0 - row @ row
+        if np.isfinite(rest) and rest > 1e-9 and (len(r) == 1 or np.isfinite(np.delete(r[j], j)).any()):
+            factor[len(kept), :len(kept)], factor[len(kept), len(kept)] = row, math.sqrt(rest)
+            kept.append(j)
+        else:
+            dependent.add(j)
+    return dependent
+
+
 def fit_logit_glm(df: DataFrame, label: Column, design: Design, max_iter: int = 50, tol: float = 1e-10) -> GlmFit:
     """Unpenalised binomial GLM with logit link (maximum likelihood, IRLS).
 
     ``design`` must start with the intercept.  Rows with a null label or design value are
-    left out.  Estimates are returned in design order, intercept first.
+    left out.  Estimates are returned in design order, intercept first.  A column that depends
+    on earlier ones can't be estimated: it is left out of the fit, its estimate and error are
+    None, and it doesn't count in the degrees of freedom.
     """
     frame, aliases = _design_frame(df, label, design)
     data = VectorAssembler(inputCols=aliases, outputCol="__features").transform(frame).select("__y", "__features")
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        glr = GeneralizedLinearRegression(family="binomial", link="logit", labelCol="__y", featuresCol="__features",
+        glr = GeneralizedLinearRegression(family="binomial", link="logit", labelCol="__y", featuresCol="__kept",
                                           fitIntercept=True, maxIter=max_iter, tol=tol, regParam=0.0)
-        model = glr.fit(data)
+        dependent = dependent_columns(data, "__features") if aliases else set()
+        kept = [i for i in range(len(aliases)) if i not in dependent]
+        model = glr.fit(VectorSlicer(inputCol="__features", outputCol="__kept", indices=kept).transform(data))
         s = model.summary
         se = list(s.coefficientStandardErrors)
-        estimates = [float(model.intercept)] + [float(c) for c in model.coefficients]
-        errors = [float(se[-1])] + [float(v) for v in se[:-1]]
+        estimates, errors = [None] * (len(aliases) + 1), [None] * (len(aliases) + 1)
+        estimates[0], errors[0] = float(model.intercept), float(se[-1])
+        for i, c, v in zip(kept, model.coefficients, se):
+            estimates[i + 1], errors[i + 1] = float(c), float(v)
         return GlmFit(
             terms=design.names, estimates=estimates, std_errors=errors, deviance=float(s.deviance),
             null_deviance=float(s.nullDeviance), n=int(s.numInstances), aic=float(s.aic),
@@ -172,8 +199,12 @@ def coefficient_table(spark, fit: GlmFit, interval: bool = False) -> DataFrame:
     ``interval``), with the deviances, degrees of freedom and AIC repeated on every row."""
     rows = []
     for term, b, se in zip(fit.terms, fit.estimates, fit.std_errors):
-        z = b / se if se else float("nan")
-        rows.append((term, b, se, z, normal_p(z), b - Z_975 * se, b + Z_975 * se,
+        if b is None:
+            figures = (None,) * 6
+        else:
+            z = b / se if se else float("nan")
+            figures = (b, se, z, normal_p(z), b - Z_975 * se, b + Z_975 * se)
+        rows.append((term, *figures,
                      fit.null_deviance, fit.deviance, fit.df_null, fit.df_residual, fit.aic))
     schema = ("term string, estimate double, std_error double, z double, p double, ci_low double, ci_high double, "
               "null_deviance double, residual_deviance double, df_null bigint, df_residual bigint, aic double")
@@ -183,5 +214,5 @@ def coefficient_table(spark, fit: GlmFit, interval: bool = False) -> DataFrame:
 
 def odds_ratios(spark, terms: Sequence[str], estimates: Sequence[float]) -> DataFrame:
     """Term, coefficient and odds ratio ``exp(coefficient)``."""
-    return spark.createDataFrame(list(zip(terms, [float(b) for b in estimates])), "term string, coefficient double").withColumn(
+    return spark.createDataFrame(list(zip(terms, [None if b is None else float(b) for b in estimates])), "term string, coefficient double").withColumn(
         "odds_ratio", F.exp("coefficient"))

@@ -168,15 +168,21 @@ def describe_categorical(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     out = counts.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("count"), F.count(F.lit(1)).cast("bigint").alias("unique"), best.alias("__top")
     )
-    return out.select("column_name", "count", "unique", F.col("__top.value").alias("top"), F.col("__top.n").alias("freq"))
+    # A column with only nulls has no levels, but still a row.
+    listed = F.broadcast(df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string"))
+    zero = F.lit(0).cast("bigint")
+    return listed.join(out, "column_name", "left").select(
+        "column_name", F.coalesce("count", zero).alias("count"), F.coalesce("unique", zero).alias("unique"),
+        F.col("__top.value").alias("top"), F.col("__top.n").alias("freq"))
 
 
-def summarize_table(df: DataFrame, max_levels: int = 6) -> DataFrame:
+def summarize_table(df: DataFrame, max_rows: int = 7) -> DataFrame:
     """Column-by-column summary in long form (column_name, stat, value).
 
     Numeric columns: Min., 1st Qu., Median, Mean, 3rd Qu., Max. and NA's when nulls exist.
-    Text columns: the ``max_levels`` most frequent values (ties by value), '(Other)' for the
-    rest when there are more levels, and NA's.  Booleans count FALSE and TRUE.
+    Text columns: one row per value and NA's, but at most ``max_rows`` in all; with more values
+    the most frequent stay (ties by value) and '(Other)' sums the rest.  Booleans count FALSE
+    and TRUE.
     """
     num = [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
     txt = [f.name for f in df.schema.fields if f.name not in num]
@@ -205,14 +211,14 @@ def summarize_table(df: DataFrame, max_levels: int = 6) -> DataFrame:
         # with very many levels is ranked across tasks; the level count of each column joins
         # back as a broadcast of one row per column.
         ranked = row_numbers(counts, "__neg", by=["column_name"], name="__pos", tie_break=["value"])
-        sizes = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("__levels"))
+        nulls = null_profile(df.select(*txt)).select("column_name", F.col("nulls").cast("double").alias("value"))
+        sizes = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("__levels")).join(nulls, "column_name").select(
+            "column_name", "__levels", F.when(F.col("value") > 0, max_rows - 1).otherwise(max_rows).alias("__room"))
         ranked = join_per_group(ranked, sizes, ["column_name"], groups=len(txt))
-        label = F.when(F.col("__levels") <= max_levels, F.col("value")).when(F.col("__pos") <= max_levels, F.col("value")).otherwise(F.lit("(Other)"))
+        shown = (F.col("__levels") <= F.col("__room")) | (F.col("__pos") < F.col("__room"))
+        label = F.when(shown, F.col("value")).otherwise(F.lit("(Other)"))
         levels = ranked.groupBy("column_name", label.alias("stat")).agg(F.sum("n").cast("double").alias("value"))
-        nulls = null_profile(df.select(*txt)).where(F.col("nulls") > 0).select(
-            "column_name", F.lit("NA's").alias("stat"), F.col("nulls").cast("double").alias("value")
-        )
-        parts += [levels, nulls]
+        parts += [levels, nulls.where("value > 0").select("column_name", F.lit("NA's").alias("stat"), "value")]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -300,7 +306,7 @@ def histogram_bins(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
     mm = aggregate_row(df, lo=F.min(x), hi=F.max(x))
     width = (mm["hi"] - mm["lo"]) / F.lit(float(bins))
     b = F.when(mm["hi"] == mm["lo"], F.lit(1)).otherwise(
-        F.least(F.floor((x - mm["lo"]) / width).cast("int") + 1, F.lit(bins))
+        F.least(F.floor((x - mm["lo"]) * F.lit(float(bins)) / (mm["hi"] - mm["lo"])).cast("int") + 1, F.lit(bins))
     )
     counts = df.where(x.isNotNull()).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     grid = df.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))

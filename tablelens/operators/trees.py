@@ -195,7 +195,7 @@ def route(tree: FittedTree, df: DataFrame, label: str, numeric: Sequence[str],
 def _condition(tree: FittedTree, node: Node, left: bool) -> str:
     name = tree.features[node.feature]
     if node.threshold is not None:
-        return f"{name} {'<=' if left else '>'} {node.threshold:g}"
+        return f"{name} {'<=' if left else '>'} {repr(float(node.threshold)).removesuffix('.0')}"
     levels = tree.categorical.get(node.feature, [])
     chosen = {int(c) for c in node.categories}
     labels = [lv for i, lv in enumerate(levels) if (i in chosen) == left]
@@ -343,9 +343,18 @@ def fit_pruned_tree(df: DataFrame, label: str, numeric: Sequence[str], classes:
                     categorical: dict[str, Sequence[str]] | None = None, cp: float = 0.01, max_depth: int = 10,
                     min_bucket: int = 7, min_split: int = 20, max_bins: int = 64, laid_out: bool = False) -> PrunedTree:
     """Classification tree grown with at least ``min_bucket`` rows per leaf and pruned at
-    complexity ``cp``, where nodes with fewer than ``min_split`` rows are never split."""
-    tree = fit_tree(df, label, numeric, classes, max_depth, "gini", categorical, min_instances=min_bucket, max_bins=max_bins,
-                    laid_out=laid_out)
+    complexity ``cp``, where nodes with fewer than ``min_split`` rows are never split.
+
+    ``max_depth`` is where growth starts: while a leaf at the limit holds more than ``cp`` of the
+    root's errors, and so could have a split that survives pruning, the tree is grown deeper."""
+    while True:
+        tree = fit_tree(df, label, numeric, classes, max_depth, "gini", categorical, min_instances=min_bucket,
+                        max_bins=max_bins, laid_out=laid_out)
+        enough = cp * tree.nodes[0].misclassified
+        cut_short = any(leaf.depth >= max_depth and leaf.misclassified > enough for leaf in tree.leaves())
+        if not cut_short or max_depth >= MAX_DEPTH:
+            break
+        max_depth = min(MAX_DEPTH, max_depth + 5)
     steps = prune_sequence(tree, min_split)
     return PrunedTree(tree, steps, pruned_at(steps, cp).collapsed)
 

@@ -111,8 +111,17 @@ def campaign_tree_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_tree_leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per leaf of the depth-4 tree: rule, predicted class, test rows by true state."""
+    return _leaf_rules(spark, data_dir, 4)
+
+
+def campaign_deep_tree_leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per leaf of the depth-8 tree: rule, predicted class, test rows by true state."""
+    return _leaf_rules(spark, data_dir, 8)
+
+
+def _leaf_rules(spark: SparkSession, data_dir: str, depth: int) -> DataFrame:
     frame, names = _tree_frame(spark, data_dir)
-    tree = _fit(spark, data_dir, 4)
+    tree = _fit(spark, data_dir, depth)
     leaves = spark.createDataFrame([(pos, rule, pred) for pos, _, rule, pred, _, _ in trees.leaf_table(tree)],
                                    "leaf int, rule string, prediction string")
     routed = trees.route(tree, frame.where(F.col("split") == "test"), "state", names)
@@ -162,10 +171,22 @@ def _fold_accuracies(spark: SparkSession, data_dir: str, depths: list[int], fit_
 def campaign_tree_cv_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold accuracies of depth-3 and depth-4 trees on the 800 training campaigns and a
     two-sided paired t-test of their difference."""
-    folds = _fold_accuracies(spark, data_dir, [3, 4], 4)
-    table = spark.createDataFrame([(f["fold"], f["acc"][3][1], f["acc"][4][1]) for f in folds],
-                                  "fold int, acc_depth3 double, acc_depth4 double")
-    test = diagnostics.paired_t_test(table, "acc_depth3", "acc_depth4").select(F.struct("t", "p")).scalar()
+    return _depth_ttest(spark, data_dir, 3)
+
+
+def campaign_depth5_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold accuracies of depth-4 and depth-5 trees on the 800 training campaigns and a
+    two-sided paired t-test of whether the extra level helps."""
+    return _depth_ttest(spark, data_dir, 4)
+
+
+def _depth_ttest(spark: SparkSession, data_dir: str, depth: int) -> DataFrame:
+    """Fold accuracies of trees of ``depth`` and one level more, with their paired t-test."""
+    a, b = f"acc_depth{depth}", f"acc_depth{depth + 1}"
+    folds = _fold_accuracies(spark, data_dir, [depth, depth + 1], depth + 1)
+    table = spark.createDataFrame([(f["fold"], f["acc"][depth][1], f["acc"][depth + 1][1]) for f in folds],
+                                  f"fold int, {a} double, {b} double")
+    test = diagnostics.paired_t_test(table, a, b).select(F.struct("t", "p")).scalar()
     return table.withColumns({"t": test["t"], "p": test["p"]})
 
 
@@ -403,3 +424,12 @@ def us_selected_logistic_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     out = rows.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), F.sum(hit).alias("correct"))
     return out.select("split", "rows", "correct", (F.col("correct") / F.col("rows")).alias("accuracy"),
                       F.lit(", ".join(features)).alias("features"))
+
+
+def us_selected_vif(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uncentred variance inflation of each feature that forward selection chose for the US
+    campaign model, on the US training rows."""
+    path, best = _us_selection(spark, data_dir)
+    features = next((s.features for s in path if s.step == best), [])
+    rows, _ = _us_indicator_rows(spark, data_dir)
+    return diagnostics.vif(rows.where(F.col("split") == "train"), features)

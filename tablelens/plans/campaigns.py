@@ -232,7 +232,7 @@ BACKERS_HISTOGRAM_SQL = _with_distinct("""
 , q AS (SELECT quantile_cont(backers, 0.25) AS q1, quantile_cont(backers, 0.75) AS q3 FROM d),
 k AS (SELECT d.backers FROM d, q WHERE d.backers <= q.q3 + 1.5 * (q.q3 - q.q1)),
 mm AS (SELECT CAST(MIN(backers) AS DOUBLE) AS lo, CAST(MAX(backers) AS DOUBLE) AS hi FROM k),
-b AS (SELECT CASE WHEN hi = lo THEN 1 ELSE LEAST(CAST(FLOOR((backers - lo) / ((hi - lo) / 50.0)) AS INTEGER) + 1, 50) END AS bin
+b AS (SELECT CASE WHEN hi = lo THEN 1 ELSE LEAST(CAST(FLOOR((backers - lo) * 50.0 / (hi - lo)) AS INTEGER) + 1, 50) END AS bin
       FROM k, mm),
 c AS (SELECT bin, COUNT(*) AS n FROM b GROUP BY bin),
 g AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 51))
@@ -520,6 +520,18 @@ def currency_outcome_stacks(spark: SparkSession, data_dir: str) -> DataFrame:
 CURRENCY_OUTCOME_STACKS_SQL = _stacks_sql("currency")
 
 
+def category_outcome_stacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stacked bars of prepared campaigns by main category split by outcome, with segment
+    positions and percentages."""
+    counts = profile.group_count(prepared_campaigns(spark, data_dir), ["main_category", "state"], "campaigns")
+    stacked = relate.stack_segments(counts, ["main_category"], "state", "campaigns")
+    stacked = relate.share_of_total(stacked, "campaigns", by=["main_category"], name="pct")
+    return stacked.select("main_category", "state", "campaigns", "seg_start", "seg_end", "seg_mid", "pct")
+
+
+CATEGORY_OUTCOME_STACKS_SQL = _stacks_sql("main_category")
+
+
 def campaign_currency_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide table: one row per currency, zero-filled counts of failed and successful
     campaigns and their total (the wide form of ``currency_outcome_stacks``)."""

@@ -14,6 +14,7 @@ from tablelens.functions.columns import interaction_label, percent_label
 from tablelens.operators import profile, relate, sampling
 from tablelens.operators import workflows as wf
 from tablelens.plans.tables import prepared_trips, resolved_rides
+from tablelens.session import is_folder, lasting_path, source_state
 from tablelens.sources import read_rides
 
 SEED = 42
@@ -221,10 +222,20 @@ FROM prepared
 
 def trip_feature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read rides as an arriving stream, derive features, and keep an append-only feature
-    table (one folder per micro-batch) whose reader resolves re-sent rides to the latest end."""
+    table (one folder per micro-batch) whose reader resolves re-sent rides to the latest end.
+
+    A table stored as a folder of part files is a stream to which more files may come: the
+    feature table and its checkpoint have fixed places, and a later call takes up the new files
+    only.  A table that is one file can only be replaced, so a new version starts afresh."""
     from tablelens.streaming.trip_features import run_feature_stream
 
-    return run_feature_stream(spark, data_dir, file_glob="rides.parquet")
+    rides = f"{data_dir}/rides.parquet"
+    if is_folder(spark, rides):
+        source, glob, name = rides, "*.parquet", rides
+    else:
+        source, glob, name = data_dir, "rides.parquet", f"{rides}@{source_state(spark, rides)}"
+    place = lasting_path(spark, "ride_features", name)
+    return run_feature_stream(spark, source, f"{place}/table", f"{place}/checkpoint", file_glob=glob)
 
 
 TRIP_FEATURE_STREAM_SQL = "WITH r AS (" + RESOLVED_RIDES_SQL + """)

@@ -73,7 +73,7 @@ def run_feature_stream(spark: SparkSession, source: str, table_path: str | None
                        checkpoint_path: str | None = None, max_files_per_trigger: int | None = None,
                        file_glob: str = "*.parquet") -> DataFrame:
     """Process every matching file available in ``source`` and return the resolved feature table."""
-    table_path = table_path or new_path(spark, "ride_feature_table")
+    table_path = table_path or new_path(spark, "ride_feature_table")  # a fresh table and no resumption
     checkpoint_path = checkpoint_path or new_path(spark, "ride_feature_checkpoint")
     query = start_feature_stream(spark, source, table_path, checkpoint_path, max_files_per_trigger, file_glob=file_glob)
     query.awaitTermination()

@@ -85,7 +85,7 @@ def test_describe_categorical_ties_smallest(spark):
 def test_summarize_table_other_and_nas(spark):
     rows = [(str(i % 8), float(i)) for i in range(16)] + [(None, None)]
     df = spark.createDataFrame(rows, "t string, x double")
-    got = {(r["column_name"], r["stat"]): r["value"] for r in profile.summarize_table(df, 6).collect()}
+    got = {(r["column_name"], r["stat"]): r["value"] for r in profile.summarize_table(df, 8).collect()}
     assert got[("t", "(Other)")] == 4.0
     assert got[("t", "NA's")] == 1.0 and got[("x", "NA's")] == 1.0
     assert got[("x", "Median")] == 7.5
