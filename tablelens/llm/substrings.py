@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.llm.words import bucket_count, buckets_of, pack_buckets, text_slices, unpack, window_hashes, word_hashes
+from tablelens.llm.words import bucket_count, buckets_of, mix, pack_buckets, text_slices, unpack, window_hashes, word_hashes
 from tablelens.operators.relate import null_safe_join
 from tablelens.session import write_table
 
@@ -34,8 +34,9 @@ def _document_windows(texts: pa.Array, size: int):
 
 
 def repeated_windows(df: DataFrame, size: int, buckets: int) -> DataFrame:
-    """For each document (``doc``, ``hash``) with windows that occur earlier: ``found``, one
-    (bucket, bits) for each bucket with any, a bit per window of the document in that bucket."""
+    """One row for each document (``doc``, ``hash``) with windows that occur earlier.  ``buckets``
+    lists the buckets that have any, and ``bits`` has a bit for each of the document's windows
+    in these; every bucket begins a new byte."""
 
     def send(batches):
         for batch in text_slices(batches, 2):
@@ -66,15 +67,39 @@ def repeated_windows(df: DataFrame, size: int, buckets: int) -> DataFrame:
         found[order] = ~same
         ends = np.cumsum(counts)
         some = np.flatnonzero(np.add.reduceat(found, ends - counts)) if len(found) else np.empty(0, int)
+        # Dealt anew by document, again packed: a row for each range of documents.
+        part = (mix(keys.view(np.uint64)[some]) % np.uint64(buckets)).astype(np.int64)
+        some, part = some[np.argsort(part, kind="stable")], np.sort(part)
+        bits = [np.packbits(found[ends[i] - counts[i]:ends[i]]).tobytes() for i in some]
+        rows = []
+        for number in np.unique(part):
+            own = slice(*np.searchsorted(part, [number, number + 1]))
+            rows.append((int(number), block["bucket"][0].as_py(), docs[some[own]].tobytes(), keys[some[own]].tobytes(),
+                         np.array([len(b) for b in bits[own]], np.int32).tobytes(), b"".join(bits[own])))
+        columns = list(zip(*rows)) or [[]] * 6
+        return pa.table({name: pa.array(c, pa.int32() if name in ("part", "bucket") else pa.binary()) for name, c in zip(
+            ("part", "bucket", "docs", "keys", "sizes", "bits"), columns)})
+
+    def gather(block: pa.Table) -> pa.Table:
+        per_row = [len(k) // 8 for k in block["keys"].to_pylist()]
+        docs, keys, sizes = (np.frombuffer(b"".join(block[c].to_pylist()), t) for c, t in (("docs", np.int64), ("keys", np.int64), ("sizes", np.int32)))
+        bucket, bits, ends = np.repeat(block["bucket"].to_numpy().astype(np.int32), per_row), b"".join(block["bits"].to_pylist()), np.cumsum(sizes)
+        order = np.lexsort((bucket, keys, docs))
+        docs, keys, bucket = docs[order], keys[order], bucket[order]
+        new = np.append(True, (docs[1:] != docs[:-1]) | (keys[1:] != keys[:-1]))
+        once = new | np.append(True, bucket[1:] != bucket[:-1])  # repeats of a row have equal bits
+        docs, keys, bucket, new, order = docs[once], keys[once], bucket[once], new[once], order[once]
+        start = np.flatnonzero(new)
+        pieces, stop = [bits[ends[i] - sizes[i]:ends[i]] for i in order], np.append(start[1:], len(order))
         return pa.table({
-            "bucket": pa.array(np.full(len(some), block["bucket"][0].as_py() if len(block) else 0), pa.int32()),
-            "doc": pa.array(docs[some], mask=docs[some] == NULL_DOC), "hash": keys[some],
-            "bits": pa.array([np.packbits(found[ends[i] - counts[i]:ends[i]]).tobytes() for i in some], pa.binary()),
+            "doc": pa.array(docs[start], mask=docs[start] == NULL_DOC), "hash": keys[start],
+            "buckets": pa.array([bucket[a:b].tobytes() for a, b in zip(start, stop)], pa.binary()),
+            "bits": pa.array([b"".join(pieces[a:b]) for a, b in zip(start, stop)], pa.binary()),
         })
 
     sent = df.mapInArrow(send, "bucket int, docs binary, keys binary, counts binary, windows binary")
-    found = sent.groupBy("bucket").applyInArrow(compare, "bucket int, doc long, hash long, bits binary")
-    return write_table(found, "repeated_windows").groupBy("doc", "hash").agg(F.collect_set(F.struct("bucket", "bits")).alias("found"))
+    found = sent.groupBy("bucket").applyInArrow(compare, "part int, bucket int, docs binary, keys binary, sizes binary, bits binary")
+    return write_table(found.groupBy("part").applyInArrow(gather, "doc long, hash long, buckets binary, bits binary"), "repeated_windows")
 
 
 def remove_repeated_passages(df: DataFrame, doc: str = "doc_id", text: str = "text", window: int = 20) -> DataFrame:
@@ -100,16 +125,18 @@ def remove_repeated_passages(df: DataFrame, doc: str = "doc_id", text: str = "te
             n = np.bincount(owner, minlength=batch.num_rows)
             ends = np.cumsum(n)
             out = []
-            for i, (text_value, hits) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
+            for i, (text_value, hits, bits) in enumerate(zip(*(batch.column(c).to_pylist() for c in (1, 2, 3)))):
                 words = int(first[i + 1] - first[i])
                 covered = np.zeros(words + 1, np.int64)
                 if hits:
                     bucket = buckets_of(windows[ends[i] - n[i]:ends[i]], buckets)
                     order = np.argsort(bucket, kind="stable")
                     bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                    for hit in hits:
-                        own = order[bounds[hit["bucket"]]:bounds[hit["bucket"] + 1]]
-                        starts = own[np.unpackbits(np.frombuffer(hit["bits"], np.uint8), count=len(own)).astype(bool)]
+                    at = 0
+                    for hit in np.frombuffer(hits, np.int32):
+                        own = order[bounds[hit]:bounds[hit + 1]]
+                        starts = own[np.unpackbits(np.frombuffer(bits, np.uint8, -(-len(own) // 8), at), count=len(own)).astype(bool)]
+                        at += -(-len(own) // 8)
                         covered[starts] += 1
                         covered[starts + window] -= 1
                 gone = np.cumsum(covered)[:words] > 0
@@ -125,6 +152,6 @@ def remove_repeated_passages(df: DataFrame, doc: str = "doc_id", text: str = "te
                  pa.array(columns[2], pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))), pa.array(columns[3], pa.string())],
                 names=["doc", "n_words", "n_removed", "spans", "kept"])
 
-    joined = null_safe_join(rows, found, ["doc", "hash"], "left").select("doc", "text", "found")
+    joined = null_safe_join(rows, found, ["doc", "hash"], "left").select("doc", "text", "buckets", "bits")
     return joined.mapInArrow(cut, "doc long, n_words long, n_removed long, spans array<struct<start: long, length: long>>, kept string"
                              ).withColumnRenamed("doc", doc)
