@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablelens.llm import words
 from tablelens.llm.jaccard import index_keys, near_duplicates
 from tablelens.llm.language import UNKNOWN, identify_language, learn_filters
 from tablelens.llm.line_spread import remove_widespread_lines
@@ -56,19 +57,25 @@ def documents(spark):
     return spark.createDataFrame(rows, SCHEMA).repartition(5).cache()
 
 
+@pytest.fixture(params=[words.BUCKET_HASHES, 3000])
+def buckets(request, monkeypatch):
+    """Run with all hashes in one bucket and with many buckets."""
+    monkeypatch.setattr(words, "BUCKET_HASHES", request.param)
+
+
 @pytest.fixture(scope="module")
 def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_near_duplicates_find_every_link(documents, nothing):
+def test_near_duplicates_find_every_link(documents, nothing, buckets):
     got = near_duplicates(documents).collect()
     assert len(got) == documents.count()
     sets = {}
     for r in documents.collect():
-        words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), r.text or ""))
+        found = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), r.text or ""))
         name = (r.doc_id is None, r.doc_id, hash(r.text))
-        sets[name] = {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+        sets[name] = {tuple(found[i:i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
     group = {k: k for k in sets}
     for a, b in itertools.combinations(sets, 2):
         shared = len(sets[a] & sets[b])
@@ -92,7 +99,7 @@ def test_similar_sets_share_a_key():
             assert len(np.intersect1d(*keys)), n
 
 
-def test_repeated_passages(documents, nothing):
+def test_repeated_passages(documents, nothing, buckets):
     kept = {(r.doc_id, r.n_words, r.n_removed, r.kept) for r in remove_repeated_passages(documents).collect()}
     seen, expected = set(), set()
     rows = {(r.doc_id, r.text) for r in documents.collect()}
