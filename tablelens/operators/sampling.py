@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.operators.ordered import ROWS_PER_BUCKET, row_numbers
-from tablelens.operators.relate import null_safe_join
+from tablelens.operators.relate import join_per_group
 
 TWO_32 = 4294967296.0
 
@@ -77,7 +77,7 @@ def stratified_folds(df: DataFrame, key: str, label: str, k: int, name: str = "f
     """
     numbered = row_numbers(df, key, by=[label], name="__rn", rows_per_bucket=rows_per_bucket)
     sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("__n"))
-    joined = null_safe_join(numbered, sizes, [label])
+    joined = join_per_group(numbered, sizes, [label])
     i = F.col("__rn") - 1
     q = F.floor(F.col("__n") / k)
     r = F.col("__n") - q * k

@@ -213,8 +213,10 @@ def campaign_holdout_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         tree = _fit(spark, data_dir, None, impurity)
         cuts = spark.createDataFrame(trees.truncated_predictions(tree, depths), "leaf int, max_depth int, cut_pred int")
         routed = trees.route(tree, frame.where(F.col("split") == "test"), "state", names)
-        joined = routed.join(cuts, "leaf")
-        acc = joined.groupBy("max_depth").agg(F.avg((F.col("cut_pred") == F.col("y")).cast("double")).alias("test_accuracy"))
+        # Rows are counted by leaf and class before they meet the cuts.
+        joined = routed.groupBy("leaf", "y").agg(F.count(F.lit(1)).alias("n")).join(cuts, "leaf")
+        right = F.sum(F.when(F.col("cut_pred") == F.col("y"), F.col("n")).otherwise(0))
+        acc = joined.groupBy("max_depth").agg((right / F.sum("n")).alias("test_accuracy"))
         grid = spark.createDataFrame([(d, impurity) for d in depths], "max_depth int, impurity string")
         parts.append(null_safe_join(grid, acc, ["max_depth"], "left"))
     return parts[0].unionByName(parts[1])

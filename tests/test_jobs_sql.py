@@ -103,6 +103,14 @@ def test_campaign_tree_laws(spark, small_dir):
     assert len(grid) == 16
 
 
+def test_holdout_grid_agrees_with_the_errors_of_the_same_trees(spark, mid_dir):
+    errors = {r["max_depth"]: r["test_error"] for r in campaign_models.campaign_tree_errors(spark, mid_dir).collect()}
+    grid = campaign_models.campaign_holdout_grid(spark, mid_dir).where("impurity = 'gini'").collect()
+    accuracy = {r["max_depth"]: r["test_accuracy"] for r in grid}
+    for depth in (4, 8):
+        assert accuracy[depth] == pytest.approx(1 - errors[depth])
+
+
 def test_trip_tree_leaf_rules_cover_every_trip(spark, small_dir):
     from tablelens.operators import trees
     from tablelens.plans.tables import prepared_trips

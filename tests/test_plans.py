@@ -80,3 +80,16 @@ def test_the_window_check_catches_a_window_over_raw_rows(spark, small_dir):
     assert single_partition_windows_on_scans(bad._jdf.queryExecution().executedPlan().toString())
     grouped = raw.groupBy("main_category").count().withColumn("r", F.row_number().over(Window.orderBy("count")))
     assert not single_partition_windows_on_scans(grouped._jdf.queryExecution().executedPlan().toString())
+
+
+def test_large_classes_are_not_shuffled_to_meet_their_sizes(spark, small_dir):
+    from tablelens.operators.sampling import stratified_folds
+
+    raw = spark.read.parquet(f"{small_dir}/campaigns.parquet").select("id", "state")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = stratified_folds(raw, "id", "state", 5)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
