@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.operators.relate import null_safe_join
+from tablelens.operators.relate import join_per_group, null_safe_join
 from tablelens.session import write_table
 
 PARAGRAPH_CHARS = 200
@@ -41,22 +41,35 @@ def paragraph_digests(text: Column | str) -> Column:
     return F.array_distinct(F.transform(pieces, lambda p: _checked(F.xxhash64(p))))
 
 
-def _cell(digest: Column, table: Column | int) -> Column:
+def _cell(digest: Column, table: int) -> Column:
     """The digest's cell in one of the three tables, numbered over all of them."""
-    shift = CHECK_BITS + PLACE_BITS * table
-    moved = F.call_function("shiftrightunsigned", digest, shift if isinstance(shift, Column) else F.lit(shift))
-    return moved.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int") + F.lit(1 << PLACE_BITS) * table
+    moved = F.shiftrightunsigned(digest, CHECK_BITS + PLACE_BITS * table)
+    return moved.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int") + F.lit(table << PLACE_BITS)
+
+
+def _cells(digest: Column) -> Column:
+    """The digest's three cells as bits of one number, so that each cell is tested in one step."""
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), _cell(digest, t)) for t in range(TABLES)]
+    return bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
+
+
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def sketch(digests: Column | str) -> Column:
     """The lookup table of a set of digests: an array of (``cell``, ``n``, ``x``)."""
 
-    def filled(cell):
-        own = F.filter(digests, lambda d: _cell(d, F.shiftright(cell, PLACE_BITS)) == cell)
-        return F.struct(cell.alias("cell"), F.size(own).alias("n"),
-                        F.aggregate(own, F.lit(0).cast("long"), lambda x, d: x.bitwiseXOR(d)).alias("x"))
+    def table(placed):
+        def filled(cell):
+            own = F.filter(placed, lambda d: F.getbit(d["cells"], cell) == 1)
+            return _once(own, lambda o: F.struct(cell.alias("cell"), F.size(o).alias("n"),
+                                                 F.aggregate(o, F.lit(0).cast("long"), lambda x, d: x.bitwiseXOR(d["x"])).alias("x")))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), filled)
+        return F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), filled)
+
+    return _once(F.transform(digests, lambda d: F.struct(d.alias("x"), _cells(d).alias("cells"))), table)
 
 
 def fingerprint(cells: Column | str) -> Column:
@@ -75,29 +88,31 @@ def peel(difference: Column | str) -> Column:
     """Recover the digests from a subtracted table: (``found``, an array of (``x``, ``n``)) and
     ``left``, the cells that could not be emptied."""
     difference = F.col(difference) if isinstance(difference, str) else difference
-    start = F.struct(F.array().cast("array<struct<x: bigint, n: int>>").alias("found"),
-                     difference.cast("array<struct<cell: int, n: int, x: bigint>>").alias("left"))
-
     def single(c):
         kept = F.shiftrightunsigned(c["x"], CHECK_BITS)
         return (F.abs(c["n"]) == 1) & (F.xxhash64(kept).bitwiseAND(F.lit(CHECK)) == c["x"].bitwiseAND(F.lit(CHECK)))
 
     def reveal(state):
         pure = F.array_distinct(F.transform(F.filter(state["left"], single), lambda c: F.struct(c["x"].alias("x"), c["n"].alias("n"))))
-        return F.struct(F.concat(state["found"], pure).alias("found"), state["left"].alias("left"), pure.alias("pure"))
+        placed = F.transform(pure, lambda p: F.struct(p["x"].alias("x"), p["n"].alias("n"), _cells(p["x"]).alias("cells")))
+        return F.struct(state["found"].alias("found"), state["left"].alias("left"), placed.alias("pure"))
 
     def remove(state):
         def without(c):
             return F.aggregate(
-                F.filter(state["pure"], lambda p: _cell(p["x"], F.shiftright(c["cell"], PLACE_BITS)) == c["cell"]), c,
+                F.filter(state["pure"], lambda p: F.getbit(p["cells"], c["cell"]) == 1), c,
                 lambda rest, p: F.struct(rest["cell"].alias("cell"), (rest["n"] - p["n"]).alias("n"), rest["x"].bitwiseXOR(p["x"]).alias("x")))
 
+        found = F.transform(state["pure"], lambda p: F.struct(p["x"].alias("x"), p["n"].alias("n")))
         kept = F.filter(F.transform(state["left"], without), lambda c: (c["n"] != 0) | (c["x"] != 0))
-        return F.struct(state["found"].alias("found"), kept.alias("left"))
+        # A round without a single digest changes nothing, nor does any after it.
+        return F.when(F.size(state["pure"]) == 0, F.struct(state["found"].alias("found"), state["left"].alias("left"))).otherwise(
+            F.struct(F.concat(state["found"], found).alias("found"), kept.alias("left")))
 
-    # The one-element array computes a round's digests once, for all the cells that use them.
-    return F.aggregate(F.sequence(F.lit(1), F.lit(PEELING_ROUNDS)), start,
-                       lambda state, _: F.element_at(F.transform(F.array(reveal(state)), remove), 1))
+    emptied = F.filter(difference, lambda c: (c["n"] != 0) | (c["x"] != 0))
+    start = F.struct(F.array().cast("array<struct<x: bigint, n: int>>").alias("found"),
+                     emptied.cast("array<struct<cell: int, n: int, x: bigint>>").alias("left"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(PEELING_ROUNDS)), start, lambda state, _: _once(reveal(state), remove))
 
 
 def _likeness(size: Column, differing: Column) -> Column:
@@ -150,10 +165,11 @@ def compare_versions(pairs: DataFrame, key: list[str], a: str, b: str) -> DataFr
         )
         counts.append(peeled.where("not failed").groupBy(*key).agg(F.sum("differing").alias("differing")))
         failed = peeled.where("failed").select(*key, "table")
-        if failed.isEmpty():
+        n_failed = failed.count()
+        if not n_failed:
             break
-        digests = write_table(
-            null_safe_join(dealt.select(*key, "table", "digest", "sign"), failed, [*key, "table"], "left_semi").withColumn("split", F.lit(2).cast("long")), "digests")
+        again = join_per_group(dealt.select(*key, "table", "digest", "sign"), failed, [*key, "table"], "left_semi", groups=n_failed)
+        digests = write_table(again.withColumn("split", F.lit(2).cast("long")), "digests")
     total = counts[0]
     for more in counts[1:]:
         total = total.unionByName(more)
