@@ -1,9 +1,8 @@
 """Model selection: k-fold scores, validation curves and forward feature selection.
 
-Fits are distributed MLlib fits; independent fits (candidates, folds) are submitted
-concurrently from driver threads so the cluster runs them side by side.  Held-out accuracy
-of a fitted logistic model is one aggregate whose predictions are column expressions of the
-coefficients, scoring all folds in a single pass.
+Forward selection fits the logistic models of a round together: each Newton step of all
+candidates and folds is one pass over the rows.  Fits of other classifiers are MLlib's,
+submitted concurrently so the cluster runs them side by side.
 """
 
 from __future__ import annotations
@@ -13,13 +12,12 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.operators.encoding import Design
-from tablelens.operators.glm import fit_logistic, probability
-
 
 ROWS_PER_PARTITION = 500_000
 
@@ -35,26 +33,6 @@ def numeric_design(cols: Sequence[str]) -> Design:
     return d
 
 
-def held_out_accuracy(df: DataFrame, label: str, features: Sequence[str], fold_col: str, folds: Sequence[int],
-                      fits: Sequence) -> list[float]:
-    """Accuracy of each fold's fitted model on its held-out fold, all folds in one aggregate."""
-    design = numeric_design(features)
-    aggs = []
-    for f, fit in zip(folds, fits):
-        pred = (probability(design, fit.estimates) > 0.5).cast("int")
-        aggs.append(F.avg(F.when(F.col(fold_col) == f, (pred == F.col(label)).cast("double"))).alias(f"a{f}"))
-    row = df.agg(*aggs).first()
-    return [float(row[f"a{f}"]) if row[f"a{f}"] is not None else float("nan") for f in folds]
-
-
-def logistic_cv_accuracy(df: DataFrame, label: str, features: Sequence[str], fold_col: str, folds: Sequence[int],
-                         C: float = 1.0, tol: float = 1e-6, max_iter: int = 100) -> list[float]:
-    """Held-out accuracy of an L2 logistic model for each fold (fit on the other folds)."""
-    design = numeric_design(features)
-    fits = [fit_logistic(df.where(F.col(fold_col) != f), F.col(label), design, C=C, tol=tol, max_iter=max_iter) for f in folds]
-    return held_out_accuracy(df, label, features, fold_col, folds, fits)
-
-
 @dataclass
 class SelectionStep:
     step: int
@@ -63,39 +41,109 @@ class SelectionStep:
     accuracy: float
 
 
-def forward_select(df: DataFrame, label: str, candidates: Sequence[str], fold_col: str, C: float = 1.0,
-                   workers: int = 16, tol: float = 1e-6, max_iter: int = 100) -> list[SelectionStep]:
+def _model_sums(data: DataFrame, label: str, fold_col: str, models: dict[int, tuple]) -> dict[int, np.ndarray]:
+    """What one Newton step of every model needs, from one pass over the rows.
+
+    ``models`` maps a number to (features, held-out fold, coefficients).  Each array holds the
+    log-loss, the right predictions and the rows of the held-out fold, then gradient and Hessian
+    of the log-loss over the other folds.  Rows with a null feature or label don't count."""
+    width = max(len(b) for _, _, b in models.values())
+    length = 3 + width + width * width
+
+    def add_up(batches):
+        sums = {m: np.zeros(length) for m in models}
+        for batch in batches:
+            ones = np.ones(len(batch))
+            for m, (features, fold, b) in models.items():
+                x = np.column_stack([ones, batch[features].to_numpy(float)])
+                y = batch[label].to_numpy(float)
+                known = ~(np.isnan(x).any(axis=1) | np.isnan(y))
+                held = known & (batch[fold_col] == fold).to_numpy()
+                used = known & ~held
+                sums[m][1] += ((x[held] @ b > 0) == (y[held] == 1)).sum()
+                sums[m][2] += held.sum()
+                x, y = x[used], y[used]
+                margin = x @ b
+                p = np.exp(-np.logaddexp(0, -margin))
+                k = len(b)
+                sums[m][0] += (np.logaddexp(0, margin) - y * margin).sum()
+                sums[m][3:3 + k] += x.T @ (p - y)
+                sums[m][3 + k:3 + k + k * k] += ((x.T * (p * (1 - p))) @ x).ravel()
+        for m, values in sums.items():
+            yield pd.DataFrame({"model": m, "at": np.arange(length), "value": values})
+
+    rows = data.mapInPandas(add_up, "model int, at int, value double").groupBy("model", "at").agg(F.sum("value").alias("value")).toPandas()
+    out = {m: np.zeros(length) for m in models}
+    for m, part in rows.groupby("model"):
+        out[m][part["at"]] = part["value"]
+    return out
+
+
+def held_out_accuracies(data: DataFrame, label: str, fold_col: str, models: Sequence[tuple], C: float = 1.0,
+                        tol: float = 1e-9, max_iter: int = 200) -> list[tuple[np.ndarray, float]]:
+    """Fit L2 logistic models together by Newton's method; every step of all models is one pass.
+
+    ``models`` holds (features, held-out fold, first coefficients with the intercept in front).
+    Returns the coefficients of each model and its accuracy on the held-out fold (NaN without
+    rows there)."""
+    at = {m: np.asarray(b, float) for m, (_, _, b) in enumerate(models)}
+    last: dict[int, tuple] = {}
+    accuracy = {}
+    open_models = set(at)
+    for _ in range(max_iter):
+        sums = _model_sums(data, label, fold_col, {m: (*models[m][:2], at[m]) for m in sorted(open_models)})
+        for m, s in sums.items():
+            b, k = at[m], len(at[m])
+            penalty = np.full(k, 1 / C)
+            penalty[0] = 0.0
+            loss = s[0] + (penalty * b * b).sum() / 2
+            accuracy[m] = s[1] / s[2] if s[2] else float("nan")
+            if m in last and loss > last[m][1] + 1e-9 * abs(last[m][1]):
+                start, before, step = last[m]
+                last[m] = (start, before, step / 2)  # too far: try half the step
+                at[m] = start + step / 2
+                continue
+            gradient = s[3:3 + k] + penalty * b
+            hessian = s[3 + k:3 + k + k * k].reshape(k, k) + np.diag(penalty)
+            scale = 1 / np.sqrt(np.diag(hessian) + 1e-12)
+            step = -scale * np.linalg.lstsq(hessian * np.outer(scale, scale), scale * gradient, rcond=None)[0]
+            if -gradient @ step <= tol * max(1.0, s[2]):
+                open_models.discard(m)
+                continue
+            last[m] = (b, loss, step)
+            at[m] = b + step
+        if not open_models:
+            return [(at[m], float(accuracy[m])) for m in range(len(models))]
+    raise RuntimeError(f"{len(open_models)} logistic models did not converge in {max_iter} steps")
+
+
+def forward_select(df: DataFrame, label: str, candidates: Sequence[str], fold_col: str, C: float = 1.0) -> list[SelectionStep]:
     """Greedy forward selection: each round adds the candidate with the best mean k-fold
-    accuracy (ties: earlier candidate), until every candidate is in or a subset scores
-    perfectly (nothing larger can then be chosen).  Returns the path; the best subset is the
-    step with the highest accuracy (ties: fewer features)."""
+    accuracy (ties: earlier candidate), until every candidate is in.  Returns the path; the best
+    subset is the step with the highest accuracy (ties: fewer features).
+
+    All candidates and folds of a round are fitted together, starting from the coefficients of
+    the round before."""
     folds = sorted(r[0] for r in df.select(fold_col).distinct().collect())
     n = df.count()
-    # Partitions in proportion to the rows: a small sample runs each iteration as one task,
-    # a large one spreads over the cluster.
+    # Partitions in proportion to the rows: a small sample runs each step as one task, a large
+    # one spreads over the cluster.
     parts = max(1, -(-n // ROWS_PER_PARTITION))
     data = df.select(label, fold_col, *candidates).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         selected: list[str] = []
         remaining = list(candidates)
         path: list[SelectionStep] = []
-        with ThreadPoolExecutor(max_workers=workers) as pool:
-            while remaining:
-                tasks = [(c, f) for c in remaining for f in folds]
-                fitted = list(pool.map(
-                    lambda t: fit_logistic(data.where(F.col(fold_col) != t[1]), F.col(label), numeric_design(selected + [t[0]]),
-                                           C=C, tol=tol, max_iter=max_iter), tasks))
-                by_cand = {c: [fitted[i] for i, (cc, _) in enumerate(tasks) if cc == c] for c in remaining}
-                scores = list(pool.map(
-                    lambda c: sum(held_out_accuracy(data, label, selected + [c], fold_col, folds, by_cand[c])) / len(folds),
-                    remaining))
-                best = max(range(len(remaining)), key=lambda i: (scores[i], -i))
-                selected = selected + [remaining[best]]
-                path.append(SelectionStep(len(selected), remaining[best], list(selected), scores[best]))
-                remaining.pop(best)
-                if scores[best] >= 1.0:
-                    # No larger subset can score higher, and ties prefer fewer features.
-                    break
+        known = {f: np.zeros(1) for f in folds}
+        while remaining:
+            models = [(selected + [c], f, np.append(known[f], 0.0)) for c in remaining for f in folds]
+            fitted = held_out_accuracies(data, label, fold_col, models, C)
+            each = [fitted[i:i + len(folds)] for i in range(0, len(fitted), len(folds))]
+            scores = [sum(a for _, a in fits) / len(folds) for fits in each]
+            best = max(range(len(remaining)), key=lambda i: (scores[i], -i))
+            known = {f: b for f, (b, _) in zip(folds, each[best])}
+            selected = selected + [remaining.pop(best)]
+            path.append(SelectionStep(len(selected), selected[-1], list(selected), scores[best]))
         return path
     finally:
         data.unpersist()
