@@ -55,13 +55,14 @@ def one_hot(df: DataFrame, col: str, levels: Sequence[str], drop_first: bool = T
     return df.withColumns({n: F.coalesce((F.col(col) == F.lit(lv)).cast("int"), F.lit(0)) for n, lv in zip(names, use)})
 
 
-def one_hot_long(df: DataFrame, key: str, col: str, levels: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
-    """Long form of :func:`one_hot`: one row per (key, level) for every level but the first."""
-    entries = [F.struct(F.lit(lv).alias("level"), F.coalesce((F.col(col) == F.lit(lv)).cast("int"), F.lit(0)).alias("indicator"))
-               for lv in list(levels)[1:]]
-    if not entries:
-        return df.select(key, *extra, F.lit(None).cast("string").alias("level"), F.lit(None).cast("int").alias("indicator")).limit(0)
-    return df.select(key, *extra, F.inline(F.array(*entries)))
+def one_hot_long(df: DataFrame, key: str, col: str, levels: Sequence[str] | Column, extra: Sequence[Column] = ()) -> DataFrame:
+    """Long form of :func:`one_hot`: one row per (key, level) for every level but the first.
+    ``levels`` is a list or an array column, such as :func:`profile.level_array` gives."""
+    known = levels if isinstance(levels, Column) else F.array(*[F.lit(lv) for lv in levels]).cast("array<string>")
+    others = F.slice(known, 2, F.size(known))
+    indicator = F.coalesce((F.col("__value") == F.col("level")).cast("int"), F.lit(0))
+    return (df.select(key, *extra, F.col(col).cast("string").alias("__value"), F.explode(others).alias("level"))
+            .withColumn("indicator", indicator).drop("__value"))
 
 
 def align_columns(df: DataFrame, cols: Sequence[str], fill: int | float = 0) -> DataFrame:

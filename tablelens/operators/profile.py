@@ -161,6 +161,13 @@ def level_list(df: DataFrame, col: str, max_levels: int = MAX_LEVELS) -> list[st
     return [r["v"] for r in rows]
 
 
+def level_array(df: DataFrame, col: str) -> Column:
+    """The sorted levels of ``col`` as one array that any query can use; they need no limit, as
+    they become rows there and not columns."""
+    values = df.where(F.col(col).isNotNull()).select(F.col(col).cast("string").alias("v")).distinct()
+    return values.agg(F.array_sort(F.collect_list("v"))).scalar()
+
+
 def describe_categorical(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, distinct values, most frequent value (ties: smallest value) and its frequency."""
     counts = level_counts(df, cols)

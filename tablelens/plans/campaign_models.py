@@ -47,16 +47,19 @@ def _split_800(spark: SparkSession, data_dir: str) -> DataFrame:
                         lambda: sampling.split_count(prepared_campaigns(spark, data_dir), "id", 800, SEED))
 
 
-def _tree_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    """Split campaigns with indicator columns for the training levels (first dropped)."""
-    split = _split_800(spark, data_dir)
-
-    def levels():
-        train = split.where(F.col("split") == "train")
-        return {c: level_list(train, c) for c in TREE_FACTORS}
-
-    lv = remembered(spark, "campaign_tree_levels", data_dir, levels)
-    frame = split
+def _train_800(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 800 training rows as a table of their own with one partition, so that a fit doesn't
+    start a task for every partition of all campaigns."""
+    return written_once(spark, "campaign_train_800", data_dir,
+                        lambda: _split_800(spark, data_dir).where(F.col("split") == "train").repartition(1))
+
+
+def _tree_frame(spark: SparkSession, data_dir: str, train_only: bool = False) -> tuple[DataFrame, list[str]]:
+    """Split campaigns, or only the training rows, with indicator columns for the training levels
+    (first dropped)."""
+    train = _train_800(spark, data_dir)
+    lv = remembered(spark, "campaign_tree_levels", data_dir, lambda: {c: level_list(train, c) for c in TREE_FACTORS})
+    frame = train if train_only else _split_800(spark, data_dir)
     names = list(TREE_NUMERIC)
     for c in TREE_FACTORS:
         frame = one_hot(frame, c, lv[c])
@@ -66,8 +69,8 @@ def _tree_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str
 
 def _fit(spark: SparkSession, data_dir: str, depth: int | None, impurity: str = "gini") -> trees.FittedTree:
     def build():
-        frame, names = _tree_frame(spark, data_dir)
-        return trees.fit_tree(frame.where(F.col("split") == "train"), "state", names, CLASSES, depth, impurity)
+        train, names = _tree_frame(spark, data_dir, train_only=True)
+        return trees.fit_tree(train, "state", names, CLASSES, depth, impurity)
 
     return remembered(spark, f"campaign_tree_{depth}_{impurity}", data_dir, build)
 
@@ -144,8 +147,8 @@ def _fold_accuracies(spark: SparkSession, data_dir: str, depths: list[int], fit_
     ``fit_depth`` per fold; shallower trees are its cuts."""
 
     def build():
-        frame, names = _tree_frame(spark, data_dir)
-        train = sampling.stratified_folds(frame.where(F.col("split") == "train"), "id", "state", 5)
+        train, names = _tree_frame(spark, data_dir, train_only=True)
+        train = sampling.stratified_folds(train, "id", "state", 5)
         train = train.cache()
 
         def one(fold: int) -> dict:

@@ -447,7 +447,7 @@ def campaign_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicator of each main category level (first level dropped) per prepared campaign,
     with the outcome as 0/1, in long form."""
     prepared = prepared_campaigns(spark, data_dir)
-    levels = profile.level_list(prepared, "main_category")
+    levels = profile.level_array(prepared, "main_category")
     success = (F.col("state") == "successful").cast("int").alias("success")
     return encoding.one_hot_long(prepared, "id", "main_category", levels, extra=[success])
 

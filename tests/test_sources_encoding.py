@@ -4,8 +4,9 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
-from tablelens.operators import encoding, evaluate, relate
+from tablelens.operators import encoding, evaluate, profile, relate
 from tablelens.operators.encoding import crossed, design_matrix
 from tablelens.sources import read_csv
 
@@ -79,3 +80,11 @@ def test_factor_levels_sorted_or_given(spark):
     given = encoding.factor_levels(df, ["f", "g"], levels={"g": ["y", "x", "z"]}).collect()
     codes = {(r["column_name"], r["level"]): r["code"] for r in given}
     assert codes[("g", "y")] == 0 and codes[("g", "z")] == 2 and codes[("f", "a")] == 0
+
+
+def test_long_indicators_of_many_levels(spark):
+    df = spark.range(10_001).select("id", F.format_string("%05d", "id").alias("c")).unionByName(spark.sql("SELECT 10001L AS id, CAST(NULL AS STRING) AS c"))
+    few = encoding.one_hot_long(df.where("id in (0, 7, 10001)"), "id", "c", profile.level_array(df, "c"))
+    assert few.count() == 3 * 10_000
+    assert [tuple(r) for r in few.where("indicator = 1").collect()] == [(7, "00007", 1)]
+    assert encoding.one_hot_long(df, "id", "c", []).count() == 0
