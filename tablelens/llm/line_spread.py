@@ -36,12 +36,12 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 
 
 def remove_widespread_lines(df: DataFrame, text: str = "text", site: str = "source", doc: str = "doc_id",
-                            min_sites: int = 10, min_chars: int = 16) -> DataFrame:
+                            min_sites: int = 10) -> DataFrame:
     """Remove lines shown by ``min_sites`` or more distinct sites from every document but the
     one with the smallest id that has them, and add ``n_lines`` and ``n_removed``.
 
-    Lines are compared without surrounding blanks; those under ``min_chars`` characters are too
-    common by chance and stay.  Keeping the first holder means that a text copied to many sites
+    Lines are compared without surrounding blanks, however short they are; blank lines stay.
+    Keeping the first holder means that a text copied to many sites
     survives once, whole.  Every input row gives one output row; a text whose lines all go
     becomes empty.  Null texts stay null with 0 lines, null sites count as no site, and rows
     with a null id never hold the kept occurrence unless no other row has the line.  Repeated
@@ -52,7 +52,7 @@ def remove_widespread_lines(df: DataFrame, text: str = "text", site: str = "sour
     trimmed = F.trim(F.col("__line"))
     lines = write_table(
         keyed.select("__doc", "__hash", F.col(site).alias("site"), F.posexplode(F.split(text, "\n")).alias("__at", "__line"))
-        .where(F.length(trimmed) >= min_chars)
+        .where(F.col("__line").rlike(r"\S"))
         .select("__doc", "__hash", "site", "__at", F.xxhash64(trimmed).alias("line")),
         "lines",
     )
