@@ -8,6 +8,7 @@ each filter's false positives, decide.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 from tablelens.llm.chars import code_slices, letters
 from tablelens.session import write_table
 
-SLOTS_LOG2 = 20
+MIN_SLOTS_LOG2 = 20
 HASHES = 3
+# Bound on the chance that a filter contains a trigram its language does not have.
+MAX_FALSE_POSITIVES = 0.01
 LANGUAGES_PER_WORD = 63
 UNKNOWN = "und"
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -48,11 +51,19 @@ def trigrams(text: str) -> np.ndarray:
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
-def slots_of(grams: np.ndarray) -> list[np.ndarray]:
-    """The slots of each trigram, one array per hash function."""
+def slots_log2(n_grams: int) -> int:
+    """Binary logarithm of the number of slots that keeps a filter of ``n_grams`` trigrams within
+    ``MAX_FALSE_POSITIVES``."""
+    filled = MAX_FALSE_POSITIVES ** (1 / HASHES)
+    # The margin covers chance: the share of filled slots varies a little around its mean.
+    return max(MIN_SLOTS_LOG2, math.ceil(math.log2(max(n_grams, 1) * 1.05 * HASHES / -math.log1p(-filled))))
+
+
+def slots_of(grams: np.ndarray, log2: int) -> list[np.ndarray]:
+    """The slots of each trigram among ``2**log2``, one array per hash function."""
     mixed = (grams ^ grams >> np.uint64(29)) * MULTIPLIERS[0]
     mixed ^= mixed >> np.uint64(32)
-    return [(mixed * m >> np.uint64(64 - SLOTS_LOG2)).astype(np.int64) for m in MULTIPLIERS[:HASHES]]
+    return [(mixed * m >> np.uint64(64 - log2)).astype(np.int64) for m in MULTIPLIERS[:HASHES]]
 
 
 def _count_trigrams(batches):
@@ -79,18 +90,20 @@ def learn_filters(df: DataFrame, text: str = "text", lang: str = "lang", typical
     """Learn the filters from all rows of ``df`` with a text and a language.
 
     A trigram enters a language's filter when its share there is at least ``typical`` times its
-    largest share in any language; this keeps out the odd foreign passage.  The filters have a
-    fixed size (``2**SLOTS_LOG2`` slots), whatever the corpus.
+    largest share in any language; this keeps out the odd foreign passage.  The number of slots
+    follows from the distinct trigrams of the language that has the most, so that no filter's
+    false positives exceed ``MAX_FALSE_POSITIVES`` however large the corpus is.
     """
     labelled = df.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).dropna()
     counts = write_table(
         labelled.mapInPandas(_count_trigrams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")),
         "trigrams",
     )
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    languages = tuple(sorted(r["lang"] for r in totals.select("lang").collect()))
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.count("gram").alias("distinct"))
+    sizes = {r["lang"]: r["distinct"] for r in totals.select("lang", "distinct").collect()}
+    languages, log2 = tuple(sorted(sizes)), slots_log2(max(sizes.values(), default=0))
     if not languages:
-        return LanguageFilters((), np.zeros((1, 1 << SLOTS_LOG2), np.int64), np.zeros(0))
+        return LanguageFilters((), np.zeros((1, 1 << log2), np.int64), np.zeros(0))
     share = counts.join(F.broadcast(totals), "lang").select("lang", "gram", (F.col("n") / F.col("total")).alias("share"))
     most = share.groupBy("gram").agg(F.max("share").alias("most"))
     chosen = share.join(most, "gram").where(F.col("share") >= typical * F.col("most"))
@@ -99,13 +112,15 @@ def learn_filters(df: DataFrame, text: str = "text", lang: str = "lang", typical
         index = {name: i for i, name in enumerate(languages)}
         for batch in batches:
             i = batch["lang"].map(index).to_numpy()
-            for slot in slots_of(batch["gram"].to_numpy().view(np.uint64)):
+            for slot in slots_of(batch["gram"].to_numpy().view(np.uint64), log2):
                 yield pd.DataFrame({"word": i // LANGUAGES_PER_WORD, "slot": slot, "bits": np.left_shift(1, i % LANGUAGES_PER_WORD)})
 
     used = chosen.select("lang", "gram").mapInPandas(to_slots, "word long, slot long, bits long")
-    rows = used.groupBy("word", "slot").agg(F.bit_or("bits").alias("bits")).toPandas()  # one row per used slot at most
-    slots = np.zeros((-(-len(languages) // LANGUAGES_PER_WORD), 1 << SLOTS_LOG2), np.int64)
-    slots[rows["word"].to_numpy(np.int64), rows["slot"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    rows = used.groupBy("word", "slot").agg(F.bit_or("bits").alias("bits")).toArrow()  # one row per used slot at most
+    # The narrowest integers that hold a bit for each language keep large filters small.
+    width = np.min_scalar_type((1 << min(LANGUAGES_PER_WORD, len(languages))) - 1)
+    slots = np.zeros((-(-len(languages) // LANGUAGES_PER_WORD), 1 << log2), width)
+    slots[rows["word"].to_numpy(), rows["slot"].to_numpy()] = rows["bits"].to_numpy().astype(width)
     filled = [(slots[i // LANGUAGES_PER_WORD] >> (i % LANGUAGES_PER_WORD) & 1).mean() for i in range(len(languages))]
     return LanguageFilters(languages, slots, np.array(filled) ** HASHES)
 
@@ -126,7 +141,7 @@ def identify_language(df: DataFrame, filters: LanguageFilters, text: str = "text
         model = shared.value
         if not len(grams) or not model.languages:
             return UNKNOWN, 0.0
-        at = slots_of(grams)
+        at = slots_of(grams, model.slots.shape[1].bit_length() - 1)
         hits = []
         for word in model.slots:
             contained = word[at[0]]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablelens.llm import words
 from tablelens.llm.jaccard import index_keys, near_duplicates
-from tablelens.llm.language import UNKNOWN, identify_language, learn_filters
+from tablelens.llm.language import MAX_FALSE_POSITIVES, UNKNOWN, identify_language, learn_filters
 from tablelens.llm.line_spread import remove_widespread_lines
 from tablelens.llm.mixing import mix_sources, repetition_rates
 from tablelens.llm.neighbours import nearest_neighbours
@@ -246,6 +246,16 @@ def test_languages_and_quality(spark, nothing):
     assert score_quality(nothing, nothing.select("doc_id")).count() == 0
 
 
+def test_language_filters_grow_with_their_trigrams(spark):
+    rng = np.random.default_rng(4)
+    many = ["".join(map(chr, rng.integers(0x4E00, 0x9F00, 20_000))) for _ in range(40)]
+    rows = [(t, "zh") for t in many] + [(t, "aa") for t in invented_language("abcdefgh", 20, 1)]
+    filters = learn_filters(spark.createDataFrame(rows, "text string, lang string"))
+    assert filters.false_positives.max() <= MAX_FALSE_POSITIVES
+    got = identify_language(spark.createDataFrame([(many[0],), (rows[-1][0],)], "text string"), filters).collect()
+    assert [r.lang_pred for r in got] == ["zh", "aa"]
+
+
 def test_neighbours_recall_and_exact_scores(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(3000, 16)) + 4 * rng.normal(size=(12, 16))[rng.integers(12, size=3000)]
