@@ -1,86 +1,153 @@
-"""Text quality from the perplexity of a character n-gram model trained on trusted text.
+"""Text quality from the perplexity of an n-gram model trained on trusted text.
 
-The model uses interpolated modified Kneser-Ney smoothing.  N-gram counts, continuation
-counts and context totals are Spark aggregates partitioned by n-gram.  The alphabet is closed
-(the most frequent characters of the trusted text and one symbol for all others), so the
-finished model has ``SYMBOLS ** ORDER`` entries however large the corpus is.  Every task can
-hold it, and documents are scored where they are read, without a shuffle of their n-grams.
+The model predicts each word from the two before it.  What it holds back for unseen words goes
+to a second model, which predicts the letters of a word one by one.  Both use interpolated
+modified Kneser-Ney smoothing and know no fixed vocabulary or alphabet: their counts are Spark
+tables that grow with the trusted text and never have to fit in one task.
+
+Documents are scored in parts of bounded size.  The distinct n-grams of a part are looked up in
+the counts, which are dealt over shards by n-gram, and the answers return to the part's texts.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
+import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.llm.chars import CODE_POINTS, code_slices
+from tablelens.llm.chars import CODE_POINTS
+from tablelens.llm.words import mix
 from tablelens.operators.relate import join_per_group
 from tablelens.session import write_table
 
-SYMBOLS = 48
-ORDER = 4
-FLUSH = 1 << 22
-
-
-@dataclass(frozen=True)
-class CharacterModel:
-    """``alphabet``: the code points of the symbols from 1 on; symbol 0 is any other character.
-    ``log_probability``: for each n-gram, whose code has its last symbol as the lowest digit."""
-
-    alphabet: np.ndarray
-    log_probability: np.ndarray
-
-    @cached_property
-    def symbols(self) -> np.ndarray:
-        """The symbol of each code point."""
-        table = np.zeros(CODE_POINTS, np.int64)
-        table[self.alphabet] = np.arange(1, len(self.alphabet) + 1)
-        return table
-
-    def ngrams(self, text: str):
-        """Codes of the n-grams of a text, slice by slice; each of its characters ends one."""
-        for codes in code_slices(" " * (ORDER - 1) + text, ORDER - 1):
-            of = self.symbols[codes]
-            code = of[:len(of) - ORDER + 1]
-            for k in range(1, ORDER):
-                code = code * SYMBOLS + of[k:len(of) - ORDER + 1 + k]
-            yield code
-
-    def perplexity(self, text: str | None) -> float | None:
-        """Perplexity per character, or None for a null or empty text."""
-        if not text:
-            return None
-        total, n = 0.0, 0
-        for code in self.ngrams(text):
-            total += float(self.log_probability[code].sum(dtype=np.float64))
-            n += len(code)
-        return float(np.exp(-total / n))
-
-
-def _count(texts: DataFrame, arrays, size: int) -> DataFrame:
-    """How often each value below ``size`` occurs in the arrays that ``arrays(text)`` yields;
-    each task counts in one array of that size."""
+WORDS, LETTERS = 3, 4  # tokens in the longest n-grams
+# One number for each kind and length of n-gram keeps their ids apart.
+SEEDS = {order: mix(np.arange(100 * order, 100 * order + order + 1, dtype=np.uint64)) for order in (WORDS, LETTERS)}
+START, END = np.uint64(0), CODE_POINTS
+PART_CHARS = 8 << 20
+SHARD_GRAMS = 4_000_000
+FIGURES = ("mass", "total", "held")
+
+
+class Tokens:
+    """The words of some texts and the letters of their distinct words, as hashes.
+
+    Every sequence follows ``order - 1`` start marks.  A text ends with an empty word and a word
+    with an end mark, so that the probabilities of all texts sum to 1."""
+
+    def __init__(self, texts: list[str]):
+        number: dict[str, int] = {"": 0}
+        found = [[number.setdefault(w, len(number)) for w in text.lower().split()] + [0] for text in texts]
+        self.lengths = np.array([len(f) for f in found], np.int64)
+        self.words = np.fromiter((w for f in found for w in f), np.int64, int(self.lengths.sum()))
+        self.letters = np.array([len(w) + 1 for w in number], np.int64)
+        hashes = pd.util.hash_array(np.array(list(number), object), categorize=False)
+        codes = np.full(int(self.letters.sum()), END, np.uint64)
+        inside = np.ones(len(codes), bool)
+        inside[np.cumsum(self.letters) - 1] = False
+        codes[inside] = np.frombuffer("".join(number).encode("utf-32-le", "surrogatepass"), np.uint32)
+        self.sequences = {WORDS: self._spread(hashes[self.words], self.lengths, WORDS),
+                          LETTERS: self._spread(mix(codes + np.uint64(1)), self.letters, LETTERS)}
+
+    @staticmethod
+    def _spread(tokens: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens with start marks before each sequence, and where the tokens are."""
+        at = np.arange(len(tokens)) + np.repeat(np.arange(1, len(lengths) + 1) * (order - 1), lengths)
+        spread = np.full(len(tokens) + len(lengths) * (order - 1), START)
+        spread[at] = tokens
+        return spread, at
+
+    def grams(self, order: int) -> list[np.ndarray]:
+        """For each length from 0 to ``order``, the id of the n-gram that ends at each place of the
+        sequences; the empty n-gram has one id for all places."""
+        spread = self.sequences[order][0]
+        total, ids = np.zeros(len(spread), np.uint64), [SEEDS[order][:1]]
+        for k in range(order):
+            total[k:] ^= _turned(spread[:len(spread) - k], k)
+            ids.append(total ^ SEEDS[order][k + 1])
+        return ids
+
+    def distinct(self) -> np.ndarray:
+        """The sorted ids of all n-grams that the texts' probabilities depend on."""
+        ids = np.sort(np.concatenate([ids for order in (WORDS, LETTERS) for ids in self.grams(order)]))
+        return ids[np.append(True, ids[1:] != ids[:-1])]
+
+    def _smoothed(self, order: int, ids: np.ndarray, figures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's probability from the counts, and the share that its contexts leave to
+        tokens without any."""
+        at = self.sequences[order][1]
+        empty, *grams = self.grams(order)
+        seen, left, context = 0.0, 1.0, figures[np.searchsorted(ids, empty)]
+        for gram in grams:
+            places = _places(ids, gram)
+            known, total = context[:, 1] > 0, np.maximum(context[:, 1], 1).astype(np.float64)
+            share = np.where(known, context[:, 2] / total, 1)
+            seen = np.where(known, figures[places[at], 0] / total, 0) + share * seen
+            left = left * share
+            context = figures[places[at - 1]]
+        return seen, left
+
+    def perplexities(self, ids: np.ndarray, figures: np.ndarray) -> np.ndarray:
+        """Perplexity per character of each text, where a run of white space is one character.
+        ``figures`` has a row of ``FIGURES`` for each of the ids in ``distinct()``."""
+        seen, left = self._smoothed(LETTERS, ids, figures)
+        letters = np.log(seen + left / (CODE_POINTS + 1))
+        spelled = np.add.reduceat(letters, np.cumsum(self.letters) - self.letters)[self.words]
+        seen, left = self._smoothed(WORDS, ids, figures)
+        with np.errstate(divide="ignore"):  # words without counts
+            logs = np.logaddexp(np.log(seen), np.log(left) + spelled)
+        first = np.cumsum(self.lengths) - self.lengths
+        return np.exp(-np.add.reduceat(logs, first) / np.add.reduceat(self.letters[self.words], first))
+
+
+def _turned(tokens: np.ndarray, k: int) -> np.ndarray:
+    return tokens << np.uint64(k) | tokens >> np.uint64(64 - k) if k else tokens
+
+
+def _places(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """``np.searchsorted``, several times faster because neighbouring searches are alike."""
+    order, places = np.argsort(wanted), np.empty(len(wanted), np.int64)
+    places[order] = np.searchsorted(ids, wanted[order])
+    return places
+
+
+def _id(tokens: list[str], order: int) -> Column:
+    """The id of an n-gram from the columns of its tokens, last one first, as in ``Tokens.grams``."""
+    turned = [F.shiftleft(t, k).bitwiseOR(F.shiftrightunsigned(t, 64 - k)) if k else F.col(t) for k, t in enumerate(tokens)]
+    return reduce(Column.bitwiseXOR, turned, F.lit(int(SEEDS[order][len(tokens)].view(np.int64))))
+
+
+def _count(texts: DataFrame, order: int) -> DataFrame:
+    """How often each n-gram of ``order`` tokens occurs, with its tokens ``t0`` (the last) and on."""
+    names = [f"t{k}" for k in range(order)]
 
     def count(batches):
-        total, held, length = np.zeros(size, np.int64), [], 0
+        held, size = [], 0
+
+        def flush():
+            tokens = Tokens(held)
+            spread, at = tokens.sequences[order]
+            _, first, which = np.unique(tokens.grams(order)[-1][at], return_index=True, return_inverse=True)
+            times = np.repeat(np.bincount(tokens.words, minlength=len(tokens.letters)), tokens.letters) if order == LETTERS else None
+            n = np.bincount(which, times).astype(np.int64)
+            return pd.DataFrame({name: spread[at[first] - k].view(np.int64) for k, name in enumerate(names)} | {"n": n})
+
         for batch in batches:
             for text in batch["text"]:
-                for part in arrays(text):
-                    held.append(part)
-                    length += len(part)
-                if length > FLUSH:
-                    total += np.bincount(np.concatenate(held), minlength=size)
-                    held, length = [], 0
+                held.append(text)
+                size += len(text)
+                if size >= PART_CHARS:
+                    yield flush()
+                    held, size = [], 0
         if held:
-            total += np.bincount(np.concatenate(held), minlength=size)
-        found = np.flatnonzero(total)
-        yield pd.DataFrame({"gram": found, "n": total[found]})
+            yield flush()
 
-    return texts.mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return texts.mapInPandas(count, ", ".join(f"{t} long" for t in names) + ", n long").groupBy(*names).agg(F.sum("n").alias("n"))
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -89,35 +156,80 @@ def _discounts(counts: DataFrame) -> list[float]:
     if not all(seen):
         return [0.5, 1.0, 1.5]  # too little text to estimate them
     y = seen[0] / (seen[0] + 2 * seen[1])
-    return [min(max(k - (k + 1) * y * seen[k] / seen[k - 1], 0.0), float(k)) for k in (1, 2, 3)]
-
-
-def train_model(trusted: DataFrame, text: str = "text") -> CharacterModel:
-    """Train on all non-null texts of ``trusted``; without any text every character is equally
-    likely."""
-    texts = trusted.select(F.col(text).alias("text")).dropna()
-    frequent = _count(texts, lambda t: code_slices(t, 0), CODE_POINTS).orderBy(F.desc("n"), "gram").limit(SYMBOLS - 1)
-    model = CharacterModel(np.array([r["gram"] for r in frequent.collect()], np.int64), np.empty(0))
-    counts = {ORDER: write_table(_count(texts, model.ngrams, SYMBOLS**ORDER), "ngrams")}
-    for k in range(ORDER - 1, 0, -1):  # lower orders count the different characters before an n-gram
-        counts[k] = counts[k + 1].groupBy((F.col("gram") % SYMBOLS**k).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
-
-    probability = np.full(1, 1 / SYMBOLS)
-    for k in range(1, ORDER + 1):
-        discounts, n = _discounts(counts[k]), F.col("n")
-        off = F.when(n == 1, discounts[0]).when(n == 2, discounts[1]).otherwise(discounts[2])
-        context = F.expr(f"gram div {SYMBOLS}").alias("context")
-        totals = counts[k].groupBy(context).agg(F.sum("n").alias("total"), F.sum(off).alias("off"))
-        own = counts[k].withColumn("context", context).join(totals, "context").select("gram", ((n - off) / F.col("total")).alias("own"))
-        backoff = np.ones(SYMBOLS ** (k - 1))
-        found = totals.select("context", (F.col("off") / F.col("total")).alias("backoff")).toArrow()
-        backoff[found["context"].to_numpy()] = found["backoff"].to_numpy()
-        # The next lower order of an n-gram leaves out its first symbol.
-        probability = (backoff[:, None] * np.tile(probability.reshape(-1, SYMBOLS) if k > 1 else probability[:, None].repeat(SYMBOLS, 1),
-                                                  (SYMBOLS if k > 1 else 1, 1))).ravel()
-        found = own.toArrow()
-        probability[found["gram"].to_numpy()] += found["own"].to_numpy()
-    return CharacterModel(model.alphabet, np.log(probability).astype(np.float32))
+    # Something is always held back, or unseen tokens would be impossible.
+    return [min(max(k - (k + 1) * y * seen[k] / seen[k - 1], 0.01), float(k)) for k in (1, 2, 3)]
+
+
+def train_model(texts: DataFrame) -> DataFrame:
+    """Train on the column ``text``, which has no nulls.  A row gives an n-gram's ``id`` and either
+    its discounted count (``mass``) or, as a context, the ``total`` of the counts after it and
+    what is ``held`` back of them.  Without any text the model is empty."""
+    rows = []
+    for order in (WORDS, LETTERS):
+        counts = _count(texts, order)
+        for k in range(order, 0, -1):
+            tokens, n = [f"t{j}" for j in range(k)], F.col("n")
+            if k < order:  # shorter n-grams count the different tokens before them
+                counts = counts.groupBy(*tokens).agg(F.count(F.lit(1)).alias("n"))
+            counts = write_table(counts, "ngrams")
+            discounts = _discounts(counts)
+            off = F.when(n == 1, discounts[0]).when(n == 2, discounts[1]).otherwise(discounts[2])
+            none = F.lit(0.0)
+            rows.append(counts.select(_id(tokens, order).alias("id"), (n - off).alias("mass"), none.alias("total"), none.alias("held")))
+            rows.append(counts.groupBy(_id(tokens[1:], order).alias("id")).agg(F.sum(n).cast("double").alias("total"), F.sum(off).alias("held"))
+                        .select("id", none.alias("mass"), "total", "held"))
+    return reduce(DataFrame.unionByName, rows).select("id", *[F.col(f).cast("float").alias(f) for f in FIGURES])
+
+
+def perplexities(texts: DataFrame, model: DataFrame) -> DataFrame:
+    """``row`` and ``perplexity`` of each distinct ``row`` of ``texts`` (columns ``row``, a hash, and
+    ``text``, neither null nor empty)."""
+    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    n_parts = math.ceil(chars / PART_CHARS) or 1
+    n_shards = math.ceil((model.count() + chars / 2) / SHARD_GRAMS) or 1
+    dealt = texts.select(F.pmod("row", F.lit(n_parts)).cast("int").alias("part"), "row", "text")
+
+    def distinct_rows(table):
+        rows, first = np.unique(table["row"].to_numpy(), return_index=True)
+        tokens = Tokens(table["text"].take(pa.array(first)).to_pylist())
+        ids = tokens.distinct()
+        return rows, tokens, ids, (ids >> np.uint64(33)) % np.uint64(n_shards)
+
+    def ask(table):
+        _, _, ids, shard = distinct_rows(table)
+        order = np.argsort(shard, kind="stable")
+        shards, first = np.unique(shard[order], return_index=True)
+        return pa.table({"shard": pa.array(shards.astype(np.int32)), "part": pa.array(np.full(len(shards), table["part"][0].as_py(), np.int32)),
+                         "ids": pa.array([i.tobytes() for i in np.split(ids[order], first[1:])], pa.binary())})
+
+    def answer(asked, known):
+        ids, which = np.unique(known["id"].to_numpy().view(np.uint64), return_inverse=True)
+        # The last row stands for all n-grams that the model doesn't have.
+        figures = np.zeros((len(ids) + 1, len(FIGURES)), np.float32)
+        for i, name in enumerate(FIGURES):
+            figures[:-1, i] = np.bincount(which, known[name].to_numpy(), len(ids))
+        found, padded = [], np.append(ids, np.uint64(0))
+        for wanted in asked["ids"]:
+            wanted = np.frombuffer(wanted.as_py(), np.uint64)
+            at = np.searchsorted(ids, wanted)  # both are sorted
+            at[padded[at] != wanted] = len(ids)
+            found.append(figures[at].tobytes())
+        return pa.table({"part": asked["part"], "shard": asked["shard"], "figures": pa.array(found, pa.binary())})
+
+    def score(table, answers):
+        if not table.num_rows:
+            return pa.table({"row": pa.array([], pa.int64()), "perplexity": pa.array([], pa.float64())})
+        rows, tokens, ids, shard = distinct_rows(table)
+        pieces = dict(zip(answers["shard"].to_pylist(), answers["figures"]))
+        figures = np.empty((len(ids), len(FIGURES)), np.float32)
+        order = np.argsort(shard, kind="stable")
+        figures[order] = np.concatenate([np.frombuffer(pieces[s].as_py(), np.float32) for s in sorted(pieces)]).reshape(-1, len(FIGURES))
+        return pa.table({"row": pa.array(rows), "perplexity": pa.array(tokens.perplexities(ids, figures))})
+
+    asked = dealt.groupBy("part").applyInArrow(ask, "shard int, part int, ids binary")
+    sharded = model.withColumn("shard", F.pmod(F.shiftrightunsigned("id", 33), F.lit(n_shards)).cast("int"))
+    answers = asked.groupBy("shard").cogroup(sharded.groupBy("shard")).applyInArrow(answer, "part int, shard int, figures binary")
+    return dealt.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(score, "row long, perplexity double")
 
 
 def score_quality(df: DataFrame, trusted: DataFrame, doc: str = "doc_id", text: str = "text", lang: str = "lang",
@@ -133,19 +245,20 @@ def score_quality(df: DataFrame, trusted: DataFrame, doc: str = "doc_id", text:
     its own; without any trusted document the threshold is null and all other texts are kept.
     Repeated rows are scored alike, and input columns named like an added one are replaced.
     """
+    row = F.xxhash64(F.col(doc), F.col(text))
     ids = trusted.select(F.col(doc).alias("__trusted")).dropna().distinct()
-    flagged = join_per_group(df.select(F.col(doc).alias("__trusted"), F.col(lang).alias("lang"), F.col(text).alias("text")), ids, ["__trusted"])
+    flagged = join_per_group(
+        df.select(F.col(doc).alias("__trusted"), F.col(lang).alias("lang"), F.col(text).alias("text"), row.alias("row")), ids, ["__trusted"])
     testing = F.pmod(F.xxhash64("__trusted"), F.lit(4)) == 0
-    shared = df.sparkSession.sparkContext.broadcast(train_model(flagged.where(~testing)))
-
-    @F.pandas_udf("double")
-    def perplexity(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.perplexity(t) for t in texts], dtype="float64")
+    model = write_table(train_model(flagged.where(~testing).select("text").dropna()), "model")
+    texts = df.select(row.alias("row"), F.col(text).alias("text")).where("text != ''")
+    scores = write_table(perplexities(texts, model), "perplexities")
 
-    known = write_table(flagged.where(testing).select("lang", perplexity("text").alias("p")).dropna(subset=["p"]), "trusted_perplexity")
+    known = write_table(flagged.where(testing).select("lang", "row").join(scores, "row").select("lang", F.col("perplexity").alias("p")), "trusted_perplexity")
     overall = known.agg(F.percentile_approx("p", quantile, 10_000)).first()[0]
     limits = known.groupBy("lang").agg(F.percentile_approx("p", quantile, 10_000).alias("__limit"))
-    scored = df.withColumns({"__lang": F.col(lang), "__p": perplexity(F.col(text))})
+    keyed = df.withColumns({"__lang": F.col(lang), "__row": row})
+    scored = keyed.join(scores.select(F.col("row").alias("__row"), F.col("perplexity").alias("__p")), "__row", "left")
     limit = F.coalesce(F.col("__limit"), F.lit(overall).cast("double"))
     kept = [c for c in df.columns if c.lower() not in ("perplexity", "threshold", "keep")]
     return join_per_group(scored, limits.withColumnRenamed("lang", "__lang"), ["__lang"], "left").select(

@@ -246,6 +246,19 @@ def test_languages_and_quality(spark, nothing):
     assert score_quality(nothing, nothing.select("doc_id")).count() == 0
 
 
+def test_quality_knows_words_their_order_and_every_script(spark):
+    latin = invented_language("abcdefgh", 300, 1)
+    cyrillic = invented_language("абвгдежзийклмнопрстуфхцчшщыэюя", 40, 2)
+    order = "the cat sat on the mat and saw a dog run to the old red barn"
+    rng = np.random.default_rng(6)
+    shuffled = " ".join(rng.permutation(order.split()))
+    gibberish = " ".join("".join(rng.permutation(list(w))) for w in cyrillic[0].split())  # made up for the test
+    rows = list(enumerate(latin + cyrillic + [order] * 40)) + [(1000, order), (1001, shuffled), (1002, cyrillic[0]), (1003, gibberish)]
+    df = spark.createDataFrame([(i, t, "aa") for i, t in rows], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.perplexity for r in score_quality(df, df.where("doc_id < 1000").select("doc_id")).collect()}
+    assert got[1001] > 1.5 * got[1000] and got[1003] > 3 * got[1002]
+
+
 def test_language_filters_grow_with_their_trigrams(spark):
     rng = np.random.default_rng(4)
     many = ["".join(map(chr, rng.integers(0x4E00, 0x9F00, 20_000))) for _ in range(40)]
