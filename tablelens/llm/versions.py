@@ -1,9 +1,12 @@
 """Document fingerprints that tell how far two versions differ, as invertible Bloom lookup tables.
 
-A text is the set of its paragraphs.  Each paragraph's digest is added to three cells of a
+A text is the set of its passages, a few words each.  A passage ends at the end of a line and
+after any word whose hash is the smallest around it, so an insertion changes only the passages
+near it.  Each
+passage's digest is added to three cells of a
 small table, and a cell keeps the number and the exclusive-or of its digests.  Subtracting the
 tables of two versions cancels what they share.  Cells left with one digest reveal it; removing
-it from its other cells reveals more, until the table is empty and the differing paragraphs are
+it from its other cells reveals more, until the table is empty and the differing passages are
 known.  Where too many differ for one table, the digests are dealt over more tables.
 
 Everything here is DataFrame work; no Python runs on the executors.
@@ -17,7 +20,11 @@ from pyspark.sql import functions as F
 from tablelens.operators.relate import join_per_group, null_safe_join
 from tablelens.session import write_table
 
-PARAGRAPH_CHARS = 200
+# Words on each side that a passage's last word is compared with; passages have about twice as many.
+REACH = 2
+# Scripts without blanks between words: each of their characters counts as a word.
+UNSPACED = r"\p{IsIdeographic}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"\s*(?:[{UNSPACED}]|[^\s{UNSPACED}]+)|\s+"
 TABLES, PLACE_BITS = 3, 4
 CELLS = TABLES << PLACE_BITS
 CHECK_BITS = 24
@@ -33,12 +40,22 @@ def _checked(digest: Column) -> Column:
     return F.shiftleft(kept, CHECK_BITS).bitwiseOR(F.xxhash64(kept).bitwiseAND(F.lit(CHECK)))
 
 
-def paragraph_digests(text: Column | str) -> Column:
-    """The distinct digests of a text's lines; long lines count as paragraphs of
-    ``PARAGRAPH_CHARS`` characters.  Null and empty texts have none."""
+def passage_digests(text: Column | str) -> Column:
+    """The distinct digests of a text's passages.  Null and empty texts have none."""
     text = F.col(text) if isinstance(text, str) else text
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"[^\n]{{1,{PARAGRAPH_CHARS}}}"), F.lit(0))
-    return F.array_distinct(F.transform(pieces, lambda p: _checked(F.xxhash64(p))))
+
+    def passages(words):
+        def smallest(hashes):
+            around = lambda i: F.slice(hashes, F.greatest(i - REACH, F.lit(1)), F.least(i, F.lit(REACH + 1)) + REACH)
+            return F.filter(F.sequence(F.lit(1), last), lambda i: (i == last) | (F.get(hashes, i - 1) == F.array_min(around(i))))
+
+        last = F.size(words)
+        ends = _once(F.transform(words, lambda w: F.xxhash64(w)), smallest)
+        return _once(ends, lambda e: F.transform(e, lambda end, i: _once(
+            F.when(i == 0, 0).otherwise(F.get(e, i - 1)), lambda start: _checked(F.xxhash64(F.slice(words, start + 1, end - start))))))
+
+    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line != "")
+    return F.array_distinct(F.flatten(F.transform(lines, lambda line: _once(F.regexp_extract_all(line, F.lit(WORD), F.lit(0)), passages))))
 
 
 def _cell(digest: Column, table: int) -> Column:
@@ -121,10 +138,10 @@ def _likeness(size: Column, differing: Column) -> Column:
 
 
 def compare_versions(pairs: DataFrame, key: list[str], a: str, b: str) -> DataFrame:
-    """Compare the paragraph digests in the arrays ``a`` and ``b`` of each row of ``pairs``.
+    """Compare the passage digests in the arrays ``a`` and ``b`` of each row of ``pairs``.
 
-    Returns the columns in ``key``, which must identify a row, ``differing`` (how many paragraphs
-    only one of the two has) and ``likeness`` (shared paragraphs among all, 0 to 1; 1 for two
+    Returns the columns in ``key``, which must identify a row, ``differing`` (how many passages
+    only one of the two has) and ``likeness`` (shared passages among all, 0 to 1; 1 for two
     empty texts).  One table for each version is tried first.  The pairs it is too small for
     are repeated with a table for every ``DIGESTS_PER_TABLE`` digests, and tables that still
     can't be emptied are dealt over two with other places, until none is left.

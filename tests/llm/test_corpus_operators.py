@@ -22,7 +22,7 @@ from tablelens.llm.packing import LONG_TEXT, pack_documents, token_encoder
 from tablelens.llm.quality import score_quality
 from tablelens.llm.substrings import remove_repeated_passages
 from tablelens.llm.url_filter import filter_urls
-from tablelens.llm.versions import compare_versions, fingerprint, paragraph_digests, sketch
+from tablelens.llm.versions import compare_versions, fingerprint, passage_digests, sketch
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, keep string, score double"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -156,17 +156,27 @@ def test_token_encoder_takes_long_blanks():
 def test_versions_match_set_similarity(spark, documents):
     rows = documents.select("doc_id", "text").dropDuplicates(["doc_id", "text"]).where("doc_id is not null")
     edited = rows.withColumns({
-        "id": F.col("doc_id"), "own": paragraph_digests("text"),
-        "other": paragraph_digests(F.when(F.col("doc_id") % 3 == 0, F.col("text")).otherwise(F.concat(F.lit("new\n"), F.expr("right(text, length(text) div 2)"))))})
+        "id": F.col("doc_id"), "own": passage_digests("text"),
+        "other": passage_digests(F.when(F.col("doc_id") % 3 == 0, F.col("text")).otherwise(F.concat(F.lit("new\n"), F.expr("right(text, length(text) div 2)"))))})
     got = {r.id: r for r in compare_versions(edited, ["id"], "own", "other").collect()}
     for r in edited.collect():
         a, b = set(r.own), set(r.other)
         assert got[r.id].differing == len(a ^ b)
         assert got[r.id].likeness == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
-    prints = rows.select("text", fingerprint(sketch(paragraph_digests("text"))).alias("f")).collect()
+    prints = rows.select("text", fingerprint(sketch(passage_digests("text"))).alias("f")).collect()
     assert all((a.f == b.f) for a, b in itertools.combinations(prints, 2) if a.text == b.text)
 
 
+def test_versions_share_passages_after_an_insertion_and_in_short_texts(spark):
+    words = [w for t in invented_texts(3, seed=8) for w in t.split()][:300]
+    long, short = " ".join(words), " ".join(words[:30])
+    rows = [(long, " ".join([*words[:3], "inserted", *words[3:]])), (short, " ".join(words[:20] + words[200:210])), ("word " * 500, "word " * 400 + long[:500]),
+            ("".join(map(chr, range(0x4E00, 0x4E80))), "".join(map(chr, [0x4E00, 0x5000, *range(0x4E01, 0x4E80)])))]
+    pairs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "id long, a string, b string")
+    got = {r.id: r.likeness for r in compare_versions(pairs.select("id", passage_digests("a").alias("a"), passage_digests("b").alias("b")), ["id"], "a", "b").collect()}
+    assert got[0] > 0.9 and got[1] > 0.2 and got[2] > 0 and got[3] > 0.8
+
+
 def test_url_rules(spark):
     urls = [None, "no scheme", "http://A.Example.ORG/es/1?x=/en/", "http://example.org", "https://x.org/en/12#a", "https://example.org/en/12",
             "http://notexample.org/es/", "ftp://org/", "http://b.com/de/?q", "http://org.com/fr", "http://é.com/fr/\n://x"]
