@@ -19,10 +19,10 @@ SKETCH_ERROR = 1.04 / 2 ** (SKETCH_LOG2 / 2)
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """The lines of ``lines`` (columns ``line``, ``site``, ``doc``) that at least ``min_sites``
-    distinct sites show, with ``first_doc``, the smallest ``doc`` that has them."""
+    """The lines of ``lines`` (columns ``line``, ``site``, ``holder``) that at least
+    ``min_sites`` distinct sites show, with ``first``, the smallest ``holder`` that has them."""
     spread = lines.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LOG2))).alias("sites"), F.min("doc").alias("first_doc"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LOG2))).alias("sites"), F.min("holder").alias("first"))
     margin = 1 + 4 * SKETCH_ERROR
     spread = write_table(spread.where(F.col("sites") >= min_sites / margin), "line_spread")
     near = spread.where(F.col("sites") <= min_sites * margin)
@@ -32,7 +32,7 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
         .where(F.col("exact_sites") >= min_sites)
     )
     sure = spread.where(F.col("sites") > min_sites * margin)
-    return sure.select("line", "first_doc").unionByName(near.join(exact, "line").select("line", "first_doc"))
+    return sure.select("line", "first").unionByName(near.join(exact, "line").select("line", "first"))
 
 
 def remove_widespread_lines(df: DataFrame, text: str = "text", site: str = "source", doc: str = "doc_id",
@@ -56,9 +56,11 @@ def remove_widespread_lines(df: DataFrame, text: str = "text", site: str = "sour
         .select("__doc", "__hash", "site", "__at", F.xxhash64(trimmed).alias("line")),
         "lines",
     )
-    spread = widespread_lines(lines.select("line", "site", F.col("__doc").alias("doc")), min_sites)
+    # Rows without an id come last, and the text decides between them.
+    holder = F.struct(F.col("__doc").isNull().alias("no_id"), F.col("__doc").alias("id"), F.col("__hash").alias("hash"))
+    spread = widespread_lines(lines.select("line", "site", holder.alias("holder")), min_sites)
     removed = (
-        lines.join(spread, "line").where(F.col("first_doc").isNull() | ~F.col("__doc").eqNullSafe(F.col("first_doc")))
+        lines.join(spread, "line").where(~holder.eqNullSafe(F.col("first")))
         .groupBy("__doc", "__hash").agg(F.collect_set("__at").alias("__removed"))
     )
     kept_columns = [c for c in df.columns if c.lower() not in ("n_lines", "n_removed")]

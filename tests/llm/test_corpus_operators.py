@@ -216,6 +216,12 @@ def test_short_widespread_lines_go_and_blank_lines_stay(spark):
     assert {r.doc_id: r.text for r in got} == {i: ("Log in\n" if i == 0 else "") + f"\n \t\nown line {i}" for i in range(5)}
 
 
+def test_widespread_line_without_ids_stays_once(spark):
+    rows = [(None, f"Seen everywhere.\nown {i}", f"s{i}") for i in range(5)]
+    got = remove_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"), min_sites=3).collect()
+    assert sum("Seen everywhere." in r.text for r in got) == 1 and sum(r.n_removed for r in got) == 4
+
+
 def test_mix_reaches_target_shares(spark, nothing):
     df = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 < 6, "hot").when(F.col("id") % 10 < 9, "mid").alias("source"))
     counts = {r["source"]: r["count"] for r in mix_sources(df, weights={"hot": 1, "mid": 3}).groupBy("source").count().collect()}
