@@ -41,22 +41,22 @@ def token_encoder(definition: str):
     """A function from text to token ids for the JSON definition of a byte-level BPE tokenizer.
 
     ``tiktoken`` encodes with the same vocabulary several times faster than ``tokenizers``,
-    which takes the texts with extremely long runs of white space.
+    which takes the texts with extremely long runs of white space.  Both read an added token that
+    a text spells out, such as ``<|endoftext|>``, as that token.
     """
     import tiktoken
     from tokenizers import Tokenizer
 
     parsed = json.loads(definition)
-    special = {t["content"] for t in parsed.get("added_tokens", [])}
+    special = {t["content"]: t["id"] for t in parsed.get("added_tokens", [])}
     ranks = byte_ranks({t: i for t, i in parsed["model"]["vocab"].items() if t not in special})
-    fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
     slow = Tokenizer.from_str(definition)
-    slow.encode_special_tokens = True
 
     def encode(text: str) -> list[int]:
         if len(text) >= LONG_TEXT and LONG_BLANK.search(text):
             return slow.encode(text, add_special_tokens=False).ids
-        return fast.encode_ordinary(text)
+        return fast.encode(text, allowed_special="all")
 
     return encode
 

@@ -120,7 +120,6 @@ def test_packing_is_a_round_trip(documents, nothing):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     pieces = pack_documents(documents, TOKENIZER, length=256).collect()
     streams = {}
     for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
@@ -148,9 +147,9 @@ def test_token_encoder_takes_long_blanks():
     definition = open(TOKENIZER, encoding="utf-8").read()
     text = "a" + " " * (2 * LONG_TEXT) + "<|endoftext|> b\n"
     slow = Tokenizer.from_str(definition)
-    slow.encode_special_tokens = True
     assert json.loads(definition)["model"]["type"] == "BPE"
-    assert token_encoder(definition)(text) == slow.encode(text, add_special_tokens=False).ids
+    for t in (text, "one <|endoftext|> two  <|endoftext|><|endoftext|>\n\nthree"):
+        assert token_encoder(definition)(t) == slow.encode(t, add_special_tokens=False).ids
 
 
 def test_versions_match_set_similarity(spark, documents):
