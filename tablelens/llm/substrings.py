@@ -1,10 +1,10 @@
-"""Removal of repeated passages by parsing documents against all earlier text.
+"""Removal of repeated passages by looking up every word window in all earlier text.
 
-The corpus is its own reference.  Reference blocks index the word windows of all documents by
-hash range, each with its earliest place.  A document is then parsed from left to right into
-factors, each reaching as far as its next window also occurs earlier.  A factor can change its
-source on the way: every window is looked up by itself, those across the joints of two sources
-too, so the spans are exact.
+The corpus is its own reference.  Buckets index the word windows of all documents by hash, each
+with its earliest place.  Every window of a document is looked up by itself, and the windows
+that occur earlier are united to spans.  There is no factoring into longest earlier matches, as
+relative Lempel-Ziv parsing has: where two factors with different sources meet, it can miss a
+repeated window across the joint, while separate lookups find each one.
 """
 
 from __future__ import annotations
