@@ -1,8 +1,8 @@
 """Ready-to-run jobs over a folder of corpus tables: ``(spark, data_dir) -> DataFrame``.
 
 The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``),
-``embeddings`` (``vec_id``, ``embedding``), ``pages`` (``page_id``, ``url``) and ``labels``
-(``doc_id``, ``quality``) as Parquet.
+``embeddings`` (``vec_id``, ``embedding``), ``pages`` (``page_id``, ``url``), ``labels`` (``doc_id``,
+``quality``) and ``benchmark`` (``item_id``, ``text``) as Parquet.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from tablelens.llm.line_spread import remove_widespread_lines
 from tablelens.llm.mixing import mix_sources
 from tablelens.llm.neighbours import nearest_neighbours
 from tablelens.llm.packing import pack_documents
+from tablelens.llm.phrase_index import find_passages
 from tablelens.llm.quality import score_quality
 from tablelens.llm.substrings import remove_repeated_passages
 from tablelens.llm.url_filter import filter_urls
@@ -97,3 +98,11 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicate documents that each document belongs to."""
     return near_duplicates(read(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in runs of ten words of the benchmark, and the items
+    that these come from."""
+    found = find_passages(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "n_near")
