@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablelens.llm.jaccard import near_duplicates
 from tablelens.llm.language import held_out, identify_language, learn_filters
+from tablelens.llm.lexical_search import search_documents
 from tablelens.llm.line_spread import remove_widespread_lines
 from tablelens.llm.mixing import mix_sources
 from tablelens.llm.neighbours import nearest_neighbours
@@ -106,3 +107,8 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_passages(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "n_near")
+
+
+def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that score highest for the words of each benchmark item."""
+    return search_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
