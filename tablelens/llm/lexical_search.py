@@ -1,8 +1,8 @@
 """Ranked search for words with exact scores, computed for few documents only.
 
-Each document is summarized by a sketch: its words are hashed to places, and a place holds the
-highest count of any word there.  A count sets the most that a word can add to the score, so a
-look at the places of a query's words bounds the score from above.  The documents with the highest
+Each document is summarized by a sketch: every word is hashed to three places, and a place holds the
+highest count of any word there.  The lowest count at a word's places sets the most that it can add to
+the score, so a look at the places of a query's words bounds the score from above.  The documents with the highest
 bounds are scored from their texts first.  The tenth best of these scores is a threshold that the
 answer has to reach, so only documents whose bound reaches it have to be scored as well.
 
@@ -21,7 +21,7 @@ from tablelens.llm.words import text_slices, word_hashes
 from tablelens.operators.relate import join_per_group
 from tablelens.session import write_table
 
-BLOCK = 1000  # queries that are answered together
+BLOCK = 250  # queries that are answered together
 FIRST = 50  # documents with the highest bounds that set a query's threshold
 FULL = 255  # count in a sketch that stands for itself and all higher ones
 HIGHEST = 10**6  # no count of a word adds more than this times its weight
@@ -43,6 +43,11 @@ def _impacts(counts: np.ndarray, m: np.ndarray) -> np.ndarray:
     return 10**9 * counts // (1000 * counts + 8 * m)
 
 
+def _places(terms: np.ndarray, size: int) -> list[np.ndarray]:
+    """The three places of each word in a sketch of ``size`` places, a power of two."""
+    return [(terms >> np.uint64(21 * k) & np.uint64(size - 1)).astype(np.int64) for k in range(3)]
+
+
 def build_sketches(df: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
     """``row`` (a hash of id and text), ``n`` (its words) and ``sketch`` of each row with words."""
 
@@ -52,9 +57,10 @@ def build_sketches(df: DataFrame, doc: str = "doc_id", text: str = "text") -> Da
             sketches = []
             for a, b in zip(first[:-1], first[1:]):
                 terms, counts = np.unique(words[a:b], return_counts=True)
-                # Four times as many places as words, so that few share one.
-                places = np.zeros(64 << max(0, (len(terms) // 16).bit_length()), np.uint8)
-                np.maximum.at(places, (terms & np.uint64(len(places) - 1)).astype(np.int64), np.minimum(counts, FULL).astype(np.uint8))
+                # At least 16 places for each word, so that a word without any rarely finds all three taken.
+                places, order = np.zeros(64 << (len(terms) // 4).bit_length(), np.uint8), np.argsort(counts)
+                for at in _places(terms[order], len(places)):
+                    places[at] = np.maximum(places[at], np.minimum(counts[order], FULL))  # of equal places, the last and highest stays
                 sketches.append(places.tobytes())
             found = pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(first), pa.int64()), pa.array(sketches, pa.binary())], names=["row", "n", "sketch"])
             yield found.filter(pc.greater(found["n"], 0))
@@ -75,20 +81,21 @@ class Queries:
         """Set the weights from the number of documents that hold each word, by its hash."""
         df = np.array([holders.get(int(t), 0) for t in self.vocabulary.view(np.int64)], np.float64)
         weights = np.floor(1000 * np.log((2.0 * self.documents + 2) / (2 * df + 1))).astype(np.int64)
-        self.weights = [weights[np.searchsorted(self.vocabulary, t)] for t in self.terms]
+        places = [np.searchsorted(self.vocabulary, t) for t in self.terms]
+        self.weights = [weights[at] for at in places]
+        self.share = np.zeros((len(weights), len(places)))  # each word's weight in each query
+        for q, at in enumerate(places):
+            self.share[at, q] = weights[at]
 
     def damping(self, n: np.ndarray) -> np.ndarray:
         return 10 + 90 * n * self.documents // self.length
 
     def bounds(self, places: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The most that each document (a row of equally many ``places``) can score for each query."""
-        share = np.zeros((places.shape[1], len(self.terms)))
-        for q, (terms, weights) in enumerate(zip(self.terms, self.weights)):
-            np.add.at(share[:, q], (terms & np.uint64(places.shape[1] - 1)).astype(np.int64), weights)
-        asked = np.flatnonzero(share.any(axis=1))
-        counts = places[:, asked].astype(np.int64)
+        first, second, third = _places(self.vocabulary, places.shape[1])
+        counts = np.minimum(np.minimum(places[:, first], places[:, second]), places[:, third]).astype(np.int64)
         # All sums stay below 2**53, so floating point keeps them exact.
-        return np.where(counts == FULL, HIGHEST, _impacts(counts, self.damping(n)[:, None])).astype(np.float64) @ share[asked]
+        return np.where(counts == FULL, HIGHEST, _impacts(counts, self.damping(n)[:, None])).astype(np.float64) @ self.share
 
     def scores(self, words: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """The scores of one document for the queries in ``wanted``."""
@@ -127,7 +134,7 @@ def _candidates(sketches: DataFrame, queries: Queries, least: np.ndarray, most:
             n, sizes = batch["n"].to_numpy(), pc.binary_length(batch["sketch"]).to_numpy()
             for size in np.unique(sizes):
                 own = np.flatnonzero(sizes == size)
-                for part in np.array_split(own, -(-len(own) * int(size) // (1 << 22))):
+                for part in np.array_split(own, -(-len(own) * (int(size) + 8 * len(queries.vocabulary)) // (1 << 24))):
                     places = np.frombuffer(b"".join(batch["sketch"].take(pa.array(part)).to_pylist()), np.uint8).reshape(-1, size)
                     bounds = queries.bounds(places, n[part])
                     reached = bounds >= least
