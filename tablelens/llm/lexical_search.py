@@ -49,24 +49,27 @@ def _places(terms: np.ndarray, size: int) -> list[np.ndarray]:
 
 
 def build_sketches(df: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
-    """``row`` (a hash of id and text), ``n`` (its words) and ``sketch`` of each row with words."""
+    """``row`` (a hash of id and text), ``n`` (its words) and the compressed ``sketch`` with its ``size``
+    of each row with words."""
 
     def summarize(batches):
         for batch in text_slices(batches, 1):
             words, first = _words(batch.column(1))
-            sketches = []
+            sketches, sizes = [], []
             for a, b in zip(first[:-1], first[1:]):
                 terms, counts = np.unique(words[a:b], return_counts=True)
                 # At least 16 places for each word, so that a word without any rarely finds all three taken.
                 places, order = np.zeros(64 << (len(terms) // 4).bit_length(), np.uint8), np.argsort(counts)
                 for at in _places(terms[order], len(places)):
                     places[at] = np.maximum(places[at], np.minimum(counts[order], FULL))  # of equal places, the last and highest stays
-                sketches.append(places.tobytes())
-            found = pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(first), pa.int64()), pa.array(sketches, pa.binary())], names=["row", "n", "sketch"])
+                sketches.append(pa.compress(places.tobytes(), "zstd", asbytes=True))
+                sizes.append(len(places))
+            found = pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(first), pa.int64()), pa.array(sizes, pa.int32()), pa.array(sketches, pa.binary())],
+                                                    names=["row", "n", "size", "sketch"])
             yield found.filter(pc.greater(found["n"], 0))
 
     rows = df.select(F.xxhash64(doc, text).alias("row"), F.col(text).alias("text"))
-    return write_table(rows.mapInArrow(summarize, "row long, n long, sketch binary"), "sketches")
+    return write_table(rows.mapInArrow(summarize, "row long, n long, size int, sketch binary"), "sketches")
 
 
 class Queries:
@@ -127,20 +130,21 @@ def _holders(df: DataFrame, text: str, vocabulary: np.ndarray) -> dict[int, int]
 
 def _candidates(sketches: DataFrame, queries: Queries, least: np.ndarray, most: int | None) -> DataFrame:
     """``row``, ``query`` and ``bound`` where the bound reaches the query's ``least``; with ``most``,
-    only the highest of each batch, which include the highest of all."""
+    only some of the highest, which include the highest of all."""
 
     def judge(batches):
+        enough = least
         for batch in batches:
-            n, sizes = batch["n"].to_numpy(), pc.binary_length(batch["sketch"]).to_numpy()
+            n, sizes = batch["n"].to_numpy(), batch["size"].to_numpy()
             for size in np.unique(sizes):
                 own = np.flatnonzero(sizes == size)
-                for part in np.array_split(own, -(-len(own) * (int(size) + 8 * len(queries.vocabulary)) // (1 << 24))):
-                    places = np.frombuffer(b"".join(batch["sketch"].take(pa.array(part)).to_pylist()), np.uint8).reshape(-1, size)
+                for part in np.array_split(own, -(-len(own) * (int(size) + 8 * len(queries.vocabulary)) // (1 << 22))):
+                    sketches = (pa.decompress(s, int(size), "zstd", asbytes=True) for s in batch["sketch"].take(pa.array(part)).to_pylist())
+                    places = np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, size)
                     bounds = queries.bounds(places, n[part])
-                    reached = bounds >= least
-                    if most and len(part) > most:
-                        reached &= bounds >= np.partition(bounds, -most, axis=0)[-most]
-                    at, query = np.nonzero(reached)
+                    if most and len(part) > most:  # what comes later has to beat these as well
+                        enough = np.maximum(enough, np.partition(bounds, -most, axis=0)[-most])
+                    at, query = np.nonzero(bounds >= enough)
                     yield pa.RecordBatch.from_arrays([batch["row"].take(pa.array(part[at])), pa.array(query.astype(np.int32)), pa.array(bounds[at, query].astype(np.int64))],
                                                      names=["row", "query", "bound"])
 
