@@ -31,6 +31,7 @@ from tablelens.operators.clean import (
     keep_values,
     latest_per_key,
     trim_zscore,
+    zscore_bounds,
     zscore_within,
 )
 from tablelens.operators.profile import group_median, group_sum, rate_by_group
@@ -125,6 +126,41 @@ def latest_rides(raw: DataFrame) -> DataFrame:
     return latest_per_key(raw, "ride_id", [parse_timestamp("ended_at"), F.col("ended_at")])
 
 
+def merged_rides(raw: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """One row per ride from its rows with the latest end: ``ended`` and, for each of ``columns``, the
+    greatest value that is not null."""
+    ended = parse_timestamp("ended_at")
+    latest = {name: F.max(F.struct(ended.alias("ended"), value.alias("value"))) for name, value in columns.items()}
+    merged = raw.groupBy("ride_id").agg(F.max(ended).alias("ended"), *[best["value"].alias(name) for name, best in latest.items()])
+    return merged
+
+
+def station_movements(raw: DataFrame) -> DataFrame:
+    """A row for each bike taken from a station (``change`` -1) or brought to one (+1), with its time."""
+    rides = merged_rides(raw, {"started": parse_timestamp("started_at"), "origin": F.col("start_station_id"), "target": F.col("end_station_id")})
+    taken = F.struct(F.col("origin").alias("station_id"), F.col("started").alias("at"), F.lit(-1).cast("long").alias("change"))
+    brought = F.struct(F.col("target").alias("station_id"), F.col("ended").alias("at"), F.lit(1).cast("long").alias("change"))
+    return rides.select(F.inline(F.array(taken, brought))).where("station_id is not null")
+
+
+def removed_trips(resolved: DataFrame) -> DataFrame:
+    """The rides that the preparation leaves out of ``resolved``, the de-duplicated rides with
+    features: the step that removes each, its distance and duration, and the z-score that a trim
+    judged it by."""
+    complete = resolved.where(end_present(resolved))
+    distance_mean, distance_sd = zscore_bounds(complete, "distance_miles")
+    far = ~zscore_within(complete, "distance_miles", DISTANCE_Z)
+    left = complete.where(~far)
+    duration_mean, duration_sd = zscore_bounds(left, "ride_duration_mins")
+    long = ~zscore_within(left, "ride_duration_mins", DURATION_Z)
+    reason = F.when(~end_present(resolved), "no_end").when(far, "distance").when(long, "duration")
+    zscore = F.when(F.col("reason") == "distance", (F.col("distance_miles") - distance_mean) / distance_sd).when(
+        F.col("reason") == "duration", (F.col("ride_duration_mins") - duration_mean) / duration_sd)
+    removed = resolved.withColumn("reason", reason).where("reason is not null")
+    return removed.select("ride_id", "reason", F.when(F.col("reason") != "no_end", F.col("distance_miles")).alias("distance_miles"),
+                          "ride_duration_mins", zscore.alias("zscore"))
+
+
 def end_present(df: DataFrame) -> Column:
     return F.col("end_lat").isNotNull() & F.col("end_lng").isNotNull()
 
@@ -214,3 +250,20 @@ def participation_breakdown(raw: DataFrame, level: str, keys: Sequence[str], cat
                             subtotals: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Sum of ``count_dem_group`` by ``keys`` at one geography level, subtotals removed."""
     return group_sum(subtotal_free(raw, category, period, level, subtotals), keys, "count_dem_group", "total")
+
+
+def representation(raw: DataFrame) -> DataFrame:
+    """Each demographic group's share of its program, place and year against its share of the
+    population, subtotals removed: both percentages, their odds ratio, and whether the group is
+    represented over, under or equal to its population."""
+    rows = distinct_participation(exclude_values(raw, {"program_office": SUBTOTAL_PROGRAMS, "dem_group": SUBTOTAL_GROUPS}))
+    base = [k for k in PARTICIPATION_KEYS if k != "dem_group"]
+    totals = rows.groupBy(*base).agg(F.sum("count_dem_group").alias("total"))
+    joined = null_safe_join(rows, totals, base)
+    share, population = F.col("share_pct"), F.col("pop_pct")
+    alone = F.col("count_dem_group") == F.col("total")
+    odds = F.when(~alone, F.try_divide(F.try_divide(share, 100 - share), F.try_divide(population, 100 - population)))
+    grade = F.when(share > population, "over").when(share < population, "under").when(share == population, "equal")
+    return joined.withColumn("share_pct", F.try_divide(100 * F.col("count_dem_group"), F.col("total"))).select(
+        "geography", "service_region", "state", "time_period", "dem_cat", "dem_group", "program_office", "share_pct", "pop_pct",
+        odds.alias("odds_ratio"), grade.alias("represented"))

@@ -16,14 +16,14 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import replace_values
+from tablelens.functions.columns import days_between, replace_values
 from tablelens.operators import diagnostics, evaluate, sampling, trees
 from tablelens.operators.encoding import design_matrix, one_hot, sanitize
 from tablelens.operators.profile import level_list
 from tablelens.operators.relate import null_safe_join
-from tablelens.operators.glm import fit_logistic, fit_logit_glm, normal_p, odds_ratios, probability
+from tablelens.operators.glm import fit_logistic, fit_logit_glm, normal_p, odds_ratios, probability, score_rows
 from tablelens.operators.selection import forward_select, numeric_design
-from tablelens.plans.tables import prepared_campaigns
+from tablelens.plans.tables import distinct_campaigns, prepared_campaigns
 from tablelens.session import remembered, written_once
 
 SEED = 42
@@ -438,3 +438,24 @@ def us_selected_vif(spark: SparkSession, data_dir: str) -> DataFrame:
     features = next((s.features for s in path if s.step == best), [])
     rows, _ = _us_indicator_rows(spark, data_dir)
     return diagnostics.vif(rows.where(F.col("split") == "train"), features)
+
+
+# ------------------------------------------------------------------ campaigns that still run
+
+
+def live_campaign_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of success of every campaign that still runs, from a model of all finished ones
+    that uses only what is known at launch: duration, goal and main category.  A category that no
+    finished campaign has gets the baseline's probability, and a null duration gets none."""
+    finished = prepared_campaigns(spark, data_dir)
+    goal = F.log10(1 + F.col("usd_goal_real"))
+    levels = level_list(finished, "main_category")
+    design = design_matrix([("duration",), ("log_goal",), ("main_category",)], {"main_category": levels})
+
+    def fit():
+        return fit_logistic(finished.withColumn("log_goal", goal), success(), design)
+
+    model = remembered(spark, "launch_model", data_dir, fit)
+    live = distinct_campaigns(spark, data_dir).where("state = 'live'").select(
+        "id", "main_category", goal.alias("log_goal"), days_between("launched", "deadline").alias("duration"))
+    return score_rows(live, design, model.estimates, 0.5, CLASSES).select("id", "main_category", "probability", "predicted")

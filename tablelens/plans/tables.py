@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablelens.operators import workflows as wf
 from tablelens.session import written_once
@@ -37,5 +38,12 @@ def prepared_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return written_once(spark, "prepared_trips", data_dir, build)
 
 
+def monthly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip analysis table with the calendar ``month`` of each trip's start."""
+    resolved = resolved_rides(spark, data_dir)
+    trips = wf.trim_trips(resolved.where(wf.end_present(resolved)))
+    return trips.select(*wf.TRIP_COLUMNS, F.date_format("started", "yyyy-MM").alias("month"))
+
+
 def participation(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_participation(spark, data_dir)

@@ -17,8 +17,9 @@ from tablelens.operators import diagnostics, evaluate, trees
 from tablelens.operators.encoding import Design, crossed, design_matrix
 from tablelens.operators.profile import level_list
 from tablelens.operators.glm import GlmFit, coefficient_table, fit_logit_glm, fit_models, odds_ratios, probability, score_rows
+from tablelens.operators.growing import score_next_period
 from tablelens.operators.sampling import random_folds
-from tablelens.plans.tables import prepared_trips
+from tablelens.plans.tables import monthly_trips, prepared_trips
 from tablelens.session import remembered
 
 SEED = 42
@@ -242,3 +243,9 @@ def trip_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     model: how much each trip characteristic multiplies the odds that a ride is a member's."""
     fit = chosen_fit(spark, data_dir)
     return odds_ratios(spark, fit.terms, fit.estimates)
+
+
+def trip_next_month_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the chosen rider-type model does on rides that it hasn't seen: for each month but the
+    first, fitted on all earlier months and scored on that one."""
+    return score_next_period(monthly_trips(spark, data_dir), "month", member(), chosen_design(spark, data_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablelens.functions.columns import interaction_label, percent_label
 from tablelens.operators import profile, relate, sampling
 from tablelens.operators import workflows as wf
+from tablelens.operators.balance import running_extremes
 from tablelens.plans.tables import prepared_trips, resolved_rides
 from tablelens.session import is_folder, lasting_path, source_state
 from tablelens.sources import read_rides
@@ -304,3 +305,42 @@ DAYTYPE_RIDER_BIKE_COUNTS_SQL = _with_prepared("""
 SELECT day_type, member_casual || '.' || rideable_type AS rider_bike, COUNT(*) AS rides
 FROM prepared GROUP BY day_type, member_casual, rideable_type
 """)
+
+
+def station_bike_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes taken from and brought to each station, and the deepest shortage and surplus that built
+    up, with the time of the shortage: how many bikes must be moved there, and by when."""
+    extremes = running_extremes(wf.station_movements(read_rides(spark, data_dir)), "station_id", "at", "change")
+    return extremes.select("station_id", F.col("lost").alias("departures"), F.col("gained").alias("arrivals"), "net", "lowest", "highest", "lowest_at")
+
+
+STATION_BIKE_BALANCE_SQL = """
+WITH sent AS (SELECT *, TRY_CAST(ended_at AS TIMESTAMP) AS ended FROM rides
+              QUALIFY ended IS NOT DISTINCT FROM MAX(ended) OVER (PARTITION BY ride_id)),
+ride AS (SELECT ride_id, MAX(TRY_CAST(started_at AS TIMESTAMP)) AS started, MAX(ended) AS ended, MAX(start_station_id) AS origin,
+                MAX(end_station_id) AS target FROM sent GROUP BY ride_id),
+moved AS (SELECT origin AS station_id, started AS moment, -1 AS change FROM ride WHERE origin IS NOT NULL
+          UNION ALL SELECT target, ended, 1 FROM ride WHERE target IS NOT NULL),
+instant AS (SELECT station_id, moment, SUM(change) AS change, COUNT(*) FILTER (WHERE change < 0) AS taken, COUNT(*) FILTER (WHERE change > 0) AS brought
+            FROM moved GROUP BY station_id, moment),
+running AS (SELECT *, SUM(change) OVER (PARTITION BY station_id ORDER BY moment NULLS FIRST) AS balance FROM instant)
+SELECT station_id, SUM(taken)::BIGINT AS departures, SUM(brought)::BIGINT AS arrivals, SUM(change)::BIGINT AS net,
+       LEAST(MIN(balance), 0)::BIGINT AS lowest, GREATEST(MAX(balance), 0)::BIGINT AS highest,
+       CASE WHEN MIN(balance) < 0 THEN ARG_MIN(moment, (balance, moment)) END AS lowest_at
+FROM running GROUP BY station_id
+"""
+
+
+def removed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ride that the preparation throws out, with the step and the figures that decided."""
+    return wf.removed_trips(resolved_rides(spark, data_dir))
+
+
+REMOVED_TRIPS_SQL = _with_prepared("""
+SELECT ride_id, 'no_end' AS reason, NULL::DOUBLE AS distance_miles, ride_duration_mins, NULL::DOUBLE AS zscore
+FROM resolved WHERE end_lat IS NULL OR end_lng IS NULL
+UNION ALL SELECT ride_id, 'distance', distance_miles, ride_duration_mins, (distance_miles - m) / s
+FROM complete, s1 WHERE ABS((distance_miles - m) / NULLIF(s, 0)) > 3
+UNION ALL SELECT ride_id, 'duration', distance_miles, ride_duration_mins, (ride_duration_mins - m) / s
+FROM t1, s2 WHERE ABS((ride_duration_mins - m) / NULLIF(s, 0)) > 2
+""")
