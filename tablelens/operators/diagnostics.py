@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.stats import chi2_upper_tail, t_two_sided_p
 from tablelens.operators.encoding import Design
-from tablelens.operators.glm import fit_models, information_matrix
+from tablelens.operators.glm import information_matrix
+from tablelens.operators.joint import fit_models
 
 
 def gram_matrix(df: DataFrame, cols: Sequence[str], centered: bool = False) -> np.ndarray:
@@ -162,7 +163,7 @@ def gvif(df: DataFrame, design: Design, estimates: Sequence[float], terms: Seque
 
 def analysis_of_deviance(df: DataFrame, label: Column, term_lists: Mapping[str, Sequence[tuple[str, ...]]],
                          factors: Mapping[str, Sequence[str]], pairs: Sequence[tuple[str, str]] | None = None) -> DataFrame:
-    """Fit each named model (unpenalised logistic, concurrently) and compare pairs of them by
+    """Fit each named model (unpenalised logistic, all together) and compare pairs of them by
     the change in deviance and parameters with its chi-square p; by default each model
     against the next, as an analysis-of-deviance table lists them."""
     fits = fit_models(df, label, term_lists, factors)

@@ -8,68 +8,15 @@ sums of all later periods.
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.operators.encoding import Design
+from tablelens.operators.joint import Model, fit_jointly
 from tablelens.operators.ordered import ROWS_PER_BUCKET, running_totals
 from tablelens.session import write_table
 
 
-def _sums(rows: DataFrame, models: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    """Log-loss, gradient and Hessian of each model over the rows of earlier periods.  ``rows``
-    holds ``period`` (a number), ``y`` and the array ``x``."""
-    width = len(next(iter(models.values())))
-    length = 1 + width + width * width
-
-    def add_up(batches):
-        sums = {m: np.zeros(length) for m in models}
-        for batch in batches:
-            period = batch["period"].to_numpy()
-            order = np.argsort(period, kind="stable")
-            x = batch["x"].flatten().to_numpy().reshape(-1, width)[order]
-            period, y = period[order], batch["y"].to_numpy()[order]
-            for m, b in models.items():
-                n = np.searchsorted(period, m)  # rows of earlier periods come first
-                margin = x[:n] @ b
-                p = np.exp(-np.logaddexp(0, -margin))
-                sums[m][0] += (np.logaddexp(0, margin) - y[:n] * margin).sum()
-                sums[m][1:1 + width] += x[:n].T @ (p - y[:n])
-                sums[m][1 + width:] += ((x[:n].T * (p * (1 - p))) @ x[:n]).ravel()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(list(sums), length).astype(np.int32)), pa.array(np.tile(np.arange(length, dtype=np.int32), len(sums))), pa.array(np.concatenate([*sums.values()]))],
-            names=["model", "at", "value"])
-
-    total = {m: np.zeros(length) for m in models}
-    for r in rows.mapInArrow(add_up, "model int, at int, value double").groupBy("model", "at").agg(F.sum("value").alias("value")).collect():
-        total[r["model"]][r["at"]] = r["value"]
-    return total
-
-
-def fit_on_earlier(rows: DataFrame, periods: int, width: int, max_iter: int = 50, tol: float = 1e-12) -> dict[int, np.ndarray]:
-    """Maximum-likelihood coefficients for each period from 1 on, from the rows of all periods
-    before it.  Coefficients that the rows leave undetermined are the smallest that fit."""
-    at = {m: np.zeros(width) for m in range(1, periods)}
-    last: dict[int, tuple] = {}
-    unfinished = set(at)
-    for _ in range(max_iter):
-        if not unfinished:
-            break
-        for m, s in _sums(rows, {m: at[m] for m in sorted(unfinished)}).items():
-            if m in last and s[0] > last[m][1] * (1 + 1e-12):
-                start, before, step = last[m]
-                last[m], at[m] = (start, before, step / 2), start + step / 2  # too far: try half the step
-                continue
-            gradient, hessian = s[1:1 + width], s[1 + width:].reshape(width, width)
-            scale = 1 / np.sqrt(np.maximum(np.diag(hessian), 1e-12))
-            step = -scale * np.linalg.lstsq(hessian * np.outer(scale, scale), scale * gradient, rcond=1e-12)[0]
-            last[m], at[m] = (at[m], s[0], step), at[m] + step
-            if -gradient @ step <= tol * max(1.0, s[0]):
-                unfinished.discard(m)
-    return at
-
-
 def score_next_period(df: DataFrame, period: str, label: Column, design: Design, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """For each value of ``period`` but the first, fit the design on all earlier rows and score its own.
 
@@ -84,7 +31,10 @@ def score_next_period(df: DataFrame, period: str, label: Column, design: Design,
     counts = known.groupBy("name").agg(F.count(F.lit(1)).alias("n")).orderBy("name").collect()
     numbers = spark.createDataFrame([(r["name"], i) for i, r in enumerate(counts)], f"name {df.schema[period].dataType.simpleString()}, period int")
     rows = write_table(known.join(F.broadcast(numbers), "name").select("period", "y", "x"), "design_by_period")
-    fitted = fit_on_earlier(rows, len(counts), len(design.columns))
+    columns = [(i,) for i in range(len(design.columns))]
+    fits = fit_jointly(rows, [Model(columns, m) for m in range(1, len(counts))])
+    # Columns that the earlier rows leave undetermined don't count.
+    fitted = {m: np.nan_to_num(fit.estimates) for m, fit in enumerate(fits, start=1)}
     before = np.cumsum([0, *[r["n"] for r in counts]])
     models = spark.createDataFrame([(counts[m]["name"], m, int(before[m]), b.tolist()) for m, b in fitted.items()],
                                    f"name {df.schema[period].dataType.simpleString()}, period int, train_rows long, b array<double>")

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tablelens.operators import diagnostics, evaluate, trees
 from tablelens.operators.encoding import Design, crossed, design_matrix
 from tablelens.operators.profile import level_list
-from tablelens.operators.glm import GlmFit, coefficient_table, fit_logit_glm, fit_models, odds_ratios, probability, score_rows
+from tablelens.operators.glm import GlmFit, coefficient_table, fit_logit_glm, odds_ratios, probability, score_rows
 from tablelens.operators.growing import score_next_period
+from tablelens.operators.joint import fit_models
 from tablelens.operators.sampling import random_folds
 from tablelens.plans.tables import monthly_trips, prepared_trips
 from tablelens.session import remembered
@@ -137,7 +138,7 @@ def trip_gvif(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _candidate_fits(spark: SparkSession, data_dir: str) -> dict[str, GlmFit]:
-    """The eleven candidate models, fitted concurrently once per session."""
+    """The eleven candidate models, fitted together once per session."""
     return remembered(spark, "trip_candidate_fits", data_dir,
                       lambda: fit_models(prepared_trips(spark, data_dir), member(), CANDIDATES, _factors(spark, data_dir)))
 

@@ -1,4 +1,5 @@
-"""Running balances, models tested on the next period, and forecasts of open campaigns."""
+"""Running balances, models fitted together or tested on the next period, and forecasts of open
+campaigns."""
 
 from __future__ import annotations
 
@@ -10,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelens.operators.balance import running_extremes
-from tablelens.operators.encoding import design_matrix
+from tablelens.operators.encoding import crossed, design_matrix
 from tablelens.operators.glm import fit_logit_glm
 from tablelens.operators.growing import score_next_period
+from tablelens.operators.joint import fit_models
 from tablelens.plans import campaign_models, trip_models
 from tablelens.plans.tables import distinct_campaigns, monthly_trips, prepared_trips
 
@@ -76,3 +78,29 @@ def test_live_campaigns_get_a_forecast(spark, mid_dir):
     live = {r.id for r in distinct_campaigns(spark, mid_dir).where("state = 'live'").collect()}
     assert {r.id for r in got} == live and len(got) == len(live)
     assert all(0 < r.probability < 1 and r.predicted == ("successful" if r.probability > 0.5 else "failed") for r in got)
+
+
+def test_joint_fits_equal_separate_ones(spark):
+    rng = np.random.default_rng(5)
+    kinds, sizes = ["a", "b", "c"], ["s", "m"]
+    rows = []
+    for _ in range(1500):
+        k, s, x, z = str(rng.choice(kinds)), str(rng.choice(sizes)), float(rng.normal()), float(rng.normal(5, 40))
+        rows.append((k, s, x, z, 2 * x, int(rng.random() < 1 / (1 + np.exp(0.4 - x + 0.01 * z * (k == "c") - (s == "m"))))))
+    rows += [("a", "s", None, 1.0, 1.0, 1), ("a", "s", 1.0, 1.0, 2.0, None)]
+    df = spark.createDataFrame(rows, "kind string, size string, x double, z double, twice double, y int")
+    factors = {"kind": [*kinds, "unseen"], "size": sizes}
+    terms = {"small": [("x",)], "all": crossed("kind", "size", "x", "z"), "dependent": [("x",), ("twice",), ("kind",)], "none": []}
+    got = fit_models(df, F.col("y"), terms, factors)
+    known = df.dropna()
+    for name, own in terms.items():
+        if not own:
+            assert got[name].deviance == pytest.approx(got[name].null_deviance)
+            continue
+        alone = fit_logit_glm(known, F.col("y"), design_matrix(own, factors))
+        assert got[name].terms == alone.terms and got[name].df_residual == alone.df_residual and got[name].n == alone.n
+        assert (got[name].deviance, got[name].null_deviance, got[name].aic) == (
+            pytest.approx(alone.deviance, rel=1e-8), pytest.approx(alone.null_deviance, rel=1e-8), pytest.approx(alone.aic, rel=1e-8))
+        for mine, theirs in ((got[name].estimates, alone.estimates), (got[name].std_errors, alone.std_errors)):
+            assert [v is None for v in mine] == [v is None for v in theirs]
+            assert [v for v in mine if v is not None] == pytest.approx([v for v in theirs if v is not None], rel=1e-5, abs=1e-7)
