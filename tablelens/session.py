@@ -12,6 +12,7 @@ import hashlib
 import tempfile
 import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,6 +78,19 @@ def write_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(_write(df, name))
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession):
+    """While this lasts, remove a job's shuffle files when the job ends, for work in several stored
+    steps whose shuffles would together take much more disk than any one of them."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def source_state(spark: SparkSession, folder: str) -> str:
     """What tells a folder's present contents from earlier ones: the number and size of all
     files in it and the newest change of a table."""
