@@ -2,10 +2,16 @@
 
 Each stage takes ``(spark, docs, data_dir)``, where ``docs`` is what the stage before it kept, and
 returns a DataFrame.  ``run`` stores the result of every stage before the next one reads it.
+
+All stages but the last return the columns that they were given.  Null and empty texts have no
+language and go with the first stage; later stages keep them.  Repeated rows are near duplicates of
+each other, so one stays.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +28,30 @@ from tablelens.session import write_table
 MIN_LANGUAGE_SCORE = 0.3
 
 
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def _beside_own_columns(stage):
+    """Let a stage work while the columns that it doesn't know have other names, so that none of
+    them meets a column that the stage makes."""
+
+    @wraps(stage)
+    def kept(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        hidden = {name: f"__own_{i}" for i, name in enumerate(docs.columns) if name not in COLUMNS}
+        done = stage(spark, docs.withColumnsRenamed(hidden), data_dir)
+        return done.withColumnsRenamed({new: old for old, new in hidden.items()})
+
+    return kept
+
+
+@_beside_own_columns
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those that fit none of the corpus' languages."""
     judged = identify_language(docs, learn_filters(docs))
     return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(*docs.columns)
 
 
+@_beside_own_columns
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove lines that many sources show, and the documents that had nothing else."""
     cleaned = remove_widespread_lines(docs)
@@ -35,6 +59,7 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
     return cleaned.where(~emptied).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+@_beside_own_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest id."""
     kept = near_duplicates(docs).where("is_first").select("doc_id", "text_hash").distinct()
@@ -42,6 +67,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return rows.dropDuplicates(["doc_id", "text_hash"]).select(*docs.columns)
 
 
+@_beside_own_columns
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat documents so that each source weighs the square root of its size, and shuffle."""
     return mix_sources(docs)

@@ -24,7 +24,8 @@ from tablelens.session import write_table
 REACH = 2
 # Scripts without blanks between words: each of their characters counts as a word.
 UNSPACED = r"\p{IsIdeographic}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-WORD = rf"\s*(?:[{UNSPACED}]|[^\s{UNSPACED}]+)|\s+"
+# Where a word ends: before a blank, and around characters that count as words.
+WORD_END = rf"(?<=\S)(?=\s)|(?<=[{UNSPACED}])(?=\S)|(?<=\S)(?=[{UNSPACED}])"
 TABLES, PLACE_BITS = 3, 4
 CELLS = TABLES << PLACE_BITS
 CHECK_BITS = 24
@@ -44,18 +45,17 @@ def passage_digests(text: Column | str) -> Column:
     """The distinct digests of a text's passages.  Null and empty texts have none."""
     text = F.col(text) if isinstance(text, str) else text
 
-    def passages(words):
-        def smallest(hashes):
-            around = lambda i: F.slice(hashes, F.greatest(i - REACH, F.lit(1)), F.least(i, F.lit(REACH + 1)) + REACH)
-            return F.filter(F.sequence(F.lit(1), last), lambda i: (i == last) | (F.get(hashes, i - 1) == F.array_min(around(i))))
+    def cut(words):
+        """The line with a line end after each passage."""
+        def marked(hashes):
+            around = lambda i: F.least(*[F.get(hashes, i + k) for k in range(-REACH, REACH + 1)])  # ignores places beyond the line
+            return F.transform(words, lambda word, i: F.when(F.get(hashes, i) == around(i), F.concat(word, F.lit("\n"))).otherwise(word))
 
-        last = F.size(words)
-        ends = _once(F.transform(words, lambda w: F.xxhash64(w)), smallest)
-        return _once(ends, lambda e: F.transform(e, lambda end, i: _once(
-            F.when(i == 0, 0).otherwise(F.get(e, i - 1)), lambda start: _checked(F.xxhash64(F.slice(words, start + 1, end - start))))))
+        return F.array_join(_once(F.transform(words, lambda word: F.xxhash64(word)), marked), "")
 
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line != "")
-    return F.array_distinct(F.flatten(F.transform(lines, lambda line: _once(F.regexp_extract_all(line, F.lit(WORD), F.lit(0)), passages))))
+    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: _once(F.split(line, WORD_END), cut))
+    passages = F.filter(F.split(F.array_join(lines, "\n"), "\n"), lambda passage: passage != "")
+    return F.array_distinct(F.transform(passages, lambda passage: _checked(F.xxhash64(passage))))
 
 
 def _cell(digest: Column, table: int) -> Column:
@@ -142,15 +142,16 @@ def compare_versions(pairs: DataFrame, key: list[str], a: str, b: str) -> DataFr
 
     Returns the columns in ``key``, which must identify a row, ``differing`` (how many passages
     only one of the two has) and ``likeness`` (shared passages among all, 0 to 1; 1 for two
-    empty texts).  One table for each version is tried first.  The pairs it is too small for
-    are repeated with a table for every ``DIGESTS_PER_TABLE`` digests, and tables that still
-    can't be emptied are dealt over two with other places, until none is left.
+    empty texts).  Pairs with at most ``CELLS`` digests are tried with one table for each version.
+    Longer ones, and those it is too small for, get a table for every ``DIGESTS_PER_TABLE``
+    digests, and tables that can't be emptied are dealt over two with other places, until none
+    is left.
     """
-    size = (F.size(a) + F.size(b)).alias("size")
+    size = F.size(a) + F.size(b)
+    failed = F.col("peeled").isNull() | (F.size("peeled.left") > 0)
     first = write_table(
-        pairs.select(*key, a, b, size, peel(subtract(sketch(a), sketch(b))).alias("peeled"))
-        .select(*key, "size", F.size("peeled.found").alias("differing"), (F.size("peeled.left") > 0).alias("failed"),
-                *[F.when(F.size("peeled.left") > 0, F.col(c)).alias(c) for c in (a, b)]),
+        pairs.select(*key, a, b, size.alias("size"), F.when(size <= CELLS, peel(subtract(sketch(a), sketch(b)))).alias("peeled"))
+        .select(*key, "size", F.size("peeled.found").alias("differing"), failed.alias("failed"), *[F.when(failed, F.col(c)).alias(c) for c in (a, b)]),
         "compared",
     )
     done = [first.where("not failed").select(*key, "size", "differing")]
