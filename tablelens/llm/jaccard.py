@@ -200,11 +200,18 @@ def similar_classes(texts: DataFrame, text: str, size: int, percent: int) -> Dat
 
     # Those still apart meet all others under their keys, so no link is lost.  A shingle that only
     # one of two sets has turns over one of its marks, so different marks bound the similarity.
-    apart = _apart(keys, links).join(sets.select("class", "n", "own", "marks"), "class")
-    few = apart.where("component != top").select("key", *[F.col(c).alias(f"{c}_x") for c in ("class", "component", "n", "own", "marks")])
+    # Shingles that no other set has differ in any pair.  ``room`` is what they leave for further
+    # differences, and a pair needs some of it in sum, so two sets without any never have to meet.
+    # Pages that share a template but have much text of their own are of that kind.
+    room = ((100 - percent) * F.col("n") - (100 + percent) * F.col("own")).alias("room")
+    apart = _apart(keys, links).join(sets.select("class", "n", "own", "marks", room), "class")
+    most = apart.groupBy("key").agg(F.max("room").alias("most_room"))
+    apart = write_table(apart.join(most, "key").where("room + most_room >= 0").drop("most_room"), "apart_keys")
+    few = apart.where("component != top").select("key", *[F.col(c).alias(f"{c}_x") for c in ("class", "component", "n", "own", "marks", "room")])
     turned = sum((F.bit_count(F.get("marks", F.lit(i)).bitwiseXOR(F.get("marks_x", F.lit(i)))) for i in range(MARK_BITS // 64)), F.col("own") + F.col("own_x"))
     may_link = (100 - percent) * (F.col("n") + F.col("n_x")) >= (100 + percent) * turned
-    crossing = few.join(apart, "key").where((F.col("component") != F.col("component_x")) & may_link).select(
+    met = few.join(apart.where("room >= 0"), "key").unionByName(few.where("room_x >= 0").join(apart.where("room < 0"), "key"))
+    crossing = met.where((F.col("component") != F.col("component_x")) & may_link).select(
         F.least("class_x", "class").alias("a"), F.greatest("class_x", "class").alias("b")).distinct()
     links = links.unionByName(write_table(_verified(crossing, sets, percent), "set_links"))
     return connected_components(links, "a", "b").select(F.col("node").alias("class"), "component")

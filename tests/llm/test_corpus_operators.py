@@ -87,6 +87,18 @@ def test_near_duplicates_find_every_link(documents, nothing, buckets):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_pages_of_one_template_are_not_all_compared(spark):
+    """Made-up pages with 160 words in common and 40 of their own, and one copy of each tenth page."""
+    def pages(first, n):
+        template = " ".join(f"menu{i}" for i in range(160))
+        own = lambda i: " ".join(f"w{i}x{k}" for k in range(40))
+        rows = [(i, f"{template} {own(i)}") for i in range(first, first + n)]
+        return spark.createDataFrame(rows + [(10**6 + i, text + " more") for i, text in rows[::10]], "doc_id long, text string")
+
+    got = {r.doc_id: r.component_id for r in near_duplicates(pages(0, 3000)).collect()}
+    assert got == {i: i % 10**6 for i in got} and len(got) == 3300
+
+
 def test_similar_sets_share_a_key():
     rng = np.random.default_rng(3)
     for n in (5, 20, 150, 900):
