@@ -27,7 +27,7 @@ LOWER_BYTE_VALUES = BYTE_VALUES.copy()
 LOWER_BYTE_VALUES[ord("A"):ord("Z") + 1] = BYTE_VALUES[ord("a"):ord("z") + 1]
 PLACES = np.random.default_rng(2).integers(1 << 63, size=64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 # Hashes in one bucket on average, which bounds the memory of the task that compares them.
-BUCKET_HASHES = 4_000_000
+BUCKET_HASHES = 2_000_000
 # Bytes of a text for each of its words, at least about.
 BYTES_PER_WORD = 6
 
