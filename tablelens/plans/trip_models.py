@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.operators import diagnostics, evaluate, trees
+from tablelens.operators import diagnostics, evaluate, pruned_trees, trees
 from tablelens.operators.encoding import Design, crossed, design_matrix
 from tablelens.operators.profile import level_list
 from tablelens.operators.glm import GlmFit, coefficient_table, fit_logit_glm, odds_ratios, probability, score_rows
@@ -176,48 +176,49 @@ def trip_candidate_coefficients(spark: SparkSession, data_dir: str) -> DataFrame
 
 TREE_NUMERIC = [DIST, DUR]
 TREE_CLASSES = ["casual", "member"]
-TREE_DEPTH = 10
-MIN_BUCKET = 7
-MIN_SPLIT = 20
+TREE_DEPTH = 30
 CP = 0.01
-TREE_ARGS = {"cp": CP, "max_depth": TREE_DEPTH, "min_bucket": MIN_BUCKET, "min_split": MIN_SPLIT, "max_bins": 64}
+TREE_ARGS = {"cp": CP, "max_depth": TREE_DEPTH, "min_bucket": 7, "min_split": 20}
+FOLDS = 5
+INNER_FOLDS = 10
 
 
-def _tree_folds(spark: SparkSession, data_dir: str) -> list[trees.FoldTree]:
-    """Per fold: the pruned tree fitted on the other folds and the held-out class counts of
-    each leaf (a table bounded by the leaf count)."""
+def _binned_trips(spark: SparkSession, data_dir: str) -> pruned_trees.BinnedRows:
+    """Prepared trips counted by the binned features of the tree, rider type, fold and inner fold."""
 
     def build():
         factors = _factors(spark, data_dir)
         cats = {TYPE: factors[TYPE], PERIOD: factors[PERIOD], DAY: factors[DAY]}
-        folded = random_folds(prepared_trips(spark, data_dir), "ride_id", 5, SEED)
-        return trees.fold_trees(folded, "member_casual", TREE_NUMERIC, TREE_CLASSES, "fold", list(range(5)), cats,
-                                **TREE_ARGS)
+        folded = random_folds(prepared_trips(spark, data_dir), "ride_id", FOLDS, SEED)
+        folded = random_folds(folded, "ride_id", INNER_FOLDS, SEED + 1, "inner_fold")
+        return pruned_trees.bin_rows(folded, "member_casual", TREE_CLASSES, TREE_NUMERIC, cats, "fold", "inner_fold")
 
-    return remembered(spark, "trip_tree_folds", data_dir, build)
+    return remembered(spark, "binned_trips", data_dir, build)
 
 
 def trip_tree_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold accuracy of the cost-complexity pruned (cp 0.01) rider-type tree."""
-    return trees.pruned_cv_accuracy(spark, _tree_folds(spark, data_dir))
+    grown = pruned_trees.grow(_binned_trips(spark, data_dir), [(fold, None) for fold in range(FOLDS)], **TREE_ARGS)
+    return pruned_trees.accuracy_by_fold(spark, grown, CP)
 
 
 def trip_complexity_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost-complexity table of each fold's tree, root first: complexity parameter, splits,
-    relative training error, and held-out error relative to the held-out root error
+    relative training error, and its ten-fold cross-validated error within the training rows
     (``xerror``) with its standard error (``xstd``)."""
-    return trees.complexity_table(spark, _tree_folds(spark, data_dir))
+    rows = _binned_trips(spark, data_dir)
+    left_out = [(fold, part) for fold in range(FOLDS) for part in (None, *range(INNER_FOLDS))]
+    return pruned_trees.complexity_table(spark, rows, pruned_trees.grow(rows, left_out, **TREE_ARGS), CP)
 
 
 def _full_tree(spark: SparkSession, data_dir: str) -> dict:
-    """The pruned rider-type tree fitted on all prepared trips, with its factor levels."""
+    """The pruned rider-type tree fitted on all prepared trips."""
 
     def build():
-        factors = _factors(spark, data_dir)
-        cats = {TYPE: factors[TYPE], PERIOD: factors[PERIOD], DAY: factors[DAY]}
-        pruned = trees.fit_pruned_tree(prepared_trips(spark, data_dir), "member_casual", TREE_NUMERIC, TREE_CLASSES, cats,
-                                       **TREE_ARGS)
-        return {"pruned": pruned, "cats": cats}
+        rows = _binned_trips(spark, data_dir)
+        # No trip is in fold -1, so this tree leaves none out.
+        tree = pruned_trees.pruned(rows, pruned_trees.grow(rows, [(-1, None)], **TREE_ARGS)[0], CP)
+        return {"pruned": trees.PrunedTree(tree, trees.prune_sequence(tree, min_split=0), frozenset())}
 
     return remembered(spark, "trip_tree_full", data_dir, build)
 
@@ -226,10 +227,7 @@ def trip_tree_leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per leaf of the cost-complexity pruned (cp 0.01) rider-type tree refitted on
     all prepared trips: node id, rule, predicted rider type, depth, and the prepared trips
     that reach the leaf by rider type."""
-    fitted = _full_tree(spark, data_dir)
-    pruned = fitted["pruned"]
-    return trees.leaf_rules(prepared_trips(spark, data_dir), pruned.tree, "member_casual", TREE_NUMERIC, fitted["cats"],
-                            pruned.collapsed)
+    return pruned_trees.leaf_rules(spark, _full_tree(spark, data_dir)["pruned"].tree)
 
 
 def trip_tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
