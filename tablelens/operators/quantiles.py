@@ -1,34 +1,31 @@
 """Exact, linearly interpolated quantiles that scale past the memory of one task.
 
 Spark's ``percentile`` keeps every distinct value of a group (with its count) in one
-aggregation buffer.  That is fast while a group has a few million distinct values, and fails
-beyond.  The distributed form counts rows per distinct value (a partial hash aggregate), turns
-the counts into exact cumulative counts with bucketed running totals, and finds the order
-statistics around each target rank by joining to a small table of targets (groups x
-probabilities).  Nothing is gathered per group.
-
-:func:`quantile_values` picks the form per call from an approximate distinct count (one pass),
-so small groups keep the single-aggregate path.  Both forms interpolate the same way: the
-value at position ``p * (n - 1)`` counted from 0.
+aggregation buffer, which suits groups with few distinct values.  For others the wanted ranks
+are narrowed down: approximate quantiles cut each group into ranges, the rows of every range are
+counted exactly, and only the ranges that hold a wanted rank are cut again, until what is left
+of each is small enough to sort.  The approximation decides where the cuts lie, never the result.
+
+:func:`quantile_values` picks the form per call from an approximate distinct count (one pass).
+Both forms interpolate the same way: the value at position ``p * (n - 1)`` counted from 0.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.operators.ordered import ROWS_PER_BUCKET, running_totals
-from tablelens.operators.relate import join_per_group
-
-# Above this many distinct values in one group, quantiles are computed without gathering them.
-IN_MEMORY_DISTINCT = 5_000_000
-
+from tablelens.operators.relate import join_per_group, null_safe_join
+from tablelens.session import write_table
 
-def _interpolate(lower, upper, pos, k0, k1):
-    return F.when(k0 == k1, lower).otherwise((k1 - pos) * lower + (pos - k0) * upper)
+# Above this many distinct values in one group (about 10 MB), quantiles are narrowed down.
+IN_MEMORY_DISTINCT = 250_000
+# Rows of one range that are sorted together in the end.
+ROWS_AT_ONCE = 250_000
+# Approximate quantiles taken of each range that is cut; a cut leaves about three steps of it.
+STEPS = 200
 
 
 def in_memory_quantiles(df: DataFrame, col: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
@@ -42,48 +39,68 @@ def in_memory_quantiles(df: DataFrame, col: str, probs: Sequence[float], by: Seq
     )
 
 
-def distributed_quantiles(df: DataFrame, col: str, probs: Sequence[float], by: Sequence[str] = (),
-                          rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """(by..., prob, value) without holding a group's values in one task."""
-    by = list(by)
-    x = F.col(col).cast("double")
-    counts = df.where(x.isNotNull()).groupBy(*by, x.alias("__x")).agg(F.count(F.lit(1)).alias("__c"))
-    cum = running_totals(counts, "__x", {"__cum": F.col("__c")}, by=by, rows_per_bucket=rows_per_bucket)
-    if not by:
-        return _whole_table(cum, probs)
-    sizes = counts.groupBy(*by).agg(F.sum("__c").alias("__n"))
-    ps = F.array(*[F.lit(float(p)) for p in probs])
-    targets = sizes.select(*by, "__n", F.explode(ps).alias("prob"))
-    pos = F.col("prob") * (F.col("__n") - 1)
-    targets = targets.withColumns({"__pos": pos, "__k0": F.floor(pos), "__k1": F.ceil(pos)})
-    wanted = targets.select(*by, "prob", "__pos", "__k0", "__k1",
-                            F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("__k0").alias("rank")),
-                                              F.struct(F.lit(1).alias("side"), F.col("__k1").alias("rank")))).alias("__t"))
-    wanted = wanted.select(*by, "prob", "__pos", "__k0", "__k1", "__t.side", "__t.rank")
-    joined = join_per_group(cum, wanted, by)
-    hit = joined.where((F.col("__cum") - F.col("__c") <= F.col("rank")) & (F.col("rank") < F.col("__cum")))
-    picked = hit.groupBy(*by, "prob", "__pos", "__k0", "__k1").agg(
-        F.max(F.when(F.col("side") == 0, F.col("__x"))).alias("__lo"), F.max(F.when(F.col("side") == 1, F.col("__x"))).alias("__hi")
-    )
-    return picked.select(*by, "prob", _interpolate(F.col("__lo"), F.col("__hi"), F.col("__pos"), F.col("__k0"), F.col("__k1")).alias("value"))
+def _steps(steps: int) -> Column:
+    """The approximate quantiles of ``__x`` at equal steps from 0 to 1; all are values that occur."""
+    return F.percentile_approx("__x", [i / steps for i in range(steps + 1)], 5 * steps)
+
 
+def _cut(rows: DataFrame, targets: DataFrame, keys: Sequence[str], steps: int) -> DataFrame:
+    """Number the range (``__range``) of each row between its group's cuts, in the order of the values.
 
-def _whole_table(cum: DataFrame, probs: Sequence[float]) -> DataFrame:
-    """Quantiles of the whole table: the target ranks are known once the rows are counted,
-    so each order statistic is a conditional aggregate over the cumulative counts."""
-    n = cum.agg(F.sum("__c")).first()[0] or 0
+    A target's own range is cut at its ends and, if it was sketched, closely around the target.
+    A value at a cut has a range to itself, so every cut leaves fewer rows than before."""
+    step = F.floor((F.col("__rank") - F.col("__before")) / F.col("__rows") * steps).cast("int")
+    near = F.array("__lo", F.get("__q", F.greatest(step - 1, F.lit(0))), F.get("__q", F.least(step + 2, F.lit(steps))), "__hi")
+    cuts = targets.select(*keys, F.explode(near).alias("__c")).dropna(subset=["__c"]).groupBy(*keys).agg(F.collect_set("__c").alias("__cuts"))
+    if keys == ["__all"]:
+        found = cuts.first()
+        held = rows.withColumn("__cuts", F.array(*[F.lit(c) for c in found["__cuts"]]) if found else F.array().cast("array<double>"))
+    else:
+        held = join_per_group(rows, cuts, keys)
+    passed = F.aggregate("__cuts", F.lit(0), lambda n, c: n + F.when(c < F.col("__x"), 2).when(c == F.col("__x"), 1).otherwise(0))
+    return held.withColumn("__range", passed).drop("__cuts")
 
-    def at(rank: int):
-        return F.max(F.when((F.col("__cum") - F.col("__c") <= rank) & (F.lit(rank) < F.col("__cum")), F.col("__x")))
 
-    aggs, rows = [], []
-    for i, p in enumerate(probs):
-        pos = float(p) * (n - 1)
-        k0, k1 = math.floor(pos), math.ceil(pos)
-        aggs += [at(k0).alias(f"lo{i}"), at(k1).alias(f"hi{i}")]
-        value = F.lit(None).cast("double") if n == 0 else _interpolate(F.col(f"lo{i}"), F.col(f"hi{i}"), F.lit(pos), F.lit(k0), F.lit(k1))
-        rows.append(F.struct(F.lit(float(p)).alias("prob"), value.cast("double").alias("value")))
-    return cum.agg(*aggs).select(F.inline(F.array(*rows)))
+def distributed_quantiles(df: DataFrame, col: str, probs: Sequence[float], by: Sequence[str] = (),
+                          rows_at_once: int = ROWS_AT_ONCE, steps: int = STEPS) -> DataFrame:
+    """(by..., prob, value) by narrowing: no task holds more than ``rows_at_once`` values of a group.
+
+    Nulls are left out; a group without values has no rows."""
+    keys = list(by) or ["__all"]
+    rows = df.select(*by, F.col(col).cast("double").alias("__x")).where(F.col("__x").isNotNull())
+    if not by:
+        rows = rows.withColumn("__all", F.lit(0))
+    groups = write_table(rows.groupBy(*keys).agg(F.count("__x").alias("__rows"), F.min("__x").alias("__lo"), F.max("__x").alias("__hi"),
+                                                  _steps(steps).alias("__q")), "quantile_groups")
+    position = F.col("prob") * (F.col("__rows") - 1)
+    wanted = groups.withColumn("prob", F.explode(F.array(*[F.lit(float(p)) for p in probs]))).withColumn("__pos", position)
+    targets = wanted.withColumns({"__rank": F.explode(F.array_distinct(F.array(F.floor("__pos"), F.ceil("__pos")))), "__before": F.lit(0)})
+
+    in_range, before = [*keys, "__range"], Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    inside = (F.col("__before") <= F.col("__rank")) & (F.col("__rank") < F.col("__before") + F.col("__rows"))
+    several = F.col("__lo") < F.col("__hi")
+    while True:
+        cut = _cut(rows, targets, keys, steps)
+        ranges = cut.groupBy(*in_range).agg(F.count(F.lit(1)).alias("__rows"), F.min("__x").alias("__lo"), F.max("__x").alias("__hi"))
+        ranges = ranges.withColumn("__before", F.coalesce(F.sum("__rows").over(before), F.lit(0)))
+        targets = write_table(null_safe_join(targets.select(*keys, "prob", "__pos", "__rank"), ranges, keys).where(inside), "quantile_ranges")
+        wide = targets.where(several & (F.col("__rows") > rows_at_once)).select(*in_range).distinct()
+        if wide.isEmpty():
+            break
+        sketches = join_per_group(cut, wide, in_range).groupBy(*in_range).agg(_steps(steps).alias("__q"))
+        targets = write_table(null_safe_join(targets, sketches, in_range, "left"), "quantile_ranges")
+
+    left = join_per_group(cut, targets.where(several).select(*in_range).distinct(), in_range)
+    counts = left.groupBy(*in_range, "__x").agg(F.count(F.lit(1)).alias("__n"))
+    upto = F.sum("__n").over(Window.partitionBy(*in_range).orderBy("__x"))
+    sought = F.col("__rank") - F.col("__before")
+    sorted_out = null_safe_join(targets.where(several), counts.withColumn("__upto", upto), in_range).where(
+        (F.col("__upto") - F.col("__n") <= sought) & (sought < F.col("__upto")))
+    found = sorted_out.select(*keys, "prob", "__pos", "__x").union(targets.where(~several).select(*keys, "prob", "__pos", "__lo"))
+    part = F.col("__pos") - F.floor("__pos")
+    ends = found.groupBy(*keys, "prob", "__pos").agg(F.min("__x").alias("__lower"), F.max("__x").alias("__upper"))
+    return ends.select(*by, "prob", F.when(part == 0, F.col("__lower")).otherwise(
+        (1 - part) * F.col("__lower") + part * F.col("__upper")).alias("value"))
 
 
 def group_widths(df: DataFrame, col: str, by: Sequence[str] = ()) -> tuple[int, int]:
@@ -103,7 +120,7 @@ def fits_in_memory(df: DataFrame, col: str, by: Sequence[str] = (), in_memory_li
 
 def quantile_values(df: DataFrame, col: str, probs: Sequence[float], by: Sequence[str] = (),
                     in_memory_limit: int = IN_MEMORY_DISTINCT, widest: int | None = None) -> DataFrame:
-    """Exact quantiles (by..., prob, value), in memory for small groups, distributed otherwise.
+    """Exact quantiles (by..., prob, value), in memory for groups with few distinct values, narrowed down otherwise.
     ``widest`` (from :func:`group_widths`) saves the measuring pass when already known."""
     if widest is None:
         widest = group_widths(df, col, by)[1]

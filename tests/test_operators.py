@@ -183,12 +183,27 @@ def test_distributed_quantiles_equal_in_memory(spark, by):
     df = spark.createDataFrame(rows, "g int, x double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
     a = {tuple(r[:-1]): r[-1] for r in in_memory_quantiles(df, "x", probs, by).collect()}
-    b = {tuple(r[:-1]): r[-1] for r in distributed_quantiles(df, "x", probs, by, rows_per_bucket=13).collect()}
+    b = {tuple(r[:-1]): r[-1] for r in distributed_quantiles(df, "x", probs, by, rows_at_once=13, steps=4).collect()}
     assert a.keys() == b.keys()
     for k in a:
         assert b[k] == pytest.approx(a[k], rel=1e-12, abs=1e-12)
 
 
+@pytest.mark.parametrize("by", [[], ["g"]])
+def test_narrowing_gets_past_a_hot_value_and_far_outliers(spark, by):
+    from tablelens.operators.quantiles import distributed_quantiles, in_memory_quantiles
+
+    # One value fills most of a group, the rest spans many magnitudes; one group has a single value, one none.
+    rows = [("a", 7.0)] * 400 + [("a", 7.0 + 10.0 ** -k) for k in range(9)] + [("a", 10.0 ** (k % 300)) for k in range(150)]
+    rows += [(None, float(-k)) for k in range(90)] + [("one", 3.0), ("none", None), ("a", float("inf"))]
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = [0.0, 0.05, 0.2, 0.5, 0.71, 0.9]
+    expected = {tuple(r[:-1]): r[-1] for r in in_memory_quantiles(df, "x", probs, by).collect()}
+    got = {tuple(r[:-1]): r[-1] for r in distributed_quantiles(df, "x", probs, by, rows_at_once=40, steps=12).collect()}
+    assert got.keys() == expected.keys()
+    assert all(got[k] == pytest.approx(expected[k], rel=1e-12) for k in got)
+
+
 def test_quantiles_forced_distributed_match(spark):
     from tablelens.operators.quantiles import quantile_values
 
