@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import (
+    booleans_to_int,
+    coerce_numeric,
     day_type,
     days_between,
     great_circle_miles,
@@ -252,11 +254,16 @@ def participation_breakdown(raw: DataFrame, level: str, keys: Sequence[str], cat
     return group_sum(subtotal_free(raw, category, period, level, subtotals), keys, "count_dem_group", "total")
 
 
+def single_figures(raw: DataFrame) -> DataFrame:
+    """The cube of every place, year and category once, without its program and group subtotals."""
+    return distinct_participation(exclude_values(raw, {"program_office": SUBTOTAL_PROGRAMS, "dem_group": SUBTOTAL_GROUPS}))
+
+
 def representation(raw: DataFrame) -> DataFrame:
     """Each demographic group's share of its program, place and year against its share of the
     population, subtotals removed: both percentages, their odds ratio, and whether the group is
     represented over, under or equal to its population."""
-    rows = distinct_participation(exclude_values(raw, {"program_office": SUBTOTAL_PROGRAMS, "dem_group": SUBTOTAL_GROUPS}))
+    rows = single_figures(raw)
     base = [k for k in PARTICIPATION_KEYS if k != "dem_group"]
     totals = rows.groupBy(*base).agg(F.sum("count_dem_group").alias("total"))
     joined = null_safe_join(rows, totals, base)
@@ -267,3 +274,57 @@ def representation(raw: DataFrame) -> DataFrame:
     return joined.withColumn("share_pct", F.try_divide(100 * F.col("count_dem_group"), F.col("total"))).select(
         "geography", "service_region", "state", "time_period", "dem_cat", "dem_group", "program_office", "share_pct", "pop_pct",
         odds.alias("odds_ratio"), grade.alias("represented"))
+
+
+def yearly_change(raw: DataFrame) -> DataFrame:
+    """National total and share of each program's demographic groups, beside those of the year before.
+
+    Each total is sent to its own year and to the next, where one grouping brings the two
+    together; a group that is new or gone has nulls on the other side."""
+    rows = single_figures(raw.where("geography = 'National' AND time_period RLIKE '^[0-9]{4}$'"))
+    keys, whole = ["program_office", "dem_cat", "dem_group"], ["program_office", "dem_cat", "year"]
+    totals = group_sum(rows.withColumn("year", F.col("time_period").cast("int")), [*keys, "year"], "count_dem_group", "total")
+    shares = null_safe_join(totals, group_sum(totals, whole, "total", "__all"), whole).withColumn(
+        "share", F.try_divide(100 * F.col("total"), F.col("__all")))
+    sent = shares.select(*keys, F.inline(F.array(*[
+        F.struct((F.col("year") + later).alias("year"), F.lit(later).alias("__later"), "total", "share") for later in (0, 1)])))
+    figures = [F.max(F.when(F.col("__later") == later, F.col(c))).alias(name + c)
+               for later, name in ((0, ""), (1, "previous_")) for c in ("total", "share")]
+    years = totals.select("year").distinct().withColumn("__first", F.min("year").over(Window.partitionBy()))
+    later_years = years.where("year > __first")
+    growth = F.try_divide(100 * (F.col("total") - F.col("previous_total")), F.col("previous_total"))
+    return sent.groupBy(*keys, "year").agg(*figures).join(later_years, "year", "left_semi").select(
+        *keys, "year", "total", "previous_total", growth.alias("change_pct"), "share", "previous_share",
+        (F.col("share") - F.col("previous_share")).alias("share_change"))
+
+
+def rebuilt_totals(raw: DataFrame) -> DataFrame:
+    """Every published total beside the one that its single state figures add up to.
+
+    A state figure is sent to each total that it belongs to: its state, region and the nation, its
+    program and the subtotals of that, its group and the subtotal of that.  Published figures
+    join them in the same grouping, so totals without figures and figures without a total both show."""
+    none, office, group = F.lit(None).cast("string"), F.col("program_office"), F.col("dem_group")
+    places = F.array(*[F.struct(F.lit(level).alias("geography"), region.alias("service_region"), state.alias("state")) for level, region, state in (
+        ("State", F.col("service_region"), F.col("state")), ("Region", F.col("service_region"), none), ("National", none, none))])
+    offices = F.array_compact(F.array(office, *[F.when(office.isin(members), F.lit(total)) for total, members in SUBTOTAL_MEMBERS.items()]))
+    groups = F.array_compact(F.array(group, F.when((F.col("dem_cat") == "Race") & (group != "White"), F.lit(SUBTOTAL_GROUPS[0]))))
+    sent = single_figures(raw.where("geography = 'State'")).select("time_period", "dem_cat", "count_dem_group", groups.alias("__groups"),
+                                                                    offices.alias("__offices"), F.inline(places))
+    sent = sent.withColumn("dem_group", F.explode("__groups")).withColumn("program_office", F.explode("__offices"))
+    unknown, figure = F.lit(None).cast("double"), F.col("count_dem_group")
+    both = sent.select(*PARTICIPATION_KEYS, figure.alias("rebuilt"), unknown.alias("published")).union(
+        distinct_participation(raw).select(*PARTICIPATION_KEYS, unknown, figure))
+    rebuilt, published = F.col("rebuilt"), F.col("published")
+    status = F.when(published.isNull(), "missing").when(rebuilt.isNull(), "unfounded").when(
+        F.abs(rebuilt - published) < 0.005, "equal").otherwise("different")
+    return both.groupBy(*PARTICIPATION_KEYS).agg(F.sum("rebuilt").alias("rebuilt"), F.max("published").alias("published")).withColumn("status", status)
+
+
+# Measures of the cube that a model could use; the year is text and significance a boolean.
+MEASURES = ["time_period", "count_dem_group", "pop_pct", "odds_ratio_estimate", "lwr_95", "uppr_95", "significant"]
+
+
+def numeric_measures(raw: DataFrame) -> DataFrame:
+    """The cube's measures as numbers, for the rows that have all of them."""
+    return coerce_numeric(booleans_to_int(single_figures(raw).select(*MEASURES)), MEASURES).dropna()

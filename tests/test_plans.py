@@ -93,3 +93,28 @@ def test_large_classes_are_not_shuffled_to_meet_their_sizes(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_measures_become_numbers_and_show_their_inflation(spark, small_dir):
+    import numpy as np
+    import pandas as pd
+
+    from tablelens.operators import workflows as wf
+
+    raw = pd.read_parquet(f"{small_dir}/participation.parquet").drop_duplicates()
+    raw = raw[~raw.program_office.isin(wf.SUBTOTAL_PROGRAMS) & ~raw.dem_group.isin(wf.SUBTOTAL_GROUPS)]
+    x = raw[wf.MEASURES].apply(lambda c: pd.to_numeric(c, errors="coerce")).astype(float).dropna().to_numpy()
+    got = {r["feature"]: r["vif"] for r in participation.participation_vif(spark, small_dir).collect()}
+    assert list(got) == wf.MEASURES
+    for i, name in enumerate(wf.MEASURES):
+        others = np.delete(x, i, axis=1)
+        rest = x[:, i] - others @ np.linalg.lstsq(others, x[:, i], rcond=None)[0]
+        assert got[name] == pytest.approx((x[:, i] ** 2).sum() / (rest ** 2).sum(), rel=1e-5)
+
+
+def test_measures_that_are_not_numbers_leave_the_row_out(spark):
+    from tablelens.functions.columns import booleans_to_int, coerce_numeric
+
+    df = spark.createDataFrame([("2022", True), ("n/a", False), (None, None), (" 7.5", False)], "a string, b boolean")
+    out = coerce_numeric(booleans_to_int(df), ["a", "b"])
+    assert [tuple(r) for r in out.collect()] == [(2022.0, 1.0), (None, 0.0), (None, None), (7.5, 0.0)]
