@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tablelens.operators import encoding, profile, relate, sampling
 from tablelens.operators import workflows as wf
+from tablelens.functions.columns import calendar_date
 from tablelens.operators.clean import iqr_fence
+from tablelens.operators.overlaps import count_rivals
 from tablelens.plans.tables import distinct_campaigns, prepared_campaigns
 from tablelens.sources import read_campaigns
 
@@ -581,3 +583,25 @@ SELECT state, CASE WHEN backers > 0 THEN CAST(FLOOR(LOG10(backers)) AS BIGINT) E
        COUNT(*) AS campaigns, AVG(usd_goal_real) AS mean_goal, MAX(usd_goal_real) AS max_goal
 FROM prepared GROUP BY ALL
 """)
+
+
+def campaign_competition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many campaigns of its main category ran at the same time as each finished one, to see
+    whether crowding lowers success.  Placeholder launches in 1970 are left out."""
+    runs = distinct_campaigns(spark, data_dir).select(
+        "id", "main_category", "state", calendar_date("launched").alias("first"), calendar_date("deadline").alias("last"))
+    counted = count_rivals(runs.where(F.year("first") != 1970), "main_category", "first", "last")
+    return counted.where(F.col("state").isin(wf.FINISHED_STATES)).drop("first", "last")
+
+
+CAMPAIGN_COMPETITION_SQL = _with_distinct("""
+, r AS (SELECT id, main_category, state, TRY_CAST(TRY_CAST(launched AS TIMESTAMP) AS DATE) AS a, TRY_CAST(deadline AS DATE) AS b FROM d),
+v AS (SELECT * FROM r WHERE b >= a AND YEAR(a) <> 1970),
+e AS (SELECT id, main_category, state, UNNEST(generate_series(a, b, INTERVAL 1 DAY)) AS day FROM v),
+n AS (SELECT main_category, day, COUNT(*) - 1 AS others FROM e GROUP BY ALL),
+m AS (SELECT e.id, AVG(others) AS mean_rivals, MAX(others) AS peak_rivals FROM e JOIN n USING (main_category, day) GROUP BY e.id),
+o AS (SELECT x.id, COUNT(y.id) AS rivals FROM v x LEFT JOIN v y
+      ON x.main_category = y.main_category AND x.id <> y.id AND y.a <= x.b AND y.b >= x.a GROUP BY x.id)
+SELECT v.id, v.main_category, v.state, CAST(v.b - v.a + 1 AS INTEGER) AS days, o.rivals, m.mean_rivals, m.peak_rivals
+FROM v JOIN m USING (id) JOIN o USING (id) WHERE v.state IN ('failed', 'successful')
+""")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.functions.stats import chi2_upper_tail, normal_two_sided_p
 from tablelens.operators import diagnostics, evaluate, pruned_trees, trees
 from tablelens.operators.encoding import Design, crossed, design_matrix
 from tablelens.operators.profile import level_list
@@ -248,3 +249,23 @@ def trip_next_month_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the chosen rider-type model does on rides that it hasn't seen: for each month but the
     first, fitted on all earlier months and scored on that one."""
     return score_next_period(monthly_trips(spark, data_dir), "month", member(), chosen_design(spark, data_dir))
+
+
+def trip_season_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the time of year changes who rides, beyond the factors of the chosen rider-type model:
+    each calendar month's effect against the first, and a test of all of them together."""
+    trips = monthly_trips(spark, data_dir).withColumn("month", F.substring("month", 6, 2))
+    months = trips.groupBy(F.col("month").cast("int").alias("month")).agg(F.count(F.lit(1)).alias("trips"), F.avg(member()).alias("member_share"))
+    levels = sorted(r["month"] for r in months.select("month").collect())
+    factors = _factors(spark, data_dir) | {"month": [f"{m:02d}" for m in levels]}
+    fits = fit_models(trips, member(), {"without": CHOSEN_TERMS, "with": [*CHOSEN_TERMS, ("month",)]}, factors)
+    added = len(levels) - 1
+    change = fits["without"].deviance - fits["with"].deviance if added > 0 else None
+    effects = list(zip(levels[1:], fits["with"].estimates[-added:], fits["with"].std_errors[-added:])) if added > 0 else []
+    table = spark.createDataFrame([(m, 0.0, None) for m in levels[:1]] + effects, "month int, coefficient double, std_error double")
+    deviance = F.lit(change).cast("double")
+    return months.join(F.broadcast(table), "month").select(
+        "month", "trips", "member_share", "coefficient", "std_error",
+        F.when(F.col("std_error") > 0, normal_two_sided_p(F.col("coefficient") / F.col("std_error"))).alias("p"),
+        F.exp("coefficient").alias("odds_ratio"), deviance.alias("deviance_change"),
+        F.when(deviance.isNotNull(), chi2_upper_tail(deviance, max(added, 1))).alias("season_p"))

@@ -104,3 +104,15 @@ def test_joint_fits_equal_separate_ones(spark):
         for mine, theirs in ((got[name].estimates, alone.estimates), (got[name].std_errors, alone.std_errors)):
             assert [v is None for v in mine] == [v is None for v in theirs]
             assert [v for v in mine if v is not None] == pytest.approx([v for v in theirs if v is not None], rel=1e-5, abs=1e-7)
+
+
+def test_season_effect_equals_a_separate_fit(spark, small_dir):
+    rows = trip_models.trip_season_effect(spark, small_dir).orderBy("month").collect()
+    trips = monthly_trips(spark, small_dir).withColumn("season", F.substring("month", 6, 2))
+    levels = [f"{r['month']:02d}" for r in rows]
+    fit = fit_logit_glm(trips, trip_models.member(), design_matrix([*trip_models.CHOSEN_TERMS, ("season",)], trip_models._factors(spark, small_dir) | {"season": levels}))
+    assert (rows[0]["coefficient"], rows[0]["odds_ratio"], rows[0]["std_error"], rows[0]["p"]) == (0.0, 1.0, None, None)
+    for row, b, se in zip(rows[1:], fit.estimates[1 - len(rows):], fit.std_errors[1 - len(rows):]):
+        assert (row["coefficient"], row["std_error"]) == (pytest.approx(b, abs=1e-5), pytest.approx(se, rel=1e-4))
+    assert rows[0]["deviance_change"] == pytest.approx(trip_models.chosen_fit(spark, small_dir).deviance - fit.deviance, abs=1e-5)
+    assert 0 <= rows[0]["season_p"] <= 1 and sum(r["trips"] for r in rows) == trips.count()
