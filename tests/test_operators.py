@@ -274,3 +274,19 @@ def test_scatter_grid_log_and_linear_bands(spark):
     assert log == {0: (2, 3.0, 5.0), 1: (1, 3.0, 3.0), None: (1, 2.0, 2.0)}
     flat = {r["band"]: r["n"] for r in profile.scatter_grid(df, "g", "y", "s", log_y=False).collect()}
     assert flat == {5.0: 2, 50.0: 1, 0.0: 1}
+
+
+def test_a_row_that_has_its_key_to_itself_is_not_compared(spark):
+    from pyspark.sql import functions as F
+
+    from tablelens.operators.clean import latest_per_key
+
+    rows = [(f"k{i}", i, "only") for i in range(500)] + [("twice", 1, "old"), ("twice", 2, "new"), ("twice", 2, "more"), (None, 1, "a"), (None, 3, "b"), ("copy", 1, "x"), ("copy", 1, "x")]
+    df = spark.createDataFrame(rows, "key string, at int, text string")
+    kept = latest_per_key(df, "key", [F.col("at")])
+    expected = sorted([(f"k{i}", i, "only") for i in range(500)] + [("twice", 2, "new"), (None, 3, "b"), ("copy", 1, "x")], key=str)
+    assert sorted(map(tuple, kept.collect()), key=str) == expected
+    assert sorted(map(tuple, latest_per_key(df, "key", [F.col("at")], max_repeated=1).collect()), key=str) == expected
+    # Single rows come from the scan, through no aggregate over whole rows.
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "LeftSemi" in plan and plan.startswith("Union")
