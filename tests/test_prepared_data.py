@@ -69,3 +69,11 @@ def test_dependent_columns_get_no_estimate(spark):
     assert more.df_residual == plain.df_residual and more.deviance == pytest.approx(plain.deviance)
     assert [more.estimates[i] for i in (0, 1, 3)] == pytest.approx(plain.estimates)
     assert coefficient_table(spark, more).where("estimate is null and p is null").count() == 2
+
+
+def test_stored_rides_hold_what_the_preparation_uses(spark, small_dir):
+    from tablelens.plans.tables import resolved_rides
+
+    # Station names and the texts of the times make up most of a raw ride.
+    assert resolved_rides(spark, small_dir).columns == [
+        "ride_id", "rideable_type", "member_casual", "distance_miles", "ride_duration_mins", "start_time_period", "day_type", "started", "end_lat", "end_lng"]
