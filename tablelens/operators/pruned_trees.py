@@ -11,6 +11,7 @@ that serves all trees: those of the folds, and those of the inner folds that est
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -85,7 +86,31 @@ def bin_rows(df: DataFrame, label: str, classes: Sequence[str], numeric: Sequenc
     keys += [label_index(label, classes).cast("int").alias("y")]
     keys += [(F.col(c) if c else F.lit(0)).cast("int").alias(n) for n, c in (("fold", fold), ("part", part))]
     cells = df.select(*keys).where("y is not null").groupBy(*[f"b{i}" for i in range(len(codes))], "y", "fold", "part").count()
-    return BinnedRows(write_table(cells, "binned_rows"), [*numeric, *categorical], list(classes), thresholds, levels)
+    # Cells that differ only in class and folds lie together, for the trees to look at them once.
+    bins = [f"b{i}" for i in range(len(codes))]
+    together = cells.repartition(*bins).sortWithinPartitions(*bins)
+    return BinnedRows(write_table(together, "binned_rows"), [*numeric, *categorical], list(classes), thresholds, levels)
+
+
+def _places(batches, names: list[str], at_once: int = 100_000):
+    """Of many cells at a time: the distinct bins, the folds, the inner folds, and the rows of each of the bins and
+    classes (first axis) by fold and inner fold (second).  So a tree looks once at bins that many cells share."""
+    cells, size = [], 0
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None:
+            cells.append(batch)
+            size += len(batch)
+        if size >= at_once or (batch is None and size):
+            table, cells, size = pd.concat(cells), [], 0
+            key = table[names].to_numpy()
+            order = np.lexsort(key.T)
+            key = key[order]
+            first = np.concatenate([[True], (key[1:] != key[:-1]).any(axis=1)])
+            folds, fold = np.unique(table["fold"].to_numpy()[order], return_inverse=True)
+            parts, part = np.unique(table["part"].to_numpy()[order], return_inverse=True)
+            shape = (int(first.sum()) * 2, len(folds) * len(parts))
+            at = ((first.cumsum() - 1) * 2 + table["y"].to_numpy()[order]) * shape[1] + fold * len(parts) + part
+            yield key[first], folds, parts, np.bincount(at, table["count"].to_numpy()[order], math.prod(shape)).reshape(shape)
 
 
 def _counts(rows: BinnedRows, trees: list[GrownTree], frontier: list[list[int]] | None) -> dict[int, np.ndarray]:
@@ -112,15 +137,15 @@ def _counts(rows: BinnedRows, trees: list[GrownTree], frontier: list[list[int]]
 
     def count(batches):
         sums = {p[0]: np.zeros((int(p[-1].max()) + 1) * (total if growing else 1) * 2) for p in plans}
-        for batch in batches:
-            codes, y, n = batch[names].to_numpy(), batch["y"].to_numpy(), batch["count"].to_numpy()
-            fold, part = batch["fold"].to_numpy(), batch["part"].to_numpy()
+        for codes, folds, parts, held in _places(batches, names):
             for t, without, inner, feature, child, left, slot in plans:
+                others = folds != without
                 if growing:
-                    mine = (fold != without) & (True if inner is None else part != inner)
+                    mine = np.outer(others, np.full(len(parts), True) if inner is None else parts != inner)
                 else:
-                    mine = fold == without if inner is None else (fold != without) & (part == inner)
-                at = np.flatnonzero(mine)
+                    mine = np.outer(~others, np.full(len(parts), True)) if inner is None else np.outer(others, parts == inner)
+                n = (held @ mine.ravel()).reshape(-1, 2)
+                at = np.flatnonzero(n.any(axis=1))
                 node = np.zeros(len(at), int)
                 moving = np.arange(len(at))
                 while len(moving := moving[feature[node[moving]] >= 0]):
@@ -130,7 +155,8 @@ def _counts(rows: BinnedRows, trees: list[GrownTree], frontier: list[list[int]]
                 at, place = at[place >= 0], place[place >= 0]
                 for start, f in zip(starts, range(len(names))) if growing else [(0, None)]:
                     cell = place * total + start + codes[at, f] if growing else place
-                    sums[t] += np.bincount(cell * 2 + y[at], n[at], len(sums[t]))
+                    for y in (0, 1):
+                        sums[t] += np.bincount(cell * 2 + y, n[at, y], len(sums[t]))
         for t, found in sums.items():
             used = np.flatnonzero(found)
             yield pd.DataFrame({"tree": t, "at": used, "n": found[used]})

@@ -12,8 +12,10 @@ Both forms interpolate the same way: the value at position ``p * (n - 1)`` count
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,20 +56,35 @@ def _cut(rows: DataFrame, targets: DataFrame, keys: Sequence[str], steps: int) -
     cuts = targets.select(*keys, F.explode(near).alias("__c")).dropna(subset=["__c"]).groupBy(*keys).agg(F.collect_set("__c").alias("__cuts"))
     if keys == ["__all"]:
         found = cuts.first()
-        held = rows.withColumn("__cuts", F.array(*[F.lit(c) for c in found["__cuts"]]) if found else F.array().cast("array<double>"))
-    else:
-        held = join_per_group(rows, cuts, keys)
+        return _between(rows, sorted(found["__cuts"]) if found else [])
+    held = join_per_group(rows, cuts, keys)
     passed = F.aggregate("__cuts", F.lit(0), lambda n, c: n + F.when(c < F.col("__x"), 2).when(c == F.col("__x"), 1).otherwise(0))
     return held.withColumn("__range", passed).drop("__cuts")
 
 
+def _between(rows: DataFrame, cuts: Sequence[float]) -> DataFrame:
+    """The ranges of one group: each row finds its place among the finite cuts by binary search."""
+    finite, x = [c for c in cuts if math.isfinite(c)], F.col("__x")
+    passed = F.lit(0)
+    if finite:
+        search = Bucketizer(splits=[-math.inf, *finite, math.inf], inputCol="__x", outputCol="__upto", handleInvalid="keep")
+        rows = search.transform(rows)
+        upto = F.when(F.isnan(x), len(finite)).otherwise(F.col("__upto").cast("int"))
+        at_cut = F.coalesce(F.get(F.array(*[F.lit(c) for c in finite]), upto - 1) == x, F.lit(False))
+        passed = 2 * upto - at_cut.cast("int")
+    for c in (F.lit(c) for c in cuts if not math.isfinite(c)):
+        passed = passed + F.when(c < x, 2).when(c == x, 1).otherwise(0)
+    return rows.withColumn("__range", passed).drop("__upto")
+
+
 def distributed_quantiles(df: DataFrame, col: str, probs: Sequence[float], by: Sequence[str] = (),
                           rows_at_once: int = ROWS_AT_ONCE, steps: int = STEPS) -> DataFrame:
     """(by..., prob, value) by narrowing: no task holds more than ``rows_at_once`` values of a group.
 
     Nulls are left out; a group without values has no rows."""
     keys = list(by) or ["__all"]
-    rows = df.select(*by, F.col(col).cast("double").alias("__x")).where(F.col("__x").isNotNull())
+    # Adding 0 makes a negative zero equal to zero for the search too.
+    rows = df.select(*by, (F.col(col).cast("double") + F.lit(0.0)).alias("__x")).where(F.col("__x").isNotNull())
     if not by:
         rows = rows.withColumn("__all", F.lit(0))
     groups = write_table(rows.groupBy(*keys).agg(F.count("__x").alias("__rows"), F.min("__x").alias("__lo"), F.max("__x").alias("__hi"),

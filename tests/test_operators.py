@@ -290,3 +290,16 @@ def test_a_row_that_has_its_key_to_itself_is_not_compared(spark):
     # Single rows come from the scan, through no aggregate over whole rows.
     plan = kept._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftAnti" in plan and "LeftSemi" in plan and plan.startswith("Union")
+
+
+def test_quantiles_find_zeros_infinities_and_nan(spark):
+    import math
+
+    from tablelens.operators.quantiles import distributed_quantiles, in_memory_quantiles
+
+    values = [0.0, -0.0] * 20 + [math.inf] * 9 + [-math.inf] * 9 + [math.nan] * 5 + [float(i % 17) - 8 for i in range(90)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    probs = [0.0, 0.03, 0.3, 0.5, 0.77, 0.93, 1.0]
+    expected = [r["value"] for r in in_memory_quantiles(df, "x", probs).orderBy("prob").collect()]
+    got = [r["value"] for r in distributed_quantiles(df, "x", probs, rows_at_once=5, steps=4).orderBy("prob").collect()]
+    assert [str(v + 0.0) for v in got] == [str(v + 0.0) for v in expected]

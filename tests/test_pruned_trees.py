@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tablelens.operators import pruned_trees, trees
@@ -109,3 +110,13 @@ def test_no_rows_give_a_root_alone(spark, table):
     assert [len(t.nodes) for t in grown] == [1, 1]
     assert pruned_trees.accuracy_by_fold(spark, grown[:1]).first()["accuracy"] is None
     assert pruned_trees.complexity_table(spark, rows, grown).count() == 1
+
+
+def test_cells_with_the_same_bins_are_looked_at_once():
+    cells = pd.DataFrame([(0, 1, y, fold, part, 1 + fold) for y in (0, 1) for fold in (0, 1) for part in (0, 1, 2)] + [(2, 0, 1, 1, 2, 9)],
+                         columns=["b0", "b1", "y", "fold", "part", "count"])
+    (bins, folds, parts, held), = pruned_trees._places([cells[:5], cells[5:]], ["b0", "b1"])
+    assert sorted(map(tuple, bins)) == [(0, 1), (2, 0)]
+    assert list(folds) == [0, 1] and list(parts) == [0, 1, 2] and held.sum() == cells["count"].sum()
+    where = [tuple(b) for b in bins].index((0, 1))
+    assert held[2 * where].tolist() == held[2 * where + 1].tolist() == [1, 1, 1, 2, 2, 2]
