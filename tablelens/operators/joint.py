@@ -20,6 +20,8 @@ from tablelens.operators.encoding import design_matrix
 from tablelens.operators.glm import GlmFit
 from tablelens.session import write_table
 
+MOST_INDICATORS = 50  # told apart by the bits of a double
+ROWS_ALIKE = 20  # rows with the same indicators, on average, from which it pays to take them together
 DEPENDENT = 1e-9  # share of a column's squares that earlier columns must leave unexplained
 
 
@@ -37,6 +39,42 @@ class Fit(NamedTuple):
     loss: float
 
 
+def _alike(batches, at_once: int = 4_000_000):
+    """Rows with the same indicators (values that are all 0 or 1) together, in the order of their periods: which
+    values are indicators, which values aren't 0 for that, and the periods, labels and values of the rows.
+
+    Where too few rows are alike, no value is taken for an indicator and all rows come together."""
+    held, size = [], 0
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None and batch.num_rows:
+            held.append(batch)
+            size += len(batch["x"].flatten())
+        if size >= at_once or (batch is None and held):
+            table, held, size = pa.Table.from_batches(held), [], 0
+            values = np.concatenate([c.flatten().to_numpy() for c in table["x"].chunks]).reshape(len(table), -1)
+            period, y = table["period"].to_numpy(), table["y"].to_numpy()
+            indicator = ((values == 0) | (values == 1)).all(axis=0)
+            indicator[np.flatnonzero(indicator)[MOST_INDICATORS:]] = False
+            code = values[:, indicator] @ 2.0 ** np.arange(indicator.sum())
+            if len(np.unique(code)) * ROWS_ALIKE > len(code):
+                indicator[:], code[:] = False, 0
+            order = np.lexsort((period, code))
+            bounds = np.flatnonzero(np.diff(code[order])) + 1
+            for rows in np.split(order, bounds):
+                yield indicator, ~indicator | (values[rows[0]] != 0), period[rows], y[rows], values[rows]
+
+
+def _reduced(model: Model, indicator: np.ndarray, on: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, ...]]]:
+    """The columns that aren't 0 for the given indicators, which product of other values each equals
+    there, and these products.  Many columns are equal there, so few products are left."""
+    parts, at, part = {(): 0}, [], []
+    for i, column in enumerate(model.columns):
+        if all(on[v] for v in column):
+            at.append(i)
+            part.append(parts.setdefault(tuple(v for v in column if not indicator[v]), len(parts)))
+    return np.array(at, int), np.array(part, int), [*parts]
+
+
 def _sums(rows: DataFrame, models: dict[int, tuple[Model, np.ndarray]]) -> dict[int, np.ndarray]:
     """Log-loss, gradient and Hessian of each model at its coefficients.  ``rows`` holds ``period``
     (a number), ``y`` and the array ``x``."""
@@ -44,21 +82,18 @@ def _sums(rows: DataFrame, models: dict[int, tuple[Model, np.ndarray]]) -> dict[
 
     def add_up(batches):
         sums = {m: np.zeros(n) for m, n in lengths.items()}
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            period = batch["period"].to_numpy()
-            order = np.argsort(period, kind="stable")
-            values = batch["x"].flatten().to_numpy().reshape(batch.num_rows, -1)[order]
-            period, y = period[order], batch["y"].to_numpy()[order]
+        for indicator, on, period, y, values in _alike(batches):
             for m, (model, b) in models.items():
                 n, k = np.searchsorted(period, model.before), len(b)  # rows of earlier periods come first
-                x = np.column_stack([values[:n, list(c)].prod(axis=1) for c in model.columns])
-                margin = x @ b
+                if not n:
+                    continue
+                at, part, parts = _reduced(model, indicator, on)
+                x = np.column_stack([values[:n, list(c)].prod(axis=1) for c in parts])
+                margin = x @ np.bincount(part, b[at], len(parts))
                 p = np.exp(-np.logaddexp(0, -margin))
                 sums[m][0] += (np.logaddexp(0, margin) - y[:n] * margin).sum()
-                sums[m][1:1 + k] += x.T @ (p - y[:n])
-                sums[m][1 + k:] += ((x.T * (p * (1 - p))) @ x).ravel()
+                sums[m][1:1 + k][at] += (x.T @ (p - y[:n]))[part]
+                sums[m][1 + k:].reshape(k, k)[np.ix_(at, at)] += ((x.T * (p * (1 - p))) @ x)[np.ix_(part, part)]
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.repeat(np.array([*sums], np.int32), [*lengths.values()])), pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in lengths.values()])),
              pa.array(np.concatenate([*sums.values()]))], names=["model", "at", "value"])

@@ -4,12 +4,15 @@ campaigns."""
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tablelens.operators import joint
 from tablelens.operators.balance import running_extremes
 from tablelens.operators.encoding import crossed, design_matrix
 from tablelens.operators.glm import fit_logit_glm
@@ -116,3 +119,22 @@ def test_season_effect_equals_a_separate_fit(spark, small_dir):
         assert (row["coefficient"], row["std_error"]) == (pytest.approx(b, abs=1e-5), pytest.approx(se, rel=1e-4))
     assert rows[0]["deviance_change"] == pytest.approx(trip_models.chosen_fit(spark, small_dir).deviance - fit.deviance, abs=1e-5)
     assert 0 <= rows[0]["season_p"] <= 1 and sum(r["trips"] for r in rows) == trips.count()
+
+
+def test_rows_with_the_same_indicators_need_few_products():
+    rng = np.random.default_rng(3)
+    values = np.column_stack([rng.integers(0, 2, (900, 3)).astype(float), rng.normal(size=(900, 2))])
+    y, period = rng.integers(0, 2, 900).astype(float), rng.integers(0, 3, 900)
+    batch = pa.RecordBatch.from_pydict({"period": period, "y": y, "x": [*values]})
+    columns = [c for n in range(6) for c in itertools.combinations(range(5), n)]
+    model, b = joint.Model(columns, 2), rng.normal(size=len(columns)) / 9
+    x = np.column_stack([values[:, list(c)].prod(axis=1) for c in columns])
+    margin, seen = {}, 0
+    for indicator, on, periods, labels, rows in joint._alike([batch]):
+        at, part, parts = joint._reduced(model, indicator, on)
+        assert len(parts) == 4 and (np.diff(periods) >= 0).all()
+        seen += len(rows)
+        for row, m in zip(rows, np.column_stack([rows[:, list(c)].prod(axis=1) for c in parts]) @ np.bincount(part, b[at], 4)):
+            margin[tuple(row)] = m
+    assert seen == 900
+    assert np.allclose([margin[tuple(row)] for row in values], x @ b)
