@@ -41,6 +41,8 @@ def score_next_period(df: DataFrame, period: str, label: Column, design: Design,
     margin = F.aggregate(F.zip_with("x", "b", lambda v, b: v * b), F.lit(0.0), lambda total, v: total + v)
     scored = rows.join(F.broadcast(models.select("period", "b")), "period").select("period", "y", (1 / (1 + F.exp(-margin))).alias("p"))
     by_score = scored.groupBy("period", "p").agg(F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg"))
+    # The running totals read their input several times; stored, it is scored and grouped once.
+    by_score = write_table(by_score, "rows_by_score")
     above = running_totals(by_score, "p", {"tp": F.col("pos")}, by=["period"], descending=True, rows_per_bucket=rows_per_bucket)
     hit = F.col("p") > 0.5
     figures = above.groupBy("period").agg(

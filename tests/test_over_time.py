@@ -12,12 +12,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tablelens.operators import joint
+from tablelens.operators import evaluate, growing, joint
 from tablelens.operators.balance import running_extremes
 from tablelens.operators.encoding import crossed, design_matrix
 from tablelens.operators.glm import fit_logit_glm
 from tablelens.operators.growing import score_next_period
 from tablelens.operators.joint import fit_models
+from tablelens.operators.ordered import running_totals
 from tablelens.plans import campaign_models, trip_models
 from tablelens.plans.tables import distinct_campaigns, monthly_trips, prepared_trips
 
@@ -68,6 +69,18 @@ def test_each_period_equals_a_separate_fit(spark, rows_per_bucket):
         assert r.majority_share == pytest.approx(max(len(pos), len(neg)) / len(scores)) and r.auc == pytest.approx(((gap > 0) + (gap == 0) / 2).mean(), abs=1e-6)
 
 
+def test_rows_are_grouped_by_score_once(spark, monkeypatch):
+    read = []
+    for module in (growing, evaluate):
+        monkeypatch.setattr(module, "running_totals", lambda df, *args, **kwargs: read.extend(df.inputFiles()) or running_totals(df, *args, **kwargs))
+    df = spark.createDataFrame([(f"2024-{i % 3 + 1:02d}", i % 7 / 7, int(i % 5 < 2)) for i in range(300)], "month string, x double, y int")
+    assert score_next_period(df, "month", F.col("y"), design_matrix([("x",)], {}), 5).count() == 2
+    assert read and all("rows_by_score" in file for file in read)
+    read.clear()
+    assert evaluate.roc_curve(df, "y", "x", 5).count() == 8
+    assert read and all("rows_by_score" in file for file in read)
+
+
 def test_trips_by_month(spark, small_dir):
     got = trip_models.trip_next_month_test(spark, small_dir).orderBy("month").collect()
     months = {r["month"]: r["count"] for r in monthly_trips(spark, small_dir).groupBy("month").count().collect()}
