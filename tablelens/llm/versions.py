@@ -7,13 +7,15 @@ passage's digest is added to three cells of a
 small table, and a cell keeps the number and the exclusive-or of its digests.  Subtracting the
 tables of two versions cancels what they share.  Cells left with one digest reveal it; removing
 it from its other cells reveals more, until the table is empty and the differing passages are
-known.  Where too many differ for one table, the digests are dealt over more tables.
+known.  Where too many differ for one table, the digests are dealt over more and wider tables.
 
 Everything here is DataFrame work; no Python runs on the executors.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +26,23 @@ from tablelens.session import write_table
 REACH = 2
 # Scripts without blanks between words: each of their characters counts as a word.
 UNSPACED = r"\p{IsIdeographic}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-# Where a word ends: before a blank, and around characters that count as words.
-WORD_END = rf"(?<=\S)(?=\s)|(?<=[{UNSPACED}])(?=\S)|(?<=\S)(?=[{UNSPACED}])"
+# Where a word ends: before a blank, and around characters that count as words.  The tests for blanks
+# and for characters beyond ASCII come first, as they are quick and fail at most places.
+WORD_END = rf"(?=[\s[^\x00-\x7F]])(?=[\s{UNSPACED}])(?<=\S)|(?<=[^\x00-\x7F])(?<=[{UNSPACED}])(?=\S)"
 TABLES, PLACE_BITS = 3, 4
 CELLS = TABLES << PLACE_BITS
+GROUP = 4  # cells that are filled together
 CHECK_BITS = 24
 CHECK = (1 << CHECK_BITS) - 1
 PEELING_ROUNDS = 12
-# Digests that share a table on average when a comparison is repeated with more tables.
+# Digests that share a table on average when a comparison takes more than one table.
 DIGESTS_PER_TABLE = 10
+# Places in each third of a wide table, as bits.  Only cells in use exist, so they cost nothing.
+WIDE_PLACE_BITS = 13
+# Thirds of a wide table that are filled; with so many places, two list nearly every table.
+FILLED = 2
+# Digests that one task compares on average, which bounds its memory.
+DIGESTS_PER_TASK = 400_000
 
 
 def _checked(digest: Column) -> Column:
@@ -58,10 +68,10 @@ def passage_digests(text: Column | str) -> Column:
     return F.array_distinct(F.transform(passages, lambda passage: _checked(F.xxhash64(passage))))
 
 
-def _cell(digest: Column, table: int) -> Column:
+def _cell(digest: Column, table: int, bits: int = PLACE_BITS) -> Column:
     """The digest's cell in one of the three tables, numbered over all of them."""
-    moved = F.shiftrightunsigned(digest, CHECK_BITS + PLACE_BITS * table)
-    return moved.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int") + F.lit(table << PLACE_BITS)
+    moved = F.shiftrightunsigned(digest, CHECK_BITS + bits * table)
+    return moved.bitwiseAND(F.lit((1 << bits) - 1)).cast("int") + F.lit(table << bits)
 
 
 def _cells(digest: Column) -> Column:
@@ -78,13 +88,20 @@ def _once(value: Column, use) -> Column:
 def sketch(digests: Column | str) -> Column:
     """The lookup table of a set of digests: an array of (``cell``, ``n``, ``x``)."""
 
+    # Digests are first told apart by groups of cells, so that each cell looks at few of them.
+    groups = F.array(*[F.struct(F.lit(c).alias("first"), F.lit(((1 << GROUP) - 1) << c).cast("long").alias("bits")) for c in range(0, CELLS, GROUP)])
+
+    def filled(near, cell):
+        own = F.filter(near, lambda d: F.getbit(d["cells"], cell) == 1)
+        return _once(own, lambda o: F.struct(cell.alias("cell"), F.size(o).alias("n"),
+                                             F.aggregate(o, F.lit(0).cast("long"), lambda x, d: x.bitwiseXOR(d["x"])).alias("x")))
+
     def table(placed):
-        def filled(cell):
-            own = F.filter(placed, lambda d: F.getbit(d["cells"], cell) == 1)
-            return _once(own, lambda o: F.struct(cell.alias("cell"), F.size(o).alias("n"),
-                                                 F.aggregate(o, F.lit(0).cast("long"), lambda x, d: x.bitwiseXOR(d["x"])).alias("x")))
+        def part(group):
+            near = F.filter(placed, lambda d: d["cells"].bitwiseAND(group["bits"]) != 0)
+            return _once(near, lambda near: F.transform(F.sequence(group["first"], group["first"] + GROUP - 1), lambda cell: filled(near, cell)))
 
-        return F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), filled)
+        return F.flatten(F.transform(groups, part))
 
     return _once(F.transform(digests, lambda d: F.struct(d.alias("x"), _cells(d).alias("cells"))), table)
 
@@ -101,16 +118,19 @@ def subtract(a: Column | str, b: Column | str) -> Column:
         x["cell"].alias("cell"), (x["n"] - y["n"]).alias("n"), x["x"].bitwiseXOR(y["x"]).alias("x")))
 
 
+def _single(n: Column, x: Column) -> Column:
+    """Whether a subtracted cell holds exactly one digest."""
+    kept = F.shiftrightunsigned(x, CHECK_BITS)
+    return (F.abs(n) == 1) & (F.xxhash64(kept).bitwiseAND(F.lit(CHECK)) == x.bitwiseAND(F.lit(CHECK)))
+
+
 def peel(difference: Column | str) -> Column:
     """Recover the digests from a subtracted table: (``found``, an array of (``x``, ``n``)) and
     ``left``, the cells that could not be emptied."""
     difference = F.col(difference) if isinstance(difference, str) else difference
-    def single(c):
-        kept = F.shiftrightunsigned(c["x"], CHECK_BITS)
-        return (F.abs(c["n"]) == 1) & (F.xxhash64(kept).bitwiseAND(F.lit(CHECK)) == c["x"].bitwiseAND(F.lit(CHECK)))
 
     def reveal(state):
-        pure = F.array_distinct(F.transform(F.filter(state["left"], single), lambda c: F.struct(c["x"].alias("x"), c["n"].alias("n"))))
+        pure = F.array_distinct(F.transform(F.filter(state["left"], lambda c: _single(c["n"], c["x"])), lambda c: F.struct(c["x"].alias("x"), c["n"].alias("n"))))
         placed = F.transform(pure, lambda p: F.struct(p["x"].alias("x"), p["n"].alias("n"), _cells(p["x"]).alias("cells")))
         return F.struct(state["found"].alias("found"), state["left"].alias("left"), placed.alias("pure"))
 
@@ -137,32 +157,71 @@ def _likeness(size: Column, differing: Column) -> Column:
     return F.when(size == 0, F.lit(1.0)).otherwise((size - differing) / (size + differing))
 
 
-def compare_versions(pairs: DataFrame, key: list[str], a: str, b: str) -> DataFrame:
-    """Compare the passage digests in the arrays ``a`` and ``b`` of each row of ``pairs``.
+def _signed(digests: str, sign: int) -> Column:
+    return F.transform(digests, lambda d: F.struct(d.alias("digest"), F.lit(sign).alias("sign")))
 
-    Returns the columns in ``key``, which must identify a row, ``differing`` (how many passages
-    only one of the two has) and ``likeness`` (shared passages among all, 0 to 1; 1 for two
-    empty texts).  Pairs with at most ``CELLS`` digests are tried with one table for each version.
-    Longer ones, and those it is too small for, get a table for every ``DIGESTS_PER_TABLE``
-    digests, and tables that can't be emptied are dealt over two with other places, until none
-    is left.
+
+def _read_tables(pairs: DataFrame, others: DataFrame | None, key: list[str], a: str, b: str) -> DataFrame:
+    """``size`` and ``differing`` of each pair; the second is null where its tables can't be read.
+
+    Pairs with at most ``CELLS`` digests are tried with one table for each version.  The others, and
+    those it is too small for, get a wide table for every ``DIGESTS_PER_TABLE`` digests.  Every digest
+    has one cell in each third of its table, so a third whose cells all hold one digest lists them.
     """
+    count = lambda table, of: table.agg(F.sum(of)).first()[0] or 0
     size = F.size(a) + F.size(b)
-    failed = F.col("peeled").isNull() | (F.size("peeled.left") > 0)
-    first = write_table(
-        pairs.select(*key, a, b, size.alias("size"), F.when(size <= CELLS, peel(subtract(sketch(a), sketch(b)))).alias("peeled"))
-        .select(*key, "size", F.size("peeled.found").alias("differing"), failed.alias("failed"), *[F.when(failed, F.col(c)).alias(c) for c in (a, b)]),
-        "compared",
+    n_digests = count(pairs, size) if others is None else count(pairs, F.size(a)) + count(others, F.size(b))
+    # Dealt by key once: the join and all that follows group by the key and need no other shuffle.
+    tasks = n_digests // DIGESTS_PER_TASK + 1
+    pairs = pairs.repartition(tasks, *key)
+    if others is not None:
+        pairs = pairs.join(others.repartition(tasks, *key), key)
+    peeled = F.when(size <= CELLS, peel(subtract(sketch(a), sketch(b))))
+    tried = pairs.select(*key, a, b, size.alias("size"), peeled.alias("peeled"))
+    found = F.when(F.size("peeled.left") == 0, F.size("peeled.found"))
+    none = F.array(F.struct(F.lit(None).cast("long").alias("digest"), F.lit(0).alias("sign")))
+    # A pair that is settled goes on as one row without a digest.
+    digests = tried.select(*key, "size", a, b, found.alias("found")).select(
+        *key, "size", "found", F.inline(F.when(F.col("found").isNotNull(), none).otherwise(F.concat(_signed(a, 1), _signed(b, -1)))))
+    split = F.greatest(F.ceil(F.col("size") / DIGESTS_PER_TABLE), F.lit(1))
+    table = F.pmod(F.xxhash64("digest"), split)
+    places = F.array(*[_cell(F.col("digest"), t, WIDE_PLACE_BITS) for t in range(FILLED)])
+    cells = (
+        digests.select(*key, "size", "found", "sign", "digest", table.alias("table"), F.explode(places).alias("cell"))
+        .groupBy(*key, "size", "found", "table", "cell").agg(F.sum("sign").alias("n"), F.bit_xor("digest").alias("x"))
     )
-    done = [first.where("not failed").select(*key, "size", "differing")]
-    sizes = first.where("failed").select(*key, "size")
+    used = (F.col("n") != 0) | (F.col("x") != 0)
+    third = F.shiftright("cell", WIDE_PLACE_BITS)
+    listed = [F.when(F.bool_and((third != t) | ~used | _single(F.col("n"), F.col("x"))), F.count_if((third == t) & used)) for t in range(FILLED)]
+    tables = cells.groupBy(*key, "size", "found", "table").agg(F.coalesce(*listed).alias("listed"))
+    return tables.groupBy(*key, "size", "found").agg(F.sum("listed").alias("listed"), F.count_if(F.col("listed").isNull()).alias("unread")).select(
+        *key, "size", F.coalesce("found", F.when(F.col("unread") == 0, F.col("listed"))).alias("differing"))
+
 
-    def signed(name, sign):
-        return F.transform(name, lambda d: F.struct(d.alias("digest"), F.lit(sign).alias("sign")))
+def compare_versions(pairs: DataFrame, key: list[str], a: str, b: str, others: DataFrame | None = None) -> DataFrame:
+    """Compare the passage digests in the arrays ``a`` and ``b`` of each row of ``pairs``.  With
+    ``others``, ``b`` comes from the row of that table with the same key, which has no nulls.
 
+    Returns the columns in ``key``, which must identify a row, ``differing`` (how many passages
+    only one of the two has) and ``likeness`` (shared passages among all, 0 to 1; 1 for two
+    empty texts).  The few pairs whose wide tables can't be read get tables that are peeled, and
+    tables that can't be emptied are dealt over two with other places, until none is left.
+    """
+    first = write_table(_read_tables(pairs, others, key, a, b), "compared")
+    done = [first.where("differing is not null")]
+    sizes = first.where("differing is null").select(*key, "size")
+    n_sizes = sizes.count()
+    if n_sizes:
+        pairs = pairs if others is None else pairs.join(others, key)
+        done.append(_peel_tables(join_per_group(pairs.select(*key, a, b), sizes.select(*key), key, "left_semi", groups=n_sizes), sizes, key, a, b))
+    return reduce(DataFrame.unionByName, done).select(*key, "differing", _likeness(F.col("size"), F.col("differing")).alias("likeness"))
+
+
+def _peel_tables(pairs: DataFrame, sizes: DataFrame, key: list[str], a: str, b: str) -> DataFrame:
+    """``size`` and ``differing`` of each pair, from as many peeled tables as it takes."""
     # Dealt by key before they multiply: all that follows groups by the key and needs no shuffle.
-    digests = first.where("failed").repartition(*key).select(
-        *key, F.lit(0).cast("long").alias("table"), F.ceil(F.col("size") / DIGESTS_PER_TABLE).alias("split"), F.inline(F.concat(signed(a, 1), signed(b, -1))))
+    digests = pairs.repartition(*key).select(
+        *key, F.lit(0).cast("long").alias("table"), F.ceil((F.size(a) + F.size(b)) / DIGESTS_PER_TABLE).alias("split"), F.inline(F.concat(_signed(a, 1), _signed(b, -1))))
     counts = []
     attempt = 0
     while True:
@@ -188,9 +247,5 @@ def compare_versions(pairs: DataFrame, key: list[str], a: str, b: str) -> DataFr
             break
         again = join_per_group(dealt.select(*key, "table", "digest", "sign"), failed, [*key, "table"], "left_semi", groups=n_failed)
         digests = write_table(again.withColumn("split", F.lit(2).cast("long")), "digests")
-    total = counts[0]
-    for more in counts[1:]:
-        total = total.unionByName(more)
-    total = total.groupBy(*key).agg(F.sum("differing").alias("differing"))
-    done.append(null_safe_join(sizes, total, key, "left").select(*key, "size", F.coalesce("differing", F.lit(0)).alias("differing")))
-    return done[0].unionByName(done[1]).select(*key, "differing", _likeness(F.col("size"), F.col("differing")).alias("likeness"))
+    total = reduce(DataFrame.unionByName, counts).groupBy(*key).agg(F.sum("differing").alias("differing"))
+    return null_safe_join(sizes, total, key, "left").select(*key, "size", F.coalesce("differing", F.lit(0)).alias("differing"))

@@ -7,12 +7,13 @@ import itertools
 import json
 import os
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablelens.llm import words
+from tablelens.llm import versions, words
 from tablelens.llm.jaccard import index_keys, near_duplicates
 from tablelens.llm.language import MAX_FALSE_POSITIVES, UNKNOWN, identify_language, learn_filters
 from tablelens.llm.line_spread import remove_widespread_lines
@@ -23,6 +24,7 @@ from tablelens.llm.quality import score_quality
 from tablelens.llm.substrings import remove_repeated_passages
 from tablelens.llm.url_filter import filter_urls
 from tablelens.llm.versions import compare_versions, fingerprint, passage_digests, sketch
+from tablelens.session import work_dir, write_table
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, keep string, score double"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -178,6 +180,20 @@ def test_versions_match_set_similarity(spark, documents):
     assert all((a.f == b.f) for a, b in itertools.combinations(prints, 2) if a.text == b.text)
 
 
+@pytest.mark.parametrize("bits", [versions.WIDE_PLACE_BITS, 1])
+def test_long_versions_are_compared_without_storing_their_digests(spark, monkeypatch, bits):
+    monkeypatch.setattr(versions, "WIDE_PLACE_BITS", bits)  # with one bit, no table can be read and all are peeled
+    n = 20_000 if bits > 1 else 200
+    digests = lambda first: passage_digests(F.array_join(F.transform(F.sequence(F.lit(first), F.lit(first + n - 1)), lambda i: i.cast("string")), "\n"))
+    sets = write_table(spark.range(4).select("id", digests(0).alias("a"), digests(n // 4).alias("b")), "sets")
+    stored = lambda: sum(f.stat().st_size for f in Path(work_dir(spark).removeprefix("file:")).rglob("*.parquet"))
+    before = stored()
+    apart = compare_versions(sets.select("id", "a"), ["id"], "a", "b", sets.select("id", "b")).collect()
+    together = compare_versions(sets, ["id"], "a", "b").collect()
+    assert [r.differing for r in apart + together] == [n // 4 * 2] * 8
+    assert bits == 1 or stored() - before < 8 * n
+
+
 def test_versions_share_passages_after_an_insertion_and_in_short_texts(spark):
     words = [w for t in invented_texts(3, seed=8) for w in t.split()][:300]
     long, short = " ".join(words), " ".join(words[:30])
