@@ -5,15 +5,17 @@ from __future__ import annotations
 import hashlib
 import itertools
 import json
+import math
 import os
 import re
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablelens.llm import versions, words
+from tablelens.llm import quality, versions, words
 from tablelens.llm.jaccard import index_keys, near_duplicates
 from tablelens.llm.language import MAX_FALSE_POSITIVES, UNKNOWN, identify_language, learn_filters
 from tablelens.llm.line_spread import remove_widespread_lines
@@ -302,6 +304,62 @@ def test_quality_knows_words_their_order_and_every_script(spark):
     assert got[1001] > 1.5 * got[1000] and got[1003] > 3 * got[1002]
 
 
+def kneser_ney(sequences: list[tuple], order: int, floor):
+    """Probability of a token after a context, by the textbook's recursion over plain counters."""
+    counts = {order: Counter(s[i - order + 1:i + 1] for s in sequences for i in range(order - 1, len(s)))}
+    for k in range(order - 1, 0, -1):
+        counts[k] = Counter(gram[1:] for gram in counts[k + 1])
+    discounts, after = {}, defaultdict(list)
+    for k, grams in counts.items():
+        n1, n2, n3, n4 = [sum(n == i for n in grams.values()) for i in (1, 2, 3, 4)]
+        y = n1 / (n1 + 2 * n2) if n1 else 0
+        discounts[k] = [min(max(d, 0.01), i + 1.0) for i, d in enumerate(
+            (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3))] if n1 and n2 and n3 and n4 else [0.5, 1.0, 1.5]
+        for gram, n in grams.items():
+            after[gram[:-1]].append(n)
+
+    def probability(gram: tuple) -> float:
+        k, found = len(gram), after.get(gram[:-1])
+        lower = probability(gram[1:]) if k > 1 else floor(gram[0])
+        if not found:
+            return lower
+        n, off = counts[k].get(gram, 0), [0, *discounts[k]]
+        return (n - off[min(n, 3)] + sum(off[min(f, 3)] for f in found) * lower) / sum(found)
+
+    return probability
+
+
+def test_perplexities_are_those_of_kneser_ney(spark, monkeypatch):
+    texts = invented_language("abcdefgh", 30, 1) + ["", "ab ab  ab", "Éa éa 中文"]
+    new = invented_language("abcdefgh", 4, 1) + invented_language("efghijkl", 4, 2) + ["éa ab", "中"]
+    words = [t.lower().split() + [""] for t in texts]
+    letters = kneser_ney([("<",) * 3 + tuple(w) + (">",) for t in words for w in t], 4, lambda _: 1 / (0x110000 + 1))
+
+    def spelled(word):
+        marked = ("<",) * 3 + tuple(word) + (">",)
+        return math.prod(letters(marked[i - 3:i + 1]) for i in range(3, len(marked)))
+
+    model = kneser_ney([("<",) * 2 + tuple(t) for t in words], 3, spelled)
+    want = []
+    for text in new:
+        t = ("<",) * 2 + tuple(text.lower().split() + [""])
+        want.append(math.exp(-sum(math.log(model(t[i - 2:i + 1])) for i in range(2, len(t))) / sum(len(w) + 1 for w in t[2:])))
+    monkeypatch.setattr(quality, "PART_CHARS", 700)  # several rounds, parts and shards
+    trained = quality.train_model(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3), 3)
+    rows = spark.createDataFrame(list(enumerate(new)) + [(0, new[0])], "row long, text string")
+    got = {r.row: r.perplexity for r in quality.perplexities(rows, trained, sum(map(len, new))).collect()}
+    assert [got[i] for i in range(len(new))] == pytest.approx(want, rel=1e-4)
+
+
+def test_quality_models_take_few_bytes(spark):
+    rng = np.random.default_rng(3)
+    texts = [" ".join(map(str, rng.integers(30_000, size=2000))) for _ in range(50)]
+    table = quality.train_model(spark.createDataFrame([(t,) for t in texts], "text string"), 2).table
+    grams = table.agg(F.sum("size")).first()[0]
+    size = sum(os.path.getsize(f.removeprefix("file://")) for f in table.inputFiles())
+    assert grams > 200_000 and size < 8 * grams
+
+
 def test_language_filters_grow_with_their_trigrams(spark):
     rng = np.random.default_rng(4)
     many = ["".join(map(chr, rng.integers(0x4E00, 0x9F00, 20_000))) for _ in range(40)]
