@@ -212,8 +212,10 @@ def compare_versions(pairs: DataFrame, key: list[str], a: str, b: str, others: D
     sizes = first.where("differing is null").select(*key, "size")
     n_sizes = sizes.count()
     if n_sizes:
-        pairs = pairs if others is None else pairs.join(others, key)
-        done.append(_peel_tables(join_per_group(pairs.select(*key, a, b), sizes.select(*key), key, "left_semi", groups=n_sizes), sizes, key, a, b))
+        # Each side is narrowed to these few pairs before the two meet, so no other digests travel again.
+        unread = lambda side: join_per_group(side, sizes.select(*key), key, "left_semi", groups=n_sizes)
+        few = unread(pairs) if others is None else unread(pairs).join(unread(others), key)
+        done.append(_peel_tables(few.select(*key, a, b), sizes, key, a, b))
     return reduce(DataFrame.unionByName, done).select(*key, "differing", _likeness(F.col("size"), F.col("differing")).alias("likeness"))
 
 

@@ -196,6 +196,21 @@ def test_long_versions_are_compared_without_storing_their_digests(spark, monkeyp
     assert bits == 1 or stored() - before < 8 * n
 
 
+def test_only_digests_of_unread_tables_travel_again(spark, monkeypatch):
+    monkeypatch.setattr(versions, "WIDE_PLACE_BITS", 1)  # no table can be read
+    peeled, peel_tables = [], versions._peel_tables
+    monkeypatch.setattr(versions, "_peel_tables", lambda pairs, *rest: peeled.append(pairs) or peel_tables(pairs, *rest))
+    # An empty set, a null key, and keys that one side lacks.
+    digests = lambda first, n: passage_digests(F.array_join(F.transform(F.sequence(F.lit(first), F.lit(first + n)), lambda i: i.cast("string")), "\n"))
+    rows = spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).alias("id"), F.when(F.col("id") == 2, F.array().cast("array<bigint>")).otherwise(digests(0, 199)).alias("a"))
+    others = spark.range(1, 6).select("id", digests(50, 199).alias("b"))
+    got = compare_versions(write_table(rows, "rows"), ["id"], "a", "b", write_table(others, "others")).collect()
+    assert sorted((r.id, r.differing) for r in got) == [(1, 100), (2, 200), (3, 100)]
+    plan = peeled[0]._jdf.queryExecution().optimizedPlan().toString()
+    joined = plan[plan.index("Join Inner"):]
+    assert joined.count("Join LeftSemi") == 2
+
+
 def test_versions_share_passages_after_an_insertion_and_in_short_texts(spark):
     words = [w for t in invented_texts(3, seed=8) for w in t.split()][:300]
     long, short = " ".join(words), " ".join(words[:30])
