op11_benchmark_passages: deal documents out before their postings are sorted

Symptom: Building the word index spilled 1.7 GB to disk for each GB of documents.
Evidence: On 0.51 GB, each of 32 tasks sorted about 4 million postings, held up to 302 MB and together spilled 889 MB. How many a task held depended on how the input files were cut.
Fix: Documents are dealt over as many tasks as their text needs, about two million words each, before the words are listed and sorted. The texts that move are smaller than the postings that were spilled.
Effect: at 0.6 GB of input CPU 1218 -> 772 s, shuffle 0.02 -> 0.70 GB, spill 1.33 -> 0.00 GB, read 2.57 -> 3.35 GB, longest task 71 -> 18 s, peak JVM execution memory of a task 604 -> 134 MB; at 6 GB of input CPU 7073 -> 4644 s, shuffle 0.13 -> 6.98 GB, spill 16.03 -> 0.00 GB, read 26.07 -> 33.57 GB, longest task 152 -> 20 s, peak JVM execution memory of a task 604 -> 237 MB; with hot keys, at 0.6 GB of input CPU 563 -> 461 s, shuffle 0.05 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.03 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 470 -> 168 MB.

@@ -1,8 +1,8 @@
 """Benchmark passages in training text, found through a positional inverted index.
 
 The index lists where each word stands in each document.  Every task writes the postings of its own
-documents, ordered by word, so indexing shuffles nothing and a search reads little beyond the words
-it asks for.  A passage is looked up by its rarest words: the list of each, less the word's place in
+documents, ordered by word, so postings are never shuffled and a search reads little beyond the words
+it asks for.  Documents are dealt out first, so that no task sorts more than about two million postings.  A passage is looked up by its rarest words: the list of each, less the word's place in
 the passage, gives the places where the passage would have to begin, and only where two lists agree
 is the text compared.  Where the rarest words of an item merely stand close together, it counts as
 near.
@@ -17,6 +17,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelens.llm.words import bucket_count
 from tablelens.operators.relate import join_per_group
 from tablelens.session import write_table
 
@@ -40,7 +41,9 @@ def _row_key(doc: str, text: str) -> Column:
 def build_index(df: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
     """The postings of all words of ``df``: ``term`` (a hash), ``row`` (a hash of id and text) and
     ``place`` (from 0)."""
-    placed = df.select(_row_key(doc, text).alias("row"), F.posexplode(words_of(text)).alias("place", "word"))
+    rows = df.select(_row_key(doc, text).alias("row"), F.col(text).alias("text"))
+    # Moving texts takes less than spilling their postings, which are many times as large.
+    placed = rows.repartition(bucket_count(df, text), "row").select("row", F.posexplode(words_of("text")).alias("place", "word"))
     return write_table(placed.select(F.xxhash64("word").alias("term"), "row", "place").sortWithinPartitions("term"), "postings")
 
 

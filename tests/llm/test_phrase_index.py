@@ -6,7 +6,8 @@ import re
 
 import numpy as np
 
-from tablelens.llm.phrase_index import find_passages
+from tablelens.llm import words
+from tablelens.llm.phrase_index import build_index, find_passages
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 DOCUMENTS = "doc_id long, text string, row long, words string"
@@ -60,3 +61,12 @@ def test_near_items_share_their_rarest_words(spark):
     assert not any(r.n_hit for r in got.values()) and got[1].n_near == 1 and got[2].n_near == 0
     assert {r.n_hit for r in find_passages(df, items.limit(0)).collect()} == {0}
     assert find_passages(df.limit(0), items).count() == 0
+
+
+def test_no_task_sorts_the_postings_of_too_many_documents(spark, monkeypatch):
+    monkeypatch.setattr(words, "BUCKET_HASHES", 500)
+    rows = [(i, " ".join(f"w{(i * k) % 97}" for k in range(100))) for i in range(60)] + [(None, "two words"), (70, None), (71, ""), (None, None)]
+    index = build_index(spark.createDataFrame([*rows, rows[3]], "doc_id long, text string").coalesce(1))
+    parts = [spark.read.parquet(f).collect() for f in index.inputFiles()]
+    assert sum(map(len, parts)) == 61 * 100 + 2 and max(map(len, parts)) < 2500
+    assert all(a.term <= b.term for part in parts for a, b in zip(part, part[1:]))
